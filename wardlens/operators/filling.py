@@ -51,24 +51,21 @@ def fill_within_patient(
         segmented = timed.withColumn("_segment", F.lit(0))
 
     segment = f"PARTITION BY {quoted(key)}, _segment ORDER BY _is_row, _hour, {quoted(sequence)}"
-    filled = segmented.selectExpr(
-        "_is_row",
-        *(
-            _carried(name, segment, "CURRENT ROW", backward) if name in columns else quoted(name)
-            for name in rows.columns
-        ),
-    )
+    carried = {
+        name: _carried(name, quoted(name), quoted(name) if backward else None, segment, "CURRENT ROW")
+        for name in columns
+    }
+    filled = segmented.selectExpr("_is_row", *(carried.get(c, quoted(c)) for c in rows.columns))
     return filled.where("_is_row").drop("_is_row")
 
 
-def _carried(column: str, window: str, up_to: str, backward: bool) -> str:
-    """SQL for the last value up to a bound, or with ``backward`` else the window's first one."""
-    name = quoted(column)
+def _carried(name: str, latest: str, earliest: str | None, window: str, up_to: str) -> str:
+    """SQL for the last ``latest`` up to a bound, or else the whole window's first ``earliest``."""
     frame = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    value = f"last({name}, true) OVER ({frame} {up_to})"
-    if backward:
-        value = f"coalesce({value}, first({name}, true) OVER ({frame} UNBOUNDED FOLLOWING))"
-    return f"{value} AS {name}"
+    value = f"last({latest}, true) OVER ({frame} {up_to})"
+    if earliest:
+        value = f"coalesce({value}, first({earliest}, true) OVER ({frame} UNBOUNDED FOLLOWING))"
+    return f"{value} AS {quoted(name)}"
 
 
 def _cut_into_segments(rows: DataFrame, hot: Sequence[Row], key: str, sequence: str) -> DataFrame:
@@ -94,18 +91,15 @@ def _seed_rows(
     hot_rows: DataFrame, columns: Sequence[str], key: str, moment: str, backward: bool
 ) -> DataFrame:
     """One row per segment with the values it starts from. A patient has few segments."""
-    last_values = (
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, {moment})) AS {name}")
-        for name in map(quoted, columns)
+    ends = (
+        F.expr(f"{end}({name}, if({name} IS NULL, NULL, {moment})) AS {end}_{index}")
+        for index, name in enumerate(map(quoted, columns))
+        for end in (("max_by", "min_by") if backward else ("max_by",))
     )
     patient = f"PARTITION BY {quoted(key)} ORDER BY _segment"
-    return (
-        hot_rows.groupBy(key, "_segment")
-        .agg(*last_values)
-        .selectExpr(
-            quoted(key),
-            "_segment",
-            "false AS _is_row",
-            *(_carried(name, patient, "1 PRECEDING", backward) for name in columns),
-        )
+    seeds = (
+        _carried(name, f"max_by_{index}", f"min_by_{index}" if backward else None, patient, "1 PRECEDING")
+        for index, name in enumerate(columns)
     )
+    segments = hot_rows.groupBy(key, "_segment").agg(*ends)
+    return segments.selectExpr(quoted(key), "_segment", "false AS _is_row", *seeds)

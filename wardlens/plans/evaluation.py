@@ -10,6 +10,18 @@ from wardlens.operators.scaling import join_lookup
 from wardlens.schema import ROW_ID
 from wardlens.sources.tables import read_hours, read_table
 
+__all__ = [
+    "regression_metrics",
+    "regression_holdout_report",
+    "ranking_metrics",
+    "approx_ranking_metrics",
+    "score_curves",
+    "threshold_metrics",
+    "classification_report",
+    "holdout_report",
+    "metrics_by_gender",
+]
+
 PER_SPLIT = ("model", "split")
 PER_FOLD = (*PER_SPLIT, "fold")
 

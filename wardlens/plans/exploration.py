@@ -15,6 +15,33 @@ from wardlens.sources.patient_files import good_rows
 from wardlens.sources.storage import materialize
 from wardlens.sources.tables import read_hours, read_table
 
+__all__ = [
+    "table_overview",
+    "missing_profile",
+    "class_balance",
+    "sepsis_rate_by_gender",
+    "plausibility_report",
+    "hospital_profile",
+    "cohort_prevalence",
+    "describe_columns",
+    "approx_describe_columns",
+    "vital_histograms",
+    "class_density_histograms",
+    "correlation_matrix",
+    "target_correlations",
+    "grouped_correlation",
+    "patient_outcomes",
+    "attach_patient_outcome",
+    "stay_length_by_outcome",
+    "stay_length_density",
+    "onset_distribution",
+    "sample_trajectories",
+    "missingness_by_outcome",
+    "single_feature_auroc",
+    "mann_whitney_effects",
+    "approx_feature_effects",
+]
+
 # The columns that get a histogram, with their numbers of bins.
 VITAL_BINS = {"hr": 50, "o2sat": 50, "temp_c": 50, "resp": 50, "etco2": 50, PRESSURE: 80}
 KEY_LABS = ("creatinine", "bun", "lactate", "wbc", "glucose", "platelets")

@@ -21,6 +21,15 @@ from wardlens.streaming import feed
 from wardlens.streaming.files import FileIngest
 from wardlens.streaming.replay import N_BATCHES, replay, run_to_end
 
+__all__ = [
+    "stream_file_ingest",
+    "stream_feed_upsert",
+    "stream_patient_state",
+    "stream_quality_monitor",
+    "stream_onset_tracking",
+    "stream_risk_scoring",
+]
+
 
 def _play_feed(spark: SparkSession, data_dir: str, job: feed.FeedJob) -> DataFrame:
     run_to_end(job.writer(replay(read_table(spark, data_dir, "ward_feed"), f"{job.folder}/inbox")))

@@ -18,6 +18,16 @@ from wardlens.sources.storage import is_complete
 from wardlens.sources.tables import read_hours, read_table
 from wardlens.sources.versions import VersionedTable
 
+__all__ = [
+    "build_combined_table",
+    "raw_file_audit",
+    "rejected_lines",
+    "combined_csv_round_trip",
+    "refresh_combined_table",
+    "merge_feed_into_combined",
+    "cohort_extract",
+]
+
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered patient files, parsed and judged good or bad."""

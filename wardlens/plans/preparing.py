@@ -18,6 +18,20 @@ from wardlens.session import side_by_side
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import literal_table, read_hours
 
+__all__ = [
+    "design_matrix",
+    "missing_indicators",
+    "fold_preparation_stats",
+    "fold_class_weights",
+    "forward_fill_by_hour",
+    "patient_fill_imputation",
+    "complete_cases",
+    "nearest_neighbors",
+    "approx_nearest_neighbors",
+    "borderline_rows",
+    "borderline_oversampling",
+]
+
 # Searching this share of the radius visits half as many cells and finds about 98% of the neighbours.
 APPROXIMATE_REACH = 0.6
 

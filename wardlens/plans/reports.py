@@ -18,6 +18,8 @@ from wardlens.sources.results import ResultsFolder
 from wardlens.sources.storage import materialize
 from wardlens.sources.tables import literal_table, read_hours
 
+__all__ = ["basic_exploration_report", "deep_exploration_report"]
+
 log = logging.getLogger(__name__)
 
 DEEP_REPORT = "deep_exploration_report"

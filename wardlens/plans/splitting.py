@@ -14,6 +14,14 @@ from wardlens.session import side_by_side
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import read_hours, read_table
 
+__all__ = [
+    "patient_split",
+    "stable_patient_split",
+    "patient_folds",
+    "split_summary",
+    "split_leakage_audit",
+]
+
 
 def patient_split(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Split the hourly rows 72/8/20 by patient into training, validation and test data.

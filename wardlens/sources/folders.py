@@ -66,7 +66,7 @@ def read_delivery(reader: DataFrameReader | DataStreamReader, root: str) -> Data
     found = (
         reader.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=f"*{FILE_ENDING}", recursiveFileLookup=True)
+        .options(pathGlobFilter=f"*{FILE_ENDING[1:]}", recursiveFileLookup=True)
         .load(f"{root}/{{{','.join(HOSPITAL_FOLDERS)}}}")
     )
     steps = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
