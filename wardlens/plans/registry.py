@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans import (
     comparing, evaluation, exploration, live, loading, networks, preparing, regression, reports, splitting,
@@ -19,3 +20,11 @@ _MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__
 }
+
+
+def run_job(name: str, spark: SparkSession, data_dir: str, results_dir: str | None) -> DataFrame:
+    """Run the job of that name, giving it ``results_dir`` if it saves anything."""
+    job = JOBS[name]
+    if "results_dir" in inspect.signature(job).parameters:
+        return job(spark, data_dir, results_dir)
+    return job(spark, data_dir)
