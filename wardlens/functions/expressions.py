@@ -33,6 +33,11 @@ def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def number_array(numbers: Iterable[float], kind: str) -> Column:
+    """A constant array of any length. It enters the plan as one string, not a node per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
+
 def doubles(columns: Iterable[str]) -> Column:
     """The named columns as one ``array<double>``; gaps stay null."""
     return array_of(f"double({quoted(name)})" for name in columns)

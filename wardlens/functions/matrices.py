@@ -20,18 +20,3 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an array column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a binary column, which Spark moves without looking inside."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
-
-
-def matrix_from_bytes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The matrix of doubles in a non-empty column made by :func:`matrix_to_bytes`."""
-    column = _contiguous(column).cast(pa.binary())
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int32, count=column.offset + len(column) + 1)
-    return np.frombuffer(data[bounds[column.offset]:bounds[-1]]).reshape(len(column), -1)

@@ -13,10 +13,9 @@ N_BINS = 256
 
 @dataclass
 class GiniTree(Branches):
-    """Branches that also know how many rows of each class every node drew, and its depth."""
+    """Branches that also know how many rows of each class every node drew."""
 
     counts: np.ndarray = field(default_factory=lambda: np.zeros((1, 2)))
-    depth: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=int))
 
     def positive_share(self, class_weights: np.ndarray) -> np.ndarray:
         """Each node's weighted share of positive rows."""
@@ -51,7 +50,6 @@ class GiniTree(Branches):
 
         sides = np.stack([left[:, splits, slot, last_left], right[:, splits, slot, last_left]])
         self.counts = np.concatenate([self.counts, sides.transpose(2, 0, 1).reshape(-1, 2)])
-        self.depth = np.concatenate([self.depth, self.depth[nodes[splits]].repeat(2) + 1])
         return self.split(nodes[splits], tried[splits, slot], (last_left + first_right) / 2)
 
 

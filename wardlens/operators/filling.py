@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import starmap
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import quoted
+from wardlens.functions.expressions import observed_values, quoted
 from wardlens.operators import scaling
 from wardlens.schema import PATIENT, ROW_ID
 
@@ -33,7 +34,7 @@ def fill_within_patient(
     key: str = PATIENT,
     sequence: str = ROW_ID,
 ) -> DataFrame:
-    """Give each gap in ``columns`` the patient's last earlier value, however far back.
+    """Give each gap in the numeric ``columns`` the patient's last earlier value, however far back.
 
     Rows are ordered by the int column ``time``, if given, with nulls last, and then by the unique
     integer ``sequence``. With ``backward``, gaps before the first value take that value, so that
@@ -44,8 +45,7 @@ def fill_within_patient(
     hot = scaling.hot_keys(rows, key, F.min(sequence).alias("first"), F.max(sequence).alias("last"))
     if hot:
         segmented = _cut_into_segments(timed, hot, key, sequence)
-        moment = f"struct(_hour, {quoted(sequence)})" if time else quoted(sequence)
-        seeds = _seed_rows(segmented.where("_is_hot"), columns, key, moment, backward)
+        seeds = _seed_rows(segmented.where("_is_hot"), columns, key, sequence, backward)
         segmented = segmented.unionByName(seeds, allowMissingColumns=True)
     else:
         segmented = timed.withColumn("_segment", F.lit(0))
@@ -88,18 +88,28 @@ def _cut_into_segments(rows: DataFrame, hot: Sequence[Row], key: str, sequence:
 
 
 def _seed_rows(
-    hot_rows: DataFrame, columns: Sequence[str], key: str, moment: str, backward: bool
+    hot_rows: DataFrame, columns: Sequence[str], key: str, sequence: str, backward: bool
 ) -> DataFrame:
     """One row per segment with the values it starts from. A patient has few segments."""
+    cell = [key, "_segment", "column_no"]
+    # A constant column makes sure that a segment without any value is still there to be seeded.
+    values = observed_values(hot_rows, [*columns, "_is_row"], [key, "_segment", "_hour", sequence])
     ends = (
-        F.expr(f"{end}({name}, if({name} IS NULL, NULL, {moment})) AS {end}_{index}")
-        for index, name in enumerate(map(quoted, columns))
-        for end in (("max_by", "min_by") if backward else ("max_by",))
+        values.groupBy(*cell, "_hour")
+        .agg(F.min_by("value", sequence).alias("earliest"), F.max_by("value", sequence).alias("latest"))
+        .groupBy(*cell)
+        .agg(F.min_by("earliest", "_hour").alias("earliest"), F.max_by("latest", "_hour").alias("latest"))
     )
-    patient = f"PARTITION BY {quoted(key)} ORDER BY _segment"
-    seeds = (
-        _carried(name, f"max_by_{index}", f"min_by_{index}" if backward else None, patient, "1 PRECEDING")
-        for index, name in enumerate(columns)
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", F.struct("earliest", "latest"))))
+    types = dict(hot_rows.dtypes)
+
+    def seed(index: int, name: str) -> str:
+        latest, earliest = (f"CAST(ends[{index}].{end} AS {types[name]})" for end in ("latest", "earliest"))
+        patient = f"PARTITION BY {quoted(key)} ORDER BY _segment"
+        return _carried(name, latest, earliest if backward else None, patient, "1 PRECEDING")
+
+    return (
+        ends.groupBy(key, "_segment")
+        .agg(by_column.alias("ends"))
+        .selectExpr(quoted(key), "_segment", "false AS _is_row", *starmap(seed, enumerate(columns)))
     )
-    segments = hot_rows.groupBy(key, "_segment").agg(*ends)
-    return segments.selectExpr(quoted(key), "_segment", "false AS _is_row", *seeds)

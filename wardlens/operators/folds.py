@@ -84,7 +84,7 @@ class StudyDesign:
         self.key = key
         counts = (F.count(target).alias(target) for target in targets)
         self.patients = materialize(rows.groupBy(key).agg(*counts))
-        self.split = PatientSplit.fit(self.patients, key)
+        self.split = PatientSplit.of_patients(self.patients, key)
 
     def folds(self, target: str) -> DataFrame:
         """Each training patient who has rows with that target: their ``n_rows`` and ``fold``."""

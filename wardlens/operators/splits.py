@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.hashing import seeded_md5
 from wardlens.schema import PATIENT, SEED
+from wardlens.sources.storage import materialize
 from wardlens.sources.tables import literal_table
 
 SPLITS = ("train", "val", "test")
@@ -22,7 +23,6 @@ VAL_SHARE_OF_REST = Fraction(1, 10)
 
 # Each pass of the search for a cut looks at this many more hash digits: 4,096 buckets.
 _DIGITS_PER_PASS = 3
-_WHOLE_KEY = 2**31 - 1
 
 
 def _draw_order(key: str, seed: int) -> Column:
@@ -43,23 +43,31 @@ class PatientSplit:
     seed: int = SEED
 
     @classmethod
-    def fit(
+    def fit(cls, rows: DataFrame, key: str = PATIENT, seed: int = SEED) -> PatientSplit:
+        """The split of all patients that occur in ``rows``."""
+        return cls.of_patients(materialize(rows.select(key).dropna().distinct()), key, seed)
+
+    @classmethod
+    def of_patients(
         cls,
-        rows: DataFrame,
+        patients: DataFrame,
         key: str = PATIENT,
         seed: int = SEED,
         test_share: Fraction = TEST_SHARE,
         val_share_of_rest: Fraction = VAL_SHARE_OF_REST,
     ) -> PatientSplit:
-        """Give the first patients in hash order to test and the next to val, both rounded up."""
-        patients = rows.select(key).dropna().distinct().select(_draw_order(key, seed).alias("draw"))
-        buckets = _count_by_prefix(patients, _DIGITS_PER_PASS)
+        """Give the first patients in hash order to test and the next to val, both rounded up.
+
+        ``patients`` has one row per patient, and is read a few times.
+        """
+        draws = patients.select(_draw_order(key, seed).alias("draw")).dropna()
+        buckets = _count_by_prefix(draws, _DIGITS_PER_PASS)
         n_patients = sum(count for _, count in buckets)
         if n_patients == 0:
             return cls("", "", key, seed)
         n_test = math.ceil(n_patients * test_share)
         n_val = math.ceil((n_patients - n_test) * val_share_of_rest)
-        return cls(*_draws_at(patients, buckets, [n_test, n_test + n_val]), key, seed)
+        return cls(*_draws_at(draws, buckets, [n_test, n_test + n_val]), key, seed)
 
     @property
     def column(self) -> Column:
@@ -73,8 +81,8 @@ class PatientSplit:
         return _draw_order(self.key, self.seed) > self.last_val
 
 
-def _count_by_prefix(patients: DataFrame, length: int) -> list[tuple[str, int]]:
-    counts = patients.groupBy(F.substring("draw", 1, length)).count()
+def _count_by_prefix(draws: DataFrame, length: int) -> list[tuple[str, int]]:
+    counts = draws.groupBy(F.substring("draw", 1, length)).count()
     return sorted(map(tuple, counts.collect()))
 
 
@@ -88,20 +96,21 @@ def _locate(buckets: Sequence[tuple[str, int]], prefix: str, rank: int) -> tuple
     raise RuntimeError("The patients changed while they were being split.")
 
 
-def _draws_at(
-    patients: DataFrame, buckets: Sequence[tuple[str, int]], ranks: Sequence[int]
-) -> list[str]:
+def _draws_at(draws: DataFrame, buckets: Sequence[tuple[str, int]], ranks: Sequence[int]) -> list[str]:
     """Find the draws at given ranks by zooming in on hash prefixes, instead of sorting.
 
-    A pass returns at most 4,096 counts per rank. Two passes settle 16 million patients.
+    A pass fetches at most 4,096 rows per rank. Two passes settle 16 million patients.
     """
     places = [_locate(buckets, "", rank) for rank in ranks]
-    length = _DIGITS_PER_PASS
-    while length < _WHOLE_KEY:
+    length, few_left = _DIGITS_PER_PASS, False
+    while not few_left:
+        length += _DIGITS_PER_PASS
         few_left = all(count <= 16**_DIGITS_PER_PASS for _, _, count in places)
-        length = _WHOLE_KEY if few_left else length + _DIGITS_PER_PASS
-        inside = reduce(or_, (F.col("draw").startswith(prefix) for prefix, _, _ in places))
-        buckets = _count_by_prefix(patients.where(inside), length)
+        inside = draws.where(reduce(or_, (F.col("draw").startswith(prefix) for prefix, _, _ in places)))
+        if few_left:
+            buckets = sorted((row.draw, 1) for row in inside.collect())
+        else:
+            buckets = _count_by_prefix(inside, length)
         places = [_locate(buckets, prefix, rank) for prefix, rank, _ in places]
     return [draw if rank else "" for draw, rank, _ in places]
 

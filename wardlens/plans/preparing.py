@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.models.stages import MissingFlags, PatientFill, Standardize
 from wardlens.operators import oversampling, preparation
 from wardlens.operators.filling import fill_within_patient
 from wardlens.operators.folds import StudyDesign, with_folds
@@ -44,15 +45,15 @@ def design_matrix(spark: SparkSession, data_dir: str, results_dir: str | None =
     hours = read_hours(spark, data_dir)
     split = PatientSplit.fit(hours)
     rows = drop_unlabelled(hours, LABEL)
-    learnt = Preparation.fit(rows.where(split.is_train), FEATURES)
-    statistics = literal_table(spark, learnt.as_rows(), PREPARATION_SCHEMA)
+    fitted = Standardize(FEATURES).fit(rows.where(split.is_train))
+    statistics = literal_table(spark, fitted.preparation.as_rows(), PREPARATION_SCHEMA)
     ResultsFolder(spark, results_dir).save_report("preparation", statistics)
-    return learnt.standardize(rows.select(ROW_ID, split.column.alias("split"), LABEL, *FEATURES))
+    return fitted.transform(rows.select(ROW_ID, split.column.alias("split"), LABEL, *FEATURES))
 
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row's allowed features, followed by a 0/1 flag for each that marks its gaps."""
-    return preparation.with_missing_flags(read_hours(spark, data_dir).select(ROW_ID, *FEATURES), FEATURES)
+    return MissingFlags(FEATURES).transform(read_hours(spark, data_dir).select(ROW_ID, *FEATURES))
 
 
 def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +84,9 @@ def patient_fill_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the regression's gaps from the patient's earlier rows, later rows, or the training mean."""
     hours = read_hours(spark, data_dir)
     rows = drop_unlabelled(hours, PRESSURE).select(ROW_ID, PATIENT, *FEATURES)
-    split, filled = side_by_side(spark, [
-        lambda: PatientSplit.fit(hours),
-        lambda: fill_within_patient(rows, FEATURES, backward=True),
-    ])
-    learnt = Preparation.fit(rows.where(split.is_train), FEATURES)
-    return learnt.fill(filled.select(ROW_ID, PATIENT, split.column.alias("split"), *FEATURES))
+    split = PatientSplit.fit(hours)
+    filled = PatientFill(FEATURES).fit(rows.where(split.is_train)).transform(rows)
+    return filled.select(ROW_ID, PATIENT, split.column.alias("split"), *FEATURES)
 
 
 def routine_rows(rows: DataFrame, *keep: str) -> DataFrame:

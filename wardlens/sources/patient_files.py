@@ -100,13 +100,14 @@ def parse_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     lines carry typed values and bad lines their text.
     """
     values = (
-        f"{kind}(get(numbers, positions[{index}])) AS {name}"
+        f"{kind}(get(numbers, {index})) AS {name}"
         for index, (name, kind) in enumerate(VALUE_TYPES.items())
     )
+    in_table_order = F.transform("positions", lambda position: F.get("numbers", position))
     return (
         _judged_lines(files, headers)
         .where(F.col("line_no").isNotNull())
-        .withColumn("numbers", F.when(F.col("verdict") == "good", F.col("numbers")))
+        .withColumn("numbers", F.when(F.col("verdict") == "good", in_table_order))
         .selectExpr(
             "folder",
             f"left(file_name, length(file_name) - {len(FILE_ENDING)}) AS {PATIENT}",
