@@ -5,10 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests import odd_tables
-from wardlens.models import forest, network
-from wardlens.operators import neighbors, scaling
+from tests.support import lowered_limits
 from wardlens.session import start_session
-from wardlens.streaming import live_table
 
 
 @pytest.fixture(scope="session")
@@ -35,26 +33,6 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size limit, so that small tables take the paths meant for very large ones."""
-    for module, name, value in [
-        (scaling, "BROADCAST_BYTES", 0),
-        (scaling, "HOT_ROWS", 3),
-        (scaling, "PART_ROWS", 40),
-        (scaling, "FAN_IN", 2),
-        (neighbors, "TILE_ROWS", 60),
-        (forest, "SUBTREE_ROWS", 150),
-        (network, "MAX_SHARD_ROWS", 400),
-        (live_table, "SNAPSHOT_EVERY", 2),
-    ]:
-        monkeypatch.setattr(module, name, value)
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "30000",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with lowered_limits(spark):
+        yield

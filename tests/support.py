@@ -5,17 +5,24 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.models import forest, network
+from wardlens.operators import neighbors, scaling
+from wardlens.plans.registry import run_job
 from wardlens.sources.tables import SCHEMAS, literal_table, table_path
+from wardlens.streaming import live_table
 
 
 def data_dir(scale: str) -> str:
@@ -23,6 +30,45 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small tables take the paths meant for very large ones."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "30000",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scaling, "BROADCAST_BYTES", 0)
+        patch.setattr(scaling, "HOT_ROWS", 3)
+        patch.setattr(scaling, "PART_ROWS", 40)
+        patch.setattr(scaling, "FAN_IN", 2)
+        patch.setattr(neighbors, "TILE_ROWS", 60)
+        patch.setattr(forest, "SUBTREE_ROWS", 150)
+        patch.setattr(network, "MAX_SHARD_ROWS", 400)
+        patch.setattr(live_table, "SNAPSHOT_EVERY", 2)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+
+def all_at_once(compute: Callable, names: Iterable[str]) -> dict[str, Future]:
+    """Compute something for every name concurrently. An error shows when its result is asked for."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compute, name) for name in names}
+
+
+def run_jobs(
+    spark: SparkSession, names: Iterable[str], folder: str, results_dir: str | None = None
+) -> dict[str, Future]:
+    """The results of several jobs as pandas frames."""
+    return all_at_once(lambda name: run_job(name, spark, folder, results_dir).toArrow().to_pandas(), names)
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """An input table from rows that name only the columns they fill."""
     columns = StructType.fromDDL(SCHEMAS[name]).names

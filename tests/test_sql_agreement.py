@@ -2,37 +2,59 @@
 
 import pytest
 
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import all_at_once, assert_same_rows, data_dir, lowered_limits, run_sql
 from wardlens.plans import sql
 from wardlens.plans.registry import JOBS
 
-NEED_INPUT = {"build_combined_table", "baseline_summary"}
+NEED_FILES = ["baseline_summary", "build_combined_table"]
 ALL_PAIRS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def assert_agrees(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    assert_same_rows(result.toArrow(), run_sql(sql.statement(name), folder))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(join in plan for join in ALL_PAIRS_JOINS)
+def compare_selected(request, spark, folder):
+    """Compare, all at once, the jobs of those selected tests that use the requesting fixture."""
+
+    def compare(name):
+        result = JOBS[name](spark, folder)
+        assert_same_rows(result.toArrow(), run_sql(sql.statement(name), folder))
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not any(join in plan for join in ALL_PAIRS_JOINS)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return all_at_once(compare, [test.callspec.params["name"] for test in tests])
+
+
+@pytest.fixture(scope="module")
+def on_supplied_tables(request, spark):
+    return compare_selected(request, spark, data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    with lowered_limits(spark):
+        return compare_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compare_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_supplied_tables(spark, name):
-    assert_agrees(spark, name, data_dir("sf0.01"))
+def test_supplied_tables(on_supplied_tables, name):
+    on_supplied_tables[name].result()
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_odd_tables_on_the_paths_for_large_data(spark, odd_dir, as_if_large, name):
-    assert_agrees(spark, name, odd_dir)
+def test_odd_tables_on_the_paths_for_large_data(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(set(sql.names()) - NEED_INPUT))
-def test_empty_tables(spark, empty_dir, name):
-    assert_agrees(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in sql.names() if name not in NEED_FILES])
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(NEED_INPUT))
+@pytest.mark.parametrize("name", NEED_FILES)
 def test_jobs_that_need_files_say_so(spark, empty_dir, name):
     with pytest.raises(FileNotFoundError):
         JOBS[name](spark, empty_dir)
