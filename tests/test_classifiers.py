@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.support import auroc_by_pairs, data_dir, read_report, rows_of, run_jobs, study_rows
 from wardlens.models import trees
 from wardlens.operators.folds import with_folds
-from wardlens.operators.preparation import Preparation
 from wardlens.schema import FEATURES, LABEL, ROUTINE_FEATURES
 from wardlens.sources.tables import literal_table, read_hours
 
@@ -103,15 +102,15 @@ def test_importances(results, name):
 
 
 def test_a_rare_class_keeps_its_ranking(spark):
-    labelled = [(x, int(place < positives)) for x, positives in ((0, 1), (1, 20)) for place in range(100)]
-    table = literal_table(spark, labelled, "hr double, sepsislabel int")
-    fitted = trees.fit_trees(table, Preparation.fit(table, ["hr"]))
+    labelled = [(100 * x + place, x, int(place < positives)) for x, positives in ((0, 1), (1, 20)) for place in range(100)]
+    table = literal_table(spark, labelled, "row_id bigint, hr double, sepsislabel int")
+    fitted = trees.fit_trees(table, trees.TreeRecipe(features=("hr",)))
     assert rows_of(fitted.score(table, ["hr"]).distinct()) == [(0, 0.01), (1, 0.2)]
 
 
 def test_no_fit_sees_the_labels_it_is_scored_on(spark, odd_dir):
     def scores(table):
-        fits = trees.fit_every_fold(table, FEATURES[:4], trees.fit_trees)
+        fits = trees.fit_every_fold(table, trees.TreeRecipe(features=FEATURES[:4]))
         return trees.held_out_scores(table, fits, ["row_id", "fold"]).toPandas().sort_values("row_id")
 
     table = with_folds(read_hours(spark, odd_dir), LABEL)
@@ -121,6 +120,14 @@ def test_no_fit_sees_the_labels_it_is_scored_on(spark, odd_dir):
     assert list(before.score[before.fold == 3]) != list(after.score[after.fold == 3])
 
 
+def test_the_file_layout_does_not_change_a_tree(spark):
+    table = read_hours(spark, data_dir("sf0.01")).dropna(subset=LABEL)
+    recipe = trees.TreeRecipe(features=ROUTINE_FEATURES)
+    fits = (trees.fit_trees(layout, recipe) for layout in (table, table.repartition(3, "hr")))
+    first, second = (rows_of(fitted.score(table, ["row_id"])) for fitted in fits)
+    assert first == second
+
+
 def test_without_rows_there_are_no_predictions(spark, empty_dir):
     found = run_jobs(spark, [*SAVED_AS, "random_forest_experiment", *IMPORTANCES], empty_dir)
     assert {name: len(job.result()) for name, job in found.items() if len(job.result())} == IMPORTANCES

@@ -26,6 +26,7 @@ from wardlens.functions.matrices import matrix_from_lists
 from wardlens.models import gini
 from wardlens.models.gini import GiniTree
 from wardlens.operators.preparation import class_weights
+from wardlens.operators.quantiles import quantile_cuts
 from wardlens.operators.scaling import Summary, cached, merge_summaries
 from wardlens.schema import LABEL, ROW_ID, SEED
 from wardlens.sources.storage import materialize
@@ -82,9 +83,7 @@ def forest_scores(
 
 def _blocks(rows: DataFrame, features: Sequence[str], is_fitting: Column, record: np.dtype) -> DataFrame:
     """Replace each value by its quantile bin, and pack many rows into each binary ``block``."""
-    shares = [step / gini.N_BINS for step in range(1, gini.N_BINS)]
-    quantiles = rows.where(is_fitting).approxQuantile(list(features), shares, 0.25 / gini.N_BINS)
-    cuts = [np.unique(values) for values in quantiles]
+    cuts = quantile_cuts(rows.where(is_fitting), features, gini.N_BINS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = bytearray()

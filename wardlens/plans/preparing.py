@@ -11,7 +11,6 @@ from wardlens.models.stages import MissingFlags, PatientFill, Standardize
 from wardlens.operators import oversampling, preparation
 from wardlens.operators.filling import fill_within_patient
 from wardlens.operators.folds import StudyDesign, with_folds
-from wardlens.operators.neighbors import nearest
 from wardlens.operators.preparation import PREPARATION_SCHEMA, Preparation
 from wardlens.operators.splits import PatientSplit, drop_unlabelled, training_rows, with_split
 from wardlens.schema import FEATURES, HOUR, LABEL, PATIENT, PRESSURE, ROUTINE_FEATURES, ROW_ID, TARGETS
@@ -100,36 +99,41 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.with_balanced_weight(rows, F.col("split") == "train")
 
 
-def _training_points(rows: DataFrame) -> tuple[DataFrame, int]:
+def _points(rows: DataFrame) -> tuple[DataFrame, Preparation]:
+    """The rows as mean-filled, unscaled points."""
     learnt = Preparation.fit(rows, FEATURES)
-    return oversampling.as_points(rows, learnt), learnt.n_rows
+    return rows.select(ROW_ID, LABEL, learnt.filled_vector().alias("vector")), learnt
+
+
+def _neighbors(rows: DataFrame, reach: float = 1.0) -> DataFrame:
+    points, learnt = _points(rows)
+    return oversampling.neighbors_of_positives(points, learnt.n_rows, reach)
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the ten most similar training rows of every septic training row."""
     rows = training_rows(read_hours(spark, data_dir), LABEL)
-    return nearest(*_training_points(rows), oversampling.JUDGING_NEIGHBORS)
+    return _neighbors(rows)
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten near training rows of every septic training row, at least nine in ten of them exact."""
     rows = training_rows(read_hours(spark, data_dir), LABEL)
-    return nearest(*_training_points(rows), oversampling.JUDGING_NEIGHBORS, APPROXIMATE_REACH)
+    return _neighbors(rows, APPROXIMATE_REACH)
 
 
 def borderline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the septic training rows into safe, danger and noise by their neighbours' classes."""
     rows = training_rows(read_hours(spark, data_dir), LABEL)
-    kinds = oversampling.borderline_kinds(nearest(*_training_points(rows), oversampling.JUDGING_NEIGHBORS))
+    kinds = oversampling.borderline_kinds(_neighbors(rows))
     septic = rows.where(F.col(LABEL) == 1).select(ROW_ID, PATIENT)
     return septic.join(kinds, ROW_ID, "left").fillna({"n_negative_neighbors": 0, "kind": "safe"})
 
 
 def borderline_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make synthetic septic rows near the class boundary until the training classes are equal."""
-    rows = training_rows(read_hours(spark, data_dir), LABEL)
-    learnt = Preparation.fit(rows, FEATURES)
-    synthetic = oversampling.synthetic_positives(oversampling.as_points(rows, learnt), learnt.n_rows)
+    points, learnt = _points(training_rows(read_hours(spark, data_dir), LABEL))
+    synthetic = oversampling.synthetic_positives(points, learnt.n_rows)
     features = (
         f"{f'vector[{index}]' if n_observed else 'double(NULL)'} AS {name}"
         for index, (name, n_observed) in enumerate(zip(FEATURES, learnt.n_observed, strict=True))

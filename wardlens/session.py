@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column slows down plans that are 41 columns wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many small stages, whose compiled code the default cache of 100 would evict.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Patient files have a few kilobytes; at the default cost of 4 MB a task would read only 32.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -27,6 +31,8 @@ def start_session(
     builder = SparkSession.builder.appName("wardlens")
     if master:
         builder = builder.master(master)
+        # On one machine, talk to the Python workers without the loopback network.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", master.startswith("local"))
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

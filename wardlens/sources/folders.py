@@ -6,7 +6,6 @@ names on disk and decoded again on reading.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
@@ -20,11 +19,12 @@ from wardlens.sources import storage
 from wardlens.sources.patient_files import FILE_ENDING, HOSPITAL_FOLDERS, LINE_SCHEMA, parse_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[%+/:\\\x00-\x1f]")
 
 
 def _name_on_disk(name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found.group()):02X}", name) or "%"
+    encoded = quote(name, safe=" ")
+    hidden = encoded.startswith((".", "_"))
+    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if hidden else encoded or "%"
 
 
 def _open_file_system(folder: str) -> tuple[fs.FileSystem, str]:

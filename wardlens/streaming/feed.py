@@ -16,13 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardlens.functions.expressions import nan_to_null
 from wardlens.models.saved import SavedModel, predict
 from wardlens.operators.profiling import range_checks
-from wardlens.operators.scaling import broadcast_if_small
-from wardlens.operators.stays import stays_of
 from wardlens.operators.updates import MESSAGE_VERSION, PATIENT_HOUR, current_messages, is_addressed
-from wardlens.schema import FEATURES, HOUR, LABEL, PATIENT, VALUE_SCHEMA, VALUE_TYPES
+from wardlens.schema import FEATURES, HOUR, PATIENT, VALUE_SCHEMA, VALUE_TYPES
 from wardlens.sources.tables import SCHEMAS
 from wardlens.sources.versions import VersionedTable
 from wardlens.streaming.live_table import LiveTable
+from wardlens.streaming.onsets import STAY_SCHEMA, current_stays
 
 _SECONDS_PER_DAY = 86_400
 
@@ -139,29 +138,15 @@ class DailyQuality:
 
 
 class OnsetTracker:
-    """Every patient's length of stay, outcome and onset, following corrected labels.
-
-    A correction can withdraw an onset, so running minima would not do. The job keeps each hour's
-    current label, and sums up anew the hours of just those patients that a batch touches.
-    """
+    """Every patient's length of stay, outcome and onset, following corrected labels."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        labels = "patient_id string, iculos int, sent_at timestamp, message_id bigint, sepsislabel int"
-        stays = "patient_id string, n_hours bigint, stay_hours int, outcome int, onset_iculos int"
-        self.labels = LiveTable(spark, f"{folder}/labels", labels, PATIENT_HOUR, MESSAGE_VERSION)
-        self.stays = LiveTable(spark, f"{folder}/stays", stays, [PATIENT])
+        self.stays = LiveTable(spark, f"{folder}/stays", STAY_SCHEMA, [PATIENT])
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Publish the patients that each batch of ``feed`` touches."""
-        labels = feed.select(*PATIENT_HOUR, *MESSAGE_VERSION, LABEL)
-        return _writer(labels, self.folder, "append").foreachBatch(self._apply)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.labels.upsert(current_messages(batch), batch_id)
-        touched = broadcast_if_small(self.labels.batches.read([batch_id]).select(PATIENT))
-        hours = self.labels.newest(self.labels.history(batch_id).join(touched, PATIENT, "left_semi"))
-        self.stays.upsert(stays_of(hours).withColumnRenamed("n_rows", "n_hours"), batch_id)
+        return _writer(current_stays(feed), self.folder, "update").foreachBatch(self.stays.upsert)
 
     def result(self) -> DataFrame:
         """One row per patient."""

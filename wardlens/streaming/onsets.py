@@ -1,0 +1,83 @@
+"""Length of stay, outcome and onset as streaming state.
+
+A correction can withdraw an onset, so running minima and maxima would not do. A patient's state is
+the current label of each of their hours. It grows with the length of the stay and not with the
+number of messages, and a batch reads the state of only those patients that it touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from wardlens.operators.updates import MESSAGE_VERSION, PATIENT_HOUR, is_addressed
+from wardlens.schema import HOUR, LABEL, PATIENT
+
+STAY_SCHEMA = "patient_id string, n_hours bigint, stay_hours int, outcome int, onset_iculos int"
+
+_STATE_COLUMNS = [HOUR, *MESSAGE_VERSION, LABEL]
+_NO_LABEL = -1
+_ROWS_REDUCED_TOGETHER = 1_000_000
+
+
+def current_stays(feed: DataFrame) -> DataFrame:
+    """A stream, in update mode, of the stays that each batch of messages changes."""
+    labels = feed.where(is_addressed()).select(
+        *PATIENT_HOUR,
+        F.unix_micros("sent_at").alias("sent_at"),
+        "message_id",
+        F.coalesce(LABEL, F.lit(_NO_LABEL)).alias(LABEL),
+    )
+    return (
+        labels.mapInPandas(_latest_in_task, labels.schema)
+        .groupBy(PATIENT)
+        .applyInPandasWithState(
+            _update_stay,
+            STAY_SCHEMA,
+            "hours array<array<bigint>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _latest_in_task(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop superseded messages before the shuffle, so that a hot id sends on one per hour.
+
+    A stream allows no built-in aggregation ahead of custom state.
+    """
+
+    def latest(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        ordered = pd.concat(parts).sort_values(list(MESSAGE_VERSION))
+        return ordered.drop_duplicates(list(PATIENT_HOUR), keep="last")
+
+    pending = []
+    for chunk in chunks:
+        pending.append(chunk)
+        if sum(map(len, pending)) >= _ROWS_REDUCED_TOGETHER:
+            yield latest(pending)
+            pending = []
+    if pending:
+        yield latest(pending)
+
+
+def _update_stay(key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    current = {message[0]: message for message in (state.get[0] if state.exists else [])}
+    for chunk in chunks:
+        for message in map(list, zip(*(chunk[name].tolist() for name in _STATE_COLUMNS))):
+            current[message[0]] = max(message, current.get(message[0], message))
+    state.update((list(current.values()),))
+
+    outcome = max(label for *_, label in current.values())
+    stay = {
+        PATIENT: key[0],
+        "n_hours": len(current),
+        "stay_hours": max(current),
+        "outcome": None if outcome == _NO_LABEL else outcome,
+        "onset_iculos": min((hour for hour, *_, label in current.values() if label == 1), default=None),
+    }
+    yield pd.DataFrame([stay], dtype=object)
