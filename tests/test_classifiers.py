@@ -110,8 +110,8 @@ def test_a_rare_class_keeps_its_ranking(spark):
 
 def test_no_fit_sees_the_labels_it_is_scored_on(spark, odd_dir):
     def scores(table):
-        fits = trees.fit_every_fold(table, trees.TreeRecipe(features=FEATURES[:4]))
-        return trees.held_out_scores(table, fits, ["row_id", "fold"]).toPandas().sort_values("row_id")
+        _, scored = trees.cross_validate(table, trees.TreeRecipe(features=FEATURES[:4]))
+        return scored.toPandas().sort_values("row_id")
 
     table = with_folds(read_hours(spark, odd_dir), LABEL)
     flipped = F.when(F.col("fold").isin(0, 2), 1 - F.col(LABEL)).otherwise(F.col(LABEL))

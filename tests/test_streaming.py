@@ -12,7 +12,6 @@ from wardlens.sources.patient_files import bad_lines, good_rows
 from wardlens.sources.tables import literal_table
 from wardlens.streaming.files import FileIngest
 from wardlens.streaming.live_table import LiveTable
-from wardlens.streaming.replay import run_to_end
 
 
 def forget_last_commit(results_dir: Path) -> int:
@@ -59,7 +58,7 @@ def test_files_that_arrive_later_are_loaded_however_old_they_are(spark, tmp_path
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
         os.utime(path, modified)
-        run_to_end(job.writer(str(tmp_path / "inbox")))
+        job.catch_up(str(tmp_path / "inbox"))
 
     arrive("training_setA/a.psv", "HR\n80\n")
     # The unreadable cell is made up for the test.

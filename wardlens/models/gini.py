@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -63,12 +64,18 @@ def class_histograms(
     bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, place: np.ndarray, tried: np.ndarray
 ) -> np.ndarray:
     """Drawn rows by class, node, tried feature and bin; ``place`` indexes each row's node."""
-    n_nodes, n_tried = tried.shape
-    values = np.take_along_axis(bins, tried[place], axis=1)
-    first_cell = (labels.astype(int) * n_nodes + place) * (n_tried * N_BINS)
-    cells = first_cell[:, None] + np.arange(n_tried) * N_BINS + values
-    counts = np.bincount(cells.ravel(), draws.repeat(n_tried), 2 * n_nodes * n_tried * N_BINS)
-    return counts.reshape(2, n_nodes, n_tried, N_BINS)
+    shape = (2, len(tried), N_BINS)
+    first_cell = (labels.astype(int) * len(tried) + place) * N_BINS
+    counts = [
+        np.bincount(first_cell + _values_at(bins, feature.take(place)), draws, math.prod(shape))
+        for feature in tried.T
+    ]
+    return np.stack([one.reshape(shape) for one in counts], axis=2)
+
+
+def _values_at(bins: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """Each row's bin of its own feature."""
+    return bins.ravel().take(np.arange(0, bins.size, bins.shape[1]) + feature)
 
 
 def shuffled_features(random: np.random.Generator, n_nodes: int, n_features: int) -> np.ndarray:
@@ -87,27 +94,37 @@ def grow_subtree(
 ) -> GiniTree:
     """Grow a tree on rows that fit in a task, level by level, until its leaves are pure."""
     tree = GiniTree(counts=np.bincount(labels, draws, 2)[None, :])
-    node = np.zeros(len(bins), dtype=int)
+
+    def split(n_tried: int, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, node: np.ndarray) -> None:
+        nodes = np.flatnonzero(np.bincount(node))
+        tried = shuffled_features(random, len(nodes), bins.shape[1])[:, :n_tried]
+        place = places_among(nodes, len(tree.feature)).take(node)
+        histograms = class_histograms(bins, labels, draws, place, tried)
+        tree.grow(nodes, tried, histograms, class_weights, n_features)
+
+    node, draws = np.zeros(len(bins), dtype=int), draws.astype(float)
+    stuck = np.zeros(len(bins), dtype=bool)
     for _ in range(max_depth):
-        mixed = ((tree.counts.min(axis=1) > 0) & (tree.feature == LEAF))[node] & (node >= 0)
-        bins, labels, draws, node = bins[mixed], labels[mixed], draws[mixed], node[mixed]
-        if not len(node):
+        mixed = (tree.counts > 0).all(axis=1).take(node) & ~stuck
+        if not mixed.any():
             break
+        bins, labels, draws, node = _rows_where(mixed, bins, labels, draws, node)
+        split(n_features, bins, labels, draws, node)
         # Most nodes split on the first few features; only the others need to try all of them.
-        waiting = slice(None)
-        for n_tried in (n_features, bins.shape[1]):
-            nodes = np.flatnonzero(np.bincount(node[waiting]))
-            if len(nodes):
-                tried = shuffled_features(random, len(nodes), bins.shape[1])[:, :n_tried]
-                place = places_among(nodes, len(tree.feature))[node[waiting]]
-                found = class_histograms(bins[waiting], labels[waiting], draws[waiting], place, tried)
-                tree.grow(nodes, tried, found, class_weights, n_features)
-                waiting = tree.feature[node] == LEAF
-        goes_right = bins[np.arange(len(bins)), tree.feature[node]] > tree.threshold[node]
-        node = np.where(waiting, -1, tree.child[node] + goes_right)
+        stuck = (tree.feature == LEAF).take(node)
+        if stuck.any():
+            split(bins.shape[1], *_rows_where(stuck, bins, labels, draws, node))
+            stuck = (tree.feature == LEAF).take(node)
+        goes_right = _values_at(bins, tree.feature.take(node)) > tree.threshold.take(node)
+        node = tree.child.take(node) + goes_right
     return tree
 
 
+def _rows_where(wanted: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    index = np.flatnonzero(wanted)
+    return [array.take(index, axis=0) for array in arrays]
+
+
 def places_among(nodes: np.ndarray, n_nodes: int) -> np.ndarray:
     """For every node of a tree, its index in ``nodes`` or -1."""
     places = np.full(n_nodes, -1)

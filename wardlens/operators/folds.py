@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.operators import scaling
 from wardlens.operators.ordering import number_rows, rank_by
 from wardlens.operators.splits import PatientSplit, drop_unlabelled
-from wardlens.schema import PATIENT
+from wardlens.schema import LABEL, PATIENT, ROW_ID
 from wardlens.sources.storage import materialize
 from wardlens.sources.tables import literal_table
 
@@ -27,6 +27,9 @@ N_FOLDS = 5
 FINAL_FIT = 0
 FITS = tuple(range(N_FOLDS + 1))
 
+# The columns that accompany a cross-validated score.
+PREDICTION_KEYS = (ROW_ID, "split", "fold", LABEL)
+
 
 def fitting_rows(fit: int) -> Column:
     """Whether a row is among those that the given fit learns from."""

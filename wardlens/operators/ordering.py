@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.schema import ROW_ID
 from wardlens.sources.storage import materialize
 
 _SLICE = "_slice"
@@ -82,11 +81,6 @@ def number_rows(
     return counted.select(*rows.columns, F.col("cum_one").alias(name))
 
 
-def in_fixed_order(rows: DataFrame, n_tasks: int, key: str = ROW_ID) -> DataFrame:
-    """Materialize the rows in a layout that depends on their unique ``key`` and nothing else."""
-    return materialize(rows.repartition(n_tasks, key).sortWithinPartitions(key))
-
-
 def rank_by(summary: DataFrame, *order: str | Column, within: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_no`` to a summary that has one row per column or feature."""
     ranking = Window.partitionBy(*within).orderBy(*order)

@@ -41,7 +41,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, results_dir: str | No
     folder = ResultsFolder(spark, results_dir).path("file_ingest")
     n_files = unpack_delivery(read_table(spark, data_dir, "patient_files"), f"{folder}/inbox")
     job = FileIngest(spark, folder, read_catalog(spark, data_dir).headers)
-    run_to_end(job.writer(f"{folder}/inbox", max(math.ceil(n_files / N_BATCHES), 1)))
+    job.catch_up(f"{folder}/inbox", max(math.ceil(n_files / N_BATCHES), 1))
     return good_rows(job.result()).groupBy("folder", PATIENT).agg(*content_summary())
 
 

@@ -7,9 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlens.session import temporary_setting
 from wardlens.sources.folders import read_delivery
 from wardlens.sources.patient_files import LINE_SCHEMA, parse_files
 from wardlens.sources.storage import qualified
+from wardlens.streaming.replay import run_to_end
+
+FILES_PER_BATCH = 100_000
 
 # Spark skips files that are a week older than the newest it has seen, unless told otherwise.
 _ANY_AGE = "1000000d"
@@ -23,7 +27,7 @@ class FileIngest:
         self.folder = folder
         self.headers = headers
 
-    def writer(self, root: str, files_per_batch: int = 100_000) -> DataStreamWriter:
+    def writer(self, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
         """Watch the hospital folders under ``root``."""
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         files = read_delivery(reader, qualified(self.spark, root))
@@ -36,6 +40,13 @@ class FileIngest:
             .options(path=f"{self.folder}/lines", checkpointLocation=f"{self.folder}/checkpoint")
         )
 
+    def catch_up(self, root: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Load all files that have arrived under ``root`` since the last run, and stop."""
+        # By default Spark looks up each file of a batch in a task of its own.
+        listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        with temporary_setting(self.spark, listing_tasks, self.spark.sparkContext.defaultParallelism):
+            run_to_end(self.writer(root, files_per_batch))
+
     def result(self) -> DataFrame:
         """The parsed lines of all committed batches."""
         return self.spark.read.schema(LINE_SCHEMA).parquet(f"{self.folder}/lines")
