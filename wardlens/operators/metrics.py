@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import predicted_class, ratio_or_zero, sum_where
 from wardlens.operators.ordering import bounded_running_totals, running_totals
+from wardlens.operators.scaling import broadcast_if_small
 from wardlens.schema import LABEL, PRESSURE
 from wardlens.sources.storage import materialize
 
@@ -186,7 +187,8 @@ def approximate_ranking_quality(
     if doubtful.isEmpty():
         return settled
     group = F.struct(*by).alias("_group")
-    crowded = scores.select("*", group).join(doubtful.select(group), "_group", "left_semi")
+    redone = broadcast_if_small(doubtful).select(group)
+    crowded = scores.select("*", group).join(redone, "_group", "left_semi")
     return settled.unionByName(ranking_quality(crowded, by, label))
 
 

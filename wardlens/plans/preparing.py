@@ -12,6 +12,7 @@ from wardlens.operators import oversampling, preparation
 from wardlens.operators.filling import fill_within_patient
 from wardlens.operators.folds import StudyDesign, with_folds
 from wardlens.operators.preparation import PREPARATION_SCHEMA, Preparation
+from wardlens.operators.quantiles import fill_with_medians
 from wardlens.operators.splits import PatientSplit, drop_unlabelled, training_rows, with_split
 from wardlens.schema import FEATURES, HOUR, LABEL, PATIENT, PRESSURE, ROUTINE_FEATURES, ROW_ID, TARGETS
 from wardlens.session import side_by_side
@@ -21,6 +22,7 @@ from wardlens.sources.tables import literal_table, read_hours
 __all__ = [
     "design_matrix",
     "missing_indicators",
+    "median_imputation",
     "fold_preparation_stats",
     "fold_class_weights",
     "forward_fill_by_hour",
@@ -55,6 +57,14 @@ def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return MissingFlags(FEATURES).transform(read_hours(spark, data_dir).select(ROW_ID, *FEATURES))
 
 
+def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill every feature's gaps with its median in the whole table, for diagnostics only.
+
+    The medians include held-out patients, so this table must not be used to fit a model.
+    """
+    return fill_with_medians(read_hours(spark, data_dir).select(ROW_ID, *FEATURES), FEATURES)
+
+
 def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the fill values and scales of every fit of both tasks, without its held-out patients."""
     design = StudyDesign(read_hours(spark, data_dir), *TARGETS.values())

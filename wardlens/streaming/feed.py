@@ -20,6 +20,7 @@ from wardlens.operators.updates import MESSAGE_VERSION, PATIENT_HOUR, current_me
 from wardlens.schema import FEATURES, HOUR, PATIENT, VALUE_SCHEMA, VALUE_TYPES
 from wardlens.sources.tables import SCHEMAS
 from wardlens.sources.versions import VersionedTable
+from wardlens.streaming.combining import once_per_message
 from wardlens.streaming.live_table import LiveTable
 from wardlens.streaming.onsets import STAY_SCHEMA, current_stays
 
@@ -116,8 +117,7 @@ class DailyQuality:
         day = F.date_from_unix_date(F.floor(F.unix_seconds("charted_at") / _SECONDS_PER_DAY).cast("int"))
         messages = feed.dropna(subset="charted_at").select("message_id", day.alias("chart_date"), *self.bounds)
         counts = (
-            nan_to_null(messages)
-            .dropDuplicates(["message_id"])
+            once_per_message(nan_to_null(messages))
             .groupBy("chart_date")
             .agg(F.count("*").alias("n_messages"), range_checks(self.bounds).alias("checks"))
             .select("chart_date", "n_messages", F.inline("checks"))
@@ -167,12 +167,10 @@ class RiskScores:
         """Append the scores of each batch of ``feed``."""
         keep = ["message_id", PATIENT, HOUR]
         # Scoring comes first, so that only narrow rows are shuffled to find the redeliveries.
-        scores = (
-            predict(feed, [self.model], keep)
-            .select(*keep, F.col("prediction").alias("score"), (F.col("predicted_class") == 1).alias("alarm"))
-            .dropDuplicates(["message_id"])
-        )
-        return _writer(scores, self.folder, "append").format("parquet").option("path", f"{self.folder}/scores")
+        alarm = (F.col("predicted_class") == 1).alias("alarm")
+        scores = predict(feed, [self.model], keep).withColumnRenamed("prediction", "score")
+        writer = _writer(once_per_message(scores.select(*keep, "score", alarm)), self.folder, "append")
+        return writer.format("parquet").option("path", f"{self.folder}/scores")
 
     def result(self) -> DataFrame:
         """One row per message."""

@@ -16,12 +16,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardlens.operators.updates import MESSAGE_VERSION, PATIENT_HOUR, is_addressed
 from wardlens.schema import HOUR, LABEL, PATIENT
+from wardlens.streaming.combining import latest_in_task
 
 STAY_SCHEMA = "patient_id string, n_hours bigint, stay_hours int, outcome int, onset_iculos int"
 
 _STATE_COLUMNS = [HOUR, *MESSAGE_VERSION, LABEL]
 _NO_LABEL = -1
-_ROWS_REDUCED_TOGETHER = 1_000_000
 
 
 def current_stays(feed: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def current_stays(feed: DataFrame) -> DataFrame:
         F.coalesce(LABEL, F.lit(_NO_LABEL)).alias(LABEL),
     )
     return (
-        labels.mapInPandas(_latest_in_task, labels.schema)
+        latest_in_task(labels, PATIENT_HOUR, MESSAGE_VERSION)
         .groupBy(PATIENT)
         .applyInPandasWithState(
             _update_stay,
@@ -45,26 +45,6 @@ def current_stays(feed: DataFrame) -> DataFrame:
     )
 
 
-def _latest_in_task(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop superseded messages before the shuffle, so that a hot id sends on one per hour.
-
-    A stream allows no built-in aggregation ahead of custom state.
-    """
-
-    def latest(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        ordered = pd.concat(parts).sort_values(list(MESSAGE_VERSION))
-        return ordered.drop_duplicates(list(PATIENT_HOUR), keep="last")
-
-    pending = []
-    for chunk in chunks:
-        pending.append(chunk)
-        if sum(map(len, pending)) >= _ROWS_REDUCED_TOGETHER:
-            yield latest(pending)
-            pending = []
-    if pending:
-        yield latest(pending)
-
-
 def _update_stay(key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     current = {message[0]: message for message in (state.get[0] if state.exists else [])}
     for chunk in chunks:
