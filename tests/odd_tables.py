@@ -26,26 +26,50 @@ PATIENTS = [*ODD_IDS, *(f"p{number}" for number in range(60))]
 
 _HEADER = "HR|O2Sat|Temp|Resp|Age|ICULOS|SepsisLabel"
 _LINE = "80|97|36.5|18|60|1|0"
-_UNREADABLE = ["ERR", "<0.01", "37,4", " 80", "80d", "0x10", "Infinity", "1e999", "-1e999", "nan", "."]
+_UNREADABLE = [
+    "ERR",
+    "<0.01",
+    "37,4",
+    " 80",
+    "80d",
+    "0x10",
+    "Infinity",
+    "1e999",
+    "-1e999",
+    "nan",
+    ".",
+]
 ODD_FILES = {
     ("training_setA", "p1.psv"): f"﻿{_HEADER}\r\n\r\n{_LINE}\r\nNaN||+3.65e1|-0|60.|2|1",
     ("training_setB", "p1.psv"): f"\n{_HEADER}\n{_LINE}\n{_LINE}\n",
     ("training_setA", "p2.psv"): "",
     ("training_setA", "p3.psv"): f"{_HEADER}\n",
     ("training_setA", "p4.psv"): f"{_HEADER}\n80|97\n{_LINE}|9\n{_HEADER}\n",
-    ("training_setB", "p5.psv"): "Remark|ICULOS|HR|HR|hr\nnörmal|3|70|ERR|x\n|4.0|70||\n|99999999999|70||\n",
+    ("training_setB", "p5.psv"): (
+        "Remark|ICULOS|HR|HR|hr\nnörmal|3|70|ERR|x\n|4.0|70||\n|99999999999|70||\n"
+    ),
     ("training_setB", "p6.psv"): "\n".join(["HR", *_UNREADABLE, ".5"]),
     ("training_setB", f"{HOT_ID}.psv"): f"{_HEADER}\n{_LINE}",
     **{
         ("training_setA", name): f"{_HEADER}\n{_LINE}\n"
-        for name in ("_x.psv", ".psv", "a b+c%41.psv", "a:b/../c.psv", "[x]*{y}.psv", "zoë.psv", "x.psv.psv")
+        for name in (
+            "_x.psv",
+            ".psv",
+            "a b+c%41.psv",
+            "a:b/../c.psv",
+            "[x]*{y}.psv",
+            "zoë.psv",
+            "x.psv.psv",
+        )
     },
     **{
         place: f"{_HEADER}\n{_LINE}\n"
         for place in [
             ("training_setA", "p7.PSV"), ("training_setA", "p7.psv.bak"), ("incoming", "p7.psv"),
             ("training_setA/old", "p7.psv"), ("training_setA/training_setB", "p7.psv"),
-            ("training_setB/a=b", "p7.psv"), ("training_setA/", "p7.psv"), ("../training_setA", "p7.psv"),
+            ("training_setB/a=b", "p7.psv"),
+            ("training_setA/", "p7.psv"),
+            ("../training_setA", "p7.psv"),
         ]
     },
 }
@@ -53,14 +77,24 @@ ODD_FILES = {
 ODD_RESULTS = {
     (1, "baseline_regression_metrics.csv"): "split,rmse,r2\r\n\r\ntest,14,0.1\r\ntest,13,1e-1\r\n",
     (1, "ffill_regression_metrics.csv"): "r2,split\n0.12,test",
-    (1, "ols_feature_selection_regression_metrics.csv"): "split,rmse,r2,num_features\ntest,14,0.08,37\n",
-    (1, "regression_results.csv"): "Model,Test R^2\nlinear,0.1\nridge,0.12\nlasso,0.11\nbaseline_regression,0.9\n",
+    (1, "ols_feature_selection_regression_metrics.csv"): (
+        "split,rmse,r2,num_features\ntest,14,0.08,37\n"
+    ),
+    (1, "regression_results.csv"): (
+        "Model,Test R^2\nlinear,0.1\nridge,0.12\nlasso,0.11\nbaseline_regression,0.9\n"
+    ),
     (1, "baseline_dt_metrics.csv"): "split,auroc,f1,recall\n,n/a,NaN\ntest,0.7,0.1,0.2,surplus\n",
     (1, "dt_missingness_metrics.csv"): "split,auroc\n",
-    (1, "gradient_boosting_metrics.csv"): "split,auroc,f1,recall\ntest,0.8,0.2,0.3\ntest,0.8,,0.3\n",
+    (1, "gradient_boosting_metrics.csv"): (
+        "split,auroc,f1,recall\ntest,0.8,0.2,0.3\ntest,0.8,,0.3\n"
+    ),
     (1, "borderlinesmote_dt_metrics.csv"): "split,f1,recall\ntest,0.1,\n",
-    (1, "baseline_nn_confmat_val.csv"): ",pred_sepsis,pred_no_sepsis\ntrue_sepsis,1,2\ntrue_no_sepsis,3,4\n",
-    (1, "deep_nn_confmat_val.csv"): ",pred_no_sepsis,pred_sepsis\ntrue_sepsis,1,2\ntrue_sepsis,1.0,7\n",
+    (1, "baseline_nn_confmat_val.csv"): (
+        ",pred_sepsis,pred_no_sepsis\ntrue_sepsis,1,2\ntrue_no_sepsis,3,4\n"
+    ),
+    (1, "deep_nn_confmat_val.csv"): (
+        ",pred_no_sepsis,pred_sepsis\ntrue_sepsis,1,2\ntrue_sepsis,1.0,7\n"
+    ),
     (1, "deep_nn_confmat_test.csv"): "",
     (2, "nn_pos_weight_metrics.csv"): "split,auroc\ntest,0.8\n",
     (3, "notes.txt"): "nothing to see\n",
@@ -68,19 +102,27 @@ ODD_RESULTS = {
 
 
 def _hours(random: np.random.Generator, n: int) -> pd.DataFrame:
-    rows = pd.DataFrame(random.normal(50, 10, (n, len(VALUE_COLUMNS))).round(1), columns=VALUE_COLUMNS)
+    rows = pd.DataFrame(
+        random.normal(50, 10, (n, len(VALUE_COLUMNS))).round(1), columns=VALUE_COLUMNS
+    )
     rows["sepsislabel"] = (random.random(n) < 0.15).astype(float)
     rows["hr"] += 12 * rows.sepsislabel
     rows["map_mmhg"] += 0.5 * rows.hr - 0.3 * rows.age
-    rows["iculos"], rows["gender"], rows["unit1"] = (random.integers(0, top, n) * 1.0 for top in (30, 2, 2))
+    rows["iculos"], rows["gender"], rows["unit1"] = (
+        random.integers(0, top, n) * 1.0 for top in (30, 2, 2)
+    )
     rows["map_mmhg"] += 8 * rows.unit1
     rows["fio2"], rows["fibrinogen"] = 0.1, np.nan
     rows["hospadmtime"] += 1e6
-    rows = rows.mask(random.random(rows.shape) < [0.8 if name in LABS else 0.08 for name in VALUE_COLUMNS])
+    rows = rows.mask(
+        random.random(rows.shape) < [0.8 if name in LABS else 0.08 for name in VALUE_COLUMNS]
+    )
     rows["unit2"] = 1 - rows.unit1
     rows["lactate"] = rows.lactate.mask(rows.sepsislabel == 1)
     rows.loc[n // 2, "troponini"] = 1e6
-    rows.loc[: n // 6, [name for name in VALUE_COLUMNS if name not in ("sepsislabel", "map_mmhg")]] = np.nan
+    rows.loc[
+        : n // 6, [name for name in VALUE_COLUMNS if name not in ("sepsislabel", "map_mmhg")]
+    ] = np.nan
     rows["patient_id"] = np.where(random.random(n) < 1 / 3, HOT_ID, random.choice(PATIENTS, n))
     rows.loc[rows.patient_id == "p10", "sepsislabel"] = np.nan
     rows.loc[rows.patient_id == "p11", "iculos"] = np.nan
@@ -102,12 +144,16 @@ def _feed(random: np.random.Generator, n: int) -> pd.DataFrame:
 
 def _predictions(random: np.random.Generator, hours: pd.DataFrame, n: int) -> pd.DataFrame:
     rows = hours.sample(n, replace=True, random_state=0).reset_index(drop=True)
-    rows["model"] = random.choice(["smooth", "tied", "crowded", "Smooth "], n, p=[0.4, 0.3, 0.29, 0.01])
+    rows["model"] = random.choice(
+        ["smooth", "tied", "crowded", "Smooth "], n, p=[0.4, 0.3, 0.29, 0.01]
+    )
     rows["split"] = random.choice(["cv_train", "val", "test"], n)
     rows["fold"] = np.where(rows.split == "cv_train", random.integers(1, 6, n), 0)
     score = (random.random(n) + 0.3 * rows.sepsislabel.fillna(0)).clip(0, 1)
     rows["score"] = np.select(
-        [rows.model == "tied", rows.model == "crowded"], [(score * 4).round() / 4, 0.3 + score * 1e-9], score
+        [rows.model == "tied", rows.model == "crowded"],
+        [(score * 4).round() / 4, 0.3 + score * 1e-9],
+        score,
     )
     rows["estimate"] = rows.map_mmhg + random.normal(0, 5, n)
     rows.loc[::23, ["score", "estimate"]] = np.nan
@@ -118,7 +164,7 @@ def _predictions(random: np.random.Generator, hours: pd.DataFrame, n: int) -> pd
 def write_table(folder: Path, name: str, rows: pd.DataFrame) -> None:
     """Save rows as the input table of that name; NaN becomes null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pandas(rows, schema, preserve_index=False) if len(rows) else schema.empty_table()
+    table = pa.Table.from_pandas(rows, schema) if len(rows) else schema.empty_table()
     if name == "ward_feed":
         table = table.set_column(schema.get_field_index("hr"), "hr", table["hr"].fill_null(np.nan))
     pq.write_table(table, table_path(str(folder), name), row_group_size=400)
@@ -140,7 +186,8 @@ def write_odd_tables(folder: Path) -> str:
     hours = _hours(random, 1_500).assign(row_id=(random.permutation(1_500) - 700) * 10**15)
     predictions = _predictions(random, hours, 2_000)
     files = pd.DataFrame(
-        [(*place, text) for place, text in ODD_FILES.items()], columns=["folder", "file_name", "file_text"]
+        [(*place, text) for place, text in ODD_FILES.items()],
+        columns=["folder", "file_name", "file_text"],
     )
     tables = {
         "icu_hours": hours.sample(frac=1, random_state=0),
@@ -149,11 +196,15 @@ def write_odd_tables(folder: Path) -> str:
         "pressure_estimates": predictions,
         "patient_files": files.assign(modified_at=pd.Timestamp("2001-01-01", tz="UTC")),
         "result_files": pd.DataFrame(
-            [(*place, text) for place, text in ODD_RESULTS.items()], columns=["study_id", "file_name", "file_text"]
+            [(*place, text) for place, text in ODD_RESULTS.items()],
+            columns=["study_id", "file_name", "file_text"],
         ),
         "cohort_members": pd.DataFrame({
             "cohort": [*random.choice(["trial", "trial ", "a/b=c", "", "01"], 80), "nobody"],
-            "patient_id": [*random.choice([*PATIENTS[:20], HOT_ID, HOT_ID, "unknown", None], 80), None],
+            "patient_id": [
+                *random.choice([*PATIENTS[:20], HOT_ID, HOT_ID, "unknown", None], 80),
+                None,
+            ],
         }),
     }
     write_empty_tables(folder)

@@ -45,6 +45,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(scaling, "FAN_IN", 2)
         patch.setattr(neighbors, "TILE_ROWS", 60)
         patch.setattr(forest, "SUBTREE_ROWS", 150)
+        patch.setattr(forest, "TRUNK_NODES", 400)
         patch.setattr(network, "MAX_SHARD_ROWS", 400)
         patch.setattr(live_table, "SNAPSHOT_EVERY", 2)
         for name, value in settings.items():
@@ -57,7 +58,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
 
 
 def all_at_once(compute: Callable, names: Iterable[str]) -> dict[str, Future]:
-    """Compute something for every name concurrently. An error shows when its result is asked for."""
+    """Compute something for every name concurrently; an error shows in its own result."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(compute, name) for name in names}
 
@@ -66,7 +67,9 @@ def run_jobs(
     spark: SparkSession, names: Iterable[str], folder: str, results_dir: str | None = None
 ) -> dict[str, Future]:
     """The results of several jobs as pandas frames."""
-    return all_at_once(lambda name: run_job(name, spark, folder, results_dir).toArrow().to_pandas(), names)
+    return all_at_once(
+        lambda name: run_job(name, spark, folder, results_dir).toArrow().to_pandas(), names
+    )
 
 
 def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -150,5 +153,7 @@ def auroc_by_pairs(labels, scores) -> float:
     """The share of positive-negative pairs that are in order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     negatives, positives = np.sort(scores[labels == 0]), scores[labels == 1]
-    won = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
+    won = np.searchsorted(negatives, positives, "left") + np.searchsorted(
+        negatives, positives, "right"
+    )
     return won.sum() / (2 * len(negatives) * len(positives))

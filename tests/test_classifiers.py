@@ -46,18 +46,26 @@ def test_cross_validated_experiment(results, results_dir, rows, name):
     assert list(found.fold) == list(rows.fold)
     assert list(found.split) == list(rows.split.replace("train", "cv_train"))
     assert found.score.between(0, 1).all()
-    assert list(found.predicted) == list(found.score > 0.5 if "tree" in name else found.score >= 0.5)
+    assert list(found.predicted) == list(
+        found.score > 0.5 if "tree" in name else found.score >= 0.5
+    )
 
-    aurocs = {key: auroc_by_pairs(own[LABEL], own.score) for key, own in found.groupby(["split", "fold"])}
+    aurocs = {
+        key: auroc_by_pairs(own[LABEL], own.score) for key, own in found.groupby(["split", "fold"])
+    }
     metrics = read_report(results_dir, f"{SAVED_AS[name]}_metrics").set_index("split")
     assert list(metrics.index) == ["cv_train", "val", "test"]
-    assert metrics.auroc["cv_train"] == pytest.approx(np.mean([aurocs["cv_train", fold] for fold in range(1, 6)]))
+    assert metrics.auroc["cv_train"] == pytest.approx(
+        np.mean([aurocs["cv_train", fold] for fold in range(1, 6)])
+    )
     assert metrics.auroc["test"] == pytest.approx(aurocs["test", 0])
     assert metrics.auroc["cv_train"] > 0.65
 
     test = found[found.split == "test"]
     matrix = read_report(results_dir, f"{SAVED_AS[name]}_confmat_test").set_index("true_class")
-    assert list(matrix.to_numpy().ravel()) == list(np.bincount(2 * test[LABEL] + test.predicted, minlength=4))
+    assert list(matrix.to_numpy().ravel()) == list(
+        np.bincount(2 * test[LABEL] + test.predicted, minlength=4)
+    )
     assert len(read_report(results_dir, f"{SAVED_AS[name]}_class_report")) == 10
 
 
@@ -71,7 +79,8 @@ def test_balancing_raises_recall(results, results_dir):
 
     assert recall("borderlinesmote_dt") > recall("baseline_dt")
     assert recall("nn_pos_weight") > recall("baseline_nn") + 0.1
-    counts = read_report(results_dir, "borderlinesmote_dt_class_counts").set_index("held_out_fold").sort_index()
+    counts = read_report(results_dir, "borderlinesmote_dt_class_counts")
+    counts = counts.sort_values("held_out_fold")
     assert list(counts.n_positive_after) == list(counts.n_negative)
     weights = read_report(results_dir, "nn_pos_weight_weights").sort_values("held_out_fold")
     np.testing.assert_allclose(weights.pos_weight, counts.n_negative / counts.n_positive_before)
@@ -87,7 +96,9 @@ def test_every_fit_trains_on_each_of_its_rows_in_every_epoch(results, results_di
 
 def test_forest_scores_the_complete_held_out_rows(results, results_dir, rows):
     found = results["random_forest_experiment"].result()
-    assert sorted(found.row_id) == list(rows[rows.split != "train"].dropna(subset=ROUTINE_FEATURES).row_id)
+    assert sorted(found.row_id) == list(
+        rows[rows.split != "train"].dropna(subset=ROUTINE_FEATURES).row_id
+    )
     assert auroc_by_pairs(found[LABEL], found.score) > 0.65
     assert set(read_report(results_dir, "random_forest_metrics").split) == {"val", "test"}
 
@@ -102,7 +113,11 @@ def test_importances(results, name):
 
 
 def test_a_rare_class_keeps_its_ranking(spark):
-    labelled = [(100 * x + place, x, int(place < positives)) for x, positives in ((0, 1), (1, 20)) for place in range(100)]
+    labelled = [
+        (100 * x + place, x, int(place < positives))
+        for x, positives in ((0, 1), (1, 20))
+        for place in range(100)
+    ]
     table = literal_table(spark, labelled, "row_id bigint, hr double, sepsislabel int")
     fitted = trees.fit_trees(table, trees.TreeRecipe(features=("hr",)))
     assert rows_of(fitted.score(table, ["hr"]).distinct()) == [(0, 0.01), (1, 0.2)]
@@ -130,4 +145,6 @@ def test_the_file_layout_does_not_change_a_tree(spark):
 
 def test_without_rows_there_are_no_predictions(spark, empty_dir):
     found = run_jobs(spark, [*SAVED_AS, "random_forest_experiment", *IMPORTANCES], empty_dir)
-    assert {name: len(job.result()) for name, job in found.items() if len(job.result())} == IMPORTANCES
+    assert {
+        name: len(job.result()) for name, job in found.items() if len(job.result())
+    } == IMPORTANCES

@@ -45,7 +45,9 @@ def test_a_complete_table_is_reused_and_a_stopped_write_is_redone(spark, tmp_pat
 def test_delivered_names_cannot_leave_the_folder(spark, odd_dir, tmp_path):
     n_files = unpack_delivery(read_table(spark, odd_dir, "patient_files"), str(tmp_path / "inbox"))
     assert [path.name for path in tmp_path.iterdir()] == ["inbox"]
-    assert n_files == len(odd_tables.ODD_FILES) == sum(path.is_file() for path in tmp_path.rglob("*"))
+    assert n_files == len(odd_tables.ODD_FILES) == sum(
+        path.is_file() for path in tmp_path.rglob("*")
+    )
 
 
 def test_a_csv_file_with_another_header_is_refused(spark, tmp_path):
@@ -63,7 +65,8 @@ def test_saving_again_replaces_only_that_output(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, table", [(loading.refresh_combined_table, "refreshed"), (loading.merge_feed_into_combined, "merged")]
+    "job, table",
+    [(loading.refresh_combined_table, "refreshed"), (loading.merge_feed_into_combined, "merged")],
 )
 def test_an_update_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, job, table):
     def saved(version):
@@ -78,10 +81,18 @@ def test_an_update_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, job, t
 def test_an_older_message_does_not_undo_a_merged_one(spark):
     def message(message_id, day, hr):
         sent_at = pd.Timestamp(2024, 3, day, tz="UTC")
-        row = {"message_id": message_id, "patient_id": "a", "iculos": 1, "sent_at": sent_at, "hr": hr}
+        row = {
+            "message_id": message_id,
+            "patient_id": "a",
+            "iculos": 1,
+            "sent_at": sent_at,
+            "hr": hr,
+        }
         return table_of(spark, "ward_feed", [row])
 
-    charted_twice = [{"row_id": row_id, "patient_id": "a", "iculos": 1, "hr": 70} for row_id in (1, 2)]
+    charted_twice = [
+        {"row_id": row_id, "patient_id": "a", "iculos": 1, "hr": 70} for row_id in (1, 2)
+    ]
     table = table_of(spark, "icu_hours", charted_twice).selectExpr(
         "*", "bigint(NULL) AS message_id", "timestamp(NULL) AS sent_at"
     )
@@ -92,15 +103,21 @@ def test_an_older_message_does_not_undo_a_merged_one(spark):
 def test_splits_and_cohorts_get_folders_of_their_own(spark, odd_dir, tmp_path):
     splitting.patient_split(spark, odd_dir, str(tmp_path))
     loading.cohort_extract(spark, odd_dir, str(tmp_path))
-    parts = [pd.read_parquet(tmp_path / "splits" / f"split={name}") for name in ("train", "val", "test")]
+    parts = [
+        pd.read_parquet(tmp_path / "splits" / f"split={name}") for name in ("train", "val", "test")
+    ]
     assert sum(map(len, parts)) == 1_500
     assert sum(part.patient_id.nunique() for part in parts) == pd.concat(parts).patient_id.nunique()
-    assert pd.read_parquet(tmp_path / "cohorts" / "cohort=trial").shape[1] == parts[0].shape[1] == 43
+    trial = pd.read_parquet(tmp_path / "cohorts" / "cohort=trial")
+    assert trial.shape[1] == parts[0].shape[1] == 43
 
 
 @pytest.mark.parametrize("files", [
     {"combined_data.csv": "patient_id,ICULOS,HR\na,2.0,80\na,1,\nb,1,NaN\n"},
-    {"training/training_setA/a.psv": "ICULOS|HR\n2|80\n1|NaN\n", "training/training_setB/b.psv": "ICULOS\n1\n"},
+    {
+        "training/training_setA/a.psv": "ICULOS|HR\n2|80\n1|NaN\n",
+        "training/training_setB/b.psv": "ICULOS\n1\n",
+    },
 ])
 def test_importing_keeps_the_filing_order(spark, tmp_path, files):
     deliver(tmp_path / "source", files)

@@ -19,7 +19,9 @@ def skewed(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(scaling, "HOT_ROWS", 1_000)
     return spark.range(N_ROWS).select(
         F.col("id").alias("row_id"),
-        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("p"), F.col("id") % 500)).alias("patient_id"),
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(
+            F.concat(F.lit("p"), F.col("id") % 500)
+        ).alias("patient_id"),
         F.lit(1).alias("iculos"),
         F.when(F.col("id") % 9_000 == 3, F.col("id").cast("double")).alias("hr"),
     )
@@ -42,7 +44,9 @@ def test_lookup_join_salts_a_hot_key(skewed):
     assert joined.where("patient_id = 'hot' AND count = 10000").count() == 10_000
 
 
-@pytest.mark.parametrize("how, n_rows", [("left_semi", 10_000), ("left_anti", 20_000), ("left", N_ROWS)])
+@pytest.mark.parametrize(
+    "how, n_rows", [("left_semi", 10_000), ("left_anti", 20_000), ("left", N_ROWS)]
+)
 def test_salting_neither_loses_nor_repeats_rows(spark, skewed, how, n_rows):
     lookup = spark.range(1).select(F.lit("hot").alias("patient_id"))
     assert scaling.join_lookup(skewed, lookup, "patient_id", how).count() == n_rows
@@ -71,13 +75,17 @@ def test_summaries_are_merged_in_a_tree(spark, as_if_large):
 def test_broadcast_depends_on_the_measured_size(spark, monkeypatch):
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", 10_000)
     assert scaling.fits_broadcast(spark.range(10).select(F.lit("short")))
-    assert not scaling.fits_broadcast(spark.range(10).select(F.repeat(F.lit("long"), 1_000).alias("text")))
+    assert not scaling.fits_broadcast(
+        spark.range(10).select(F.repeat(F.lit("long"), 1_000).alias("text"))
+    )
     assert not scaling.fits_broadcast(spark.range(1_000))
 
 
 def test_columns_and_filters_reach_the_scan(spark):
     folder = data_dir("sf0.001")
-    assert "ReadSchema: struct<gender:int,sepsislabel:int>" in plan_of(exploration.sepsis_rate_by_gender(spark, folder))
+    assert "ReadSchema: struct<gender:int,sepsislabel:int>" in plan_of(
+        exploration.sepsis_rate_by_gender(spark, folder)
+    )
     assert "In(split, [test,val])" in plan_of(evaluation.classification_report(spark, folder))
 
 

@@ -8,7 +8,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, folds_one_by_one, lowered_limits, run_jobs, split_by_sorting, study_rows
+from tests.support import (
+    data_dir,
+    folds_one_by_one,
+    lowered_limits,
+    run_jobs,
+    split_by_sorting,
+    study_rows,
+)
 from wardlens.operators import splits
 from wardlens.operators.folds import FITS, dealing_cycles
 from wardlens.operators.splits import with_split
@@ -57,25 +64,30 @@ def fitting(rows, fit):
 
 def test_folds(folded):
     folder, results = folded
-    expected = [
-        (task, patient, n_rows, fold)
-        for task, target in TARGETS.items()
-        for (patient, fold), n_rows in fitting(study_rows(folder, target), 0).value_counts(["patient_id", "fold"]).items()
-    ]
+    expected = []
+    for task, target in TARGETS.items():
+        sizes = fitting(study_rows(folder, target), 0).value_counts(["patient_id", "fold"])
+        expected += [(task, patient, n_rows, fold) for (patient, fold), n_rows in sizes.items()]
     assert sorted(results["patient_folds"].result().itertuples(index=False)) == sorted(expected)
 
 
 def test_each_fit_learns_from_its_own_rows(folded):
     folder, results = folded
-    found = results["fold_preparation_stats"].result().set_index(["task", "held_out_fold", "feature"])
+    found = results["fold_preparation_stats"].result().set_index(
+        ["task", "held_out_fold", "feature"]
+    )
     assert len(found) == 444
     for task, target in TARGETS.items():
         rows = study_rows(folder, target)
         for fit in FITS:
             values = fitting(rows, fit)[list(FEATURES)]
             scale = values.fillna(values.mean()).std(ddof=0).mask(values.nunique() == 1, 1.0)
-            expected = np.column_stack([np.full(37, len(values)), values.count(), values.mean(), scale])
-            np.testing.assert_allclose(found.loc[[(task, fit, name) for name in FEATURES]], expected, 1e-9)
+            expected = np.column_stack(
+                [np.full(37, len(values)), values.count(), values.mean(), scale]
+            )
+            np.testing.assert_allclose(
+                found.loc[[(task, fit, name) for name in FEATURES]], expected, 1e-9
+            )
 
 
 def test_class_weights_even_out_each_fit(folded):

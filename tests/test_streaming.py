@@ -45,7 +45,9 @@ def test_a_repeated_batch_changes_nothing(restarted, name):
 
 def test_messages_without_patient_or_hour_are_set_aside(spark, odd_dir, restarted):
     feed = read_pandas(odd_dir, "ward_feed")
-    rejects = spark.read.parquet(str(restarted[0] / "stream_feed_upsert" / "current_hours" / "rejects"))
+    rejects = spark.read.parquet(
+        str(restarted[0] / "stream_feed_upsert" / "current_hours" / "rejects")
+    )
     expected = feed.message_id[feed.patient_id.isna() | feed.iculos.isna()]
     assert {row.message_id for row in rejects.collect()} == set(expected)
 

@@ -22,10 +22,13 @@ def test_whole_study(tmp_path):
     assert list(statuses.status) == ["ok"] * 8
     assert list(statuses.n_result_rows) == [37, 3, 3, 3, 3, 3, 3, 9]
     assert list(statuses.test_quality.isna()) == [True, *[False] * 6, True]
-    assert statuses.test_quality[1] == pytest.approx(read_report(tmp_path, "baseline_regression_metrics").r2[2])
+    assert statuses.test_quality[1] == pytest.approx(
+        read_report(tmp_path, "baseline_regression_metrics").r2[2]
+    )
     assert (statuses.seconds > 0).all()
 
-    assert list(read_report(tmp_path, "dt_missingness_vs_baseline").model) == ["baseline_dt"] * 3 + ["dt_missingness"] * 3
+    compared = read_report(tmp_path, "dt_missingness_vs_baseline")
+    assert list(compared.model) == ["baseline_dt"] * 3 + ["dt_missingness"] * 3
     assert len(read_report(tmp_path, "nn_pos_weight_vs_baseline")) == 6
     assert len(read_report(tmp_path, "nn_pos_weight_confmats").dropna()) == 4
     assert len(read_report(tmp_path, "baseline_summary_classification")) == 2
@@ -46,7 +49,12 @@ def test_a_failure_stops_nothing_and_only_what_it_touched_is_redone(tmp_path, mo
         run.__name__ = name
         return StudyJob(run, name, reads=reads)
 
-    jobs = [job("first"), job("second"), job("after_first", ("first",)), job("after_second", ("second",))]
+    jobs = [
+        job("first"),
+        job("second"),
+        job("after_first", ("first",)),
+        job("after_second", ("second",)),
+    ]
     monkeypatch.setattr(cli, "run_full_study", partial(run_full_study, jobs=jobs))
     command = ["study", "unused", str(tmp_path)]
 

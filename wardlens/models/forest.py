@@ -10,10 +10,11 @@ that reach it, and emits votes; the subtrees never leave their tasks.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ from wardlens.sources.storage import materialize
 
 SUBTREE_ROWS = 500_000
 
+# Trunks are sent to every task. Trees are grown in batches whose trunks have about this many nodes.
+TRUNK_NODES = 1_000_000
+
 _BLOCK_ROWS = 250_000
 _NODES_PER_PASS = 1_024
 _HELD_OUT = -1
@@ -52,38 +56,48 @@ class ForestDesign:
 
     def draws(self, row_ids: np.ndarray, tree: int) -> np.ndarray:
         """How often the tree's bootstrap draws each row; the same in every pass."""
-        return np.searchsorted(_POISSON, scramble(row_ids, self.seed * self.n_trees + tree) / 2.0**64)
+        uniform = scramble(row_ids, self.seed * self.n_trees + tree) / 2.0**64
+        return np.searchsorted(_POISSON, uniform)
 
 
 def forest_scores(
-    rows: DataFrame, features: Sequence[str], is_fitting: Column, design: ForestDesign = ForestDesign()
+    rows: DataFrame,
+    features: Sequence[str],
+    is_fitting: Column,
+    design: ForestDesign = ForestDesign(),
 ) -> DataFrame:
     """Grow a forest on the fitting rows and return the others with their ``score``.
 
     The score is the trees' mean weighted positive share, and null without fitting rows. Features
     and labels must have no gaps.
     """
-    held_out = rows.where(~is_fitting)
-    balance = class_weights(rows.where(is_fitting))
+    fitting, held_out = rows.where(is_fitting), rows.where(~is_fitting)
+    balance = class_weights(fitting)
     n_rows = balance.n_negative + balance.n_positive
     if n_rows == 0:
         return held_out.withColumn("score", F.lit(None).cast("double"))
     weights = np.array([balance.balanced_negative or 0.0, balance.balanced_positive or 0.0])
 
+    label = F.when(is_fitting, F.col(LABEL)).otherwise(_HELD_OUT)
+    labelled = rows.select(ROW_ID, label.alias("label"), doubles(features).alias("values"))
     record = np.dtype([("id", "i8"), ("label", "i1"), ("bins", "u1", (len(features),))])
-    with cached(_blocks(rows, features, is_fitting, record)) as blocks:
-        trunks = [GiniTree() for _ in range(design.n_trees)]
-        if n_rows > SUBTREE_ROWS:
-            _grow_trunks(trunks, blocks, record, weights, design)
-        votes = _votes(_fragments(trunks, blocks, record, design), trunks, record, weights, design)
-        totals = materialize(votes.groupBy(ROW_ID).agg(F.sum("share").alias("_votes")))
+    at_once = max(TRUNK_NODES * SUBTREE_ROWS // (4 * n_rows), 1)
+    votes = []
+    with cached(_blocks(labelled, quantile_cuts(fitting, features, gini.N_BINS), record)) as blocks:
+        for first in range(0, design.n_trees, at_once):
+            trunks = {tree: GiniTree() for tree in range(design.n_trees)[first : first + at_once]}
+            grove = _Grove(design, record, weights, trunks)
+            if n_rows > SUBTREE_ROWS:
+                grove.grow_trunks(blocks)
+            votes.append(materialize(grove.votes(blocks)))
+
+    totals = reduce(DataFrame.union, votes).groupBy(ROW_ID).agg(F.sum("votes").alias("_votes"))
     score = F.least(F.zeroifnull("_votes") / design.n_trees, F.lit(1.0))
     return held_out.join(totals, ROW_ID, "left").select(*rows.columns, score.alias("score"))
 
 
-def _blocks(rows: DataFrame, features: Sequence[str], is_fitting: Column, record: np.dtype) -> DataFrame:
+def _blocks(labelled: DataFrame, cuts: list[list[float]], record: np.dtype) -> DataFrame:
     """Replace each value by its quantile bin, and pack many rows into each binary ``block``."""
-    cuts = quantile_cuts(rows.where(is_fitting), features, gini.N_BINS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = bytearray()
@@ -98,120 +112,111 @@ def _blocks(rows: DataFrame, features: Sequence[str], is_fitting: Column, record
         if pending:
             yield pa.record_batch({"block": [bytes(pending)]})
 
-    label = F.when(is_fitting, F.col(LABEL)).otherwise(_HELD_OUT).alias("label")
-    return rows.select(ROW_ID, label, doubles(features).alias("values")).mapInArrow(pack, "block binary")
-
-
-def _grow_trunks(
-    trunks: list[GiniTree], blocks: DataFrame, record: np.dtype, weights: np.ndarray, design: ForestDesign
-) -> None:
-    """Split every node that is too large for a task, from histograms over all its rows."""
-    random = np.random.default_rng(design.seed)
-    oversized = [(tree, 0) for tree in range(design.n_trees)]
-    while oversized:
-        nodes = defaultdict(list)
-        for tree, node in oversized[:_NODES_PER_PASS]:
-            nodes[tree].append(node)
-        del oversized[:_NODES_PER_PASS]
-        n_features = record["bins"].shape[0]
-        asked = {
-            tree: (trunks[tree], np.array(own), gini.shuffled_features(random, len(own), n_features))
-            for tree, own in nodes.items()
-        }
-        for tree, histograms in sorted(_histograms(blocks, asked, record, design).items()):
-            trunk, own, tried = asked[tree]
-            leaves = trunk.grow(own, tried, histograms, weights, design.features_per_node)
-            counts = trunk.counts[leaves]
-            splits_again = (counts.sum(axis=1) > SUBTREE_ROWS) & (counts.min(axis=1) > 0)
-            splits_again &= trunk.depth[leaves] < design.max_depth
-            oversized += [(tree, leaf) for leaf in leaves[splits_again]]
-        oversized.sort()
-
-
-def _histograms(
-    blocks: DataFrame,
-    asked: dict[int, tuple[GiniTree, np.ndarray, np.ndarray]],
-    record: np.dtype,
-    design: ForestDesign,
-) -> Summary:
-    def summarize(batch: pa.RecordBatch) -> Summary:
-        rows = np.frombuffer(b"".join(batch["block"].to_pylist()), record)
-        rows, found = rows[rows["label"] != _HELD_OUT], {}
-        for tree, (trunk, nodes, tried) in asked.items():
-            place = gini.places_among(nodes, len(trunk.feature))[trunk.leaves_of(rows["bins"])]
-            inside = rows[place >= 0]
-            draws = design.draws(inside["id"], tree)
-            found[tree] = gini.class_histograms(
-                inside["bins"], inside["label"], draws, place[place >= 0], tried
-            )
-        return found
+    return labelled.mapInArrow(pack, "block binary")
 
-    return merge_summaries(blocks, summarize)
 
+@dataclass(frozen=True)
+class _Grove:
+    """Some trees of the forest, by number, which grow together from the same blocks."""
+
+    design: ForestDesign
+    record: np.dtype
+    weights: np.ndarray
+    trunks: dict[int, GiniTree]
+
+    def grow_trunks(self, blocks: DataFrame) -> None:
+        """Split every node that is too large for a task, from histograms over all its rows."""
+        random = np.random.default_rng([self.design.seed, min(self.trunks)])
+        (n_features,) = self.record["bins"].shape
+        oversized = [(tree, 0) for tree in self.trunks]
+        while oversized:
+            asked = {}
+            for tree, own in groupby(oversized[:_NODES_PER_PASS], itemgetter(0)):
+                nodes = np.array([node for _, node in own])
+                asked[tree] = nodes, gini.shuffled_features(random, len(nodes), n_features)
+            del oversized[:_NODES_PER_PASS]
+            for tree, histograms in merge_summaries(blocks, partial(self._count, asked)).items():
+                oversized += [(tree, leaf) for leaf in self._split(tree, *asked[tree], histograms)]
+            oversized.sort()
+
+    def votes(self, blocks: DataFrame) -> DataFrame:
+        """The sum of these trees' shares for each held-out row; no row where that is 0."""
+        cut = partial(self._cut, SUBTREE_ROWS)
+        return (
+            blocks.mapInArrow(cut, "tree bigint, node bigint, held_out boolean, rows binary")
+            .repartition("tree", "node")
+            .sortWithinPartitions("tree", "node", "held_out")
+            .mapInArrow(self._vote, f"{ROW_ID} bigint, share double")
+            .groupBy(ROW_ID)
+            .agg(F.sum("share").alias("votes"))
+        )
 
-def _fragments(
-    trunks: list[GiniTree], blocks: DataFrame, record: np.dtype, design: ForestDesign
-) -> DataFrame:
-    """Cut every block by tree and trunk leaf, the drawn rows apart from the held-out ones."""
-    # A leaf that stayed oversized cannot be split. Its share is known, so its rows can stay behind.
-    wants_rows = [trunk.counts.sum(axis=1) <= SUBTREE_ROWS for trunk in trunks]
+    def _count(self, asked: dict[int, tuple[np.ndarray, ...]], batch: pa.RecordBatch) -> Summary:
+        """For each tree, the class histograms of the asked nodes and their tried features."""
+        rows = np.frombuffer(b"".join(batch["block"].to_pylist()), self.record)
+        rows, found = rows[rows["label"] != _HELD_OUT], {}
+        for tree, (nodes, tried) in asked.items():
+            trunk = self.trunks[tree]
+            place = gini.places_among(nodes, len(trunk.feature))[trunk.leaves_of(rows["bins"])]
+            inside, place = rows.compress(place >= 0), place[place >= 0]
+            bins, draws = inside["bins"].copy(), self.design.draws(inside["id"], tree)
+            found[tree] = gini.class_histograms(bins, inside["label"], draws, place, tried)
+        return found
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _split(
+        self, tree: int, nodes: np.ndarray, tried: np.ndarray, histograms: np.ndarray
+    ) -> np.ndarray:
+        """Split nodes of a trunk, and return the new leaves that must be split again."""
+        trunk = self.trunks[tree]
+        leaves = trunk.grow(nodes, tried, histograms, self.weights, self.design.features_per_node)
+        counts, may_deepen = trunk.counts[leaves], trunk.depth[leaves] < self.design.max_depth
+        return leaves[(counts.sum(axis=1) > SUBTREE_ROWS) & (counts > 0).all(axis=1) & may_deepen]
+
+    def _cut(self, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut every block by tree and trunk leaf, the drawn rows apart from the held-out ones."""
         for block in (block for batch in batches for block in batch["block"]):
-            rows = np.frombuffer(block.as_buffer(), record)
+            rows = np.frombuffer(block.as_buffer(), self.record)
             held_out = rows["label"] == _HELD_OUT
-            for tree, trunk in enumerate(trunks):
+            for tree, trunk in self.trunks.items():
                 leaf = trunk.leaves_of(rows["bins"])
-                drawn = (design.draws(rows["id"], tree) > 0) & wants_rows[tree][leaf]
-                sent = np.flatnonzero(held_out | drawn)
-                address = 2 * leaf[sent] + held_out[sent]
-                order = address.argsort(kind="stable")
-                addresses, starts = np.unique(address[order], return_index=True)
+                # A leaf that stayed over the limit cannot be split, and so needs no drawn rows.
+                grows_on = (trunk.counts.sum(axis=1) <= limit)[leaf]
+                drawn = self.design.draws(rows["id"], tree) > 0
+                sent, address = np.flatnonzero(held_out | (drawn & grows_on)), 2 * leaf + held_out
+                sent = sent[address[sent].argsort(kind="stable")]
+                addresses, starts = np.unique(address[sent], return_index=True)
                 if len(sent):
                     yield pa.record_batch({
                         "tree": np.full(len(addresses), tree),
                         "node": addresses // 2,
                         "held_out": addresses % 2 == 1,
-                        "rows": [part.tobytes() for part in np.split(rows.take(sent[order]), starts[1:])],
+                        "rows": [part.tobytes() for part in np.split(rows.take(sent), starts[1:])],
                     })
 
-    return blocks.mapInArrow(cut, "tree bigint, node bigint, held_out boolean, rows binary")
-
-
-def _votes(
-    fragments: DataFrame, trunks: list[GiniTree], record: np.dtype, weights: np.ndarray, design: ForestDesign
-) -> DataFrame:
-    """Finish each subtree and stream its held-out rows through it. Votes of 0 are left out."""
-
-    def finish(tree: int, node: int, drawn: bytes) -> GiniTree:
-        trunk, rows = trunks[tree], np.frombuffer(drawn, record)
-        if not len(rows):
-            return GiniTree(counts=trunk.counts[[node]])
-        return gini.grow_subtree(
-            rows["bins"],
-            rows["label"],
-            design.draws(rows["id"], tree),
-            weights,
-            design.features_per_node,
-            design.max_depth - trunk.depth[node],
-            np.random.default_rng([design.seed, tree, node]),
-        )
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (fragment for batch in batches for fragment in batch.to_pylist())
-        for (tree, node), own in groupby(stream, lambda one: (one["tree"], one["node"])):
+    def _vote(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Finish each subtree from its drawn rows, then stream its held-out rows through it."""
+        fragments = (fragment for batch in batches for fragment in batch.to_pylist())
+        for (tree, node), own in groupby(fragments, itemgetter("tree", "node")):
             drawn, subtree = [], None
             for fragment in own:
                 if not fragment["held_out"]:
                     drawn.append(fragment["rows"])
                     continue
-                subtree = subtree or finish(tree, node, b"".join(drawn))
-                rows = np.frombuffer(fragment["rows"], record)
-                share = subtree.positive_share(weights)[subtree.leaves_of(rows["bins"])]
+                subtree = subtree or self._finish(tree, node, b"".join(drawn))
+                rows = np.frombuffer(fragment["rows"], self.record)
+                share = subtree.positive_share(self.weights)[subtree.leaves_of(rows["bins"])]
                 yield pa.record_batch({ROW_ID: rows["id"][share > 0], "share": share[share > 0]})
 
-    return (
-        fragments.repartition("tree", "node")
-        .sortWithinPartitions("tree", "node", "held_out")
-        .mapInArrow(vote, f"{ROW_ID} bigint, share double")
-    )
+    def _finish(self, tree: int, node: int, drawn: bytes) -> GiniTree:
+        trunk, rows = self.trunks[tree], np.frombuffer(drawn, self.record)
+        if not len(rows):
+            return GiniTree(counts=trunk.counts[[node]])
+        return gini.grow_subtree(
+            rows["bins"],
+            rows["label"],
+            self.design.draws(rows["id"], tree),
+            self.weights,
+            self.design.features_per_node,
+            self.design.max_depth - trunk.depth[node],
+            np.random.default_rng([self.design.seed, tree, node]),
+        )

@@ -95,7 +95,9 @@ def grow_subtree(
     """Grow a tree on rows that fit in a task, level by level, until its leaves are pure."""
     tree = GiniTree(counts=np.bincount(labels, draws, 2)[None, :])
 
-    def split(n_tried: int, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, node: np.ndarray) -> None:
+    def split(
+        n_tried: int, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, node: np.ndarray
+    ) -> None:
         nodes = np.flatnonzero(np.bincount(node))
         tried = shuffled_features(random, len(nodes), bins.shape[1])[:, :n_tried]
         place = places_among(nodes, len(tree.feature)).take(node)

@@ -27,7 +27,7 @@ _LARGEST_INPUT = 1e280
 
 @dataclass(frozen=True)
 class SavedModel:
-    """``layers`` holds ``(weights, bias)`` pairs; ``weights[i, j]`` leads from input j to unit i."""
+    """Each layer is ``(weights, bias)``; ``weights[i, j]`` leads from input j to unit i."""
 
     name: str
     task: str
@@ -112,7 +112,9 @@ def predict(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str])
     inputs = [[features.index(name) for name in model.features] for model in models]
 
     def compute(_: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
-        outputs = [m.output(values.take(own, axis=1)) for m, own in zip(models, inputs, strict=True)]
+        outputs = [
+            m.output(values.take(own, axis=1)) for m, own in zip(models, inputs, strict=True)
+        ]
         return np.reshape(outputs, (len(models), len(values))).T
 
     output = F.col("output")

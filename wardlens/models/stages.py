@@ -68,7 +68,7 @@ class PatientFillModel(_PreparedModel):
 
 
 class PatientFill(_FeatureStage, Estimator):
-    """Fill gaps from the patient's earlier rows, then later rows, then the unfilled fitting mean."""
+    """Fill gaps from the patient's earlier rows, then later rows, then the fitting mean."""
 
     def _fit(self, dataset: DataFrame) -> PatientFillModel:
         return PatientFillModel(Preparation.fit(dataset, self.getInputCols()))

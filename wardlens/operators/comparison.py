@@ -37,7 +37,7 @@ REGRESSION_COMPARISON_FILE = "regression_results.csv"
 
 
 class Rule(NamedTuple):
-    """What a variant must achieve: a SQL condition on ``delta``, its test figure less the baseline's."""
+    """A SQL condition on ``delta``, the variant's test figure less the baseline's."""
 
     baseline: str
     variant: str
@@ -98,7 +98,9 @@ def summarize_baselines(files: DataFrame) -> DataFrame:
     """Every line of every study's baseline metrics, under the union of their columns."""
     found = baseline_files(files)
     if found.isEmpty():
-        raise FileNotFoundError("No baseline metrics were found; run the baseline experiments first.")
+        raise FileNotFoundError(
+            "No baseline metrics were found; run the baseline experiments first."
+        )
     return result_lines(found).select(
         "study_id",
         "model",
@@ -112,7 +114,9 @@ def summarize_baselines(files: DataFrame) -> DataFrame:
 def absent_baselines(files: DataFrame) -> DataFrame:
     """The ``file_name`` of each baseline that a study lacks."""
     expected = F.lit([f"{metrics_name(name)}.csv" for name in BASELINES])
-    present = F.collect_set(F.when(F.array_contains(expected, F.col("file_name")), F.col("file_name")))
+    present = F.collect_set(
+        F.when(F.array_contains(expected, F.col("file_name")), F.col("file_name"))
+    )
     studies = files.groupBy("study_id").agg(F.array_except(expected, present).alias("absent"))
     return studies.select("study_id", F.explode("absent").alias("file_name"))
 
@@ -164,11 +168,6 @@ def variants_without_baseline(
     return _paired_files(files, baselines).where(alone).select("study_id", "variant")
 
 
-def _last_figure(is_line: Column, figure: Column) -> Column:
-    """An aggregate: the figure on the last matching line, even if it is null there."""
-    return F.max_by(figure, F.when(is_line, F.col("line_no")))
-
-
 def compare_confusion(files: DataFrame, baseline: str, variants: Iterable[str]) -> DataFrame:
     """The saved confusion matrices, with the true and false alarms each adds to the baseline's."""
     tags = {
@@ -183,7 +182,11 @@ def compare_confusion(files: DataFrame, baseline: str, variants: Iterable[str])
         "tp": ("true_sepsis", "pred_sepsis"),
     }
     counts = [
-        _last_figure(F.get("cells", 0) == line, plain_integer(cell_under(heading), "bigint")).alias(name)
+        # The last line of a class counts, even where its cell is null.
+        F.max_by(
+            plain_integer(cell_under(heading), "bigint"),
+            F.when(F.get("cells", 0) == line, F.col("line_no")),
+        ).alias(name)
         for name, (line, heading) in places.items()
     ]
     lines = result_lines(_tagged(files, tags, "model", "split"))
@@ -193,7 +196,9 @@ def compare_confusion(files: DataFrame, baseline: str, variants: Iterable[str])
         of_baseline = F.max(F.when(F.col("model") == baseline, F.col(count)))
         return F.try_subtract(count, of_baseline.over(Window.partitionBy("study_id", "split")))
 
-    return matrices.withColumns({"extra_tp": beyond_baseline("tp"), "extra_fp": beyond_baseline("fp")})
+    return matrices.withColumns(
+        {"extra_tp": beyond_baseline("tp"), "extra_fp": beyond_baseline("fp")}
+    )
 
 
 def _test_figures(files: DataFrame, rules: Iterable[Rule]) -> DataFrame:
@@ -204,7 +209,9 @@ def _test_figures(files: DataFrame, rules: Iterable[Rule]) -> DataFrame:
         result_lines(_tagged(files, {metrics_name(model): (model,) for model in models}, "model"))
         .where(cell_under("split") == "test")
         .withColumn("metric", F.explode(metrics))
-        .select("study_id", "line_no", "model", "metric", metric_under(F.col("metric")).alias("figure"))
+        .select(
+            "study_id", "line_no", "model", "metric", metric_under(F.col("metric")).alias("figure")
+        )
     )
     shared_file = (
         result_lines(files.where(F.col("file_name") == REGRESSION_COMPARISON_FILE))
@@ -229,7 +236,7 @@ def _test_figures(files: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 
 def check_acceptance(files: DataFrame, rules: tuple[Rule, ...] = ACCEPTANCE_RULES) -> DataFrame:
-    """Judge every rule for every study.
+    """Test every rule for every study.
 
     A missing figure leaves ``passed`` null. A variant is ``accepted`` if all its rules pass, is not
     if any fails, and is undecided (null) otherwise.
@@ -240,11 +247,12 @@ def check_acceptance(files: DataFrame, rules: tuple[Rule, ...] = ACCEPTANCE_RULE
 
     def delta(rule: Rule) -> str:
         # A baseline uses every feature and does not save their number.
-        before = len(FEATURES) if rule.metric == "num_features" else figure(rule.baseline, rule.metric)
+        is_count = rule.metric == "num_features"
+        before = len(FEATURES) if is_count else figure(rule.baseline, rule.metric)
         return f"round({figure(rule.variant, rule.metric)} - {before}, 9)"
 
     rule_no, passed = F.col("rule_no"), F.col("passed")
-    judged = (
+    verdicts = (
         _test_figures(files, rules)
         .select("study_id", F.posexplode(array_of(map(delta, rules))).alias("rule_no", "delta"))
         .select(
@@ -256,7 +264,7 @@ def check_acceptance(files: DataFrame, rules: tuple[Rule, ...] = ACCEPTANCE_RULE
         )
     )
     variant = Window.partitionBy("study_id", "variant")
-    return judged.withColumn(
+    return verdicts.withColumn(
         "accepted",
         F.when(F.bool_or(~passed).over(variant), False).when(
             F.bool_and(passed.isNotNull()).over(variant), True

@@ -52,7 +52,9 @@ def fill_within_patient(
 
     segment = f"PARTITION BY {quoted(key)}, _segment ORDER BY _is_row, _hour, {quoted(sequence)}"
     carried = {
-        name: _carried(name, quoted(name), quoted(name) if backward else None, segment, "CURRENT ROW")
+        name: _carried(
+            name, quoted(name), quoted(name) if backward else None, segment, "CURRENT ROW"
+        )
         for name in columns
     }
     filled = segmented.selectExpr("_is_row", *(carried.get(c, quoted(c)) for c in rows.columns))
@@ -96,15 +98,25 @@ def _seed_rows(
     values = observed_values(hot_rows, [*columns, "_is_row"], [key, "_segment", "_hour", sequence])
     ends = (
         values.groupBy(*cell, "_hour")
-        .agg(F.min_by("value", sequence).alias("earliest"), F.max_by("value", sequence).alias("latest"))
+        .agg(
+            F.min_by("value", sequence).alias("earliest"),
+            F.max_by("value", sequence).alias("latest"),
+        )
         .groupBy(*cell)
-        .agg(F.min_by("earliest", "_hour").alias("earliest"), F.max_by("latest", "_hour").alias("latest"))
+        .agg(
+            F.min_by("earliest", "_hour").alias("earliest"),
+            F.max_by("latest", "_hour").alias("latest"),
+        )
+    )
+    by_column = F.map_from_entries(
+        F.collect_list(F.struct("column_no", F.struct("earliest", "latest")))
     )
-    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", F.struct("earliest", "latest"))))
     types = dict(hot_rows.dtypes)
 
     def seed(index: int, name: str) -> str:
-        latest, earliest = (f"CAST(ends[{index}].{end} AS {types[name]})" for end in ("latest", "earliest"))
+        latest, earliest = (
+            f"CAST(ends[{index}].{end} AS {types[name]})" for end in ("latest", "earliest")
+        )
         patient = f"PARTITION BY {quoted(key)} ORDER BY _segment"
         return _carried(name, latest, earliest if backward else None, patient, "1 PRECEDING")
 

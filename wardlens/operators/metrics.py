@@ -47,7 +47,7 @@ def regression_errors(
     return complete.groupBy(*by).agg(*regression_aggregates(truth, estimate))
 
 
-def _judged(scores: DataFrame, label: str) -> DataFrame:
+def _usable(scores: DataFrame, label: str) -> DataFrame:
     """The rows with a label and a score. Without ``predicted``, 0.5 and more is positive."""
     if "predicted" not in scores.columns:
         scores = scores.withColumn("predicted", predicted_class(F.col("score")))
@@ -64,7 +64,7 @@ def _class_counts(label: str) -> list[Column]:
 def _from_highest_score(scores: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     """Class counts per distinct score, with running totals from the highest score down."""
     distinct = (
-        _judged(scores, label)
+        _usable(scores, label)
         .groupBy(*by, "score")
         .agg(*_class_counts(label), F.max("predicted").alias("predicted"))
     )
@@ -122,7 +122,7 @@ def ranking_quality(scores: DataFrame, by: Sequence[str], label: str = LABEL) ->
 def decision_quality(scores: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
     """The confusion matrix with accuracy, precision, recall and F1, each 0 where undefined."""
     counts = _confusion_aggregates(1 - F.col(label), F.col(label))
-    confusion = _judged(scores, label).groupBy(*by).agg(F.count("*").alias("n_rows"), *counts)
+    confusion = _usable(scores, label).groupBy(*by).agg(F.count("*").alias("n_rows"), *counts)
     return _with_rates(confusion)
 
 
@@ -164,7 +164,7 @@ def approximate_ranking_quality(
     score = F.col("score")
     log_odds = F.coalesce(F.log(score) - F.log1p(-score), F.signum(score - 0.5) * 1000)
     bins = (
-        _judged(scores, label)
+        _usable(scores, label)
         .groupBy(*by, F.floor(log_odds * _BINS_PER_LOG_ODDS).alias("bin"))
         .agg(*_class_counts(label), (F.min(score) < F.max(score)).alias("mixed"))
     )
@@ -207,7 +207,9 @@ def class_report(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
 
     entries = F.array(
         *map(entry, CLASS_NAMES, rates, supports),
-        entry("accuracy", {"precision": nothing, "recall": nothing, "f1": F.col("accuracy")}, n_rows),
+        entry(
+            "accuracy", {"precision": nothing, "recall": nothing, "f1": F.col("accuracy")}, n_rows
+        ),
         entry("macro avg", average(0.5, 0.5), n_rows),
         entry("weighted avg", average(supports[0] / n_rows, supports[1] / n_rows), n_rows),
     )

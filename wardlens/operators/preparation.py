@@ -136,7 +136,9 @@ def flag_names(features: Iterable[str]) -> list[str]:
 def with_missing_flags(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Append ``<feature>_missing`` for every feature: 1 where it is null, otherwise 0."""
     flags = zip(features, flag_names(features), strict=True)
-    return rows.selectExpr("*", *(f"int({quoted(f)} IS NULL) AS {quoted(flag)}" for f, flag in flags))
+    return rows.selectExpr(
+        "*", *(f"int({quoted(f)} IS NULL) AS {quoted(flag)}" for f, flag in flags)
+    )
 
 
 def _class_weights(negatives: Column, positives: Column) -> dict[str, Column]:

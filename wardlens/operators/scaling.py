@@ -92,7 +92,10 @@ def join_lookup(
 
     parts = literal_table(
         rows.sparkSession,
-        [(hot[key], min(math.ceil(hot.n_rows / PART_ROWS), MAX_PARTS)) for hot in hot_keys(rows, key)],
+        [
+            (hot[key], min(math.ceil(hot.n_rows / PART_ROWS), MAX_PARTS))
+            for hot in hot_keys(rows, key)
+        ],
         f"{quoted(key)} {rows.schema[key].dataType.simpleString()}, _n_parts bigint",
     )
     n_parts = F.coalesce("_n_parts", F.lit(1))

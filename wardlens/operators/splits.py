@@ -96,7 +96,9 @@ def _locate(buckets: Sequence[tuple[str, int]], prefix: str, rank: int) -> tuple
     raise RuntimeError("The patients changed while they were being split.")
 
 
-def _draws_at(draws: DataFrame, buckets: Sequence[tuple[str, int]], ranks: Sequence[int]) -> list[str]:
+def _draws_at(
+    draws: DataFrame, buckets: Sequence[tuple[str, int]], ranks: Sequence[int]
+) -> list[str]:
     """Find the draws at given ranks by zooming in on hash prefixes, instead of sorting.
 
     A pass fetches at most 4,096 rows per rank. Two passes settle 16 million patients.
@@ -106,7 +108,9 @@ def _draws_at(draws: DataFrame, buckets: Sequence[tuple[str, int]], ranks: Seque
     while not few_left:
         length += _DIGITS_PER_PASS
         few_left = all(count <= 16**_DIGITS_PER_PASS for _, _, count in places)
-        inside = draws.where(reduce(or_, (F.col("draw").startswith(prefix) for prefix, _, _ in places)))
+        inside = draws.where(
+            reduce(or_, (F.col("draw").startswith(prefix) for prefix, _, _ in places))
+        )
         if few_left:
             buckets = sorted((row.draw, 1) for row in inside.collect())
         else:

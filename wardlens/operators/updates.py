@@ -58,7 +58,9 @@ def merge_messages(table: DataFrame, feed: DataFrame) -> DataFrame:
         .join(broadcast_if_small(messages.select(*hour)), hour, "left_semi")
     )
     is_news = F.col("held").isNull() | (F.struct(*MESSAGE_VERSION) > F.col("held"))
-    changes = materialize(messages.join(targets, hour, "left").where(is_news).select(*table.columns))
+    changes = materialize(
+        messages.join(targets, hour, "left").where(is_news).select(*table.columns)
+    )
 
     identity = [*hour, ROW_ID]
     replaced = broadcast_if_small(changes.select(*(F.col(c).alias(f"_{c}") for c in identity)))

@@ -32,8 +32,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each regressor's cross-validation mean and spread, then its validation and test errors."""
-    return metrics.summarize_folds(regression_metrics(spark, data_dir), ["model"], metrics.REGRESSION_METRICS)
+    """Give each regressor's mean and spread over folds, then its validation and test errors."""
+    per_fold = regression_metrics(spark, data_dir)
+    return metrics.summarize_folds(per_fold, ["model"], metrics.REGRESSION_METRICS)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,9 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model and split's AUROC to within 0.002 and average precision to within 0.01."""
-    return metrics.approximate_ranking_quality(read_table(spark, data_dir, "risk_scores"), PER_SPLIT)
+    """Estimate AUROC to within 0.002 and average precision to 0.01, per model and split."""
+    scores = read_table(spark, data_dir, "risk_scores")
+    return metrics.approximate_ranking_quality(scores, PER_SPLIT)
 
 
 def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each classifier's cross-validation mean and spread, then its validation and test metrics."""
+    """Give each classifier's mean and spread over folds, then its validation and test metrics."""
     per_fold = metrics.classifier_quality(read_table(spark, data_dir, "risk_scores"), PER_FOLD)
     return metrics.summarize_folds(per_fold, ["model"], metrics.CLASSIFICATION_METRICS)
 

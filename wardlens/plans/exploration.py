@@ -8,7 +8,15 @@ from wardlens.operators import correlation, histograms, profiling, quantiles, sc
 from wardlens.operators.cohorts import compare_cohorts
 from wardlens.plans.loading import delivered_lines
 from wardlens.schema import (
-    HOUR, LABEL, PATIENT, PRESSURE, ROW_ID, TARGETS, VALUE_COLUMNS, feature_columns, numeric_columns,
+    HOUR,
+    LABEL,
+    PATIENT,
+    PRESSURE,
+    ROW_ID,
+    TARGETS,
+    VALUE_COLUMNS,
+    feature_columns,
+    numeric_columns,
 )
 from wardlens.sources.catalog import read_catalog
 from wardlens.sources.patient_files import good_rows
@@ -72,17 +80,20 @@ def sepsis_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plausibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the measurements outside the catalog's plausible ranges, without changing any."""
-    return profiling.implausible_values(read_hours(spark, data_dir), read_catalog(spark, data_dir).bounds)
+    catalog = read_catalog(spark, data_dir)
+    return profiling.implausible_values(read_hours(spark, data_dir), catalog.bounds)
 
 
 def hospital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the hospitals from their raw files: what each measures, how often, at what level."""
-    return profiling.profile_by_site(good_rows(delivered_lines(spark, data_dir)), "folder", VALUE_COLUMNS)
+    rows = good_rows(delivered_lines(spark, data_dir))
+    return profiling.profile_by_site(rows, "folder", VALUE_COLUMNS)
 
 
 def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the listed cohorts by size, prevalence and stay, and count their unknown ids."""
-    return compare_cohorts(read_hours(spark, data_dir), read_table(spark, data_dir, "cohort_members"))
+    members = read_table(spark, data_dir, "cohort_members")
+    return compare_cohorts(read_hours(spark, data_dir), members)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +126,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the measurements by the strength of their correlation with each target."""
-    return correlation.rank_against_targets(correlation_matrix(spark, data_dir), [*TARGETS.values()])
+    matrix = correlation_matrix(spark, data_dir)
+    return correlation.rank_against_targets(matrix, [*TARGETS.values()])
 
 
 def grouped_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +182,7 @@ def single_feature_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mann_whitney_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every feature for a shift in septic hours, with effect size and false-discovery control."""
+    """Test every feature for a shift in septic hours, with effect sizes and adjusted p-values."""
     hours = read_hours(spark, data_dir)
     return screening.mann_whitney(screening.rank_statistics(hours, feature_columns(hours)))
 

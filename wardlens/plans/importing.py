@@ -20,11 +20,14 @@ from wardlens.sources.tables import SCHEMAS, literal_table, read_hours, table_pa
 def _read_combined_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Typed rows of a CSV file with ``patient_id`` and any of the raw headers, in any order."""
     cells = spark.read.csv(path, header=True, escape='"', nullValue="NaN", enforceSchema=False)
+    sources = {name: quoted(header) for name, header in headers.items() if header in cells.columns}
     values = (
-        F.expr(f"{kind}(double({quoted(headers[name]) if headers[name] in cells.columns else 'NULL'}))").alias(name)
+        F.expr(f"{kind}(double({sources.get(name, 'NULL')})) AS {name}")
         for name, kind in VALUE_TYPES.items()
     )
-    filed = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    filed = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
     return cells.select(PATIENT, *values, filed.alias("filed"))
 
 
@@ -40,7 +43,9 @@ def import_records(spark: SparkSession, source_dir: str, data_dir: str) -> DataF
         if is_complete(spark, combined):
             rows = _read_combined_csv(spark, combined, catalog.headers)
         else:
-            lines = load_or_build(spark, f"{source_dir}/training", f"{data_dir}/raw_lines", catalog.headers)
+            lines = load_or_build(
+                spark, f"{source_dir}/training", f"{data_dir}/raw_lines", catalog.headers
+            )
             rows = good_rows(lines).withColumn("filed", F.struct("folder", PATIENT, "line_no"))
         hours = number_rows(rows, [], ["filed"], ROW_ID).select(ROW_ID, PATIENT, *VALUE_COLUMNS)
         hours.write.parquet(table_path(data_dir, "icu_hours"), "overwrite")

@@ -36,8 +36,10 @@ def _play_feed(spark: SparkSession, data_dir: str, job: feed.FeedJob) -> DataFra
     return job.result()
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Append each patient file to a table exactly once as it arrives, and summarize each patient."""
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
+    """Append each arriving patient file to a table exactly once, and summarize each patient."""
     folder = ResultsFolder(spark, results_dir).path("file_ingest")
     n_files = unpack_delivery(read_table(spark, data_dir, "patient_files"), f"{folder}/inbox")
     job = FileIngest(spark, folder, read_catalog(spark, data_dir).headers)
@@ -45,31 +47,42 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, results_dir: str | No
     return good_rows(job.result()).groupBy("folder", PATIENT).agg(*content_summary())
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def stream_feed_upsert(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Keep a table of the current version of every patient hour as corrections arrive."""
     job = feed.CurrentHours(spark, ResultsFolder(spark, results_dir).path("current_hours"))
     return _play_feed(spark, data_dir, job).select(PATIENT, "message_id", *VALUE_COLUMNS)
 
 
-def stream_patient_state(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def stream_patient_state(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Keep every patient's last known value of each feature up to date."""
     job = feed.LastKnownValues(spark, ResultsFolder(spark, results_dir).path("patient_state"))
     return _play_feed(spark, data_dir, job)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Track the feed's missing and implausible measurements per day."""
     folder = ResultsFolder(spark, results_dir).path("daily_quality")
-    return _play_feed(spark, data_dir, feed.DailyQuality(spark, folder, read_catalog(spark, data_dir).bounds))
+    job = feed.DailyQuality(spark, folder, read_catalog(spark, data_dir).bounds)
+    return _play_feed(spark, data_dir, job)
 
 
-def stream_onset_tracking(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def stream_onset_tracking(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Keep each patient's length of stay, outcome and onset current, honouring corrected labels."""
     job = feed.OnsetTracker(spark, ResultsFolder(spark, results_dir).path("onsets"))
     return _play_feed(spark, data_dir, job)
 
 
-def stream_risk_scoring(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def stream_risk_scoring(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Score every message once with the saved sepsis network, and flag alarms."""
     model = load_model(read_table(spark, data_dir, "saved_models"), "sepsis_network")
     job = feed.RiskScores(spark, ResultsFolder(spark, results_dir).path("risk_scores"), model)

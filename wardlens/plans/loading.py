@@ -30,12 +30,14 @@ __all__ = [
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the delivered patient files, parsed and judged good or bad."""
+    """Every line of the delivered patient files, parsed and marked good or bad."""
     files = read_table(spark, data_dir, "patient_files")
     return parse_files(files, read_catalog(spark, data_dir).headers)
 
 
-def build_combined_table(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def build_combined_table(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Load the hospitals' folders of patient files into one typed table, and reuse it later.
 
     The delivery is unpacked under ``delivery`` and read from there. ``combined`` gets the rows and,
@@ -59,13 +61,17 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_lines(delivered_lines(spark, data_dir))
 
 
-def combined_csv_round_trip(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def combined_csv_round_trip(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Export the combined table as CSV, the form in which it is shared, and load it again."""
     hours = read_hours(spark, data_dir)
     return ResultsFolder(spark, results_dir).save_csv("combined_data", hours)
 
 
-def refresh_combined_table(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def refresh_combined_table(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Apply a later delivery: add its new patients and replace those delivered again.
 
     Publishes a new version of ``refreshed``, which starts out as ``icu_hours``; the parsed delivery
@@ -78,17 +84,28 @@ def refresh_combined_table(spark: SparkSession, data_dir: str, results_dir: str
     lines = results.save_table("delivered_lines", delivered_lines(spark, data_dir), "verdict")
     refreshed = table.publish(replace_patients(table.current(initial), good_rows(lines)))
 
-    patients = refreshed.groupBy(PATIENT).agg(F.count("folder").alias("n_delivered"), *content_summary())
+    patients = refreshed.groupBy(PATIENT).agg(
+        F.count("folder").alias("n_delivered"), *content_summary()
+    )
     known = hours.select(PATIENT, F.lit(True).alias("was_known")).distinct()
-    action = F.when(F.col("n_delivered") == 0, "kept").when(F.col("was_known"), "replaced").otherwise("added")
-    return patients.join(known, PATIENT, "left").select(PATIENT, action.alias("action"), *patients.columns[2:])
+    action = (
+        F.when(F.col("n_delivered") == 0, "kept")
+        .when(F.col("was_known"), "replaced")
+        .otherwise("added")
+    )
+    return patients.join(known, PATIENT, "left").select(
+        PATIENT, action.alias("action"), *patients.columns[2:]
+    )
 
 
-def merge_feed_into_combined(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def merge_feed_into_combined(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Upsert the feed's new hours and corrections into the combined table; the latest message wins.
 
     Publishes a new version of ``merged``, which starts out as ``icu_hours``, and saves messages
-    without a patient or hour in ``rejected_messages``. Returns the saved rows with their ``action``.
+    without a patient or hour in ``rejected_messages``. Returns the saved rows, each with its
+    ``action``: kept, updated or inserted.
     """
     results = ResultsFolder(spark, results_dir)
     feed = read_table(spark, data_dir, "ward_feed")
@@ -110,7 +127,7 @@ def merge_feed_into_combined(spark: SparkSession, data_dir: str, results_dir: st
 
 
 def cohort_extract(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Save each listed cohort's hourly rows in a folder of its own, and return their main columns."""
+    """Save each cohort's hourly rows in a folder of its own, and return their main columns."""
     hours = read_hours(spark, data_dir)
     rows = cohort_rows(hours, read_table(spark, data_dir, "cohort_members"))
     saved = ResultsFolder(spark, results_dir).save_table("cohorts", rows, "cohort")

@@ -14,7 +14,16 @@ from wardlens.operators.folds import StudyDesign, with_folds
 from wardlens.operators.preparation import PREPARATION_SCHEMA, Preparation
 from wardlens.operators.quantiles import fill_with_medians
 from wardlens.operators.splits import PatientSplit, drop_unlabelled, training_rows, with_split
-from wardlens.schema import FEATURES, HOUR, LABEL, PATIENT, PRESSURE, ROUTINE_FEATURES, ROW_ID, TARGETS
+from wardlens.schema import (
+    FEATURES,
+    HOUR,
+    LABEL,
+    PATIENT,
+    PRESSURE,
+    ROUTINE_FEATURES,
+    ROW_ID,
+    TARGETS,
+)
 from wardlens.session import side_by_side
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import literal_table, read_hours
@@ -34,7 +43,7 @@ __all__ = [
     "borderline_oversampling",
 ]
 
-# Searching this share of the radius visits half as many cells and finds about 98% of the neighbours.
+# This share of the radius takes half as many cells and finds about 98% of the neighbours.
 APPROXIMATE_REACH = 0.6
 
 
@@ -66,7 +75,7 @@ def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the fill values and scales of every fit of both tasks, without its held-out patients."""
+    """Learn the fill values and scales of each task's fits, without their held-out patients."""
     design = StudyDesign(read_hours(spark, data_dir), *TARGETS.values())
 
     def learn(task: str) -> list[tuple]:
@@ -90,7 +99,7 @@ def forward_fill_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_fill_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the regression's gaps from the patient's earlier rows, later rows, or the training mean."""
+    """Fill gaps for regression from the patient's earlier or later rows, or the training mean."""
     hours = read_hours(spark, data_dir)
     rows = drop_unlabelled(hours, PRESSURE).select(ROW_ID, PATIENT, *FEATURES)
     split = PatientSplit.fit(hours)
@@ -127,7 +136,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten near training rows of every septic training row, at least nine in ten of them exact."""
+    """Find ten near training rows of every septic training row, over 90% of them the nearest."""
     rows = training_rows(read_hours(spark, data_dir), LABEL)
     return _neighbors(rows, APPROXIMATE_REACH)
 

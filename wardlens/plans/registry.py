@@ -8,12 +8,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans import (
-    comparing, evaluation, exploration, live, loading, networks, preparing, regression, reports, splitting,
+    comparing,
+    evaluation,
+    exploration,
+    live,
+    loading,
+    networks,
+    preparing,
+    regression,
+    reports,
+    splitting,
     study, trees,
 )
 
 _MODULES = (
-    loading, splitting, exploration, reports, preparing, regression, trees, networks, evaluation, comparing,
+    loading,
+    splitting,
+    exploration,
+    reports,
+    preparing,
+    regression,
+    trees,
+    networks,
+    evaluation,
+    comparing,
     live, study,
 )
 

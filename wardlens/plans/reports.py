@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 DEEP_REPORT = "deep_exploration_report"
 
 
-def basic_exploration_report(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def basic_exploration_report(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Run the first exploration: size, gaps, class balance, distributions and correlations.
 
     Each analysis is saved under its own name. The report restates their main figures as one row per
@@ -53,7 +55,12 @@ def basic_exploration_report(spark: SparkSession, data_dir: str, results_dir: st
     sections = [
         as_measures("overview", overview, F.lit("all"), overview.columns),
         as_measures("missing_profile", missing, column, ["missing_pct"]),
-        as_measures("class_balance", balance, F.col("counted"), ["n_negative", "n_positive", "prevalence_pct"]),
+        as_measures(
+            "class_balance",
+            balance,
+            F.col("counted"),
+            ["n_negative", "n_positive", "prevalence_pct"],
+        ),
         as_measures("describe_columns", described, column, described.columns[1:]),
         as_measures("sepsis_rate_by_gender", by_gender, F.col("gender"), ["sepsis_pct"]),
         correlation.rank_against_targets(matrix, [*TARGETS.values()]).select(
@@ -63,7 +70,9 @@ def basic_exploration_report(spark: SparkSession, data_dir: str, results_dir: st
     return results.save_report("basic_exploration_report", reduce(DataFrame.union, sections))
 
 
-def deep_exploration_report(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def deep_exploration_report(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Screen every feature for informative gaps, discrimination, effect and implausible values.
 
     Saves the four full tables, the stay, correlation and trajectory analyses, and the headline
@@ -85,7 +94,9 @@ def deep_exploration_report(spark: SparkSession, data_dir: str, results_dir: str
         save_ranges,
         lambda: _save_rank_tests(results, hours),
         lambda: _save_stay_analyses(results, hours),
-        lambda: results.save_report("grouped_correlation", exploration.grouped_correlation(spark, data_dir)),
+        lambda: results.save_report(
+            "grouped_correlation", exploration.grouped_correlation(spark, data_dir)
+        ),
     ])
 
     parts = [
@@ -118,7 +129,9 @@ def _save_stay_analyses(results: ResultsFolder, hours: DataFrame) -> None:
     side_by_side(results.spark, [
         lambda: results.save_report("onset_distribution", stays.onset_histogram(patients)),
         lambda: results.save_report("stay_length_by_outcome", stays.length_by_outcome(patients)),
-        lambda: results.save_report("stay_length_density", stays.length_density(patients), "outcome", "point_no"),
+        lambda: results.save_report(
+            "stay_length_density", stays.length_density(patients), "outcome", "point_no"
+        ),
         lambda: results.save_csv(
             "sample_trajectories", stays.trajectories(hours, patients, exploration.TRACED_COLUMNS)
         ),
@@ -126,10 +139,11 @@ def _save_stay_analyses(results: ResultsFolder, hours: DataFrame) -> None:
 
 
 def _findings(features: DataFrame) -> DataFrame:
+    level = screening.FALSE_DISCOVERY_RATE
     return features.agg(
-        F.count_if(F.col("missing_p_bh") < screening.FALSE_DISCOVERY_RATE).alias("n_significant_gaps"),
+        F.count_if(F.col("missing_p_bh") < level).alias("n_significant_gaps"),
         F.count("missing_p_bh").alias("n_tested_gaps"),
-        F.count_if(F.col("effect_p_bh") < screening.FALSE_DISCOVERY_RATE).alias("n_significant_shifts"),
+        F.count_if(F.col("effect_p_bh") < level).alias("n_significant_shifts"),
         F.count("effect_p_bh").alias("n_tested_shifts"),
         F.min_by("feature", "rank_no").alias("best_feature"),
         F.min_by("auroc", "rank_no").alias("best_auroc"),

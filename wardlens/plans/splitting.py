@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.folds import StudyDesign
-from wardlens.operators.splits import leaked_patients, split_known_and_new, summarize_splits, with_split
+from wardlens.operators.splits import (
+    leaked_patients,
+    split_known_and_new,
+    summarize_splits,
+    with_split,
+)
 from wardlens.schema import PATIENT, TARGETS
 from wardlens.session import side_by_side
 from wardlens.sources.results import ResultsFolder
@@ -46,7 +51,8 @@ def patient_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     def folds_of(task: str) -> DataFrame:
         return design.folds(TARGETS[task]).select(F.lit(task).alias("task"), "*")
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, (partial(folds_of, task) for task in TARGETS)))
+    tasks = side_by_side(spark, (partial(folds_of, task) for task in TARGETS))
+    return reduce(DataFrame.unionByName, tasks)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +62,9 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the patients that handed-in predictions place in more than one split or fold."""
-    scores = read_table(spark, data_dir, "risk_scores").withColumn("task", F.lit("classification"))
-    estimates = read_table(spark, data_dir, "pressure_estimates").withColumn("task", F.lit("regression"))
-    return leaked_patients(scores.unionByName(estimates, allowMissingColumns=True), ["task", "model"])
+    scores = read_table(spark, data_dir, "risk_scores")
+    estimates = read_table(spark, data_dir, "pressure_estimates")
+    predictions = scores.withColumn("task", F.lit("classification")).unionByName(
+        estimates.withColumn("task", F.lit("regression")), allowMissingColumns=True
+    )
+    return leaked_patients(predictions, ["task", "model"])

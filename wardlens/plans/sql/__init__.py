@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time in plain DuckDB SQL, for the tests to compare with.
 
-``<job>.sql`` reads the input tables under their own names. It may also read the views in ``shared``,
-and other jobs' results, by naming them on a line that starts with ``-- uses:``.
+``<job>.sql`` reads the input tables under their own names. It may also read the views in
+``shared``, and other jobs' results, by naming them on a line that starts with ``-- uses:``.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ WITH rules(baseline, variant, metric, test, bound) AS (VALUES
         line_model = model AND heading = 'Test R^2',
         file_name = model || '_metrics.csv' AND heading = metric
     )
-), judged AS (
+), verdicts AS (
     SELECT study_id, variant, metric,
         round(max(v) FILTER (is_variant) - if(metric = 'num_features', 37, max(v) FILTER (NOT is_variant)), 9) AS delta,
         CASE test
@@ -54,5 +54,5 @@ WITH rules(baseline, variant, metric, test, bound) AS (VALUES
 )
 SELECT *, CASE WHEN NOT bool_and(passed) OVER own THEN false WHEN count(passed) OVER own = count(*) OVER own THEN true END
     AS accepted
-FROM judged
+FROM verdicts
 WINDOW own AS (PARTITION BY study_id, variant)

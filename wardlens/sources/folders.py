@@ -53,7 +53,9 @@ def unpack_delivery(files: DataFrame, root: str) -> int:
                     stream.write(row["content"])
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    contents = files.select("folder", "file_name", F.col("file_text").cast("binary").alias("content"))
+    contents = files.select(
+        "folder", "file_name", F.col("file_text").cast("binary").alias("content")
+    )
     written = contents.mapInArrow(write_files, "n_files bigint")
     return written.agg(F.sum("n_files")).first()[0] or 0
 

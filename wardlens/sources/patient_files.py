@@ -75,7 +75,7 @@ def _read_cell(cell: Column, cell_type: Column) -> Column:
     )
 
 
-def _judged_lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _checked_lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per line with its ``numbers``; a file without lines keeps a row without line_no."""
     numbers = F.zip_with(text.cells_of(F.col("line"), SEPARATOR), "cell_types", _read_cell)
     # Spark orders NaN above infinity, so this also finds the unreadable cells.
@@ -105,7 +105,7 @@ def parse_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
     in_table_order = F.transform("positions", lambda position: F.get("numbers", position))
     return (
-        _judged_lines(files, headers)
+        _checked_lines(files, headers)
         .where(F.col("line_no").isNotNull())
         .withColumn("numbers", F.when(F.col("verdict") == "good", in_table_order))
         .selectExpr(
@@ -135,7 +135,7 @@ def audit_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per delivered file: whether it is ignored, empty, damaged or ok, and why."""
     is_bad = F.col("verdict") == "bad"
     counted = (
-        _judged_lines(files, headers)
+        _checked_lines(files, headers)
         .groupBy("folder", "file_name", "n_absent_columns", "n_unknown_columns")
         .agg(
             F.count_if(F.col("verdict") == "good").alias("n_good_lines"),

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 _ROWS_REDUCED_TOGETHER = 1_000_000
 
 
-def latest_in_task(stream: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def latest_in_task(
+    stream: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+) -> DataFrame:
     """Of each task's rows, keep for every key just the one with the highest ``version``."""
 
     def latest(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:

@@ -81,7 +81,8 @@ class LastKnownValues:
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Publish the patients that each batch of ``feed`` touches."""
         last_values = (
-            F.expr(f"max_by({name}, if({name} IS NULL, NULL, moment)) AS {name}") for name in FEATURES
+            F.expr(f"max_by({name}, if({name} IS NULL, NULL, moment)) AS {name}")
+            for name in FEATURES
         )
         state = (
             nan_to_null(feed.dropna(subset=[PATIENT, "charted_at"]))
@@ -114,8 +115,12 @@ class DailyQuality:
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Publish the days that each batch of ``feed`` touches."""
         # Counted from the epoch, so the session's time zone plays no part.
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("charted_at") / _SECONDS_PER_DAY).cast("int"))
-        messages = feed.dropna(subset="charted_at").select("message_id", day.alias("chart_date"), *self.bounds)
+        day = F.date_from_unix_date(
+            F.floor(F.unix_seconds("charted_at") / _SECONDS_PER_DAY).cast("int")
+        )
+        messages = feed.dropna(subset="charted_at").select(
+            "message_id", day.alias("chart_date"), *self.bounds
+        )
         counts = (
             once_per_message(nan_to_null(messages))
             .groupBy("chart_date")
@@ -169,7 +174,8 @@ class RiskScores:
         # Scoring comes first, so that only narrow rows are shuffled to find the redeliveries.
         alarm = (F.col("predicted_class") == 1).alias("alarm")
         scores = predict(feed, [self.model], keep).withColumnRenamed("prediction", "score")
-        writer = _writer(once_per_message(scores.select(*keep, "score", alarm)), self.folder, "append")
+        distinct = once_per_message(scores.select(*keep, "score", alarm))
+        writer = _writer(distinct, self.folder, "append")
         return writer.format("parquet").option("path", f"{self.folder}/scores")
 
     def result(self) -> DataFrame:

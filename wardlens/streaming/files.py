@@ -29,7 +29,9 @@ class FileIngest:
 
     def writer(self, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
         """Watch the hospital folders under ``root``."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+        )
         files = read_delivery(reader, qualified(self.spark, root))
         # A batch is many tiny files; one task per core keeps the table from having as many parts.
         files = files.coalesce(self.spark.sparkContext.defaultParallelism)
@@ -44,7 +46,8 @@ class FileIngest:
         """Load all files that have arrived under ``root`` since the last run, and stop."""
         # By default Spark looks up each file of a batch in a task of its own.
         listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with temporary_setting(self.spark, listing_tasks, self.spark.sparkContext.defaultParallelism):
+        cores = self.spark.sparkContext.defaultParallelism
+        with temporary_setting(self.spark, listing_tasks, cores):
             run_to_end(self.writer(root, files_per_batch))
 
     def result(self) -> DataFrame:

@@ -45,7 +45,10 @@ def current_stays(feed: DataFrame) -> DataFrame:
     )
 
 
-def _update_stay(key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _update_stay(
+    key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A message is the list of its ``_STATE_COLUMNS``, so the larger of two is the newer."""
     current = {message[0]: message for message in (state.get[0] if state.exists else [])}
     for chunk in chunks:
         for message in map(list, zip(*(chunk[name].tolist() for name in _STATE_COLUMNS))):
@@ -53,11 +56,12 @@ def _update_stay(key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupSt
     state.update((list(current.values()),))
 
     outcome = max(label for *_, label in current.values())
+    septic_hours = [hour for hour, *_, label in current.values() if label == 1]
     stay = {
         PATIENT: key[0],
         "n_hours": len(current),
         "stay_hours": max(current),
         "outcome": None if outcome == _NO_LABEL else outcome,
-        "onset_iculos": min((hour for hour, *_, label in current.values() if label == 1), default=None),
+        "onset_iculos": min(septic_hours, default=None),
     }
     yield pd.DataFrame([stay], dtype=object)
