@@ -38,10 +38,21 @@ def test_a_complete_table_is_reused_and_a_stopped_write_is_redone(spark, tmp_pat
 
     deliver(tmp_path / "raw files", {"training_setB/b.psv": "HR\n91\n"})
     assert rows_of(good_rows(load()).select("hr")) == [(80,), (90,)]
-    (tmp_path / "table" / "_SUCCESS").unlink()
+    next((tmp_path / "table").rglob("_SUCCESS")).unlink()
     assert rows_of(good_rows(load()).select("hr")) == [(80,), (91,)]
 
 
+def test_building_removes_nothing_from_the_given_folder(spark, tmp_path):
+    files = {
+        "training_setA/a.psv": "HR\n80\n",
+        "training_setB/b.psv": "",
+        "table/notes.txt": "mine",
+    }
+    deliver(tmp_path, files)
+    assert load_or_build(spark, str(tmp_path), str(tmp_path / "table"), HEADERS).count() == 1
+    assert (tmp_path / "table" / "notes.txt").read_text() == "mine"
+
+
 def test_delivered_names_cannot_leave_the_folder(spark, odd_dir, tmp_path):
     n_files = unpack_delivery(read_table(spark, odd_dir, "patient_files"), str(tmp_path / "inbox"))
     assert [path.name for path in tmp_path.iterdir()] == ["inbox"]
@@ -70,10 +81,11 @@ def test_saving_again_replaces_only_that_output(spark, tmp_path):
 )
 def test_an_update_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, job, table):
     def saved(version):
-        return rows_of(spark.read.parquet(str(tmp_path / table / f"version={version}")))
+        (marker,) = (tmp_path / table / f"version={version}").rglob("_SUCCESS")
+        return rows_of(spark.read.parquet(str(marker.parent)))
 
     first = rows_of(job(spark, odd_dir, str(tmp_path)).drop("mean_hr"))
-    deliver(tmp_path / table, {"version=1/part-0.parquet": "what a stopped write left behind"})
+    deliver(tmp_path / table, {"version=1/attempt=0/part-0.parquet": "left by a stopped write"})
     assert rows_of(job(spark, odd_dir, str(tmp_path)).drop("mean_hr")) == first
     assert saved(1) == saved(0)
 

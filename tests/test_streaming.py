@@ -10,6 +10,7 @@ from wardlens.plans import live
 from wardlens.sources.catalog import standard_catalog
 from wardlens.sources.patient_files import bad_lines, good_rows
 from wardlens.sources.tables import literal_table
+from wardlens.streaming.feed import CurrentHours
 from wardlens.streaming.files import FileIngest
 from wardlens.streaming.live_table import LiveTable
 
@@ -45,11 +46,9 @@ def test_a_repeated_batch_changes_nothing(restarted, name):
 
 def test_messages_without_patient_or_hour_are_set_aside(spark, odd_dir, restarted):
     feed = read_pandas(odd_dir, "ward_feed")
-    rejects = spark.read.parquet(
-        str(restarted[0] / "stream_feed_upsert" / "current_hours" / "rejects")
-    )
+    job = CurrentHours(spark, str(restarted[0] / "stream_feed_upsert" / "current_hours"))
     expected = feed.message_id[feed.patient_id.isna() | feed.iculos.isna()]
-    assert {row.message_id for row in rejects.collect()} == set(expected)
+    assert sorted(row.message_id for row in job.rejected().collect()) == sorted(set(expected))
 
 
 def test_files_that_arrive_later_are_loaded_however_old_they_are(spark, tmp_path):

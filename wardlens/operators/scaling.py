@@ -6,6 +6,7 @@ import math
 import pickle
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def on_all_cores(table: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread a table that is read by fewer tasks than there are cores, ahead of costly work."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *unique_key) if table.rdd.getNumPartitions() < cores else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a materialized table of scalars and number arrays against ``BROADCAST_BYTES``."""
     sizes = [f"{8 * (len(table.columns) + 1)}L"]
@@ -138,11 +145,11 @@ def merge_summaries(
             combine(total, summarize(batch))
         yield pa.record_batch({"summary": [pickle.dumps(total)]})
 
-    per_task = rows.mapInArrow(summarize_task, "summary binary").rdd
-    n_tasks = per_task.getNumPartitions()
-    if n_tasks == 0:
-        return {}
-    depth = max(1, math.ceil(math.log(n_tasks, FAN_IN)))
-    return per_task.treeAggregate(
-        {}, lambda total, row: combine(total, pickle.loads(row.summary)), combine, depth
-    )
+    def add_task(total: Summary, row: Row) -> Summary:
+        return combine(total, pickle.loads(row.summary))
+
+    per_task = rows.mapInArrow(summarize_task, "summary binary")
+    n_tasks = per_task.rdd.getNumPartitions()
+    if n_tasks <= FAN_IN:
+        return reduce(add_task, per_task.collect(), {})
+    return per_task.rdd.treeAggregate({}, add_task, combine, math.ceil(math.log(n_tasks, FAN_IN)))

@@ -48,8 +48,8 @@ def import_records(spark: SparkSession, source_dir: str, data_dir: str) -> DataF
             )
             rows = good_rows(lines).withColumn("filed", F.struct("folder", PATIENT, "line_no"))
         hours = number_rows(rows, [], ["filed"], ROW_ID).select(ROW_ID, PATIENT, *VALUE_COLUMNS)
-        hours.write.parquet(table_path(data_dir, "icu_hours"), "overwrite")
+        hours.write.parquet(table_path(data_dir, "icu_hours"))
     if not is_complete(spark, table_path(data_dir, "feature_catalog")):
         entries = literal_table(spark, catalog.entries, SCHEMAS["feature_catalog"])
-        entries.coalesce(1).write.parquet(table_path(data_dir, "feature_catalog"), "overwrite")
+        entries.coalesce(1).write.parquet(table_path(data_dir, "feature_catalog"))
     return read_hours(spark, data_dir)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.cohorts import cohort_rows
+from wardlens.operators.scaling import on_all_cores
 from wardlens.operators.stays import content_summary
 from wardlens.operators.updates import is_addressed, merge_messages, replace_patients
 from wardlens.schema import HOUR, LABEL, PATIENT, PRESSURE, ROW_ID, VALUE_COLUMNS
 from wardlens.session import side_by_side
 from wardlens.sources.catalog import read_catalog
-from wardlens.sources.folders import load_or_build, unpack_delivery
+from wardlens.sources.folders import load_or_build, saved_lines, unpack_delivery
 from wardlens.sources.patient_files import audit_files, bad_lines, good_rows, parse_files
 from wardlens.sources.results import ResultsFolder
-from wardlens.sources.storage import is_complete
 from wardlens.sources.tables import read_hours, read_table
 from wardlens.sources.versions import VersionedTable
 
@@ -29,9 +29,13 @@ __all__ = [
 ]
 
 
+def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "patient_files"), "folder", "file_name")
+
+
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered patient files, parsed and marked good or bad."""
-    files = read_table(spark, data_dir, "patient_files")
+    files = _delivery(spark, data_dir)
     return parse_files(files, read_catalog(spark, data_dir).headers)
 
 
@@ -45,14 +49,14 @@ def build_combined_table(
     """
     results = ResultsFolder(spark, results_dir)
     root, table_dir = results.path("delivery"), results.path("combined")
-    if not is_complete(spark, table_dir):
+    if saved_lines(spark, table_dir).latest() is None:
         unpack_delivery(read_table(spark, data_dir, "patient_files"), root)
     return good_rows(load_or_build(spark, root, table_dir, read_catalog(spark, data_dir).headers))
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a delivery before loading it: which files are ignored, empty, damaged or fine."""
-    files = read_table(spark, data_dir, "patient_files")
+    files = _delivery(spark, data_dir)
     return audit_files(files, read_catalog(spark, data_dir).headers)
 
 

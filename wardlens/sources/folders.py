@@ -17,7 +17,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wardlens.sources import storage
 from wardlens.sources.patient_files import FILE_ENDING, HOSPITAL_FOLDERS, LINE_SCHEMA, parse_files
+from wardlens.sources.versions import VersionedTable
 
+_SCANS_PER_TASK = 128
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -89,14 +91,26 @@ def load_or_build(
     A complete saved table is reused without touching the files. Good and bad lines are two
     subfolders of one write, so a stop leaves neither of them looking complete.
     """
-    if not storage.is_complete(spark, table_dir):
-        absent = [name for name in HOSPITAL_FOLDERS if not storage.exists(spark, f"{root}/{name}")]
-        if absent:
-            raise FileNotFoundError(
-                f"There is no saved table at {table_dir}, and it cannot be built because "
-                f"{root} lacks {' and '.join(absent)}."
-            )
-        # The files are tiny; regrouping them by size keeps the table from having as many parts.
-        files = read_delivery(spark.read, storage.qualified(spark, root)).hint("rebalance")
-        parse_files(files, headers).write.parquet(table_dir, "overwrite", partitionBy="verdict")
-    return spark.read.schema(LINE_SCHEMA).parquet(table_dir)
+    saved = saved_lines(spark, table_dir)
+    if saved.latest() is not None:
+        return saved.current()
+    absent = [name for name in HOSPITAL_FOLDERS if not storage.exists(spark, f"{root}/{name}")]
+    if absent:
+        raise FileNotFoundError(
+            f"There is no saved table at {table_dir}, and it cannot be built because "
+            f"{root} lacks {' and '.join(absent)}."
+        )
+    files = read_delivery(spark.read, storage.qualified(spark, root))
+    return saved.publish(parse_files(_in_fewer_tasks(files), headers), "verdict")
+
+
+def saved_lines(spark: SparkSession, table_dir: str) -> VersionedTable:
+    """The table that :func:`load_or_build` keeps at ``table_dir``."""
+    return VersionedTable(spark, table_dir, LINE_SCHEMA)
+
+
+def _in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """Spark gives a task only a few dozen tiny files, and the table would have as many parts."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_small = files.rdd.getNumPartitions() <= _SCANS_PER_TASK * cores
+    return files.coalesce(cores) if is_small else files.hint("rebalance")

@@ -1,60 +1,67 @@
-"""A table that changes by adding numbered Parquet folders.
+"""A table that changes by adding numbered Parquet folders, and never by removing any.
 
-A version counts once Spark has marked its write as complete. Readers therefore never see half an
-update, and a job that stopped midway writes the same version again.
+Every write goes to a new folder ``version=<n>/attempt=<k>``, and counts once Spark has marked it as
+complete. Readers therefore never see half an update, and a job that stopped simply tries again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.sources.storage import child_names, is_complete
 
 VERSION = "version"
+_ATTEMPT = "attempt"
 
 
 class VersionedTable:
-    """The folders ``version=0``, ``version=1`` and so on under one path."""
+    """The versions of one table under a folder."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
 
-    def path(self, version: int) -> str:
-        """The folder of one version."""
-        return f"{self.folder}/{VERSION}={version}"
+    def path(self, version: int) -> str | None:
+        """The folder of the version's last complete attempt, if there is one."""
+        parent = f"{self.folder}/{VERSION}={version}"
+        attempts = (f"{parent}/{_ATTEMPT}={n}" for n in self._numbers(parent, _ATTEMPT))
+        return next((path for path in attempts if is_complete(self.spark, path)), None)
 
-    def has(self, version: int) -> bool:
-        """Whether that version was written completely."""
-        return is_complete(self.spark, self.path(version))
+    def versions(self) -> Iterator[int]:
+        """The complete versions, highest first."""
+        return filter(self.path, self._numbers(self.folder, VERSION))
 
     def latest(self) -> int | None:
         """The highest complete version, if there is one."""
-        names = (name.partition("=") for name in child_names(self.spark, self.folder))
-        numbers = sorted((int(n) for key, _, n in names if key == VERSION), reverse=True)
-        return next(filter(self.has, numbers), None)
+        return next(self.versions(), None)
 
     def read(self, versions: Iterable[int]) -> DataFrame:
-        """The rows of the given versions, each with its number in ``version``."""
+        """The rows of the given complete versions, each with its number in ``version``."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*map(self.path, versions))
+        return reader.parquet(*map(self.path, versions)).drop(_ATTEMPT)
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Save ``rows`` as that version, over whatever an unfinished attempt left."""
-        rows.write.mode("overwrite").parquet(self.path(version))
+    def write(self, version: int, writer: DataFrameWriter) -> None:
+        """Save the rows of ``writer`` as a new attempt at that version."""
+        parent = f"{self.folder}/{VERSION}={version}"
+        attempt = max(self._numbers(parent, _ATTEMPT), default=-1) + 1
+        writer.parquet(f"{parent}/{_ATTEMPT}={attempt}", mode="errorifexists")
 
-    def current(self, initial: DataFrame) -> DataFrame:
+    def current(self, initial: DataFrame | None = None) -> DataFrame | None:
         """The latest version, or ``initial`` as long as none is saved."""
         latest = self.latest()
         return initial if latest is None else self.read([latest]).drop(VERSION)
 
-    def publish(self, rows: DataFrame) -> DataFrame:
+    def publish(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Save ``rows`` as the next version and return them as read back."""
         latest = self.latest()
-        version = 0 if latest is None else latest + 1
-        self.write(version, rows)
-        return self.read([version]).drop(VERSION)
+        self.write(0 if latest is None else latest + 1, rows.write.partitionBy(*partition_by))
+        return self.current()
+
+    def _numbers(self, folder: str, key: str) -> list[int]:
+        """The numbers of the subfolders ``<key>=<number>``, highest first."""
+        names = (name.partition("=") for name in child_names(self.spark, folder))
+        return sorted((int(number) for found, _, number in names if found == key), reverse=True)

@@ -19,7 +19,7 @@ from wardlens.operators.profiling import range_checks
 from wardlens.operators.updates import MESSAGE_VERSION, PATIENT_HOUR, current_messages, is_addressed
 from wardlens.schema import FEATURES, HOUR, PATIENT, VALUE_SCHEMA, VALUE_TYPES
 from wardlens.sources.tables import SCHEMAS
-from wardlens.sources.versions import VersionedTable
+from wardlens.sources.versions import VERSION, VersionedTable
 from wardlens.streaming.combining import once_per_message
 from wardlens.streaming.live_table import LiveTable
 from wardlens.streaming.onsets import STAY_SCHEMA, current_stays
@@ -44,7 +44,7 @@ def _writer(stream: DataFrame, folder: str, mode: str) -> DataStreamWriter:
 
 
 class CurrentHours:
-    """The latest message about every patient hour. Messages that name none go to ``rejects``."""
+    """The latest message about every patient hour. Messages that name none are set aside."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
@@ -57,13 +57,17 @@ class CurrentHours:
         return _writer(feed, self.folder, "append").foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rejects.write(batch_id, batch.where(~is_addressed()))
+        self.rejects.write(batch_id, batch.where(~is_addressed()).write)
         self.hours.upsert(current_messages(batch.drop("charted_at")), batch_id)
 
     def result(self) -> DataFrame:
         """One row per patient and hour."""
         return self.hours.read()
 
+    def rejected(self) -> DataFrame:
+        """The messages that were set aside, each once."""
+        return self.rejects.read(self.rejects.versions()).drop(VERSION).distinct()
+
 
 class LastKnownValues:
     """Every patient's last known value of each feature: forward filling, live.

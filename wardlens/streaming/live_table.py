@@ -37,7 +37,7 @@ class LiveTable:
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             numbered = changes.selectExpr("*", f"{batch_id} AS {VERSION}")
             changes = self.newest(numbered.unionByName(self.history(batch_id - 1)))
-        self.batches.write(batch_id, changes)
+        self.batches.write(batch_id, changes.write)
 
     def history(self, batch_id: int) -> DataFrame:
         """The rows, superseded ones included, that make up the table after that batch."""

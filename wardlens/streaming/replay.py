@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens.sources.storage import is_complete
+from wardlens.sources.versions import VersionedTable
 
 N_BATCHES = 3
 
@@ -18,14 +18,15 @@ def replay(recorded: DataFrame, inbox: str, n_batches: int = N_BATCHES) -> DataF
     They are laid into ``inbox`` as several files, once; a later call streams the same files.
     """
     spark = recorded.sparkSession
-    if not is_complete(spark, inbox):
+    files = VersionedTable(spark, inbox, recorded.schema)
+    if files.latest() is None:
         rows_per_file = math.ceil(recorded.count() / n_batches)
-        recorded.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    n_files = len(spark.read.schema(recorded.schema).parquet(inbox).inputFiles())
+        files.write(0, recorded.write.option("maxRecordsPerFile", rows_per_file))
+    n_files = len(files.current().inputFiles())
     return (
         spark.readStream.schema(recorded.schema)
         .option("maxFilesPerTrigger", max(math.ceil(n_files / n_batches), 1))
-        .parquet(inbox)
+        .parquet(files.path(0))
     )
 
 
