@@ -6,6 +6,8 @@ an executor is lost draws the same numbers.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +26,22 @@ def uniform_draw(key: str, purpose: str, seed: int = SEED) -> Column:
     return bits / float(2**53)
 
 
-def scramble(keys: np.ndarray, salt: int) -> np.ndarray:
+def _scramble(keys: np.ndarray, salt: int) -> np.ndarray:
     """64 well-mixed bits for each integer key, inside a task (the SplitMix64 finalizer)."""
     bits = keys.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return bits ^ (bits >> np.uint64(31))
+
+
+def poisson_draws(keys: np.ndarray, means: np.ndarray, salt: int) -> np.ndarray:
+    """A Poisson count for each integer key, inside a task. The means take few different values."""
+    uniform, draws = _scramble(keys, salt) / 2.0**64, np.empty(len(keys), dtype=int)
+    for mean in {1, *np.unique(means[means != 1]).tolist()}:
+        reach = 9 * math.sqrt(mean) + 9
+        counts = np.arange(max(int(mean - reach), 0), int(mean + reach))
+        log_chances = np.log(mean / np.maximum(counts, 1)).cumsum()
+        cumulative = np.exp(log_chances - log_chances.max()).cumsum()
+        own = means == mean
+        draws[own] = counts[0] + np.searchsorted(cumulative / cumulative[-1], uniform[own])
+    return draws

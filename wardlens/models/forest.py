@@ -9,9 +9,8 @@ that reach it, and emits votes; the subtrees never leave their tasks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -21,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.branches import LEAF
 from wardlens.functions.expressions import doubles
-from wardlens.functions.hashing import scramble
+from wardlens.functions.hashing import poisson_draws
 from wardlens.functions.matrices import matrix_from_lists
 from wardlens.models import gini
 from wardlens.models.gini import GiniTree
@@ -41,9 +41,6 @@ _BLOCK_ROWS = 250_000
 _NODES_PER_PASS = 1_024
 _HELD_OUT = -1
 
-# A row's number of bootstrap draws is Poisson(1); these are its cumulative probabilities.
-_POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
-
 
 @dataclass(frozen=True)
 class ForestDesign:
@@ -54,10 +51,9 @@ class ForestDesign:
     max_depth: int = 256
     seed: int = SEED
 
-    def draws(self, row_ids: np.ndarray, tree: int) -> np.ndarray:
-        """How often the tree's bootstrap draws each row; the same in every pass."""
-        uniform = scramble(row_ids, self.seed * self.n_trees + tree) / 2.0**64
-        return np.searchsorted(_POISSON, uniform)
+    def draws(self, records: np.ndarray, tree: int) -> np.ndarray:
+        """How often the tree's bootstrap draws each record's copies; the same in every pass."""
+        return poisson_draws(records["id"], records["copies"], self.seed * self.n_trees + tree)
 
 
 def forest_scores(
@@ -78,32 +74,40 @@ def forest_scores(
         return held_out.withColumn("score", F.lit(None).cast("double"))
     weights = np.array([balance.balanced_negative or 0.0, balance.balanced_positive or 0.0])
 
-    label = F.when(is_fitting, F.col(LABEL)).otherwise(_HELD_OUT)
-    labelled = rows.select(ROW_ID, label.alias("label"), doubles(features).alias("values"))
-    record = np.dtype([("id", "i8"), ("label", "i1"), ("bins", "u1", (len(features),))])
+    # Identical fitting rows become one record, so a large group of copies is no work at all.
+    distinct = fitting.groupBy(LABEL, *features).agg(
+        F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("copies")
+    )
+    unlabelled = held_out.withColumns({LABEL: F.lit(_HELD_OUT), "copies": F.lit(1)})
+    records = distinct.unionByName(unlabelled.select(*distinct.columns))
+    records = records.select(ROW_ID, LABEL, "copies", doubles(features).alias("values"))
+    record = np.dtype(
+        [("id", "i8"), ("copies", "f4"), ("label", "i1"), ("bins", "u1", (len(features),))]
+    )
     at_once = max(TRUNK_NODES * SUBTREE_ROWS // (4 * n_rows), 1)
     votes = []
-    with cached(_blocks(labelled, quantile_cuts(fitting, features, gini.N_BINS), record)) as blocks:
+    with cached(_blocks(records, quantile_cuts(fitting, features, gini.N_BINS), record)) as blocks:
         for first in range(0, design.n_trees, at_once):
             trunks = {tree: GiniTree() for tree in range(design.n_trees)[first : first + at_once]}
             grove = _Grove(design, record, weights, trunks)
             if n_rows > SUBTREE_ROWS:
                 grove.grow_trunks(blocks)
-            votes.append(materialize(grove.votes(blocks)))
+            votes.append(materialize(grove.votes(blocks, n_rows)))
 
     totals = reduce(DataFrame.union, votes).groupBy(ROW_ID).agg(F.sum("votes").alias("_votes"))
     score = F.least(F.zeroifnull("_votes") / design.n_trees, F.lit(1.0))
     return held_out.join(totals, ROW_ID, "left").select(*rows.columns, score.alias("score"))
 
 
-def _blocks(labelled: DataFrame, cuts: list[list[float]], record: np.dtype) -> DataFrame:
+def _blocks(records: DataFrame, cuts: list[list[float]], record: np.dtype) -> DataFrame:
     """Replace each value by its quantile bin, and pack many rows into each binary ``block``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = bytearray()
         for batch in filter(len, batches):
             values, packed = matrix_from_lists(batch["values"]), np.empty(len(batch), record)
-            packed["id"], packed["label"] = batch[ROW_ID], batch["label"]
+            packed["id"], packed["copies"] = batch[ROW_ID], batch["copies"]
+            packed["label"] = batch[LABEL]
             packed["bins"] = np.column_stack(list(map(np.searchsorted, cuts, values.T)))
             pending += packed.tobytes()
             if len(pending) >= _BLOCK_ROWS * record.itemsize:
@@ -112,7 +116,7 @@ def _blocks(labelled: DataFrame, cuts: list[list[float]], record: np.dtype) -> D
         if pending:
             yield pa.record_batch({"block": [bytes(pending)]})
 
-    return labelled.mapInArrow(pack, "block binary")
+    return records.mapInArrow(pack, "block binary")
 
 
 @dataclass(frozen=True)
@@ -123,28 +127,34 @@ class _Grove:
     record: np.dtype
     weights: np.ndarray
     trunks: dict[int, GiniTree]
+    oversized: set[tuple[int, int]] = field(default_factory=set)
+    """Each tree and node with too many records for a task. If it is a leaf, it stays one."""
 
     def grow_trunks(self, blocks: DataFrame) -> None:
         """Split every node that is too large for a task, from histograms over all its rows."""
         random = np.random.default_rng([self.design.seed, min(self.trunks)])
         (n_features,) = self.record["bins"].shape
-        oversized = [(tree, 0) for tree in self.trunks]
-        while oversized:
+        waiting = [(tree, 0) for tree in self.trunks]
+        self.oversized.update(waiting)
+        while waiting:
             asked = {}
-            for tree, own in groupby(oversized[:_NODES_PER_PASS], itemgetter(0)):
+            for tree, own in groupby(waiting[:_NODES_PER_PASS], itemgetter(0)):
                 nodes = np.array([node for _, node in own])
                 asked[tree] = nodes, gini.shuffled_features(random, len(nodes), n_features)
-            del oversized[:_NODES_PER_PASS]
-            for tree, histograms in merge_summaries(blocks, partial(self._count, asked)).items():
-                oversized += [(tree, leaf) for leaf in self._split(tree, *asked[tree], histograms)]
-            oversized.sort()
+            found = merge_summaries(blocks, partial(self._count, asked))
+            new = [
+                (tree, leaf) for tree in asked for leaf in self._split(tree, *asked[tree], found)
+            ]
+            waiting = sorted(waiting[_NODES_PER_PASS:] + new)
 
-    def votes(self, blocks: DataFrame) -> DataFrame:
+    def votes(self, blocks: DataFrame, n_rows: int) -> DataFrame:
         """The sum of these trees' shares for each held-out row; no row where that is 0."""
-        cut = partial(self._cut, SUBTREE_ROWS)
+        # Growing is slow for the few bytes it reads, so tasks are counted out by work, not by size.
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(len(self.trunks) * n_rows // (2 * SUBTREE_ROWS), cores)
         return (
-            blocks.mapInArrow(cut, "tree bigint, node bigint, held_out boolean, rows binary")
-            .repartition("tree", "node")
+            blocks.mapInArrow(self._cut, "tree bigint, node bigint, held_out boolean, rows binary")
+            .repartition(n_tasks, "tree", "node")
             .sortWithinPartitions("tree", "node", "held_out")
             .mapInArrow(self._vote, f"{ROW_ID} bigint, share double")
             .groupBy(ROW_ID)
@@ -152,46 +162,46 @@ class _Grove:
         )
 
     def _count(self, asked: dict[int, tuple[np.ndarray, ...]], batch: pa.RecordBatch) -> Summary:
-        """For each tree, the class histograms of the asked nodes and their tried features."""
+        """For each tree, the asked nodes' numbers of records and class histograms."""
         rows = np.frombuffer(b"".join(batch["block"].to_pylist()), self.record)
         rows, found = rows[rows["label"] != _HELD_OUT], {}
         for tree, (nodes, tried) in asked.items():
             trunk = self.trunks[tree]
             place = gini.places_among(nodes, len(trunk.feature))[trunk.leaves_of(rows["bins"])]
             inside, place = rows.compress(place >= 0), place[place >= 0]
-            bins, draws = inside["bins"].copy(), self.design.draws(inside["id"], tree)
-            found[tree] = gini.class_histograms(bins, inside["label"], draws, place, tried)
+            bins, draws = inside["bins"].copy(), self.design.draws(inside, tree)
+            found[tree, "draws"] = gini.class_histograms(bins, inside["label"], draws, place, tried)
+            found[tree, "records"] = np.bincount(place[draws > 0], minlength=len(nodes))
         return found
 
-    def _split(
-        self, tree: int, nodes: np.ndarray, tried: np.ndarray, histograms: np.ndarray
-    ) -> np.ndarray:
+    def _split(self, tree: int, nodes: np.ndarray, tried: np.ndarray, found: Summary) -> np.ndarray:
         """Split nodes of a trunk, and return the new leaves that must be split again."""
-        trunk = self.trunks[tree]
-        leaves = trunk.grow(nodes, tried, histograms, self.weights, self.design.features_per_node)
-        counts, may_deepen = trunk.counts[leaves], trunk.depth[leaves] < self.design.max_depth
-        return leaves[(counts.sum(axis=1) > SUBTREE_ROWS) & (counts > 0).all(axis=1) & may_deepen]
-
-    def _cut(self, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trunk, n_features = self.trunks[tree], self.design.features_per_node
+        leaves = trunk.grow(nodes, tried, found[tree, "draws"], self.weights, n_features)
+        in_parent = found[tree, "records"][trunk.feature[nodes] != LEAF].repeat(2)
+        large = leaves[np.minimum(in_parent, trunk.counts[leaves].sum(axis=1)) > SUBTREE_ROWS]
+        self.oversized.update((tree, leaf) for leaf in large.tolist())
+        is_mixed = (trunk.counts[large] > 0).all(axis=1)
+        return large[is_mixed & (trunk.depth[large] < self.design.max_depth)]
+
+    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut every block by tree and trunk leaf, the drawn rows apart from the held-out ones."""
         for block in (block for batch in batches for block in batch["block"]):
             rows = np.frombuffer(block.as_buffer(), self.record)
             held_out = rows["label"] == _HELD_OUT
             for tree, trunk in self.trunks.items():
-                leaf = trunk.leaves_of(rows["bins"])
-                # A leaf that stayed over the limit cannot be split, and so needs no drawn rows.
-                grows_on = (trunk.counts.sum(axis=1) <= limit)[leaf]
-                drawn = self.design.draws(rows["id"], tree) > 0
-                sent, address = np.flatnonzero(held_out | (drawn & grows_on)), 2 * leaf + held_out
+                sent = np.flatnonzero(held_out | (self.design.draws(rows, tree) > 0))
+                address = 2 * trunk.leaves_of(rows["bins"]) + held_out
                 sent = sent[address[sent].argsort(kind="stable")]
                 addresses, starts = np.unique(address[sent], return_index=True)
-                if len(sent):
-                    yield pa.record_batch({
-                        "tree": np.full(len(addresses), tree),
-                        "node": addresses // 2,
-                        "held_out": addresses % 2 == 1,
-                        "rows": [part.tobytes() for part in np.split(rows.take(sent), starts[1:])],
-                    })
+                parts = zip(*np.divmod(addresses, 2), np.split(rows.take(sent), starts[1:]))
+                fragments = [
+                    {"tree": tree, "node": node, "held_out": bool(scored), "rows": part.tobytes()}
+                    for node, scored, part in parts
+                    if scored or (tree, node) not in self.oversized
+                ]
+                if fragments:
+                    yield pa.RecordBatch.from_pylist(fragments)
 
     def _vote(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish each subtree from its drawn rows, then stream its held-out rows through it."""
@@ -214,7 +224,7 @@ class _Grove:
         return gini.grow_subtree(
             rows["bins"],
             rows["label"],
-            self.design.draws(rows["id"], tree),
+            self.design.draws(rows, tree),
             self.weights,
             self.design.features_per_node,
             self.design.max_depth - trunk.depth[node],

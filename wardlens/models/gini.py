@@ -118,7 +118,7 @@ def grow_subtree(
             split(bins.shape[1], *_rows_where(stuck, bins, labels, draws, node))
             stuck = (tree.feature == LEAF).take(node)
         goes_right = _values_at(bins, tree.feature.take(node)) > tree.threshold.take(node)
-        node = tree.child.take(node) + goes_right
+        node = tree.child.take(node) + (goes_right & ~stuck)
     return tree
 
 

@@ -81,7 +81,9 @@ def number_rows(
     return counted.select(*rows.columns, F.col("cum_one").alias(name))
 
 
-def rank_by(summary: DataFrame, *order: str | Column, within: Sequence[str] = ()) -> DataFrame:
+def rank_by(
+    summary: DataFrame, *order: str | Column, within: Sequence[str | Column] = ()
+) -> DataFrame:
     """Add ``rank_no`` to a summary that has one row per column or feature."""
     ranking = Window.partitionBy(*within).orderBy(*order)
     return summary.withColumn("rank_no", F.row_number().over(ranking))
@@ -92,7 +94,9 @@ def by_size(column: str) -> Column:
     return F.round(F.abs(column), 9).desc_nulls_last()
 
 
-def top_k(rows: DataFrame, k: int, *order: str | Column, within: Sequence[str] = ()) -> DataFrame:
+def top_k(
+    rows: DataFrame, k: int, *order: str | Column, within: Sequence[str | Column] = ()
+) -> DataFrame:
     """The first ``k`` rows of each group. Every task keeps only its own best ``k`` per group."""
     return rank_by(rows, *order, within=within).where(F.col("rank_no") <= k)
 
