@@ -43,7 +43,7 @@ __all__ = [
     "borderline_oversampling",
 ]
 
-# This share of the radius takes half as many cells and finds about 98% of the neighbours.
+# This share of the radius takes half as many cells and finds about 99% of the neighbours.
 APPROXIMATE_REACH = 0.6
 
 
