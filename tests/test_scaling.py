@@ -68,7 +68,7 @@ def test_running_totals_continue_across_slices_also_for_a_null_key(skewed):
 
 def test_summaries_are_merged_in_a_tree(spark, as_if_large):
     numbers = spark.range(0, 1_000, 1, 20)
-    merged = scaling.merge_summaries(numbers, lambda batch: {"sum": batch["id"].to_numpy().sum()})
+    merged = scaling.merge_summaries(numbers, lambda batch: [("sum", batch["id"].to_numpy().sum())])
     assert merged == {"sum": 499_500}
 
 

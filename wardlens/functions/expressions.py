@@ -40,7 +40,7 @@ def number_array(numbers: Iterable[float], kind: str) -> Column:
 
 def doubles(columns: Iterable[str]) -> Column:
     """The named columns as one ``array<double>``; gaps stay null."""
-    return array_of(f"double({quoted(name)})" for name in columns)
+    return array_of(f"double({quoted(name)})" for name in columns).cast("array<double>")
 
 
 def name_at(names: Iterable[str], position: str = "column_no") -> Column:

@@ -28,7 +28,7 @@ from wardlens.models import gini
 from wardlens.models.gini import GiniTree
 from wardlens.operators.preparation import class_weights
 from wardlens.operators.quantiles import quantile_cuts
-from wardlens.operators.scaling import Summary, cached, merge_summaries
+from wardlens.operators.scaling import KeyedArrays, Summary, cached, merge_summaries
 from wardlens.schema import LABEL, ROW_ID, SEED
 from wardlens.sources.storage import materialize
 
@@ -161,18 +161,19 @@ class _Grove:
             .agg(F.sum("share").alias("votes"))
         )
 
-    def _count(self, asked: dict[int, tuple[np.ndarray, ...]], batch: pa.RecordBatch) -> Summary:
+    def _count(
+        self, asked: dict[int, tuple[np.ndarray, ...]], batch: pa.RecordBatch
+    ) -> KeyedArrays:
         """For each tree, the asked nodes' numbers of records and class histograms."""
         rows = np.frombuffer(b"".join(batch["block"].to_pylist()), self.record)
-        rows, found = rows[rows["label"] != _HELD_OUT], {}
+        rows = rows[rows["label"] != _HELD_OUT]
         for tree, (nodes, tried) in asked.items():
             trunk = self.trunks[tree]
             place = gini.places_among(nodes, len(trunk.feature))[trunk.leaves_of(rows["bins"])]
             inside, place = rows.compress(place >= 0), place[place >= 0]
             bins, draws = inside["bins"].copy(), self.design.draws(inside, tree)
-            found[tree, "draws"] = gini.class_histograms(bins, inside["label"], draws, place, tried)
-            found[tree, "records"] = np.bincount(place[draws > 0], minlength=len(nodes))
-        return found
+            yield (tree, "draws"), gini.class_histograms(bins, inside["label"], draws, place, tried)
+            yield (tree, "records"), np.bincount(place[draws > 0], minlength=len(nodes))
 
     def _split(self, tree: int, nodes: np.ndarray, tried: np.ndarray, found: Summary) -> np.ndarray:
         """Split nodes of a trunk, and return the new leaves that must be split again."""

@@ -5,14 +5,13 @@ A model carries its own preparation, and is a single row of the ``saved_models``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from wardlens.functions.arithmetic import predicted_class, sigmoid
 from wardlens.functions.expressions import doubles, name_at
@@ -36,8 +35,9 @@ class SavedModel:
     scales: np.ndarray
     layers: tuple[tuple[np.ndarray, np.ndarray], ...]
 
-    def output(self, values: np.ndarray) -> np.ndarray:
-        """The last layer's value for each row of raw features, in which NaN marks a gap."""
+    def output(self, values: np.ndarray, columns: Sequence[str]) -> np.ndarray:
+        """The last layer's value for each row of raw ``columns``, in which NaN marks a gap."""
+        values = values.take([columns.index(name) for name in self.features], axis=1)
         with np.errstate(over="ignore"):
             signal = ((values - self.means) / self.scales).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
         signal[np.isnan(signal)] = 0.0
@@ -85,23 +85,6 @@ def models_table(spark: SparkSession, models: Iterable[SavedModel]) -> DataFrame
     return literal_table(spark, rows, SCHEMAS["saved_models"])
 
 
-def with_outputs(
-    rows: DataFrame,
-    keep: Sequence[str],
-    features: Sequence[str],
-    compute: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """``keep`` and the array ``outputs``, computed batch by batch from a matrix of the features."""
-
-    def add_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            outputs = compute(batch, matrix_from_lists(batch["_values"]))
-            yield batch.select(list(keep)).append_column("outputs", matrix_to_lists(outputs))
-
-    schema = rows.select(*keep).schema.toNullable().add("outputs", ArrayType(DoubleType()))
-    return rows.select(*keep, doubles(features).alias("_values")).mapInArrow(add_outputs, schema)
-
-
 def predict(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]) -> DataFrame:
     """One row per model and input row, from one scan.
 
@@ -109,19 +92,18 @@ def predict(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str])
     ``predicted_class``.
     """
     features = list(dict.fromkeys(name for model in models for name in model.features))
-    inputs = [[features.index(name) for name in model.features] for model in models]
 
-    def compute(_: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
-        outputs = [
-            m.output(values.take(own, axis=1)) for m, own in zip(models, inputs, strict=True)
-        ]
-        return np.reshape(outputs, (len(models), len(values))).T
+    @F.arrow_udf("array<double>")
+    def outputs(vectors: pa.Array) -> pa.Array:
+        values, found = matrix_from_lists(vectors), np.empty((len(vectors), len(models)))
+        for model_no, model in enumerate(models):
+            found[:, model_no] = model.output(values, features)
+        return matrix_to_lists(found)
 
     output = F.col("output")
     classifies = name_at((model.task for model in models), "model_no") == "classification"
     return (
-        with_outputs(rows, keep, features, compute)
-        .select(*keep, F.posexplode("outputs").alias("model_no", "output"))
+        rows.select(*keep, F.posexplode(outputs(doubles(features))).alias("model_no", "output"))
         .select(
             name_at((model.name for model in models), "model_no").alias("model"),
             *keep,

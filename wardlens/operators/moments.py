@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import doubles
 from wardlens.functions.matrices import matrix_from_lists
-from wardlens.operators.scaling import Summary, merge_summaries
+from wardlens.operators.scaling import KeyedArrays, merge_summaries
 
 # A pair whose variance is a smaller share of its raw squares has lost too many digits.
 _CANCELLATION = 1e-4
@@ -83,9 +83,10 @@ def pair_moments_by(
 ) -> dict[int, PairMoments]:
     """The moments for each of a few integer groups, such as folds."""
 
-    def summarize(batch: pa.RecordBatch) -> Summary:
+    def summarize(batch: pa.RecordBatch) -> KeyedArrays:
         groups, values = batch["group"].to_numpy(), matrix_from_lists(batch["values"])
-        return {int(one): _of_matrix(values[groups == one]) for one in np.unique(groups)}
+        for one in np.unique(groups).tolist():
+            yield one, _of_matrix(values[groups == one])
 
     packed = table.select(group.alias("group"), doubles(columns).alias("values"))
     merged = merge_summaries(packed, summarize, _merge)

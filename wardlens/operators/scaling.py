@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -33,6 +33,7 @@ MAX_HOT_KEYS = 4_096
 FAN_IN = 64
 
 Summary = dict[Hashable, np.ndarray]
+KeyedArrays = Iterable[tuple[Hashable, np.ndarray]]
 
 
 @contextmanager
@@ -125,17 +126,17 @@ def boundary_sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
 
 def merge_summaries(
     rows: DataFrame,
-    summarize: Callable[[pa.RecordBatch], Summary],
+    summarize: Callable[[pa.RecordBatch], KeyedArrays],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> Summary:
-    """Reduce every batch of rows to a few arrays of fixed size, and merge those key by key.
+    """Reduce every batch of rows to a few keyed arrays of fixed size, and merge those key by key.
 
     Each task merges its own batches. The tasks' results are merged on the executors in a tree, for
     which DataFrames have no operator, so that no process receives more than about ``FAN_IN``.
     """
 
-    def combine(total: Summary, more: Summary) -> Summary:
-        for key, array in more.items():
+    def combine(total: Summary, more: KeyedArrays) -> Summary:
+        for key, array in more:
             total[key] = merge(total[key], array) if key in total else array
         return total
 
@@ -146,10 +147,11 @@ def merge_summaries(
         yield pa.record_batch({"summary": [pickle.dumps(total)]})
 
     def add_task(total: Summary, row: Row) -> Summary:
-        return combine(total, pickle.loads(row.summary))
+        return combine(total, pickle.loads(row.summary).items())
 
     per_task = rows.mapInArrow(summarize_task, "summary binary")
     n_tasks = per_task.rdd.getNumPartitions()
     if n_tasks <= FAN_IN:
         return reduce(add_task, per_task.collect(), {})
-    return per_task.rdd.treeAggregate({}, add_task, combine, math.ceil(math.log(n_tasks, FAN_IN)))
+    depth = math.ceil(math.log(n_tasks, FAN_IN))
+    return per_task.rdd.treeAggregate({}, add_task, lambda a, b: combine(a, b.items()), depth)

@@ -38,7 +38,11 @@ def regression_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact AUROC and average precision for every model, split and fold."""
+    """Give the exact AUROC and average precision for every model, split and fold.
+
+    With 2% positives, average precision (``auprc``) tells models apart better than AUROC does. Each
+    is null where a class it needs is absent.
+    """
     return metrics.ranking_quality(read_table(spark, data_dir, "risk_scores"), PER_FOLD)
 
 
@@ -49,12 +53,18 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every model's full ROC and precision-recall curves, for choosing an alarm threshold."""
+    """List every model's full ROC and precision-recall curves, for choosing an alarm threshold.
+
+    One row per model, split and distinct score, with the folds pooled.
+    """
     return metrics.curves(read_table(spark, data_dir, "risk_scores"), PER_SPLIT)
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the confusion matrix and its rates at threshold 0.5 for every model, split and fold."""
+    """Give the confusion matrix and its rates at threshold 0.5 for every model, split and fold.
+
+    A score of exactly 0.5 raises the alarm.
+    """
     return metrics.decision_quality(read_table(spark, data_dir, "risk_scores"), PER_FOLD)
 
 
@@ -65,13 +75,19 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each classifier's mean and spread over folds, then its validation and test metrics."""
+    """Give each classifier's mean and spread over folds, then its validation and test metrics.
+
+    Cross-validation figures are unweighted means of the folds' metrics, not metrics of pooled rows.
+    """
     per_fold = metrics.classifier_quality(read_table(spark, data_dir, "risk_scores"), PER_FOLD)
     return metrics.summarize_folds(per_fold, ["model"], metrics.CLASSIFICATION_METRICS)
 
 
 def metrics_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each classifier works equally well for both genders on its test rows."""
+    """Check whether each classifier works equally well for both genders on its test rows.
+
+    Gender comes from the hourly row with the same ``row_id``; scores without one are left out.
+    """
     tested = read_table(spark, data_dir, "risk_scores").where(F.col("split") == "test")
     genders = read_hours(spark, data_dir).select(ROW_ID, "gender").dropna()
     genders = genders.join(tested.select(ROW_ID).distinct(), ROW_ID)

@@ -64,130 +64,210 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all columns by how often they are missing."""
+    """Rank all columns by how often they are missing.
+
+    One row per column other than ``row_id``. Only null counts as missing; ties rank by name.
+    """
     return profiling.missing_shares(read_hours(spark, data_dir).drop(ROW_ID))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how rare sepsis is, counted by hourly rows and by patients."""
+    """Show how rare sepsis is, counted by hourly rows and by patients.
+
+    A patient is septic if any of their hours is. Prevalence is given among all and among the
+    labelled only.
+    """
     return profiling.label_balance(read_hours(spark, data_dir))
 
 
 def sepsis_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of septic hours for each gender code."""
+    """Give the share of septic hours for each gender code.
+
+    The unit is the labelled hour, not the patient. Hours without a gender are left out.
+    """
     return profiling.rate_by_category(read_hours(spark, data_dir), "gender")
 
 
 def plausibility_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the measurements outside the catalog's plausible ranges, without changing any."""
+    """Count the measurements outside the catalog's plausible ranges, without changing any.
+
+    One row per column that has both bounds and any value. A value on a bound is plausible.
+    """
     catalog = read_catalog(spark, data_dir)
     return profiling.implausible_values(read_hours(spark, data_dir), catalog.bounds)
 
 
 def hospital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the hospitals from their raw files: what each measures, how often, at what level."""
+    """Compare the hospitals from their raw files: what each measures, how often, at what level.
+
+    One row per hospital folder and value column, over the good lines. A column that a file lacks
+    counts as missing on all its lines.
+    """
     rows = good_rows(delivered_lines(spark, data_dir))
     return profiling.profile_by_site(rows, "folder", VALUE_COLUMNS)
 
 
 def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the listed cohorts by size, prevalence and stay, and count their unknown ids."""
+    """Compare the listed cohorts by size, prevalence and stay, and count their unknown ids.
+
+    Ids match exactly, so one in the wrong case or with a stray space shows up as unmatched.
+    """
     members = read_table(spark, data_dir, "cohort_members")
     return compare_cohorts(read_hours(spark, data_dir), members)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean, deviation, range and exact quartiles of every measurement."""
+    """Give the count, mean, deviation, range and exact quartiles of every measurement.
+
+    One row per value column. The deviation is the sample's, and quartiles interpolate between
+    neighbouring values.
+    """
     hours = read_hours(spark, data_dir)
     return quantiles.describe(hours, numeric_columns(hours))
 
 
 def approx_describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every measurement cheaply, with sketched quantiles and patient counts."""
+    """Profile every measurement cheaply, with sketched quantiles and patient counts.
+
+    Counts and ranges are exact. Quantiles are within 0.1% of their rank, and patient counts within
+    5%.
+    """
     hours = read_hours(spark, data_dir)
     return quantiles.approximate_describe(hours, numeric_columns(hours))
 
 
 def vital_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the vital signs and mean arterial pressure in equal-width bins."""
+    """Count the vital signs and mean arterial pressure in equal-width bins.
+
+    One row per column and bin, empty bins included. Bins span the whole observed range, spikes too.
+    """
     return histograms.histograms(read_hours(spark, data_dir), VITAL_BINS)
 
 
 def class_density_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare vital signs, key labs and age between septic and other hours."""
+    """Compare vital signs, key labs and age between septic and other hours.
+
+    One row per column, class and bin. Each histogram has area 1, so that the rare class is visible
+    beside the common one.
+    """
     return histograms.class_densities(read_hours(spark, data_dir), CLASS_BINS, paired=KEY_LABS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every pair of measurements on the rows that have both."""
+    """Correlate every pair of measurements on the rows that have both.
+
+    One row per ordered pair of value columns. Nothing is filled; ``r`` is null where either column
+    is constant on the pair's rows.
+    """
     hours = read_hours(spark, data_dir)
     return correlation.correlations(hours, numeric_columns(hours))
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the measurements by the strength of their correlation with each target."""
+    """Rank the measurements by the strength of their correlation with each target.
+
+    This includes ``sbp`` and ``dbp``, and so shows why models must not see them.
+    """
     matrix = correlation_matrix(spark, data_dir)
     return correlation.rank_against_targets(matrix, [*TARGETS.values()])
 
 
 def grouped_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the features' correlations out by body system."""
+    """Lay the features' correlations out by body system.
+
+    One row per ordered pair of the catalog's grouped features, with their positions in a heat map
+    and the span of the first one's group.
+    """
     members = read_catalog(spark, data_dir).grouped
     return correlation.arrange_by_group(correlation_matrix(spark, data_dir), members)
 
 
 def patient_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the table to one row per patient with length of stay, outcome and onset hour."""
+    """Reduce the table to one row per patient with length of stay, outcome and onset hour.
+
+    The stay is the last charted hour, the outcome the largest label, and the onset the first septic
+    hour, even if the label later falls back to 0.
+    """
     return stays.stays_of(read_hours(spark, data_dir))
 
 
 def attach_patient_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark every hourly row with its patient's eventual outcome and onset hour."""
+    """Mark every hourly row with its patient's eventual outcome and onset hour.
+
+    Both look into the future of the row, so they serve for analysis and never as model inputs.
+    """
     marked = stays.with_outcome(read_hours(spark, data_dir))
     return marked.select(ROW_ID, PATIENT, HOUR, LABEL, "outcome", "onset_iculos")
 
 
 def stay_length_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the length of stay of patients who do and don't develop sepsis."""
+    """Compare the length of stay of patients who do and don't develop sepsis.
+
+    One row per outcome. ``overall_p99`` covers all stays, also those of patients without a label.
+    """
     return stays.length_by_outcome(patient_outcomes(spark, data_dir))
 
 
 def stay_length_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each outcome's smoothed distribution of length of stay, as for a violin plot."""
+    """Give each outcome's smoothed distribution of length of stay, as for a violin plot.
+
+    A hundred points from the outcome's shortest to its longest stay; none if all its stays are
+    equal.
+    """
     return stays.length_density(patient_outcomes(spark, data_dir))
 
 
 def onset_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when in their stay patients turn septic: a histogram with median and quartiles."""
+    """Show when in their stay patients turn septic: a histogram with median and quartiles.
+
+    Sixty bins, in which each septic patient counts once.
+    """
     septic = patient_outcomes(spark, data_dir).select("onset_iculos").dropna()
     return stays.onset_histogram(materialize(septic))
 
 
 def sample_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List heart rate and pressure over time for four septic and four other drawn patients."""
+    """List heart rate and pressure over time for four septic and four other drawn patients.
+
+    The draw is reproducible, and a long stay is no likelier to be drawn than a short one.
+    """
     hours = read_hours(spark, data_dir)
     return stays.trajectories(hours, stays.stays_of(hours), TRACED_COLUMNS)
 
 
 def missingness_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each feature is missing at another rate in patients who ever turn septic."""
+    """Test whether each feature is missing at another rate in patients who ever turn septic.
+
+    If so, the mere fact of a measurement says something about sepsis. One row per feature that is
+    sometimes missing and sometimes not, with a chi-square test and its adjusted p-value.
+    """
     hours = read_hours(spark, data_dir)
     return screening.missingness_test(screening.missingness_crosstab(hours, feature_columns(hours)))
 
 
 def single_feature_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by how well each alone separates septic from other hours."""
+    """Rank the features by how well each alone separates septic from other hours.
+
+    Gaps take the feature's median. An AUROC below 0.5 means lower values in septic hours; the rank
+    goes by the distance from 0.5.
+    """
     hours = read_hours(spark, data_dir)
     return screening.median_filled_auroc(screening.rank_statistics(hours, feature_columns(hours)))
 
 
 def mann_whitney_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every feature for a shift in septic hours, with effect sizes and adjusted p-values."""
+    """Test every feature for a shift in septic hours, with effect sizes and adjusted p-values.
+
+    Only observed values count. One row per feature with at least five of them in each class.
+    """
     hours = read_hours(spark, data_dir)
     return screening.mann_whitney(screening.rank_statistics(hours, feature_columns(hours)))
 
 
 def approx_feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every feature's effect size cheaply, to within 0.01."""
+    """Estimate every feature's effect size cheaply, to within 0.01.
+
+    The effect is Cliff's delta, as in :func:`mann_whitney_effects`, and the class counts are exact.
+    """
     hours = read_hours(spark, data_dir)
     return screening.approximate_effects(hours, feature_columns(hours))

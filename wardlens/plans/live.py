@@ -39,7 +39,10 @@ def _play_feed(spark: SparkSession, data_dir: str, job: feed.FeedJob) -> DataFra
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Append each arriving patient file to a table exactly once, and summarize each patient."""
+    """Append each arriving patient file to a table exactly once, and summarize each patient.
+
+    However the files arrive, the table ends up with the rows that a single batch load gives.
+    """
     folder = ResultsFolder(spark, results_dir).path("file_ingest")
     n_files = unpack_delivery(read_table(spark, data_dir, "patient_files"), f"{folder}/inbox")
     job = FileIngest(spark, folder, read_catalog(spark, data_dir).headers)
@@ -50,7 +53,10 @@ def stream_file_ingest(
 def stream_feed_upsert(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of the current version of every patient hour as corrections arrive."""
+    """Keep a table of the current version of every patient hour as corrections arrive.
+
+    The message sent last wins and replaces the whole row, in whatever order messages arrive.
+    """
     job = feed.CurrentHours(spark, ResultsFolder(spark, results_dir).path("current_hours"))
     return _play_feed(spark, data_dir, job).select(PATIENT, "message_id", *VALUE_COLUMNS)
 
@@ -58,7 +64,11 @@ def stream_feed_upsert(
 def stream_patient_state(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Keep every patient's last known value of each feature up to date."""
+    """Keep every patient's last known value of each feature up to date.
+
+    Last means by time of charting. A gap never erases a value, and a late message takes its place
+    in that order.
+    """
     job = feed.LastKnownValues(spark, ResultsFolder(spark, results_dir).path("patient_state"))
     return _play_feed(spark, data_dir, job)
 
@@ -66,7 +76,10 @@ def stream_patient_state(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Track the feed's missing and implausible measurements per day."""
+    """Track the feed's missing and implausible measurements per day.
+
+    One row per UTC day of charting and bounded feature. A redelivered message counts once.
+    """
     folder = ResultsFolder(spark, results_dir).path("daily_quality")
     job = feed.DailyQuality(spark, folder, read_catalog(spark, data_dir).bounds)
     return _play_feed(spark, data_dir, job)
@@ -75,7 +88,10 @@ def stream_quality_monitor(
 def stream_onset_tracking(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Keep each patient's length of stay, outcome and onset current, honouring corrected labels."""
+    """Keep each patient's length of stay, outcome and onset current, honouring corrected labels.
+
+    Only each hour's latest message counts, so an onset can move either way or be withdrawn.
+    """
     job = feed.OnsetTracker(spark, ResultsFolder(spark, results_dir).path("onsets"))
     return _play_feed(spark, data_dir, job)
 
@@ -83,7 +99,10 @@ def stream_onset_tracking(
 def stream_risk_scoring(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Score every message once with the saved sepsis network, and flag alarms."""
+    """Score every message once with the saved sepsis network, and flag alarms.
+
+    A correction is a message of its own. The alarm is raised from a score of 0.5 on.
+    """
     model = load_model(read_table(spark, data_dir, "saved_models"), "sepsis_network")
     job = feed.RiskScores(spark, ResultsFolder(spark, results_dir).path("risk_scores"), model)
     return _play_feed(spark, data_dir, job)

@@ -55,7 +55,11 @@ def build_combined_table(
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a delivery before loading it: which files are ignored, empty, damaged or fine."""
+    """Check a delivery before loading it: which files are ignored, empty, damaged or fine.
+
+    One row per delivered file, with its numbers of good and bad lines and of absent and unknown
+    columns. Only ``.psv`` files directly in a hospital's folder are looked into.
+    """
     files = _delivery(spark, data_dir)
     return audit_files(files, read_catalog(spark, data_dir).headers)
 
@@ -68,7 +72,10 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_csv_round_trip(
     spark: SparkSession, data_dir: str, results_dir: str | None = None
 ) -> DataFrame:
-    """Export the combined table as CSV, the form in which it is shared, and load it again."""
+    """Export the combined table as CSV, the form in which it is shared, and load it again.
+
+    Saves ``combined_data.csv``. What comes back equals the table in every value and type.
+    """
     hours = read_hours(spark, data_dir)
     return ResultsFolder(spark, results_dir).save_csv("combined_data", hours)
 
@@ -131,7 +138,11 @@ def merge_feed_into_combined(
 
 
 def cohort_extract(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Save each cohort's hourly rows in a folder of its own, and return their main columns."""
+    """Save each cohort's hourly rows in a folder of its own, and return their main columns.
+
+    A patient who is listed twice appears once, and one in several cohorts appears in each. The
+    folders under ``cohorts`` hold all columns.
+    """
     hours = read_hours(spark, data_dir)
     rows = cohort_rows(hours, read_table(spark, data_dir, "cohort_members"))
     saved = ResultsFolder(spark, results_dir).save_table("cohorts", rows, "cohort")

@@ -75,7 +75,10 @@ def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the fill values and scales of each task's fits, without their held-out patients."""
+    """Learn the fill values and scales of each task's fits, without their held-out patients.
+
+    One row per task, fit and feature. ``held_out_fold`` 0 is the final fit on all training rows.
+    """
     design = StudyDesign(read_hours(spark, data_dir), *TARGETS.values())
 
     def learn(task: str) -> list[tuple]:
@@ -88,18 +91,30 @@ def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the class imbalance and the resulting loss weights of every fit."""
+    """Give the class imbalance and the resulting loss weights of every fit.
+
+    ``pos_weight`` multiplies the loss of a septic row. Under the two balanced weights both classes
+    weigh the same in total.
+    """
     return preparation.class_weights_per_fit(with_folds(read_hours(spark, data_dir), LABEL))
 
 
 def forward_fill_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each patient's last known measurements forward in time, never using a later hour."""
+    """Carry each patient's last known measurements forward in time, never using a later hour.
+
+    One row per hourly row. Gaps before a patient's first value stay null, as they would at the
+    bedside.
+    """
     rows = read_hours(spark, data_dir).select(ROW_ID, PATIENT, *FEATURES)
     return fill_within_patient(rows, [name for name in FEATURES if name != HOUR], time=HOUR)
 
 
 def patient_fill_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill gaps for regression from the patient's earlier or later rows, or the training mean."""
+    """Fill gaps for regression from the patient's earlier or later rows, or the training mean.
+
+    Rows without a pressure are dropped first and fill nothing. Earlier and later mean the filing
+    order, ``row_id``.
+    """
     hours = read_hours(spark, data_dir)
     rows = drop_unlabelled(hours, PRESSURE).select(ROW_ID, PATIENT, *FEATURES)
     split = PatientSplit.fit(hours)
@@ -113,7 +128,10 @@ def routine_rows(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows with all six routine features, with class-balancing weights for training."""
+    """Keep the rows with all six routine features, with class-balancing weights for training.
+
+    Patients are split before rows are dropped, so the split is the same as in every other job.
+    """
     rows = routine_rows(read_hours(spark, data_dir), ROW_ID, PATIENT)
     return preparation.with_balanced_weight(rows, F.col("split") == "train")
 
@@ -130,19 +148,30 @@ def _neighbors(rows: DataFrame, reach: float = 1.0) -> DataFrame:
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find exactly the ten most similar training rows of every septic training row."""
+    """Find exactly the ten most similar training rows of every septic training row.
+
+    Distance is Euclidean over the mean-filled, unscaled features. A row is never its own neighbour,
+    and ties go to the lower ``row_id``.
+    """
     rows = training_rows(read_hours(spark, data_dir), LABEL)
     return _neighbors(rows)
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten near training rows of every septic training row, over 90% of them the nearest."""
+    """Find ten near training rows of every septic training row, over 90% of them the nearest.
+
+    As :func:`nearest_neighbors`, with true distances, but far cells are not searched.
+    """
     rows = training_rows(read_hours(spark, data_dir), LABEL)
     return _neighbors(rows, APPROXIMATE_REACH)
 
 
 def borderline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the septic training rows into safe, danger and noise by their neighbours' classes."""
+    """Sort the septic training rows into safe, danger and noise by their neighbours' classes.
+
+    Of ten neighbours, up to four negative ones are safe, five to nine are danger, and ten are
+    noise.
+    """
     rows = training_rows(read_hours(spark, data_dir), LABEL)
     kinds = oversampling.borderline_kinds(_neighbors(rows))
     septic = rows.where(F.col(LABEL) == 1).select(ROW_ID, PATIENT)
@@ -150,7 +179,10 @@ def borderline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borderline_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make synthetic septic rows near the class boundary until the training classes are equal."""
+    """Make synthetic septic rows near the class boundary until the training classes are equal.
+
+    Returns only the new rows, each with the two real rows that it lies between.
+    """
     points, learnt = _points(training_rows(read_hours(spark, data_dir), LABEL))
     synthetic = oversampling.synthetic_positives(points, learnt.n_rows)
     features = (

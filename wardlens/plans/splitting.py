@@ -39,13 +39,21 @@ def patient_split(spark: SparkSession, data_dir: str, results_dir: str | None =
 
 
 def stable_patient_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the known and the newly arriving patients so that nobody ever changes sides."""
+    """Split the known and the newly arriving patients so that nobody ever changes sides.
+
+    One row per patient of the table or the feed. The split depends on the id alone, so its shares
+    are only near 72/8/20.
+    """
     hours = read_hours(spark, data_dir)
     return split_known_and_new(hours, read_table(spark, data_dir, "ward_feed"))
 
 
 def patient_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal each task's training patients into five folds of nearly equal row counts."""
+    """Deal each task's training patients into five folds of nearly equal row counts.
+
+    One row per task and training patient who has rows with that task's target. The largest patient
+    is dealt first, and each goes to the lightest fold.
+    """
     design = StudyDesign(read_hours(spark, data_dir), *TARGETS.values())
 
     def folds_of(task: str) -> DataFrame:
@@ -56,12 +64,20 @@ def patient_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report rows, patients and the mean target in each split, for both tasks."""
+    """Report rows, patients and the mean target in each split, for both tasks.
+
+    Rows without the task's target are counted as dropped. For classification the mean target is the
+    share of septic hours.
+    """
     return summarize_splits(read_hours(spark, data_dir), TARGETS)
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the patients that handed-in predictions place in more than one split or fold."""
+    """Find the patients that handed-in predictions place in more than one split or fold.
+
+    Such a patient inflates the model's metrics. One row per task, model and leaked patient; clean
+    predictions give none.
+    """
     scores = read_table(spark, data_dir, "risk_scores")
     estimates = read_table(spark, data_dir, "pressure_estimates")
     predictions = scores.withColumn("task", F.lit("classification")).unionByName(
