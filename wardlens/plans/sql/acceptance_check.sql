@@ -30,7 +30,8 @@ WITH rules(baseline, variant, metric, test, bound) AS (VALUES
     WHERE file_name = 'regression_results.csv'
     QUALIFY rank() OVER (PARTITION BY study_id, line_model ORDER BY line_no DESC) = 1
 ), sides AS (
-    SELECT studies.study_id, variant, metric, test, bound::DOUBLE AS bound, model = variant AS is_variant, v
+    SELECT studies.study_id, variant, metric, test, bound::DOUBLE AS bound,
+        model = variant AS is_variant, v
     FROM (SELECT DISTINCT study_id FROM result_files) studies
     CROSS JOIN (SELECT *, unnest([baseline, variant]) AS model FROM rules)
     LEFT JOIN figures ON figures.study_id = studies.study_id AND if(
@@ -40,7 +41,8 @@ WITH rules(baseline, variant, metric, test, bound) AS (VALUES
     )
 ), verdicts AS (
     SELECT study_id, variant, metric,
-        round(max(v) FILTER (is_variant) - if(metric = 'num_features', 37, max(v) FILTER (NOT is_variant)), 9) AS delta,
+        round(max(v) FILTER (is_variant)
+            - if(metric = 'num_features', 37, max(v) FILTER (NOT is_variant)), 9) AS delta,
         CASE test
             WHEN 'at least' THEN delta >= bound
             WHEN 'at most' THEN delta <= bound
@@ -52,7 +54,8 @@ WITH rules(baseline, variant, metric, test, bound) AS (VALUES
     FROM sides
     GROUP BY study_id, variant, metric, test, bound
 )
-SELECT *, CASE WHEN NOT bool_and(passed) OVER own THEN false WHEN count(passed) OVER own = count(*) OVER own THEN true END
+SELECT *, CASE WHEN NOT bool_and(passed) OVER own THEN false WHEN count(passed) OVER own = count(*)
+    OVER own THEN true END
     AS accepted
 FROM verdicts
 WINDOW own AS (PARTITION BY study_id, variant)

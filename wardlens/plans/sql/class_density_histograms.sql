@@ -9,11 +9,13 @@ WITH ranges AS (
         OR column_name IN ('creatinine', 'bun', 'lactate', 'wbc', 'glucose', 'platelets')
         AND count(*) OVER (PARTITION BY column_name) = 2
 ), binned AS (
-    SELECT column_name, row_label, v, least(floor((v - lo) * bins / (hi - lo)), bins - 1)::INT AS bin_no
+    SELECT column_name, row_label, v,
+        least(floor((v - lo) * bins / (hi - lo)), bins - 1)::INT AS bin_no
     FROM cells JOIN ranges USING (column_name, row_label)
 )
 SELECT column_name, row_label AS sepsislabel, bin_no, lo + bin_no * width AS bin_low,
-    lo + (bin_no + 1) * width AS bin_high, count(v) AS n_values, count(v) / any_value(n * width) AS density
+    lo + (bin_no + 1) * width AS bin_high, count(v) AS n_values,
+    count(v) / any_value(n * width) AS density
 FROM (SELECT *, (hi - lo) / bins AS width, unnest(range(bins))::INT AS bin_no FROM ranges)
 LEFT JOIN binned USING (column_name, row_label, bin_no)
 GROUP BY ALL

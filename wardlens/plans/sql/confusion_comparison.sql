@@ -17,4 +17,5 @@ WITH last_lines AS (
     GROUP BY ALL
 )
 SELECT m.*, m.tp - b.tp AS extra_tp, m.fp - b.fp AS extra_fp
-FROM matrices m LEFT JOIN matrices b ON b.model = 'baseline_nn' AND b.study_id = m.study_id AND b.split = m.split
+FROM matrices m LEFT JOIN matrices b ON b.model = 'baseline_nn' AND b.study_id = m.study_id
+    AND b.split = m.split

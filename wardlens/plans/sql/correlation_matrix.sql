@@ -7,4 +7,5 @@ WITH pairs AS (
     GROUP BY ALL
 )
 SELECT column_a, column_b, coalesce(n, 0) AS n_pairs, if(abs(r) < 1e-12, 0, r) AS r
-FROM value_columns a(column_a) CROSS JOIN value_columns b(column_b) LEFT JOIN pairs USING (column_a, column_b)
+FROM value_columns a(column_a) CROSS JOIN value_columns b(column_b)
+LEFT JOIN pairs USING (column_a, column_b)

@@ -16,7 +16,8 @@ SELECT row_id, split, sepsislabel,
         COLUMNS(* EXCLUDE (row_id, split, sepsislabel))
         - favg(if(split = 'train', COLUMNS(* EXCLUDE (row_id, split, sepsislabel)), NULL)) OVER ()
     ) / coalesce(
-        nullif(round(stddev_pop(if(split = 'train', COLUMNS(* EXCLUDE (row_id, split, sepsislabel)), NULL)) OVER (), 12), 0),
+        nullif(round(stddev_pop(if(split = 'train', COLUMNS(* EXCLUDE (row_id, split, sepsislabel)),
+            NULL)) OVER (), 12), 0),
         1
     )
 FROM filled

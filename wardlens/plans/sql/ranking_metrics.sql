@@ -1,6 +1,7 @@
 -- uses: scores
 SELECT model, split, fold, count(*) AS n_rows, sum(sepsislabel)::BIGINT AS n_positive,
-    (avg(mid_rank) FILTER (sepsislabel = 1) - (n_positive + 1) / 2) / nullif(n_rows - n_positive, 0) AS auroc,
+    (avg(mid_rank) FILTER (sepsislabel = 1) - (n_positive + 1) / 2)
+        / nullif(n_rows - n_positive, 0) AS auroc,
     avg(share_above) FILTER (sepsislabel = 1) AS auprc
 FROM (
     SELECT *,

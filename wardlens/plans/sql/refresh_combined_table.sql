@@ -1,6 +1,8 @@
 -- uses: cells, file_cells
 WITH refreshed AS (
-    SELECT patient_id, if(patient_id IN (SELECT patient_id FROM icu_hours), 'replaced', 'added') AS action, column_name, v
+    SELECT patient_id,
+        if(patient_id IN (SELECT patient_id FROM icu_hours), 'replaced', 'added') AS action,
+        column_name, v
     FROM file_cells
     WHERE good
     UNION ALL

@@ -5,4 +5,5 @@ SELECT DISTINCT model, split, score AS threshold,
     tp / nullif(sum(sepsislabel) OVER pooled, 0) AS recall,
     fp / nullif(sum(1 - sepsislabel) OVER pooled, 0) AS false_positive_rate
 FROM scores
-WINDOW pooled AS (PARTITION BY model, split), above AS (PARTITION BY model, split ORDER BY score DESC)
+WINDOW pooled AS (PARTITION BY model, split),
+    above AS (PARTITION BY model, split ORDER BY score DESC)

@@ -1,7 +1,8 @@
 -- One row per line and value column, with whether the whole line is good.
 -- uses: file_lines
 WITH lines AS (
-    SELECT folder, file_name, header, unnest(body) AS line_text, generate_subscripts(body, 1)::INT AS line_no
+    SELECT folder, file_name, header, unnest(body) AS line_text,
+        generate_subscripts(body, 1)::INT AS line_no
     FROM file_lines
 ), placed AS (
     SELECT folder, file_name, line_no, line_text, column_name, len(parts) = len(header) AS fits,
@@ -12,7 +13,8 @@ WITH lines AS (
         CASE
             WHEN column_name IN ('gender', 'iculos', 'sepsislabel')
                 THEN if(regexp_full_match(cell, '[+-]?\d+'), try_cast(cell AS INT), NULL)
-            WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(cell AS DOUBLE)
+            WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                THEN try_cast(cell AS DOUBLE)
         END AS v
     FROM placed
 )

@@ -1,6 +1,7 @@
 -- uses: messages
 SELECT chart_date, column_name AS feature, count(*) AS n_messages, count(*) - count(v) AS n_missing,
-    count(*) FILTER (v < lower_bound) AS n_below_lower, count(*) FILTER (v > upper_bound) AS n_above_upper
+    count(*) FILTER (v < lower_bound) AS n_below_lower,
+    count(*) FILTER (v > upper_bound) AS n_above_upper
 FROM (
     SELECT make_timestamp(epoch_us(charted_at))::DATE AS chart_date,
         COLUMNS(* EXCLUDE (message_id, patient_id, charted_at, sent_at))::DOUBLE

@@ -11,5 +11,6 @@ WITH ranges AS (
 )
 SELECT column_name, bin_no, lo + bin_no * (hi - lo) / bins AS bin_low,
     lo + (bin_no + 1) * (hi - lo) / bins AS bin_high, count(v) AS n_values
-FROM (SELECT *, unnest(range(bins))::INT AS bin_no FROM ranges) LEFT JOIN binned USING (column_name, bin_no)
+FROM (SELECT *, unnest(range(bins))::INT AS bin_no FROM ranges)
+LEFT JOIN binned USING (column_name, bin_no)
 GROUP BY ALL
