@@ -47,7 +47,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(forest, "SUBTREE_ROWS", 150)
         patch.setattr(forest, "TRUNK_NODES", 400)
         patch.setattr(network, "MAX_SHARD_ROWS", 400)
-        patch.setattr(live_table, "SNAPSHOT_EVERY", 2)
+        patch.setattr(live_table, "MERGE_EVERY", 2)
         for name, value in settings.items():
             spark.conf.set(name, value)
         try:

@@ -68,10 +68,12 @@ def test_files_that_arrive_later_are_loaded_however_old_they_are(spark, tmp_path
     assert rows_of(bad_lines(job.result())) == [("training_setB", "b.psv", 2, "ERR")]
 
 
-def test_a_live_table_saves_changes_and_now_and_then_everything(spark, tmp_path, as_if_large):
-    table = LiveTable(spark, str(tmp_path), "key string, value int", ["key"])
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", None)]]
+def test_a_live_table_saves_changes_and_merges_ever_longer_runs(spark, tmp_path, as_if_large):
+    table, expected = LiveTable(spark, str(tmp_path), "key string, value int", ["key"]), {}
+    batches = [{"a": 1, "b": 1}, {"a": 2}, {"c": 3}, {"b": None}, {"a": 5}, {"d": 6}, {"a": 7}]
     for batch_id, changes in enumerate(batches):
-        table.upsert(literal_table(spark, changes, "key string, value int"), batch_id)
-    assert [table.batches.read([batch_id]).count() for batch_id in range(4)] == [2, 1, 3, 1]
-    assert rows_of(table.read()) == [("a", 2), ("b", None), ("c", 3)]
+        table.upsert(literal_table(spark, changes.items(), "key string, value int"), batch_id)
+        expected.update(changes)
+        assert rows_of(table.read()) == sorted(expected.items())
+    saved = [table.batches.read([batch_id]).count() for batch_id in range(len(batches))]
+    assert saved == [2, 2, 1, 3, 1, 2, 1]

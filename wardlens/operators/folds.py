@@ -73,6 +73,7 @@ def deal_folds(patients: DataFrame, key: str = PATIENT, n_folds: int = N_FOLDS)
         ranked = number_rows(patients, ["n_rows"], [key], "rank_no")
     turn = (F.col("rank_no") - F.col("first_rank")) % F.size("cycle")
     return (
+        # A size has at most one cycle per fold.
         ranked.join(F.broadcast(cycles), "n_rows")
         .where(F.col("rank_no").between(F.col("first_rank"), F.col("last_rank")))
         .select(*patients.columns, F.get("cycle", turn.cast("int")).alias("fold"))

@@ -165,11 +165,9 @@ def summarize_splits(rows: DataFrame, targets: Mapping[str, str], key: str = PAT
         )
         for task, target in targets.items()
     ]
-    patients = (
-        rows.groupBy(key)
-        .agg(F.array(*per_task).alias("tasks"))
-        .select(PatientSplit.fit(rows, key).column.alias("split"), F.inline("tasks"))
-    )
+    totals = materialize(rows.groupBy(key).agg(F.array(*per_task).alias("tasks")))
+    split = PatientSplit.of_patients(totals, key)
+    patients = totals.select(split.column.alias("split"), F.inline("tasks"))
     empty = literal_table(
         rows.sparkSession,
         [(split, task, 0, 0, 0.0) for task in targets for split in SPLITS],

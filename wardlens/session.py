@@ -42,12 +42,15 @@ def start_session(
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Give a SQL setting another value for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

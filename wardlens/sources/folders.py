@@ -6,6 +6,7 @@ names on disk and decoded again on reading.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
@@ -37,22 +38,23 @@ def _open_file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def unpack_delivery(files: DataFrame, root: str) -> int:
     """Write each row of a delivery to ``root/folder/file_name``; return the number of files.
 
-    Executors write their own rows. A task that runs again writes the same bytes again.
+    Executors write their own rows. A file gets its name only once it is whole, and a task that
+    runs again writes the same bytes again.
     """
     root = storage.qualified(files.sparkSession, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open_file_system(root)
-        made = set()
+        made, unfinished = set(), f"{base}/.{uuid.uuid4().hex}"
         for batch in batches:
             for row in batch.to_pylist():
                 folder = "/".join([base, *map(_name_on_disk, row["folder"].split("/"))])
                 if folder not in made:
                     file_system.create_dir(folder)
                     made.add(folder)
-                path = f"{folder}/{_name_on_disk(row['file_name'])}"
-                with file_system.open_output_stream(path, compression=None) as stream:
+                with file_system.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(row["content"])
+                file_system.move(unfinished, f"{folder}/{_name_on_disk(row['file_name'])}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     contents = files.select(

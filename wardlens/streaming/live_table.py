@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import latest_per_key
 from wardlens.sources.tables import literal_table
 from wardlens.sources.versions import VERSION, VersionedTable
 
-SNAPSHOT_EVERY = 32
+MERGE_EVERY = 16
 
 
 class LiveTable:
     """Each batch saves only its changes, and reading picks the newest row of each key.
 
-    Every ``SNAPSHOT_EVERY``-th batch saves the whole table instead, which limits how many folders a
-    read must merge. ``newest_by`` orders a key's rows; by default a later batch wins.
+    So that a read has few folders to open, every 16th batch also takes in the 15 before it, every
+    256th the 255 before it, and so on. A row is thus rewritten only a few times, however long the
+    stream runs. ``newest_by`` orders a key's rows; by default a later batch wins.
     """
 
     def __init__(
@@ -34,22 +36,33 @@ class LiveTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch with at most one row per key. Applying it again changes nothing."""
-        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
-            numbered = changes.selectExpr("*", f"{batch_id} AS {VERSION}")
-            changes = self.newest(numbered.unionByName(self.history(batch_id - 1)))
+        earlier = list(_covering(_first_held_by(batch_id), batch_id - 1))
+        if earlier:
+            numbered = changes.withColumn(VERSION, F.lit(batch_id))
+            changes = self._newest(numbered.unionByName(self.batches.read(earlier)))
         self.batches.write(batch_id, changes.write)
 
-    def history(self, batch_id: int) -> DataFrame:
-        """The rows, superseded ones included, that make up the table after that batch."""
-        return self.batches.read(range(batch_id - batch_id % SNAPSHOT_EVERY, batch_id + 1))
-
-    def newest(self, history: DataFrame) -> DataFrame:
-        """Reduce some of the table's history to the current row of each key."""
-        return latest_per_key(history, self.keys, self.newest_by).drop(VERSION)
-
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
         latest = self.batches.latest()
         if latest is None:
             return literal_table(self.batches.spark, [], self.batches.schema)
-        return self.newest(self.history(latest))
+        return self._newest(self.batches.read(_covering(0, latest)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.newest_by).drop(VERSION)
+
+
+def _first_held_by(batch_id: int) -> int:
+    """The earliest batch whose changes that batch's folder holds."""
+    span = 1
+    while (batch_id + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return batch_id + 1 - span
+
+
+def _covering(first: int, last: int) -> Iterator[int]:
+    """The fewest folders that together hold the batches from ``first`` to ``last``."""
+    while last >= first:
+        yield last
+        last = _first_held_by(last) - 1
