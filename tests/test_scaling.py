@@ -72,6 +72,11 @@ def test_summaries_are_merged_in_a_tree(spark, as_if_large):
     assert merged == {"sum": 499_500}
 
 
+@pytest.mark.parametrize("n_rows, n_tasks", [(0, 1), (35, 3), (800, 8), (801, 16)])
+def test_tasks_come_in_whole_waves(n_rows, n_tasks):
+    assert scaling.task_count(n_rows, cores=8, fewest_rows=10, most_rows=100) == n_tasks
+
+
 def test_broadcast_depends_on_the_measured_size(spark, monkeypatch):
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", 10_000)
     assert scaling.fits_broadcast(spark.range(10).select(F.lit("short")))

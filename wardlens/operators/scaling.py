@@ -46,6 +46,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+def task_count(n_rows: int, cores: int, fewest_rows: int, most_rows: int) -> int:
+    """How many tasks of between that many rows use the cores best, in whole waves."""
+    waves = math.ceil(n_rows / (most_rows * cores))
+    return max(min(waves * cores, n_rows // fewest_rows), math.ceil(n_rows / most_rows), 1)
+
+
 def on_all_cores(table: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a table that is read by fewer tasks than there are cores, ahead of costly work."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -32,10 +32,6 @@ def start_session(
     builder = SparkSession.builder.appName("wardlens")
     if master:
         builder = builder.master(master)
-        # On one machine, talk to the Python workers without the loopback network.
-        builder = builder.config(
-            "spark.python.unix.domain.socket.enabled", master.startswith("local")
-        )
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
