@@ -17,9 +17,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType
 from wardlens.functions.expressions import quoted
 from wardlens.schema import ROW_ID, SEED
 from wardlens.sources.storage import materialize
-from wardlens.sources.tables import literal_table
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 
 # A key with more than HOT_ROWS rows is spread over parts of about PART_ROWS rows.
 HOT_ROWS = 50_000
@@ -74,18 +73,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_keys(rows: DataFrame, key: str, *details: Column) -> list[Row]:
-    """The keys with too many rows for one task, with ``n_rows`` and any further aggregates."""
+def _crowded(rows: DataFrame, key: str, *details: Column) -> DataFrame:
     return (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count("*").alias("n_rows"), *details)
         .where(F.col("n_rows") > HOT_ROWS)
-        .orderBy(F.desc("n_rows"))
-        .take(MAX_HOT_KEYS)
     )
 
 
+def hot_keys(rows: DataFrame, key: str, *details: Column) -> list[Row]:
+    """The keys with too many rows for one task, with ``n_rows`` and any further aggregates."""
+    return _crowded(rows, key, *details).orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -104,18 +105,15 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    parts = literal_table(
-        rows.sparkSession,
-        [
-            (hot[key], min(math.ceil(hot.n_rows / PART_ROWS), MAX_PARTS))
-            for hot in hot_keys(rows, key)
-        ],
-        f"{quoted(key)} {rows.schema[key].dataType.simpleString()}, _n_parts bigint",
-    )
+    parts = broadcast_if_small(materialize(
+        _crowded(rows, key).select(
+            key, F.least(F.ceil(F.col("n_rows") / PART_ROWS), F.lit(MAX_PARTS)).alias("_n_parts")
+        )
+    ))
     n_parts = F.coalesce("_n_parts", F.lit(1))
 
     def salted(side: DataFrame, part: Column) -> DataFrame:
-        return side.join(F.broadcast(parts), key, "left").withColumn("_part", part).drop("_n_parts")
+        return side.join(parts, key, "left").withColumn("_part", part).drop("_n_parts")
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), n_parts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), n_parts - 1)))
