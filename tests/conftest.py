@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
     session = start_session("local[*]", {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     })

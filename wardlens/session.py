@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Large Arrow batches reach the Python workers without going through the network stack.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column slows down plans that are 41 columns wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many small stages, whose compiled code the default cache of 100 would evict.
