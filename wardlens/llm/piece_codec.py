@@ -107,10 +107,12 @@ class PieceCodec:
         self._ids = {text: _packed(piece) for text, piece in pieces.items()}
         self._byte_ids = [_packed(piece) for piece in byte_ids]
 
-        self.never_adjacent = np.ones((256, 256), bool)
+        # By the bytes on both sides of a cut. Those from 0x80 to 0xBF continue a character.
+        self.may_cut = np.ones((256, 256), bool)
+        self.may_cut[:, 0x80:0xC0] = False
         pairs = {pair for raw in map(str.encode, pieces) for pair in zip(raw, raw[1:])}
         for first, second in pairs:
-            self.never_adjacent[first, second] = False
+            self.may_cut[first, second] = False
 
         # The first piece of a text loses the space that encoding put in front.
         opening = [model.decode([piece]).encode() for piece in range(model.vocab_size())]
@@ -187,7 +189,7 @@ class Encoder:
         data, offsets = unpack(pa.array(normal, pa.string()))
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         self._unverified = []
-        ids = self._memo.encode(data, offsets, self._codec.never_adjacent.take(pairs), self._merge)
+        ids = self._memo.encode(data, offsets, self._codec.may_cut.take(pairs), self._merge)
         return pc.binary_join_element_wise(self._codec.begin, ids, self._codec.end, b"")
 
     def _merge(self, segments: list[bytes]) -> Iterator[bytes]:
