@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,18 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return qualified(spark, chosen or f"{shared_folder(spark)}/wardlens-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in shared storage that is made for this block and removed after it."""
+    folder = output_folder(spark)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into shared storage, where it outlives any executor."""
     shared_folder(table.sparkSession)
@@ -60,6 +74,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location) or exists(spark, f"{path}/_SUCCESS")
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """``path``, ready to be written. What a stopped write left there is kept under another name."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        file_system.rename(location, location.suffix(f".unfinished-{uuid.uuid4().hex}"))
+    return path
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is absent."""
     file_system, location = _resolve(spark, folder)
