@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import SLICE_BYTES, slices
 from wardlens.session import temporary_setting
-from wardlens.sources.storage import materialize
+from wardlens.sources.storage import materialize, scratch_folder
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
@@ -67,6 +67,16 @@ def store(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
+@contextmanager
+def stored_briefly(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, for a large table that is not needed after the block, and is freed then."""
+    spark = table.sparkSession
+    with scratch_folder(spark) as folder:
+        with releasing_shuffles(spark):
+            table.write.parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(table.schema).parquet(f"{folder}/rows")
+
+
 class _ByValue:
     """Unpickles as ``content``. Unlike a plain broadcast value, it brings its class along."""
 

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import text_literal
-from wardlens.llm.documents import identified, releasing_shuffles, store, texts
+from wardlens.llm.documents import identified, releasing_shuffles, store, stored_briefly, texts
 from wardlens.llm.extension import cut_out, repeated_spans
 from wardlens.llm.symbols import Bytes
 from wardlens.llm.winnowing import PLACE, Winnowing
 from wardlens.operators.scaling import join_lookup
-from wardlens.sources.storage import is_complete, output_folder
+from wardlens.sources.storage import is_complete, output_folder, vacated
 
 # An entry stands for ``n`` suffixes. Its place means something only while that is one: as soon as
 # a suffix has a match, its place is recorded among the matches.
@@ -71,7 +71,8 @@ class SuffixIndex:
         """
         batch = range(self.n_batches, self.n_batches + 1)
         with releasing_shuffles(self._spark), ExitStack() as tables:
-            suffixes = store(self._winnowing.anchors(texts(identified(docs))))
+            anchors = self._winnowing.anchors(texts(identified(docs)))
+            suffixes = tables.enter_context(stored_briefly(anchors))
             self._write(batch, suffixes.withColumn("n", F.expr("if(echo_end IS NULL, 1L, 2L)")))
             array = tables.enter_context(self._open(batch))
             repeated = array.where("n > 1").select("seed")
@@ -79,7 +80,7 @@ class SuffixIndex:
             for level in self.levels():
                 matches.append(_merge_scan(array, tables.enter_context(self._open(level))))
             reduce(DataFrame.unionByName, matches).write.parquet(
-                self._matches_path(batch.start), mode="overwrite", compression="zstd"
+                vacated(self._spark, self._matches_path(batch.start)), compression="zstd"
             )
         self.n_batches += 1
 
@@ -118,9 +119,8 @@ class SuffixIndex:
         )
         writer = merged.repartition(self._n_buckets, "seed").write.bucketBy(self._n_buckets, "seed")
         with self._table_name() as name:
-            writer.sortBy("seed").saveAsTable(
-                name, "parquet", "overwrite", path=self._level_path(batches), compression="zstd"
-            )
+            path = vacated(self._spark, self._level_path(batches))
+            writer.sortBy("seed").saveAsTable(name, "parquet", path=path, compression="zstd")
 
     @contextmanager
     def _open(self, batches: range) -> Iterator[DataFrame]:
