@@ -45,9 +45,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
                 "left_anti",
                 ["line_id"],
             )
-        kept = firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
-        rows = docs.select("doc_id", F.struct("*").alias("row"))
-        return _rewrite(join_lookup(rows, kept, "doc_id", "left", ["doc_id"]))
+    kept = firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return _rewrite(rows.join(kept.hint("merge"), "doc_id", "left"))
 
 
 def _lines(text: str) -> Column:
