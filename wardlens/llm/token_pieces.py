@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlens.llm.arrays import offsets_of, owners, pack, slices, unpack
-from wardlens.llm.documents import Columns, identified, map_batches, texts
+from wardlens.llm.documents import Columns, identified, map_batches, share, texts
 from wardlens.llm.vocabularies import ID_TYPE, SegmentMemo
 
 _SLICE_BYTES = 2**21
@@ -31,15 +32,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     A null or empty text is the end id alone; invalid UTF-8 is read as U+FFFD. Ids are read as in
     ``identified``; other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    # A worker keeps a broadcast value between tasks, so it loads the tokenizer only once.
+    tokenizer = share(docs.sparkSession, MemoizedTokenizer(Path(tokenizer_path).read_text("utf-8")))
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = None
         for rows in slices(batches, "text", _SLICE_BYTES):
-            tokenizer = tokenizer or MemoizedTokenizer(definition.value)
             data, offsets = unpack(
-                pc.binary_join_element_wise(tokenizer.encode(rows["text"]), end, b"")
+                pc.binary_join_element_wise(tokenizer.value.encode(rows["text"]), end, b"")
             )
             sizes = np.diff(offsets) // ID_TYPE.itemsize
             first_piece = offsets_of(-(-sizes // capacity))
@@ -63,6 +63,8 @@ class MemoizedTokenizer:
     """Gives the library's ids, but asks it only once per distinct word where that is sound."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and the library's threads would each keep a cache for good.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._library = library = Tokenizer.from_str(definition)
         library.no_truncation()
         library.no_padding()
