@@ -12,7 +12,7 @@ from wardlens.operators import correlation, screening, stays
 from wardlens.operators.ordering import by_size
 from wardlens.operators.profiling import as_measures
 from wardlens.plans import exploration
-from wardlens.schema import FEATURES, TARGETS
+from wardlens.schema import TARGETS, feature_columns
 from wardlens.session import side_by_side
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.storage import materialize
@@ -100,7 +100,7 @@ def deep_exploration_report(
     ])
 
     parts = [
-        literal_table(spark, ([name] for name in FEATURES), "feature string"),
+        literal_table(spark, ([name] for name in feature_columns(hours)), "feature string"),
         gaps.select("feature", "diff_pct_points", F.col("p_bh").alias("missing_p_bh")),
         aurocs.select("feature", "auroc", "rank_no"),
         effects.select("feature", "cliffs_delta", F.col("p_bh").alias("effect_p_bh")),
@@ -116,7 +116,7 @@ def deep_exploration_report(
 
 
 def _save_rank_tests(results: ResultsFolder, hours: DataFrame) -> list[DataFrame]:
-    statistics = materialize(screening.rank_statistics(hours, FEATURES))
+    statistics = materialize(screening.rank_statistics(hours, feature_columns(hours)))
     aurocs, effects = screening.median_filled_auroc(statistics), screening.mann_whitney(statistics)
     return side_by_side(results.spark, [
         lambda: results.save_report("single_feature_auroc", aurocs, "rank_no"),

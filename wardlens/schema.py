@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -28,8 +29,8 @@ VALUE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in VALUE_TYPES.items())
 
 TARGETS = {"regression": PRESSURE, "classification": LABEL}
 
-# Never model inputs: the ids, both targets, and the two pressures that determine the mean one.
-DENIED_INPUTS = (ROW_ID, PATIENT, PRESSURE, LABEL, "sbp", "dbp")
+# Never model inputs: the ids and the fold, both targets, and the pressures that determine the mean.
+DENIED_INPUTS = (ROW_ID, PATIENT, "fold", PRESSURE, LABEL, "sbp", "dbp")
 FEATURES = tuple(name for name in VALUE_COLUMNS if name not in DENIED_INPUTS)
 
 # Charted so routinely that a model can afford to use only the rows that have all of them.
@@ -37,10 +38,25 @@ ROUTINE_FEATURES = ("hr", "o2sat", "temp_c", "resp", "age", HOUR)
 
 SEED = 42
 
+# Columns beyond the standard ones get this prefix, which no name used by a job has.
+FURTHER_PREFIX = "extra_"
+
+
+def further_names(headings: Iterable[str]) -> dict[str, str]:
+    """A distinct, plain column name for each heading: 'Ca++ (ion.)' becomes 'extra_ca_ion'."""
+    names: dict[str, str] = {}
+    for heading in headings:
+        words = re.findall("[a-z0-9]+", heading.lower().removeprefix(FURTHER_PREFIX))
+        name = FURTHER_PREFIX + "_".join(words)
+        while name in names.values():
+            name += "_2"
+        names[heading] = name
+    return names
+
 
 def feature_columns(table: DataFrame, denied: Collection[str] = DENIED_INPUTS) -> list[str]:
-    """The columns of ``table`` that may be model inputs, in table order."""
-    return [name for name in table.columns if name not in denied]
+    """The model inputs of ``table``: every numeric column that is not denied, in table order."""
+    return numeric_columns(table, denied)
 
 
 def numeric_columns(table: DataFrame, ids: Collection[str] = (ROW_ID, PATIENT)) -> list[str]:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlens.schema import VALUE_SCHEMA
+from wardlens.functions.expressions import quoted
+from wardlens.schema import VALUE_SCHEMA, further_names, numeric_columns
 
 _PREDICTION_KEYS = "row_id bigint, patient_id string, model string, split string, fold int"
 
@@ -24,6 +25,7 @@ SCHEMAS = {
     "pressure_estimates": f"{_PREDICTION_KEYS}, map_mmhg double, estimate double",
     "result_files": "study_id bigint, file_name string, file_text string",
     "cohort_members": "cohort string, patient_id string",
+    "combined_csv": "line_id bigint, line_text string",
     "feature_catalog": (
         "column_name string, file_header string, column_role string, feature_group string, "
         "group_no int, member_no int, lower_bound double, upper_bound double"
@@ -35,28 +37,56 @@ SCHEMAS = {
     ),
 }
 
+# Stored types that can be widened to a declared one without loss.
+_NARROWER = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table of that name lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables. The declared schema saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def _checked(
+    spark: SparkSession, data_dir: str, name: str
+) -> tuple[DataFrame, list[str], list[str]]:
+    """A stored table, SQL for its declared columns, and the names of its other columns."""
+    path, declared = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    stored = spark.read.parquet(path)
+    found = {column.lower(): kind for column, kind in stored.dtypes}
+    wanted = {field.name: field.dataType.simpleString() for field in declared}
+    faults = [
+        f"{column} is {found.get(column, 'absent')} instead of {kind}"
+        for column, kind in wanted.items()
+        if found.get(column) not in (kind, *_NARROWER.get(kind, ()))
+    ]
+    if faults:
+        raise ValueError(f"{path} does not have the expected columns: {'; '.join(faults)}.")
+    columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in wanted.items()]
+    return stored, columns, [column for column in stored.columns if column.lower() not in wanted]
 
 
-def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined table: one row per patient and charted hour."""
-    return read_table(spark, data_dir, "icu_hours")
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The declared columns of an input table. One that is absent or of another type is an error."""
+    stored, columns, _ = _checked(spark, data_dir, name)
+    return stored.selectExpr(*columns)
 
 
-def read_settings(table: DataFrame, at_most: int, what: str) -> list[Row]:
-    """Fetch a table of settings, such as the catalog, and refuse one that is larger than agreed."""
-    rows = table.take(at_most + 1)
-    if len(rows) > at_most:
-        raise ValueError(f"Expected at most {at_most} {what}.")
-    return rows
+def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined table: one row per patient and charted hour.
+
+    Further columns follow the declared ones as ``extra_<name>``. Numeric ones, such as a new lab,
+    are profiled and modelled like any other feature.
+    """
+    stored, columns, others = _checked(spark, data_dir, "icu_hours")
+    numeric = numeric_columns(stored)
+    for column, name in further_names(others).items():
+        value = f"nanvl(double({quoted(column)}), NULL)" if column in numeric else quoted(column)
+        columns.append(f"{value} AS {name}")
+    return stored.selectExpr(*columns)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
