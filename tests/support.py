@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlens.models import forest, network
+from wardlens.models import forest
 from wardlens.operators import neighbors, scaling
 from wardlens.plans.registry import run_job
 from wardlens.sources.tables import SCHEMAS, literal_table, table_path
@@ -45,8 +45,6 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(scaling, "FAN_IN", 2)
         patch.setattr(neighbors, "TILE_ROWS", 60)
         patch.setattr(forest, "SUBTREE_ROWS", 150)
-        patch.setattr(forest, "TRUNK_NODES", 400)
-        patch.setattr(network, "MAX_SHARD_ROWS", 400)
         patch.setattr(live_table, "MERGE_EVERY", 2)
         for name, value in settings.items():
             spark.conf.set(name, value)

@@ -5,8 +5,10 @@ A model carries its own preparation, and is a single row of the ``saved_models``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.arithmetic import predicted_class, sigmoid
 from wardlens.functions.expressions import doubles, name_at
 from wardlens.functions.matrices import matrix_from_lists, matrix_to_lists
-from wardlens.sources.tables import SCHEMAS, literal_table, read_settings
+from wardlens.sources.storage import materialize
+from wardlens.sources.tables import SCHEMAS, literal_table
 
-MAX_MODELS = 256
+# How many models are fetched, and sent along with a scan, at a time.
+MODELS_PER_SCAN = 256
 
 # Inputs are kept this far below overflow, so that no sum of them becomes infinity minus infinity.
 _LARGEST_INPUT = 1e280
@@ -50,8 +54,12 @@ class SavedModel:
 
 
 def load_models(table: DataFrame) -> list[SavedModel]:
-    """The models in a table of the ``saved_models`` form, by name."""
-    return [
+    """The models in a table of the ``saved_models`` form."""
+    return list(_one_by_one(table))
+
+
+def _one_by_one(table: DataFrame) -> Iterator[SavedModel]:
+    return (
         SavedModel(
             row.model,
             row.task,
@@ -60,8 +68,8 @@ def load_models(table: DataFrame) -> list[SavedModel]:
             np.array([entry.std for entry in row.inputs]),
             tuple((np.array(layer.weights), np.array(layer.bias)) for layer in row.layers),
         )
-        for row in sorted(read_settings(table, MAX_MODELS, "saved models"))
-    ]
+        for row in table.toLocalIterator()
+    )
 
 
 def load_model(table: DataFrame, name: str) -> SavedModel:
@@ -85,29 +93,42 @@ def models_table(spark: SparkSession, models: Iterable[SavedModel]) -> DataFrame
     return literal_table(spark, rows, SCHEMAS["saved_models"])
 
 
-def predict(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]) -> DataFrame:
-    """One row per model and input row, from one scan.
-
-    A regression's ``prediction`` is its output. A classifier's is a probability, and comes with a
-    ``predicted_class``.
-    """
+def outputs(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``model_no`` and the last layer's ``output`` per model and row, from one scan."""
     features = list(dict.fromkeys(name for model in models for name in model.features))
 
     @F.arrow_udf("array<double>")
-    def outputs(vectors: pa.Array) -> pa.Array:
+    def apply_all(vectors: pa.Array) -> pa.Array:
         values, found = matrix_from_lists(vectors), np.empty((len(vectors), len(models)))
         for model_no, model in enumerate(models):
             found[:, model_no] = model.output(values, features)
         return matrix_to_lists(found)
 
+    per_model = F.posexplode(apply_all(doubles(features)))
+    return rows.select(*keep, per_model.alias("model_no", "output"))
+
+
+def predict(rows: DataFrame, models: Sequence[SavedModel], keep: Sequence[str]) -> DataFrame:
+    """One row per model and input row, from one scan.
+
+    A regression's ``prediction`` is its output. A classifier's is a probability, and comes with a
+    ``predicted_class``.
+    """
     output = F.col("output")
     classifies = name_at((model.task for model in models), "model_no") == "classification"
-    return (
-        rows.select(*keep, F.posexplode(outputs(doubles(features))).alias("model_no", "output"))
-        .select(
-            name_at((model.name for model in models), "model_no").alias("model"),
-            *keep,
-            F.when(classifies, sigmoid(output)).otherwise(output).alias("prediction"),
-            F.when(classifies, predicted_class(sigmoid(output))).alias("predicted_class"),
-        )
+    return outputs(rows, models, keep).select(
+        name_at((model.name for model in models), "model_no").alias("model"),
+        *keep,
+        F.when(classifies, sigmoid(output)).otherwise(output).alias("prediction"),
+        F.when(classifies, predicted_class(sigmoid(output))).alias("predicted_class"),
     )
+
+
+def predict_with_all(rows: DataFrame, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """:func:`predict` with every model of a table, however many there are."""
+    models, earlier = _one_by_one(table), []
+    batch = list(islice(models, MODELS_PER_SCAN))
+    while following := list(islice(models, MODELS_PER_SCAN)):
+        earlier.append(materialize(predict(rows, batch, keep)))
+        batch = following
+    return reduce(DataFrame.union, earlier, predict(rows, batch, keep))
