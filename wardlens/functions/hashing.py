@@ -26,7 +26,7 @@ def uniform_draw(key: str, purpose: str, seed: int = SEED) -> Column:
     return bits / float(2**53)
 
 
-def _scramble(keys: np.ndarray, salt: int) -> np.ndarray:
+def scramble(keys: np.ndarray, salt: int) -> np.ndarray:
     """64 well-mixed bits for each integer key, inside a task (the SplitMix64 finalizer)."""
     bits = keys.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -36,7 +36,7 @@ def _scramble(keys: np.ndarray, salt: int) -> np.ndarray:
 
 def poisson_draws(keys: np.ndarray, means: np.ndarray, salt: int) -> np.ndarray:
     """A Poisson count for each integer key, inside a task. The means take few different values."""
-    uniform, draws = _scramble(keys, salt) / 2.0**64, np.empty(len(keys), dtype=int)
+    uniform, draws = scramble(keys, salt) / 2.0**64, np.empty(len(keys), dtype=int)
     for mean in {1, *np.unique(means[means != 1]).tolist()}:
         reach = 9 * math.sqrt(mean) + 9
         counts = np.arange(max(int(mean - reach), 0), int(mean + reach))

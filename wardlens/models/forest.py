@@ -1,59 +1,71 @@
 """A class-balanced random forest of fully grown trees.
 
-Such trees have about as many nodes as there are positive rows, so the forest grows with the data.
-MLlib gathers every node in one process and makes a pass for each level. Here, following PLANET
-(Panda et al., 2009), passes over all rows grow only the trunks, until each node fits in a task.
-The rows are then shuffled by tree and node. A task finishes its subtree, scores the held-out rows
-that reach it, and emits votes; the subtrees never leave their tasks.
+Such a forest grows with the data, and MLlib would gather all its nodes in one process. Here it is
+only ever a table that says which node each row of each tree has reached. One pass per level sums
+the class histograms of all large nodes, chooses their splits on the executors and joins them back.
+A node that fits a task is finished there, as in PLANET (Panda et al., 2009).
+
+A node is named by a hash of the seed, its tree and its path, and that name decides which features
+it tries. The forest is therefore the same wherever a node happens to be split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
-from itertools import groupby
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlens.functions.branches import LEAF
 from wardlens.functions.expressions import doubles
 from wardlens.functions.hashing import poisson_draws
-from wardlens.functions.matrices import matrix_from_lists
+from wardlens.functions.matrices import matrix_from_lists, matrix_to_lists
 from wardlens.models import gini
-from wardlens.models.gini import GiniTree
 from wardlens.operators.preparation import class_weights
 from wardlens.operators.quantiles import quantile_cuts
-from wardlens.operators.scaling import KeyedArrays, Summary, cached, merge_summaries
+from wardlens.operators.scaling import join_lookup
 from wardlens.schema import LABEL, ROW_ID, SEED
 from wardlens.sources.storage import materialize
 
-SUBTREE_ROWS = 500_000
+# A node with at most this many distinct drawn rows fits a task. The limit never affects a score.
+SUBTREE_ROWS = 250_000
 
-# Trunks are sent to every task. Trees are grown in batches whose trunks have about this many nodes.
-TRUNK_NODES = 1_000_000
+_TASK_ROWS = 1_000_000
 
-_BLOCK_ROWS = 250_000
-_NODES_PER_PASS = 1_024
-_HELD_OUT = -1
+_SPLIT = pa.schema({
+    "node": pa.int64(),
+    "share": pa.float64(),
+    "feature": pa.int32(),
+    "threshold": pa.float64(),
+    "children": pa.list_(pa.int64()),
+    "child_sizes": pa.list_(pa.int64()),
+})
 
 
 @dataclass(frozen=True)
 class ForestDesign:
-    """The size of the forest, and how many random features each node chooses from."""
+    """The size of the forest, and how many random features each node chooses from.
+
+    Thresholds lie between the ``n_bins`` quantile bins of a feature, so rows that share all their
+    bins are never parted.
+    """
 
     n_trees: int = 100
     features_per_node: int = 2
     max_depth: int = 256
+    n_bins: int = 256
     seed: int = SEED
 
-    def draws(self, records: np.ndarray, tree: int) -> np.ndarray:
-        """How often the tree's bootstrap draws each record's copies; the same in every pass."""
-        return poisson_draws(records["id"], records["copies"], self.seed * self.n_trees + tree)
+    def draws(self, ids: np.ndarray, copies: np.ndarray, tree: int) -> np.ndarray:
+        """How often the tree's bootstrap draws the copies of each row."""
+        return poisson_draws(ids, copies, self.seed * self.n_trees + tree)
 
 
 def forest_scores(
@@ -67,167 +79,163 @@ def forest_scores(
     The score is the trees' mean weighted positive share, and null without fitting rows. Features
     and labels must have no gaps.
     """
-    fitting, held_out = rows.where(is_fitting), rows.where(~is_fitting)
-    balance = class_weights(fitting)
+    balance = class_weights(rows.where(is_fitting))
     n_rows = balance.n_negative + balance.n_positive
     if n_rows == 0:
-        return held_out.withColumn("score", F.lit(None).cast("double"))
+        return rows.where(~is_fitting).withColumn("score", F.lit(None).cast("double"))
     weights = np.array([balance.balanced_negative or 0.0, balance.balanced_positive or 0.0])
+    grower = _Grower(design, weights, len(features))
+    # Every row becomes one per tree, so tasks are counted out by that work and not by size.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(design.n_trees * n_rows // _TASK_ROWS, cores)
+
+    cuts = quantile_cuts(rows.where(is_fitting), features, design.n_bins)
+    binned = materialize(rows.withColumn("bins", _bins(features, cuts)))
+    placed, votes, small = _at_roots(binned, is_fitting, design, n_tasks), [], []
+    for depth in count():
+        splits = materialize(grower.splits(placed, depth))
+        n_leaves, largest = splits.selectExpr(
+            "count_if(children IS NULL)", "coalesce(max(array_max(child_sizes)), 0)"
+        ).first()
+        moved = _descend(join_lookup(placed, splits, "node"))
+        if largest > SUBTREE_ROWS:
+            moved = materialize(moved)
+        fits_task = F.col("size") <= SUBTREE_ROWS
+        finishing = moved.where(fits_task).select(*placed.columns)
+        small.append(finishing.withColumn("depth", F.lit(depth + 1)))
+        if n_leaves:
+            votes.append(moved.where("node IS NULL AND draws IS NULL").select(ROW_ID, "share"))
+        if largest <= SUBTREE_ROWS:
+            break
+        placed = moved.where(~fits_task).select(*placed.columns)
+    votes.append(grower.finish(reduce(DataFrame.union, small), n_tasks))
+
+    totals = reduce(DataFrame.union, votes).groupBy(ROW_ID).agg(F.sum("share").alias("_votes"))
+    held_out = binned.where(~is_fitting)
+    by_bins = held_out.join(totals, ROW_ID).select("bins", "_votes")
+    score = F.least(F.round(F.zeroifnull("_votes") / design.n_trees, 12), F.lit(1.0))
+    scored = join_lookup(held_out, by_bins, "bins", "left")
+    return scored.select(*rows.columns, score.alias("score"))
+
+
+def _bins(features: Sequence[str], cuts: list[list[float]]) -> Column:
+    @F.arrow_udf("array<int>")
+    def bins(vectors: pa.Array) -> pa.Array:
+        columns = map(np.searchsorted, cuts, matrix_from_lists(vectors).T)
+        return matrix_to_lists(np.column_stack(list(columns)).astype(np.int32))
+
+    return bins(doubles(features))
+
+
+def _at_roots(
+    binned: DataFrame, is_fitting: Column, design: ForestDesign, n_tasks: int
+) -> DataFrame:
+    """Every row at the root ``node`` of each tree that ``draws`` it; null draws if it is held out.
 
-    # Identical fitting rows become one record, so a large group of copies is no work at all.
-    distinct = fitting.groupBy(LABEL, *features).agg(
-        F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("copies")
+    Rows with the same bins and label are one record, so a large group of copies is no work at all.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def bootstrap(ids: pa.Array, copies: pa.Array) -> pa.Array:
+        draws = [design.draws(ids.to_numpy(), copies.to_numpy(), t) for t in range(design.n_trees)]
+        return matrix_to_lists(np.column_stack(draws))
+
+    records = materialize(
+        binned.groupBy("bins", F.when(is_fitting, F.col(LABEL)).alias(LABEL))
+        .agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("copies"))
+        .repartition(n_tasks, ROW_ID)
+        .withColumn("per_tree", bootstrap(ROW_ID, "copies"))
     )
-    unlabelled = held_out.withColumns({LABEL: F.lit(_HELD_OUT), "copies": F.lit(1)})
-    records = distinct.unionByName(unlabelled.select(*distinct.columns))
-    records = records.select(ROW_ID, LABEL, "copies", doubles(features).alias("values"))
-    record = np.dtype(
-        [("id", "i8"), ("copies", "f4"), ("label", "i1"), ("bins", "u1", (len(features),))]
+    return (
+        records.select(ROW_ID, LABEL, "bins", F.posexplode("per_tree").alias("tree", "draws"))
+        .withColumn("draws", F.when(F.col(LABEL).isNotNull(), F.col("draws")))
+        .where("draws IS NULL OR draws > 0")
+        .withColumn("node", F.xxhash64(F.lit(design.seed), "tree"))
+        .drop("tree")
     )
-    at_once = max(TRUNK_NODES * SUBTREE_ROWS // (4 * n_rows), 1)
-    votes = []
-    with cached(_blocks(records, quantile_cuts(fitting, features, gini.N_BINS), record)) as blocks:
-        for first in range(0, design.n_trees, at_once):
-            trunks = {tree: GiniTree() for tree in range(design.n_trees)[first : first + at_once]}
-            grove = _Grove(design, record, weights, trunks)
-            if n_rows > SUBTREE_ROWS:
-                grove.grow_trunks(blocks)
-            votes.append(materialize(grove.votes(blocks, n_rows)))
-
-    totals = reduce(DataFrame.union, votes).groupBy(ROW_ID).agg(F.sum("votes").alias("_votes"))
-    score = F.least(F.zeroifnull("_votes") / design.n_trees, F.lit(1.0))
-    return held_out.join(totals, ROW_ID, "left").select(*rows.columns, score.alias("score"))
-
-
-def _blocks(records: DataFrame, cuts: list[list[float]], record: np.dtype) -> DataFrame:
-    """Replace each value by its quantile bin, and pack many rows into each binary ``block``."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = bytearray()
-        for batch in filter(len, batches):
-            values, packed = matrix_from_lists(batch["values"]), np.empty(len(batch), record)
-            packed["id"], packed["copies"] = batch[ROW_ID], batch["copies"]
-            packed["label"] = batch[LABEL]
-            packed["bins"] = np.column_stack(list(map(np.searchsorted, cuts, values.T)))
-            pending += packed.tobytes()
-            if len(pending) >= _BLOCK_ROWS * record.itemsize:
-                yield pa.record_batch({"block": [bytes(pending)]})
-                pending.clear()
-        if pending:
-            yield pa.record_batch({"block": [bytes(pending)]})
-
-    return records.mapInArrow(pack, "block binary")
+
+
+def _descend(rows: DataFrame) -> DataFrame:
+    """Move rows to a child ``node`` of the split that they are joined to; null in a leaf."""
+    side = (F.get("bins", F.col("feature")) > F.col("threshold")).cast("int")
+    node, size = F.get("children", side).alias("node"), F.get("child_sizes", side).alias("size")
+    return rows.select(ROW_ID, LABEL, "bins", "draws", "share", node, size)
 
 
 @dataclass(frozen=True)
-class _Grove:
-    """Some trees of the forest, by number, which grow together from the same blocks."""
+class _Grower:
+    """The two ways to split nodes, which give the same result."""
 
     design: ForestDesign
-    record: np.dtype
     weights: np.ndarray
-    trunks: dict[int, GiniTree]
-    oversized: set[tuple[int, int]] = field(default_factory=set)
-    """Each tree and node with too many records for a task. If it is a leaf, it stays one."""
-
-    def grow_trunks(self, blocks: DataFrame) -> None:
-        """Split every node that is too large for a task, from histograms over all its rows."""
-        random = np.random.default_rng([self.design.seed, min(self.trunks)])
-        (n_features,) = self.record["bins"].shape
-        waiting = [(tree, 0) for tree in self.trunks]
-        self.oversized.update(waiting)
-        while waiting:
-            asked = {}
-            for tree, own in groupby(waiting[:_NODES_PER_PASS], itemgetter(0)):
-                nodes = np.array([node for _, node in own])
-                asked[tree] = nodes, gini.shuffled_features(random, len(nodes), n_features)
-            found = merge_summaries(blocks, partial(self._count, asked))
-            new = [
-                (tree, leaf) for tree in asked for leaf in self._split(tree, *asked[tree], found)
-            ]
-            waiting = sorted(waiting[_NODES_PER_PASS:] + new)
-
-    def votes(self, blocks: DataFrame, n_rows: int) -> DataFrame:
-        """The sum of these trees' shares for each held-out row; no row where that is 0."""
-        # Growing is slow for the few bytes it reads, so tasks are counted out by work, not by size.
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(len(self.trunks) * n_rows // (2 * SUBTREE_ROWS), cores)
+    n_features: int
+
+    def splits(self, placed: DataFrame, depth: int) -> DataFrame:
+        """A row per node with its positive ``share`` and, unless it stays a leaf, its split."""
+        drawn = placed.where("draws IS NOT NULL")
+        return (
+            drawn.select("node", LABEL, "draws", F.posexplode("bins").alias("feature", "bin"))
+            .groupBy("node", LABEL, "feature", "bin")
+            .agg(F.sum("draws").alias("draws"), F.count("*").alias("n_records"))
+            .groupBy("node")
+            .applyInArrow(lambda cells: self._choose(cells, depth), from_arrow_schema(_SPLIT))
+        )
+
+    def finish(self, placed: DataFrame, n_tasks: int) -> DataFrame:
+        """Grow the subtree under each node, and give its held-out rows their ``share``."""
         return (
-            blocks.mapInArrow(self._cut, "tree bigint, node bigint, held_out boolean, rows binary")
-            .repartition(n_tasks, "tree", "node")
-            .sortWithinPartitions("tree", "node", "held_out")
+            placed.repartition(n_tasks, "node")
+            .sortWithinPartitions("node", F.isnull("draws"))
             .mapInArrow(self._vote, f"{ROW_ID} bigint, share double")
-            .groupBy(ROW_ID)
-            .agg(F.sum("share").alias("votes"))
         )
 
-    def _count(
-        self, asked: dict[int, tuple[np.ndarray, ...]], batch: pa.RecordBatch
-    ) -> KeyedArrays:
-        """For each tree, the asked nodes' numbers of records and class histograms."""
-        rows = np.frombuffer(b"".join(batch["block"].to_pylist()), self.record)
-        rows = rows[rows["label"] != _HELD_OUT]
-        for tree, (nodes, tried) in asked.items():
-            trunk = self.trunks[tree]
-            place = gini.places_among(nodes, len(trunk.feature))[trunk.leaves_of(rows["bins"])]
-            inside, place = rows.compress(place >= 0), place[place >= 0]
-            bins, draws = inside["bins"].copy(), self.design.draws(inside, tree)
-            yield (tree, "draws"), gini.class_histograms(bins, inside["label"], draws, place, tried)
-            yield (tree, "records"), np.bincount(place[draws > 0], minlength=len(nodes))
-
-    def _split(self, tree: int, nodes: np.ndarray, tried: np.ndarray, found: Summary) -> np.ndarray:
-        """Split nodes of a trunk, and return the new leaves that must be split again."""
-        trunk, n_features = self.trunks[tree], self.design.features_per_node
-        leaves = trunk.grow(nodes, tried, found[tree, "draws"], self.weights, n_features)
-        in_parent = found[tree, "records"][trunk.feature[nodes] != LEAF].repeat(2)
-        large = leaves[np.minimum(in_parent, trunk.counts[leaves].sum(axis=1)) > SUBTREE_ROWS]
-        self.oversized.update((tree, leaf) for leaf in large.tolist())
-        is_mixed = (trunk.counts[large] > 0).all(axis=1)
-        return large[is_mixed & (trunk.depth[large] < self.design.max_depth)]
-
-    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut every block by tree and trunk leaf, the drawn rows apart from the held-out ones."""
-        for block in (block for batch in batches for block in batch["block"]):
-            rows = np.frombuffer(block.as_buffer(), self.record)
-            held_out = rows["label"] == _HELD_OUT
-            for tree, trunk in self.trunks.items():
-                sent = np.flatnonzero(held_out | (self.design.draws(rows, tree) > 0))
-                address = 2 * trunk.leaves_of(rows["bins"]) + held_out
-                sent = sent[address[sent].argsort(kind="stable")]
-                addresses, starts = np.unique(address[sent], return_index=True)
-                parts = zip(*np.divmod(addresses, 2), np.split(rows.take(sent), starts[1:]))
-                fragments = [
-                    {"tree": tree, "node": node, "held_out": bool(scored), "rows": part.tobytes()}
-                    for node, scored, part in parts
-                    if scored or (tree, node) not in self.oversized
-                ]
-                if fragments:
-                    yield pa.RecordBatch.from_pylist(fragments)
+    def _choose(self, cells: pa.Table, depth: int) -> pa.Table:
+        node, label, feature, bin_no, draws, n_records = (c.to_numpy() for c in cells.columns)
+        histograms = np.zeros((2, 1, self.n_features, self.design.n_bins))
+        histograms[label, 0, feature, bin_no] = draws
+        tree = gini.GiniTree(counts=histograms[:, :, 0].sum(axis=-1).T, names=node[:1])
+        if tree.counts.all() and depth < self.design.max_depth:
+            root, tried = np.array([0]), gini.shuffled_features(tree.names, self.n_features)
+            ordered = histograms[:, :, tried[0]]
+            tree.grow(root, tried, ordered, self.weights, self.design.features_per_node)
+
+        split = {"node": node[0], "share": tree.positive_share(self.weights)[0]}
+        if tree.feature[0] != LEAF:
+            own = feature == tree.feature[0]
+            sizes = np.bincount(bin_no[own] > tree.threshold[0], n_records[own]).astype(int)
+            split |= {"feature": tree.feature[0], "threshold": tree.threshold[0]}
+            split |= {"children": tree.names[1:], "child_sizes": sizes}
+        return pa.Table.from_pylist([split], _SPLIT)
 
     def _vote(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish each subtree from its drawn rows, then stream its held-out rows through it."""
-        fragments = (fragment for batch in batches for fragment in batch.to_pylist())
-        for (tree, node), own in groupby(fragments, itemgetter("tree", "node")):
+        """A node's drawn rows come first and are held; its held-out rows stream through."""
+        for node, runs in groupby(_runs(batches), itemgetter(0)):
             drawn, subtree = [], None
-            for fragment in own:
-                if not fragment["held_out"]:
-                    drawn.append(fragment["rows"])
+            for _, is_drawn, rows in runs:
+                if is_drawn:
+                    drawn.append(rows)
                     continue
-                subtree = subtree or self._finish(tree, node, b"".join(drawn))
-                rows = np.frombuffer(fragment["rows"], self.record)
-                share = subtree.positive_share(self.weights)[subtree.leaves_of(rows["bins"])]
-                yield pa.record_batch({ROW_ID: rows["id"][share > 0], "share": share[share > 0]})
-
-    def _finish(self, tree: int, node: int, drawn: bytes) -> GiniTree:
-        trunk, rows = self.trunks[tree], np.frombuffer(drawn, self.record)
-        if not len(rows):
-            return GiniTree(counts=trunk.counts[[node]])
+                subtree = subtree or self._subtree(node, pa.concat_batches(drawn))
+                leaves = subtree.leaves_of(matrix_from_lists(rows["bins"]))
+                share = subtree.positive_share(self.weights)[leaves]
+                yield pa.record_batch({ROW_ID: rows[ROW_ID], "share": share}).filter(share > 0)
+
+    def _subtree(self, node: int, drawn: pa.RecordBatch) -> gini.GiniTree:
         return gini.grow_subtree(
-            rows["bins"],
-            rows["label"],
-            self.design.draws(rows, tree),
+            matrix_from_lists(drawn["bins"]).astype(np.min_scalar_type(self.design.n_bins - 1)),
+            drawn[LABEL].to_numpy(),
+            drawn["draws"].to_numpy(),
             self.weights,
             self.design.features_per_node,
-            self.design.max_depth - trunk.depth[node],
-            np.random.default_rng([self.design.seed, tree, node]),
+            self.design.max_depth - drawn["depth"][0].as_py(),
+            node,
         )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Cut sorted batches wherever the node changes or its drawn rows end."""
+    for batch in filter(len, batches):
+        node, is_drawn = batch["node"].to_numpy(), np.asarray(batch["draws"].is_valid())
+        cuts = np.flatnonzero((node[1:] != node[:-1]) | (is_drawn[1:] != is_drawn[:-1])) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield node[start], is_drawn[start], batch[start:end]

@@ -8,8 +8,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from wardlens.functions.branches import LEAF, Branches
-
-N_BINS = 256
+from wardlens.functions.hashing import scramble
 
 
 @dataclass
@@ -17,6 +16,8 @@ class GiniTree(Branches):
     """Branches that also know how many rows of each class every node drew."""
 
     counts: np.ndarray = field(default_factory=lambda: np.zeros((1, 2)))
+    names: np.ndarray = field(default_factory=lambda: np.zeros(1, dtype=int))
+    """A 64-bit name per node, which is a hash of its parent's name and its side."""
 
     def positive_share(self, class_weights: np.ndarray) -> np.ndarray:
         """Each node's weighted share of positive rows."""
@@ -31,9 +32,10 @@ class GiniTree(Branches):
         class_weights: np.ndarray,
         n_features: int,
     ) -> np.ndarray:
-        """Split each node on the best of the first ``n_features`` tried features that vary in it.
+        """Split each node on the best of its first ``n_features`` tried features.
 
-        A node in which none of them varies stays a leaf. Returns the new leaves.
+        If none of those varies, as many of the later ones that do take their place. A node in
+        which nothing varies stays a leaf. Returns the new leaves.
         """
         left = histograms.cumsum(axis=-1)
         right = left[..., -1:] - left
@@ -41,16 +43,20 @@ class GiniTree(Branches):
             impurity = _impurity(left, class_weights) + _impurity(right, class_weights)
         np.nan_to_num(impurity, copy=False, nan=np.inf)
         varies = np.isfinite(impurity).any(axis=-1)
+        impurity[varies[:, :n_features].any(axis=1), n_features:] = np.inf
         impurity[varies.cumsum(axis=1) > n_features] = np.inf
 
         self.counts[nodes] = left[:, :, 0, -1].T
         splits = np.flatnonzero(varies.any(axis=1))
-        slot, last_left = np.divmod(impurity.reshape(len(nodes), -1).argmin(axis=1)[splits], N_BINS)
+        best = impurity.reshape(len(nodes), -1).argmin(axis=1)[splits]
+        slot, last_left = np.divmod(best, histograms.shape[-1])
         n_left = left[:, splits, slot].sum(axis=0)
         first_right = (n_left > n_left[np.arange(len(splits)), last_left, None]).argmax(axis=1)
 
         sides = np.stack([left[:, splits, slot, last_left], right[:, splits, slot, last_left]])
         self.counts = np.concatenate([self.counts, sides.transpose(2, 0, 1).reshape(-1, 2)])
+        children = np.column_stack([scramble(self.names[nodes[splits]], side) for side in (0, 1)])
+        self.names = np.concatenate([self.names, children.astype(int).ravel()])
         return self.split(nodes[splits], tried[splits, slot], (last_left + first_right) / 2)
 
 
@@ -64,8 +70,8 @@ def class_histograms(
     bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, place: np.ndarray, tried: np.ndarray
 ) -> np.ndarray:
     """Drawn rows by class, node, tried feature and bin; ``place`` indexes each row's node."""
-    shape = (2, len(tried), N_BINS)
-    first_cell = (labels.astype(int) * len(tried) + place) * N_BINS
+    shape = (2, len(tried), int(bins.max()) + 1)
+    first_cell = (labels.astype(int) * len(tried) + place) * shape[-1]
     counts = [
         np.bincount(first_cell + _values_at(bins, feature.take(place)), draws, math.prod(shape))
         for feature in tried.T
@@ -78,9 +84,9 @@ def _values_at(bins: np.ndarray, feature: np.ndarray) -> np.ndarray:
     return bins.ravel().take(np.arange(0, bins.size, bins.shape[1]) + feature)
 
 
-def shuffled_features(random: np.random.Generator, n_nodes: int, n_features: int) -> np.ndarray:
-    """A random order of the features for each node."""
-    return random.random((n_nodes, n_features)).argsort(axis=1)
+def shuffled_features(names: np.ndarray, n_features: int) -> np.ndarray:
+    """A random order of the features for each node, which depends on its name alone."""
+    return scramble(names[:, None] ^ np.arange(n_features), 2).argsort(axis=1)
 
 
 def grow_subtree(
@@ -90,16 +96,16 @@ def grow_subtree(
     class_weights: np.ndarray,
     n_features: int,
     max_depth: int,
-    random: np.random.Generator,
+    root_name: int,
 ) -> GiniTree:
     """Grow a tree on rows that fit in a task, level by level, until its leaves are pure."""
-    tree = GiniTree(counts=np.bincount(labels, draws, 2)[None, :])
+    tree = GiniTree(counts=np.bincount(labels, draws, 2)[None, :], names=np.array([root_name]))
 
     def split(
         n_tried: int, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, node: np.ndarray
     ) -> None:
         nodes = np.flatnonzero(np.bincount(node))
-        tried = shuffled_features(random, len(nodes), bins.shape[1])[:, :n_tried]
+        tried = shuffled_features(tree.names[nodes], bins.shape[1])[:, :n_tried]
         place = places_among(nodes, len(tree.feature)).take(node)
         histograms = class_histograms(bins, labels, draws, place, tried)
         tree.grow(nodes, tried, histograms, class_weights, n_features)
