@@ -11,11 +11,11 @@ from wardlens.models.stages import MissingFlags, PatientFill, Standardize
 from wardlens.operators import oversampling, preparation
 from wardlens.operators.filling import fill_within_patient
 from wardlens.operators.folds import StudyDesign, with_folds
+from wardlens.operators.neighbors import APPROXIMATE, EXACT, Search
 from wardlens.operators.preparation import PREPARATION_SCHEMA, Preparation
 from wardlens.operators.quantiles import fill_with_medians
 from wardlens.operators.splits import PatientSplit, drop_unlabelled, training_rows, with_split
 from wardlens.schema import (
-    FEATURES,
     HOUR,
     LABEL,
     PATIENT,
@@ -23,6 +23,7 @@ from wardlens.schema import (
     ROUTINE_FEATURES,
     ROW_ID,
     TARGETS,
+    feature_columns,
 )
 from wardlens.session import side_by_side
 from wardlens.sources.results import ResultsFolder
@@ -43,9 +44,6 @@ __all__ = [
     "borderline_oversampling",
 ]
 
-# This share of the radius takes half as many cells and finds about 99% of the neighbours.
-APPROXIMATE_REACH = 0.6
-
 
 def design_matrix(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Fill and standardize the allowed features with statistics of the training patients alone.
@@ -54,16 +52,17 @@ def design_matrix(spark: SparkSession, data_dir: str, results_dir: str | None =
     """
     hours = read_hours(spark, data_dir)
     split = PatientSplit.fit(hours)
-    rows = drop_unlabelled(hours, LABEL)
-    fitted = Standardize(FEATURES).fit(rows.where(split.is_train))
+    rows, features = drop_unlabelled(hours, LABEL), feature_columns(hours)
+    fitted = Standardize(features).fit(rows.where(split.is_train))
     statistics = literal_table(spark, fitted.preparation.as_rows(), PREPARATION_SCHEMA)
     ResultsFolder(spark, results_dir).save_report("preparation", statistics)
-    return fitted.transform(rows.select(ROW_ID, split.column.alias("split"), LABEL, *FEATURES))
+    return fitted.transform(rows.select(ROW_ID, split.column.alias("split"), LABEL, *features))
 
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row's allowed features, followed by a 0/1 flag for each that marks its gaps."""
-    return MissingFlags(FEATURES).transform(read_hours(spark, data_dir).select(ROW_ID, *FEATURES))
+    features = feature_columns(hours := read_hours(spark, data_dir))
+    return MissingFlags(features).transform(hours.select(ROW_ID, *features))
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,8 @@ def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The medians include held-out patients, so this table must not be used to fit a model.
     """
-    return fill_with_medians(read_hours(spark, data_dir).select(ROW_ID, *FEATURES), FEATURES)
+    features = feature_columns(hours := read_hours(spark, data_dir))
+    return fill_with_medians(hours.select(ROW_ID, *features), features)
 
 
 def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def fold_preparation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     design = StudyDesign(read_hours(spark, data_dir), *TARGETS.values())
 
     def learn(task: str) -> list[tuple]:
-        fits = Preparation.per_fit(design.assign(TARGETS[task]), FEATURES)
+        fits = Preparation.per_fit(design.assign(TARGETS[task]), feature_columns(design.rows))
         return [(task, fit, *row) for fit, learnt in fits.items() for row in learnt.as_rows()]
 
     tasks = side_by_side(spark, (partial(learn, task) for task in TARGETS))
@@ -105,8 +105,9 @@ def forward_fill_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per hourly row. Gaps before a patient's first value stay null, as they would at the
     bedside.
     """
-    rows = read_hours(spark, data_dir).select(ROW_ID, PATIENT, *FEATURES)
-    return fill_within_patient(rows, [name for name in FEATURES if name != HOUR], time=HOUR)
+    features = feature_columns(hours := read_hours(spark, data_dir))
+    rows = hours.select(ROW_ID, PATIENT, *features)
+    return fill_within_patient(rows, [name for name in features if name != HOUR], time=HOUR)
 
 
 def patient_fill_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +116,11 @@ def patient_fill_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows without a pressure are dropped first and fill nothing. Earlier and later mean the filing
     order, ``row_id``.
     """
-    hours = read_hours(spark, data_dir)
-    rows = drop_unlabelled(hours, PRESSURE).select(ROW_ID, PATIENT, *FEATURES)
+    features = feature_columns(hours := read_hours(spark, data_dir))
+    rows = drop_unlabelled(hours, PRESSURE).select(ROW_ID, PATIENT, *features)
     split = PatientSplit.fit(hours)
-    filled = PatientFill(FEATURES).fit(rows.where(split.is_train)).transform(rows)
-    return filled.select(ROW_ID, PATIENT, split.column.alias("split"), *FEATURES)
+    filled = PatientFill(features).fit(rows.where(split.is_train)).transform(rows)
+    return filled.select(ROW_ID, PATIENT, split.column.alias("split"), *features)
 
 
 def routine_rows(rows: DataFrame, *keep: str) -> DataFrame:
@@ -138,13 +139,13 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(rows: DataFrame) -> tuple[DataFrame, Preparation]:
     """The rows as mean-filled, unscaled points."""
-    learnt = Preparation.fit(rows, FEATURES)
+    learnt = Preparation.fit(rows, feature_columns(rows))
     return rows.select(ROW_ID, LABEL, learnt.filled_vector().alias("vector")), learnt
 
 
-def _neighbors(rows: DataFrame, reach: float = 1.0) -> DataFrame:
+def _neighbors(rows: DataFrame, search: Search = EXACT) -> DataFrame:
     points, learnt = _points(rows)
-    return oversampling.neighbors_of_positives(points, learnt.n_rows, reach)
+    return oversampling.neighbors_of_positives(points, learnt.n_rows, search)
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +161,10 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten near training rows of every septic training row, over 90% of them the nearest.
 
-    As :func:`nearest_neighbors`, with true distances, but far cells are not searched.
+    As :func:`nearest_neighbors`, with true distances, but only a few near cells are searched.
     """
     rows = training_rows(read_hours(spark, data_dir), LABEL)
-    return _neighbors(rows, APPROXIMATE_REACH)
+    return _neighbors(rows, APPROXIMATE)
 
 
 def borderline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +188,6 @@ def borderline_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:
     synthetic = oversampling.synthetic_positives(points, learnt.n_rows)
     features = (
         f"{f'vector[{index}]' if n_observed else 'double(NULL)'} AS {name}"
-        for index, (name, n_observed) in enumerate(zip(FEATURES, learnt.n_observed, strict=True))
+        for index, (name, n_observed) in enumerate(zip(learnt.features, learnt.n_observed))
     )
     return synthetic.selectExpr("* EXCEPT (vector)", *features)
