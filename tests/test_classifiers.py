@@ -1,13 +1,30 @@
 """Every classifier scores each row once, finds the planted signal, and saves its reports."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import auroc_by_pairs, data_dir, read_report, rows_of, run_jobs, study_rows
+from tests.support import (
+    auroc_by_pairs,
+    data_dir,
+    read_report,
+    rows_of,
+    run_jobs,
+    run_sql,
+    study_rows,
+)
 from wardlens.models import trees
+from wardlens.models.network import NetworkDesign, train_networks
+from wardlens.operators.comparison import FULL_RULES, judge_variants
 from wardlens.operators.folds import with_folds
+from wardlens.operators.preparation import Preparation
+from wardlens.operators.splits import training_rows
+from wardlens.plans import sql
 from wardlens.schema import FEATURES, LABEL, ROUTINE_FEATURES
+from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import literal_table, read_hours
 
 SAVED_AS = {
@@ -30,7 +47,7 @@ def results_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, results_dir):
-    names = [*IMPORTANCES, *SAVED_AS, "random_forest_experiment"]
+    names = ["score_new_delivery", *IMPORTANCES, *SAVED_AS, "random_forest_experiment"]
     return run_jobs(spark, names, data_dir("sf0.01"), str(results_dir))
 
 
@@ -94,6 +111,21 @@ def test_every_fit_trains_on_each_of_its_rows_in_every_epoch(results, results_di
         assert own.mean_loss.iloc[-1] < own.mean_loss.iloc[0]
 
 
+@pytest.mark.parametrize("name, design", [
+    ("dropout_nn", NetworkDesign(hidden=(64, 32), dropout=(0.3, 0.2), epochs=1)),
+    ("deep_nn", NetworkDesign(hidden=(128, 64, 32, 16), epochs=1)),
+])
+def test_network_variants_have_their_layers_and_dropout(spark, results, results_dir, name, design):
+    table = training_rows(read_hours(spark, data_dir("sf0.01")), LABEL).withColumn("fold", F.lit(1))
+    (fit,) = train_networks(table, {0: Preparation.fit(table, FEATURES)}, design).values()
+
+    def first_loss(saved_as):
+        losses = read_report(results_dir, f"{saved_as}_training_loss")
+        return losses.query("held_out_fold == 0 and epoch_no == 1").mean_loss.item()
+
+    assert first_loss(name) == pytest.approx(fit.epochs[0][1]) != first_loss("baseline_nn")
+
+
 def test_forest_scores_the_complete_held_out_rows(results, results_dir, rows):
     found = results["random_forest_experiment"].result()
     assert sorted(found.row_id) == list(
@@ -135,6 +167,15 @@ def test_no_fit_sees_the_labels_it_is_scored_on(spark, odd_dir):
     assert list(before.score[before.fold == 3]) != list(after.score[after.fold == 3])
 
 
+def test_all_six_fits_share_one_stored_copy_of_the_rows(spark, odd_dir, monkeypatch):
+    materialize = Mock(wraps=trees.materialize)
+    monkeypatch.setattr(trees, "materialize", materialize)
+    table = with_folds(read_hours(spark, odd_dir), LABEL)
+    trees.cross_validate(table, trees.TreeRecipe(features=("hr",)))
+    assert materialize.call_count == 1
+    assert spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints") == "true"
+
+
 def test_the_file_layout_does_not_change_a_tree(spark):
     table = read_hours(spark, data_dir("sf0.01")).dropna(subset=LABEL)
     recipe = trees.TreeRecipe(features=ROUTINE_FEATURES)
@@ -144,7 +185,47 @@ def test_the_file_layout_does_not_change_a_tree(spark):
 
 
 def test_without_rows_there_are_no_predictions(spark, empty_dir):
-    found = run_jobs(spark, [*SAVED_AS, "random_forest_experiment", *IMPORTANCES], empty_dir)
+    others = ["random_forest_experiment", "score_new_delivery", "accuracy_acceptance_experiment"]
+    found = run_jobs(spark, [*SAVED_AS, *others, *IMPORTANCES], empty_dir)
     assert {
         name: len(job.result()) for name, job in found.items() if len(job.result())
     } == IMPORTANCES
+
+
+def test_a_delivery_is_scored_with_the_saved_copy(spark, results, results_dir, rows):
+    place = ["folder", "patient_id", "line_no"]
+    found = results["score_new_delivery"].result().sort_values(place, ignore_index=True)
+    delivered = run_sql(sql.statement("build_combined_table"), data_dir("sf0.01"))
+    model = trees.FittedTrees.load(ResultsFolder(spark, str(results_dir)), "boosted_model")
+    scored = model.score(spark.createDataFrame(delivered), [*place, LABEL])
+    expected = scored.toPandas().sort_values(place, ignore_index=True)
+    pd.testing.assert_frame_equal(found[expected.columns], expected)
+
+    training = rows[rows.split == "train"]
+    np.testing.assert_allclose(model.preparation.means, training[list(FEATURES)].mean())
+    assert list(found.seen_in_training) == list(found.patient_id.isin(training.patient_id))
+    assert list(found.predicted) == list(found.score >= 0.5)
+    unseen = found[~found.seen_in_training].groupby("folder")
+    assert list(read_report(results_dir, "delivery_metrics").auroc) == pytest.approx(
+        [auroc_by_pairs(own[LABEL], own.score) for _, own in unseen]
+    )
+    assert auroc_by_pairs(found[LABEL], found.score) > 0.7
+
+
+def test_a_variant_is_accepted_only_if_every_rule_is_known_to_hold(spark):
+    def verdicts(accuracy, val_loss):
+        before, after = (0.98, 0.1, 0.1, 0.8, 0.07), (accuracy, 0.2, 0.2, 0.9, val_loss)
+        models = {"baseline_dt": before, "baseline_nn": before}
+        models |= {"dropout_nn": after, "gradient_boosting": after}
+        figures = literal_table(
+            spark,
+            [(name, *values) for name, values in models.items()],
+            "model string, accuracy double, recall double, f1 double, auroc double, "
+            "val_loss double",
+        )
+        judged = judge_variants(figures, FULL_RULES).select("model", "accepted", "failed_rules")
+        return [row[1:] for row in rows_of(judged)]
+
+    assert verdicts(0.95, 0.07) == [(None, ""), (None, ""), (False, "val_loss"), (True, "")]
+    assert verdicts(0.95, None)[2:] == [(None, ""), (True, "")]
+    assert verdicts(0.94, None)[2:] == [(False, "accuracy")] * 2

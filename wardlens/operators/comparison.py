@@ -67,6 +67,14 @@ ACCEPTANCE_RULES = (
     Rule("baseline_nn", "dropout_nn", "auroc", "delta > 0"),
 )
 
+# Boosting and dropout have further rules, on figures that saved metrics files do not hold.
+FULL_RULES = (
+    *(rule for rule in ACCEPTANCE_RULES if rule.variant in ("gradient_boosting", "dropout_nn")),
+    Rule("baseline_dt", "gradient_boosting", "accuracy", "delta >= -0.03"),
+    Rule("baseline_nn", "dropout_nn", "accuracy", "delta >= -0.03"),
+    Rule("baseline_nn", "dropout_nn", "val_loss", "delta < 0"),
+)
+
 
 def metrics_name(model: str) -> str:
     """The name under which a model's metrics are saved, without the file ending."""
@@ -270,3 +278,29 @@ def check_acceptance(files: DataFrame, rules: tuple[Rule, ...] = ACCEPTANCE_RULE
             F.bool_and(passed.isNotNull()).over(variant), True
         ),
     )
+
+
+def judge_variants(figures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add to each ``model`` its ``baseline``'s figures, ``accepted`` and the ``failed_rules``.
+
+    ``accepted`` is null for a model without rules, and if none fails but a figure is missing.
+    """
+    baseline_of = F.create_map(*(
+        F.lit(name) for pair in {(rule.variant, rule.baseline) for rule in rules} for name in pair
+    ))
+    baselines = figures.select(F.struct("*").alias("baseline"))
+    paired = figures.join(baselines, F.col("baseline.model") == baseline_of[F.col("model")], "left")
+
+    def outcome(rule: Rule) -> Column:
+        delta = f"round({rule.metric} - baseline.{rule.metric}, 9)"
+        return F.struct(
+            F.lit(rule.variant).alias("variant"),
+            F.lit(rule.metric).alias("metric"),
+            F.expr(rule.condition.replace("delta", delta)).alias("holds"),
+        )
+
+    own = F.filter(F.array(*map(outcome, rules)), lambda rule: rule.variant == F.col("model"))
+    return paired.withColumns({
+        "accepted": F.when(F.size(own) > 0, F.forall(own, lambda rule: rule.holds)),
+        "failed_rules": F.array_join(F.filter(own, lambda rule: ~rule.holds)["metric"], " "),
+    })
