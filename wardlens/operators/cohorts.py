@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import percent
@@ -35,3 +35,11 @@ def compare_cohorts(rows: DataFrame, members: DataFrame, key: str = PATIENT) ->
         percent(F.sum("n_positive"), F.sum("n_labelled")).alias("row_prevalence_pct"),
         F.avg("stay_hours").alias("mean_stay"),
     )
+
+
+def folder_name(cohort: Column) -> Column:
+    """A short name that any file system can hold. A hash is added if it had to be changed."""
+    plain = F.left(F.regexp_replace(F.lower(cohort), "[^a-z0-9_]+", "_"), F.lit(64))
+    return F.when((plain == cohort) & (plain != ""), plain).otherwise(
+        F.concat_ws("-", plain, F.md5(cohort))
+    )

@@ -1,6 +1,6 @@
 """Bring the combined table up to date, from a new delivery of files or from the ward feed.
 
-Both updates are idempotent: applying one to its own result changes nothing.
+Both updates find only the rows that change, and so find none when they are repeated.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from wardlens.functions.expressions import nan_to_null
 from wardlens.operators.ordering import latest_per_key
 from wardlens.operators.scaling import broadcast_if_small, join_lookup
 from wardlens.schema import HOUR, PATIENT, ROW_ID
+from wardlens.sources.fingerprints import content_digest
 from wardlens.sources.storage import materialize
 
 PATIENT_HOUR = (PATIENT, HOUR)
@@ -20,15 +21,19 @@ PATIENT_HOUR = (PATIENT, HOUR)
 MESSAGE_VERSION = ("sent_at", "message_id")
 
 
-def replace_patients(table: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Swap in the delivered rows for all earlier rows of the same patients.
+def redelivered_rows(table: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The delivered rows of each patient who is new, or whose rows in the table are not just those.
 
-    Rows are identified by ``row_id`` or, if they came from a file, by ``folder`` and ``line_no``.
+    They have the table's columns, and are meant to replace all earlier rows of their patient.
     """
-    delivered = delivery.select(PATIENT).distinct()
-    identity = [name for name in (ROW_ID, "line_no") if name in table.columns]
-    kept = join_lookup(table, delivered, PATIENT, "left_anti", spread_by=identity)
-    return kept.unionByName(delivery, allowMissingColumns=True)
+    delivery = table.limit(0).unionByName(delivery, allowMissingColumns=True)
+    # Only rows that came from a file can equal delivered ones.
+    arriving, held = (
+        rows.where(F.col("folder").isNotNull()).groupBy(PATIENT).agg(content_digest(table.columns))
+        for rows in (delivery, table)
+    )
+    changed = arriving.subtract(held).select(PATIENT)
+    return join_lookup(delivery, changed, PATIENT, "left_semi", spread_by=["line_no"])
 
 
 def is_addressed() -> Column:
@@ -41,28 +46,25 @@ def current_messages(feed: DataFrame) -> DataFrame:
     return nan_to_null(latest_per_key(feed.where(is_addressed()), PATIENT_HOUR, MESSAGE_VERSION))
 
 
-def merge_messages(table: DataFrame, feed: DataFrame) -> DataFrame:
-    """Upsert each hour's latest message into a table that has ``message_id`` and ``sent_at``.
+def newer_messages(table: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each hour's latest message as a row of a table that has ``message_id`` and ``sent_at``.
 
-    The message overwrites the hour's last filed row, unless that already holds the same or a newer
-    message. Without such a row it is inserted with a null ``row_id``. Every join is on a key that
-    is unique on both sides, so an hour that is charted very often makes no task larger.
+    It is meant to overwrite the hour's last filed row, and has that ``row_id``, or a null one if
+    there is no such row. It is left out if that row already holds the same or a newer message. The
+    join is on a key that is unique on both sides, so no hour, however often charted, is a hot key.
     """
-    hour = list(PATIENT_HOUR)
+    hour, not_in_feed = list(PATIENT_HOUR), table.drop(ROW_ID, *feed.columns).columns
     messages = materialize(current_messages(feed))
     # Only an hour's last filed row ever holds a message, so the three maxima describe one row.
     targets = (
         table.groupBy(*hour)
-        .agg(F.max(ROW_ID).alias(ROW_ID), *(F.max(name).alias(name) for name in MESSAGE_VERSION))
-        .select(*hour, ROW_ID, F.struct(*MESSAGE_VERSION).alias("held"))
+        .agg(
+            *(F.max(name).alias(name) for name in (ROW_ID, *MESSAGE_VERSION)),
+            *(F.max_by(name, ROW_ID).alias(name) for name in not_in_feed),
+        )
+        .withColumn("held", F.struct(*MESSAGE_VERSION))
+        .drop(*MESSAGE_VERSION)
         .join(broadcast_if_small(messages.select(*hour)), hour, "left_semi")
     )
     is_news = F.col("held").isNull() | (F.struct(*MESSAGE_VERSION) > F.col("held"))
-    changes = materialize(
-        messages.join(targets, hour, "left").where(is_news).select(*table.columns)
-    )
-
-    identity = [*hour, ROW_ID]
-    replaced = broadcast_if_small(changes.select(*(F.col(c).alias(f"_{c}") for c in identity)))
-    same_row = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in identity]
-    return table.join(replaced, same_row, "left_anti").unionByName(changes)
+    return messages.join(targets, hour, "left").where(is_news).select(*table.columns)

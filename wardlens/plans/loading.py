@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.cohorts import cohort_rows
+from wardlens.operators.cohorts import cohort_rows, folder_name
 from wardlens.operators.scaling import on_all_cores
 from wardlens.operators.stays import content_summary
-from wardlens.operators.updates import is_addressed, merge_messages, replace_patients
+from wardlens.operators.updates import PATIENT_HOUR, is_addressed, newer_messages, redelivered_rows
 from wardlens.schema import HOUR, LABEL, PATIENT, PRESSURE, ROW_ID, VALUE_COLUMNS
 from wardlens.session import side_by_side
 from wardlens.sources.catalog import read_catalog
 from wardlens.sources.folders import load_or_build, saved_lines, unpack_delivery
+from wardlens.sources.patched import PatchedTable
 from wardlens.sources.patient_files import audit_files, bad_lines, good_rows, parse_files
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import read_hours, read_table
-from wardlens.sources.versions import VersionedTable
 
 __all__ = [
     "build_combined_table",
@@ -85,15 +85,16 @@ def refresh_combined_table(
 ) -> DataFrame:
     """Apply a later delivery: add its new patients and replace those delivered again.
 
-    Publishes a new version of ``refreshed``, which starts out as ``icu_hours``; the parsed delivery
-    and its bad lines are kept in ``delivered_lines``. Returns a summary of each saved patient.
+    ``refreshed`` starts out as ``icu_hours``; later runs write only the patients that changed. The
+    parsed delivery and its bad lines are kept in ``delivered_lines``. Returns a summary of each
+    saved patient.
     """
     results = ResultsFolder(spark, results_dir)
     hours = read_hours(spark, data_dir)
     initial = hours.selectExpr("*", "string(NULL) AS folder", "int(NULL) AS line_no")
-    table = VersionedTable(spark, results.path("refreshed"), initial.schema)
+    table = PatchedTable(results.path("refreshed"), initial, [PATIENT], [ROW_ID, "line_no"])
     lines = results.save_table("delivered_lines", delivered_lines(spark, data_dir), "verdict")
-    refreshed = table.publish(replace_patients(table.current(initial), good_rows(lines)))
+    refreshed = table.patch(redelivered_rows(table.read(), good_rows(lines)))
 
     patients = refreshed.groupBy(PATIENT).agg(
         F.count("folder").alias("n_delivered"), *content_summary()
@@ -114,8 +115,8 @@ def merge_feed_into_combined(
 ) -> DataFrame:
     """Upsert the feed's new hours and corrections into the combined table; the latest message wins.
 
-    Publishes a new version of ``merged``, which starts out as ``icu_hours``, and saves messages
-    without a patient or hour in ``rejected_messages``. Returns the saved rows, each with its
+    ``merged`` starts out as ``icu_hours``; later runs write only the rows that changed. Messages
+    without a patient or hour go to ``rejected_messages``. Returns the saved rows, each with its
     ``action``: kept, updated or inserted.
     """
     results = ResultsFolder(spark, results_dir)
@@ -123,10 +124,10 @@ def merge_feed_into_combined(
     initial = read_hours(spark, data_dir).selectExpr(
         "*", "bigint(NULL) AS message_id", "timestamp(NULL) AS sent_at"
     )
-    table = VersionedTable(spark, results.path("merged"), initial.schema)
+    table = PatchedTable(results.path("merged"), initial, [*PATIENT_HOUR, ROW_ID], [ROW_ID])
     rejects = feed.where(~is_addressed()).dropDuplicates(["message_id"])
     merged, _ = side_by_side(spark, [
-        lambda: table.publish(merge_messages(table.current(initial), feed)),
+        lambda: table.patch(newer_messages(table.read(), feed)),
         lambda: results.save_table("rejected_messages", rejects),
     ])
     action = (
@@ -141,11 +142,10 @@ def cohort_extract(spark: SparkSession, data_dir: str, results_dir: str | None =
     """Save each cohort's hourly rows in a folder of its own, and return their main columns.
 
     A patient who is listed twice appears once, and one in several cohorts appears in each. The
-    folders under ``cohorts`` hold all columns.
+    folders under ``cohorts`` hold all columns, the cohort's exact name among them.
     """
     hours = read_hours(spark, data_dir)
     rows = cohort_rows(hours, read_table(spark, data_dir, "cohort_members"))
-    saved = ResultsFolder(spark, results_dir).save_table("cohorts", rows, "cohort")
-    # Spark reads the folder of a cohort with an empty name back as null.
-    cohort = F.coalesce("cohort", F.lit("")).alias("cohort")
-    return saved.select(cohort, ROW_ID, PATIENT, HOUR, "hr", PRESSURE, LABEL)
+    rows = rows.withColumn("name", folder_name(F.col("cohort")))
+    saved = ResultsFolder(spark, results_dir).save_table("cohorts", rows, "name")
+    return saved.select("cohort", ROW_ID, PATIENT, HOUR, "hr", PRESSURE, LABEL)

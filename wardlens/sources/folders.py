@@ -1,7 +1,8 @@
 """Raw deliveries on a file system: unpack one into folders, and read folders as a delivery.
 
 Characters that a path cannot hold, or that would hide a file from Spark, are percent-encoded in
-names on disk and decoded again on reading.
+names on disk and decoded again on reading. A name that this makes too long for a file system is
+continued in a subfolder.
 """
 
 from __future__ import annotations
@@ -21,13 +22,19 @@ from wardlens.sources.patient_files import FILE_ENDING, HOSPITAL_FOLDERS, LINE_S
 from wardlens.sources.versions import VersionedTable
 
 _SCANS_PER_TASK = 128
+_LONGEST_STEP = 200
+
+# No encoded name holds this, and no step of a path becomes hidden by it.
+_CONTINUED = "%-/-"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _name_on_disk(name: str) -> str:
     encoded = quote(name, safe=" ")
     hidden = encoded.startswith((".", "_"))
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if hidden else encoded or "%"
+    encoded = f"%{ord(encoded[0]):02X}{encoded[1:]}" if hidden else encoded or "%"
+    ends = reversed(range(len(encoded), 0, -_LONGEST_STEP))
+    return _CONTINUED.join(encoded[max(end - _LONGEST_STEP, 0) : end] for end in ends)
 
 
 def _open_file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -48,13 +55,15 @@ def unpack_delivery(files: DataFrame, root: str) -> int:
         made, unfinished = set(), f"{base}/.{uuid.uuid4().hex}"
         for batch in batches:
             for row in batch.to_pylist():
-                folder = "/".join([base, *map(_name_on_disk, row["folder"].split("/"))])
+                steps = [*row["folder"].split("/"), row["file_name"]]
+                path = "/".join([base, *map(_name_on_disk, steps)])
+                folder = path.rpartition("/")[0]
                 if folder not in made:
                     file_system.create_dir(folder)
                     made.add(folder)
                 with file_system.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(row["content"])
-                file_system.move(unfinished, f"{folder}/{_name_on_disk(row['file_name'])}")
+                file_system.move(unfinished, path)
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     contents = files.select(
@@ -75,7 +84,7 @@ def read_delivery(reader: DataFrameReader | DataStreamReader, root: str) -> Data
         .options(pathGlobFilter=f"*{FILE_ENDING[1:]}", recursiveFileLookup=True)
         .load(f"{root}/{{{','.join(HOSPITAL_FOLDERS)}}}")
     )
-    steps = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
+    steps = F.split(F.replace(F.substr("path", F.lit(len(root) + 2)), F.lit(_CONTINUED)), "/")
     return found.where(F.size(steps) == 2).select(
         F.get(steps, 0).alias("folder"),
         F.coalesce(
