@@ -4,11 +4,13 @@ from functools import partial
 
 import pytest
 
+from tests import odd_tables
 from tests.support import data_dir, read_report
 from wardlens import cli
 from wardlens.plans.registry import JOBS
 from wardlens.plans.study import StudyJob, run_full_study
 from wardlens.sources.results import ResultsFolder
+from wardlens.sources.tables import read_hours
 
 
 @pytest.fixture(autouse=True)
@@ -69,6 +71,24 @@ def test_a_failure_stops_nothing_and_only_what_it_touched_is_redone(tmp_path, mo
     assert list(read_report(tmp_path, "study_status").n_result_rows) == [2] * 4
 
 
+def test_results_from_other_input_are_redone(spark, tmp_path):
+    ran = []
+
+    def count_hours(spark, folder, results_dir):
+        ran.append(folder)
+        ids = read_hours(spark, folder).select("row_id")
+        ResultsFolder(spark, results_dir).save_report("ids", ids)
+
+    def study():
+        jobs = [StudyJob(count_hours, "ids")]
+        return run_full_study(spark, folder, str(tmp_path / "results"), jobs).first().n_result_rows
+
+    folder = odd_tables.write_empty_tables(tmp_path)
+    assert (study(), study(), len(ran)) == (0, 0, 1)
+    odd_tables.write_odd_tables(tmp_path)
+    assert (study(), len(ran)) == (1_500, 2)
+
+
 def test_single_jobs_can_be_listed_and_run(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
