@@ -10,6 +10,7 @@ from wardlens.plans import live
 from wardlens.sources.catalog import standard_catalog
 from wardlens.sources.patient_files import bad_lines, good_rows
 from wardlens.sources.tables import literal_table
+from wardlens.streaming import replay
 from wardlens.streaming.feed import CurrentHours
 from wardlens.streaming.files import FileIngest
 from wardlens.streaming.live_table import LiveTable
@@ -51,6 +52,21 @@ def test_messages_without_patient_or_hour_are_set_aside(spark, odd_dir, restarte
     assert sorted(row.message_id for row in job.rejected().collect()) == sorted(set(expected))
 
 
+@pytest.mark.parametrize("name", ["quality_monitor", "onset_tracking", "risk_scoring"])
+def test_state_is_kept_in_rocksdb(restarted, name):
+    (offsets,) = (restarted[0] / f"stream_{name}").glob("*/checkpoint/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+
+
+def test_a_long_recording_is_played_whole_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_FILE_ROWS", 10)
+    monkeypatch.setattr(replay, "MAX_BATCH_FILES", 2)
+    sizes, stream = [], replay.replay(spark.range(0, 100, 1, 1), str(tmp_path / "inbox"))
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    replay.run_to_end(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [20] * 5
+
+
 def test_files_that_arrive_later_are_loaded_however_old_they_are(spark, tmp_path):
     job = FileIngest(spark, str(tmp_path / "job"), standard_catalog().headers)
 

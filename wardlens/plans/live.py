@@ -5,8 +5,6 @@ Given the same ``results_dir`` again, each resumes from its checkpoint.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.saved import load_model
@@ -18,8 +16,8 @@ from wardlens.sources.patient_files import good_rows
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import read_table
 from wardlens.streaming import feed
-from wardlens.streaming.files import FileIngest
-from wardlens.streaming.replay import N_BATCHES, replay, run_to_end
+from wardlens.streaming.files import FILES_PER_BATCH, FileIngest
+from wardlens.streaming.replay import batch_size, replay, run_to_end
 
 __all__ = [
     "stream_file_ingest",
@@ -46,7 +44,7 @@ def stream_file_ingest(
     folder = ResultsFolder(spark, results_dir).path("file_ingest")
     n_files = unpack_delivery(read_table(spark, data_dir, "patient_files"), f"{folder}/inbox")
     job = FileIngest(spark, folder, read_catalog(spark, data_dir).headers)
-    job.catch_up(f"{folder}/inbox", max(math.ceil(n_files / N_BATCHES), 1))
+    job.catch_up(f"{folder}/inbox", batch_size(n_files, FILES_PER_BATCH))
     return good_rows(job.result()).groupBy("folder", PATIENT).agg(*content_summary())
 
 

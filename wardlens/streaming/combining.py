@@ -1,45 +1,22 @@
-"""Thin out a stream before its shuffle.
+"""Drop redelivered messages from a stream.
 
-Spark reduces rows ahead of a streaming aggregation, but not ahead of deduplication or custom state.
-Without this step, a hot id or a much redelivered message would send all its rows to one task.
+Spark reduces rows ahead of a streaming aggregation, but not ahead of deduplication. A much
+redelivered message would send all its rows to one task, so each task first thins out its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
-
-_ROWS_REDUCED_TOGETHER = 1_000_000
-
-
-def latest_in_task(
-    stream: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
-) -> DataFrame:
-    """Of each task's rows, keep for every key just the one with the highest ``version``."""
-
-    def latest(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        rows = rows.sort_by([(name, "ascending") for name in version]) if version else rows
-        places = rows.select(list(keys)).append_column("place", pa.array(np.arange(len(rows))))
-        last = places.group_by(list(keys)).aggregate([("place", "max")])
-        return rows.take(last["place_max"]).to_batches()
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= _ROWS_REDUCED_TOGETHER:
-                yield from latest(pending)
-                pending = []
-        if pending:
-            yield from latest(pending)
-
-    return stream.mapInArrow(thin_out, stream.schema)
+from pyspark.sql import functions as F
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:
     """Drop the redeliveries, however late they come."""
-    return latest_in_task(messages, ["message_id"]).dropDuplicates(["message_id"])
+
+    @F.pandas_udf("boolean")
+    def is_first_in_batch(ids: pd.Series) -> pd.Series:
+        return ~ids.duplicated()
+
+    thinned = messages.where(is_first_in_batch.asNondeterministic()("message_id"))
+    return thinned.dropDuplicates(["message_id"])

@@ -1,7 +1,7 @@
 """Jobs on the ward feed, whose messages may be late, repeated or corrected.
 
 None of them uses a watermark, because no message may be dropped for being late. State therefore
-grows with the patients or messages seen; on a cluster, keep it in the RocksDB state store.
+grows with the patients or messages seen, and is kept on disk, in the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardlens.functions.expressions import nan_to_null
 from wardlens.models.saved import SavedModel, predict
 from wardlens.operators.profiling import range_checks
+from wardlens.operators.scaling import join_lookup
 from wardlens.operators.updates import MESSAGE_VERSION, PATIENT_HOUR, current_messages, is_addressed
-from wardlens.schema import FEATURES, HOUR, PATIENT, VALUE_SCHEMA, VALUE_TYPES
+from wardlens.schema import FEATURES, HOUR, LABEL, PATIENT, VALUE_SCHEMA, VALUE_TYPES
+from wardlens.sources.storage import materialize
 from wardlens.sources.tables import SCHEMAS
 from wardlens.sources.versions import VERSION, VersionedTable
 from wardlens.streaming.combining import once_per_message
 from wardlens.streaming.live_table import LiveTable
-from wardlens.streaming.onsets import STAY_SCHEMA, current_stays
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -40,6 +44,11 @@ class FeedJob(Protocol):
 
 
 def _writer(stream: DataFrame, folder: str, mode: str) -> DataStreamWriter:
+    """A session that has not chosen a state store gets RocksDB, which saves only changes."""
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE_SETTING, None) is None:
+        settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
+        settings.set(STATE_STORE_SETTING, ROCKSDB)
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
 
 
@@ -147,15 +156,38 @@ class DailyQuality:
 
 
 class OnsetTracker:
-    """Every patient's length of stay, outcome and onset, following corrected labels."""
+    """Every patient's length of stay, outcome and onset, following corrected labels.
+
+    A correction can withdraw an onset, so running minima and maxima would not do. The state is the
+    current label of each patient hour, from which the stays that a batch touches are summed anew.
+    """
+
+    _LABELS = "patient_id string, iculos int, sepsislabel int"
+    _STAYS = "patient_id string, n_hours bigint, stay_hours int, outcome int, onset_iculos int"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.stays = LiveTable(spark, f"{folder}/stays", STAY_SCHEMA, [PATIENT])
+        self.labels = LiveTable(spark, f"{folder}/labels", self._LABELS, PATIENT_HOUR)
+        self.stays = LiveTable(spark, f"{folder}/stays", self._STAYS, [PATIENT])
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Publish the patients that each batch of ``feed`` touches."""
-        return _writer(current_stays(feed), self.folder, "update").foreachBatch(self.stays.upsert)
+        latest = F.max_by(LABEL, F.struct(*MESSAGE_VERSION)).alias(LABEL)
+        labels = feed.where(is_addressed()).groupBy(*PATIENT_HOUR).agg(latest)
+        return _writer(labels, self.folder, "update").foreachBatch(self._apply)
+
+    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        self.labels.upsert(changed, batch_id)
+        touched = changed.select(PATIENT).distinct()
+        hours = join_lookup(self.labels.read(), touched, PATIENT, "left_semi", spread_by=[HOUR])
+        stays = hours.groupBy(PATIENT).agg(
+            F.count("*").alias("n_hours"),
+            F.max(HOUR).alias("stay_hours"),
+            F.max(LABEL).alias("outcome"),
+            F.min(F.when(F.col(LABEL) == 1, F.col(HOUR))).alias("onset_iculos"),
+        )
+        self.stays.upsert(stays, batch_id)
 
     def result(self) -> DataFrame:
         """One row per patient."""

@@ -15,22 +15,33 @@ from wardlens.streaming.replay import run_to_end
 
 FILES_PER_BATCH = 100_000
 
-# Spark skips files that are a week older than the newest it has seen, unless told otherwise.
-_ANY_AGE = "1000000d"
+ANY_AGE = "1000000d"
 
 
 class FileIngest:
-    """Append every new file's lines to one table, good and bad lines in the same commit."""
+    """Append every new file's lines to one table, good and bad lines in the same commit.
 
-    def __init__(self, spark: SparkSession, folder: str, headers: Mapping[str, str]) -> None:
+    Spark remembers the names of the files dated within ``max_file_age`` of the newest one, and
+    skips older files. By default none is skipped. Where files are dated on arrival, an age such as
+    '30d' bounds that memory.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        headers: Mapping[str, str],
+        max_file_age: str = ANY_AGE,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.headers = headers
+        self.max_file_age = max_file_age
 
     def writer(self, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamWriter:
         """Watch the hospital folders under ``root``."""
         reader = self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+            maxFilesPerTrigger=files_per_batch, maxFileAge=self.max_file_age
         )
         files = read_delivery(reader, qualified(self.spark, root))
         # A batch is many tiny files; one task per core keeps the table from having as many parts.

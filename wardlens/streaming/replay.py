@@ -9,23 +9,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.sources.versions import VersionedTable
 
-N_BATCHES = 3
+# A recording is played in at least about this many batches, and in more if their size demands it.
+MIN_BATCHES = 3
+MAX_FILE_ROWS = 250_000
+MAX_BATCH_FILES = 1_000
 
 
-def replay(recorded: DataFrame, inbox: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """The rows of a table as a stream of about ``n_batches`` micro-batches.
+def batch_size(n_items: int, at_most: int) -> int:
+    """How many of that many rows or files make a batch."""
+    return max(min(math.ceil(n_items / MIN_BATCHES), at_most), 1)
+
+
+def replay(recorded: DataFrame, inbox: str) -> DataFrame:
+    """All rows of a table as a stream of micro-batches of bounded size.
 
     They are laid into ``inbox`` as several files, once; a later call streams the same files.
     """
     spark = recorded.sparkSession
     files = VersionedTable(spark, inbox, recorded.schema)
     if files.latest() is None:
-        rows_per_file = math.ceil(recorded.count() / n_batches)
+        rows_per_file = batch_size(recorded.count(), MAX_FILE_ROWS)
         files.write(0, recorded.write.option("maxRecordsPerFile", rows_per_file))
-    n_files = len(files.current().inputFiles())
     return (
         spark.readStream.schema(recorded.schema)
-        .option("maxFilesPerTrigger", max(math.ceil(n_files / n_batches), 1))
+        .options(maxFilesPerTrigger=batch_size(len(files.current().inputFiles()), MAX_BATCH_FILES))
         .parquet(files.path(0))
     )
 
