@@ -6,6 +6,7 @@ empty, one constant, and ids and files carry the characters that tend to break t
 
 from __future__ import annotations
 
+import csv
 import shutil
 from pathlib import Path
 
@@ -18,11 +19,15 @@ from pyspark.sql.types import StructType
 
 from tests.support import data_dir
 from wardlens.schema import LABS, VALUE_COLUMNS
+from wardlens.sources.catalog import standard_catalog
 from wardlens.sources.tables import SCHEMAS, table_path
 
 HOT_ID = "p000000000"
 ODD_IDS = ["", " p1", "p1 ", "P1", "007", 'a,"b"', "a\\b", "zoë", "two\r\nlines", "#1", "NaN"]
 PATIENTS = [*ODD_IDS, *(f"p{number}" for number in range(60))]
+ODD_COHORTS = [
+    "trial", "trial ", "Trial", "a/b=c", "", "01", "__HIVE_DEFAULT_PARTITION__", "é" * 260,
+]
 
 _HEADER = "HR|O2Sat|Temp|Resp|Age|ICULOS|SepsisLabel"
 _LINE = "80|97|36.5|18|60|1|0"
@@ -60,6 +65,7 @@ ODD_FILES = {
             "[x]*{y}.psv",
             "zoë.psv",
             "x.psv.psv",
+            "я" * 120 + ".psv",
         )
     },
     **{
@@ -69,6 +75,7 @@ ODD_FILES = {
             ("training_setA/old", "p7.psv"), ("training_setA/training_setB", "p7.psv"),
             ("training_setB/a=b", "p7.psv"),
             ("training_setA/", "p7.psv"),
+            ("incoming", "ж" * 49 + ".txt"),
             ("../training_setA", "p7.psv"),
         ]
     },
@@ -161,6 +168,33 @@ def _predictions(random: np.random.Generator, hours: pd.DataFrame, n: int) -> pd
     return rows
 
 
+def _combined_csv(random: np.random.Generator, hours: pd.DataFrame) -> pd.DataFrame:
+    """The hours with a new lab, an empty, a text and a nearly numeric column; and damaged lines."""
+    rows = hours[~hours.patient_id.str.contains("\n")].drop(columns="row_id")
+    rows = rows.rename(columns=standard_catalog().headers).assign(**{
+        "Ca++ (ion.)": (rows.map_mmhg / 10 + random.normal(size=len(rows))).round(2),
+        "fold": np.nan,
+        "Remark, free": random.choice(["", "NaN", 'said "ok", left'], len(rows)),
+        "Bed": ["1e999", *range(1, len(rows))],
+    })
+    rows.loc[rows.index[0], "patient_id"] = "\ufeffmarked"
+    header, *lines = rows.sample(frac=1, axis=1, random_state=0).to_csv(index=False).splitlines()
+
+    def line_with(**cells: str) -> str:
+        headings = next(csv.reader([header]))
+        return ",".join({"patient_id": "p1", **cells}.get(heading, "") for heading in headings)
+
+    damaged = [
+        *("", "\r", header, lines[1] + ",", "p1,80", line_with(patient_id='""')),
+        *(line_with(HR=f'"{cell}"') for cell in ("80", "", *_UNREADABLE)),
+        *(line_with(ICULOS=cell) + "\r" for cell in ("2.0", "2e1", "-0", "2.7", "3e9")),
+        line_with(SepsisLabel="0.9"),
+    ]
+    texts = ["\ufeff" + header, *lines[:700], *damaged, *lines[700:]]
+    table = pd.DataFrame({"line_id": np.arange(len(texts)) * 3 - 50, "line_text": texts})
+    return table.sample(frac=1, random_state=0)
+
+
 def write_table(folder: Path, name: str, rows: pd.DataFrame) -> None:
     """Save rows as the input table of that name; NaN becomes null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
@@ -171,12 +205,14 @@ def write_table(folder: Path, name: str, rows: pd.DataFrame) -> None:
 
 
 def write_empty_tables(folder: Path) -> str:
-    """A data folder with the supplied catalog and models, and no other rows."""
+    """A data folder with the supplied catalog and models, a CSV header, and no other rows."""
     for name in SCHEMAS:
         if name in ("feature_catalog", "saved_models"):
             shutil.copyfile(table_path(data_dir("sf0.001"), name), table_path(str(folder), name))
         else:
             write_table(folder, name, pd.DataFrame())
+    header = ",".join(["patient_id", *standard_catalog().headers.values()])
+    write_table(folder, "combined_csv", pd.DataFrame({"line_id": [0], "line_text": [header]}))
     return str(folder)
 
 
@@ -192,6 +228,7 @@ def write_odd_tables(folder: Path) -> str:
     tables = {
         "icu_hours": hours.sample(frac=1, random_state=0),
         "ward_feed": _feed(random, 500),
+        "combined_csv": _combined_csv(np.random.default_rng(8), hours),
         "risk_scores": predictions,
         "pressure_estimates": predictions,
         "patient_files": files.assign(modified_at=pd.Timestamp("2001-01-01", tz="UTC")),
@@ -200,7 +237,7 @@ def write_odd_tables(folder: Path) -> str:
             columns=["study_id", "file_name", "file_text"],
         ),
         "cohort_members": pd.DataFrame({
-            "cohort": [*random.choice(["trial", "trial ", "a/b=c", "", "01"], 80), "nobody"],
+            "cohort": [*random.choice(ODD_COHORTS, 80), "nobody"],
             "patient_id": [
                 *random.choice([*PATIENTS[:20], HOT_ID, HOT_ID, "unknown", None], 80),
                 None,

@@ -5,12 +5,13 @@ import pytest
 
 from tests import odd_tables
 from tests.support import data_dir, rows_of, table_of
-from wardlens.operators.updates import merge_messages
+from wardlens.operators.updates import newer_messages
 from wardlens.plans import loading, splitting
-from wardlens.plans.importing import import_records
+from wardlens.plans.importing import make_data_folder
 from wardlens.sources.catalog import read_catalog, standard_catalog
 from wardlens.sources.delimited import read_csv
 from wardlens.sources.folders import load_or_build, unpack_delivery
+from wardlens.sources.patched import PatchedTable
 from wardlens.sources.patient_files import bad_lines, good_rows
 from wardlens.sources.results import ResultsFolder
 from wardlens.sources.tables import read_table
@@ -80,17 +81,14 @@ def test_saving_again_replaces_only_that_output(spark, tmp_path):
     [(loading.refresh_combined_table, "refreshed"), (loading.merge_feed_into_combined, "merged")],
 )
 def test_an_update_survives_a_stop_and_a_repeat(spark, odd_dir, tmp_path, job, table):
-    def saved(version):
-        (marker,) = (tmp_path / table / f"version={version}").rglob("_SUCCESS")
-        return rows_of(spark.read.parquet(str(marker.parent)))
-
+    deliver(tmp_path / table, {"version=0/attempt=0/part-0.parquet": "left by a stopped write"})
     first = rows_of(job(spark, odd_dir, str(tmp_path)).drop("mean_hr"))
     deliver(tmp_path / table, {"version=1/attempt=0/part-0.parquet": "left by a stopped write"})
     assert rows_of(job(spark, odd_dir, str(tmp_path)).drop("mean_hr")) == first
-    assert saved(1) == saved(0)
+    assert len(list((tmp_path / table).rglob("_SUCCESS"))) == 1
 
 
-def test_an_older_message_does_not_undo_a_merged_one(spark):
+def test_an_older_message_does_not_undo_a_merged_one(spark, tmp_path):
     def message(message_id, day, hr):
         sent_at = pd.Timestamp(2024, 3, day, tz="UTC")
         row = {
@@ -108,8 +106,26 @@ def test_an_older_message_does_not_undo_a_merged_one(spark):
     table = table_of(spark, "icu_hours", charted_twice).selectExpr(
         "*", "bigint(NULL) AS message_id", "timestamp(NULL) AS sent_at"
     )
-    merged = merge_messages(merge_messages(table, message(1, 5, 90)), message(2, 4, 80))
-    assert rows_of(merged.select("row_id", "hr")) == [(1, 70), (2, 90)]
+    saved = PatchedTable(str(tmp_path), table, ["patient_id", "iculos", "row_id"], ["row_id"])
+    for arriving, hr in ((message(1, 5, 90), 90), (message(2, 4, 80), 90), (message(3, 6, 85), 85)):
+        merged = saved.patch(newer_messages(saved.read(), arriving))
+        assert rows_of(merged.select("row_id", "hr")) == [(1, 70), (2, hr)]
+    assert [len(pd.read_parquet(path)) for path in sorted(tmp_path.glob("version=*"))] == [2, 1]
+
+
+def test_a_second_delivery_writes_only_the_patients_that_changed(spark, tmp_path):
+    folder = odd_tables.write_empty_tables(tmp_path)
+
+    def refresh(**texts):
+        files = pd.DataFrame({"file_name": f"{p}.psv", "file_text": t} for p, t in texts.items())
+        files = files.assign(folder="training_setA", modified_at=pd.Timestamp(0, tz="UTC"))
+        odd_tables.write_table(tmp_path, "patient_files", files)
+        summary = loading.refresh_combined_table(spark, folder, str(tmp_path / "out"))
+        return rows_of(summary.select("patient_id", "n_rows", "mean_hr"))
+
+    assert refresh(a="HR\n80\n82", b="HR\n90\n92") == [("a", 2, 81), ("b", 2, 91)]
+    assert refresh(a="HR\n80\n82", b="HR\n70") == [("a", 2, 81), ("b", 1, 70)]
+    assert len(pd.read_parquet(tmp_path / "out" / "refreshed" / "version=1")) == 1
 
 
 def test_splits_and_cohorts_get_folders_of_their_own(spark, odd_dir, tmp_path):
@@ -120,12 +136,19 @@ def test_splits_and_cohorts_get_folders_of_their_own(spark, odd_dir, tmp_path):
     ]
     assert sum(map(len, parts)) == 1_500
     assert sum(part.patient_id.nunique() for part in parts) == pd.concat(parts).patient_id.nunique()
-    trial = pd.read_parquet(tmp_path / "cohorts" / "cohort=trial")
-    assert trial.shape[1] == parts[0].shape[1] == 43
+    trial = pd.read_parquet(tmp_path / "cohorts" / "name=trial")
+    assert set(trial.cohort) == {"trial"}
+    assert trial.drop(columns="cohort").shape[1] == parts[0].shape[1] == 43
+
+
+def combined_file(header, *lines):
+    """The text of a combined file in which the columns that are not named are empty."""
+    others = [heading for heading in HEADERS.values() if heading not in header.split(",")]
+    return "\n".join([",".join([header, *others]), *(line + "," * len(others) for line in lines)])
 
 
 @pytest.mark.parametrize("files", [
-    {"combined_data.csv": "patient_id,ICULOS,HR\na,2.0,80\na,1,\nb,1,NaN\n"},
+    {"combined_data.csv": combined_file("patient_id,ICULOS,HR", "a,2.0,80", "a,1,", "b,1,NaN")},
     {
         "training/training_setA/a.psv": "ICULOS|HR\n2|80\n1|NaN\n",
         "training/training_setB/b.psv": "ICULOS\n1\n",
@@ -133,8 +156,27 @@ def test_splits_and_cohorts_get_folders_of_their_own(spark, odd_dir, tmp_path):
 ])
 def test_importing_keeps_the_filing_order(spark, tmp_path, files):
     deliver(tmp_path / "source", files)
-    hours = import_records(spark, str(tmp_path / "source"), str(tmp_path / "data"))
+    hours = make_data_folder(spark, str(tmp_path / "source"), str(tmp_path / "data"))
     assert rows_of(hours.select("row_id", "patient_id", "iculos", "hr")) == [
-        (1, "a", 2, 80), (2, "a", 1, None), (3, "b", 1, None),
+        (0, "a", 2, 80), (1, "a", 1, None), (2, "b", 1, None),
     ]
     assert read_catalog(spark, str(tmp_path / "data")) == read_catalog(spark, data_dir("sf0.001"))
+
+
+def test_importing_sets_fractions_aside_and_recovers_from_a_stop(spark, tmp_path, as_if_large):
+    lines = ["a,2.7,0", "a,2,0.9", *(f"b,{hour}.0,1" for hour in range(3_000))]
+    deliver(tmp_path, {
+        "source/combined_data.csv": combined_file("patient_id,ICULOS,SepsisLabel", *lines),
+        "data/icu_hours.parquet/part-0.parquet": "left by a stopped write",
+        "data/feature_catalog.parquet/part-0.parquet": "left by a stopped write",
+    })
+    hours = make_data_folder(spark, str(tmp_path / "source"), str(tmp_path / "data"))
+    assert rows_of(hours.select("row_id", "iculos")) == [(hour + 2, hour) for hour in range(3_000)]
+    (bad,) = (tmp_path / "data").rglob("verdict=bad")
+    assert [text[:7] for text in pd.read_parquet(bad).sort_values("row_id").line_text] == lines[:2]
+
+
+def test_a_header_without_a_value_column_is_refused(spark, tmp_path):
+    deliver(tmp_path, {"combined_data.csv": combined_file("patient").replace("Lactate", "lactate")})
+    with pytest.raises(ValueError, match="lacks patient_id, Lactate"):
+        make_data_folder(spark, str(tmp_path), str(tmp_path / "data"))

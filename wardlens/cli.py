@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from wardlens.plans.importing import import_records
+from wardlens.plans.importing import make_data_folder
 from wardlens.plans.registry import JOBS, run_job
 from wardlens.plans.study import run_full_study
 from wardlens.session import start_session
@@ -28,7 +28,7 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _import(options: argparse.Namespace) -> int:
-    hours = import_records(_session(options), options.source_dir, options.data_dir)
+    hours = make_data_folder(_session(options), options.source_dir, options.data_dir)
     print(f"{options.data_dir} holds {hours.count():,} hourly rows.")
     return 0
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ BYTE_ORDER_MARK = "\ufeff"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 
+# A cell and the comma after it. A quote that is never closed runs to the end of the line.
+_CSV_CELL = r'\G((?:[^,"]++|"[^"]*+"?)*+)(?:,|(?<!\G)\z)'
+
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without one leading byte-order mark."""
@@ -27,6 +32,17 @@ def cells_of(line: Column, separator: str) -> Column:
     return F.split(line, "\\" + separator)
 
 
+def csv_cells(line: Column) -> Column:
+    """The cells between the commas outside double quotes, unquoted as in RFC 4180."""
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), inside).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL))
+    return F.when(line.contains('"'), F.transform(cells, unquoted)).otherwise(cells_of(line, ","))
+
+
 def header_of(lines: Column, separator: str) -> Column:
     """The cells of the first line; none if there is no line."""
     return F.coalesce(cells_of(F.get(lines, 0), separator), F.array().cast("array<string>"))
@@ -42,6 +58,11 @@ def decimal_number(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
 
 
+def finite_number(cell: Column) -> Column:
+    """:func:`decimal_number`, but null also if the number is too large for a double."""
+    return F.when(F.abs(decimal_number(cell)) < math.inf, cell.try_cast("double"))
+
+
 def plain_integer(cell: Column, kind: str = "int") -> Column:
     """The cell as an integer if it has only a sign and digits and fits ``kind``, else null."""
     return F.when(cell.rlike(_INTEGER), cell.try_cast(kind))

@@ -1,55 +1,115 @@
-"""Make a data folder from raw records: a combined CSV file, or the two hospitals' folders."""
+"""Take in raw records: a combined CSV file, or the two hospitals' folders."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import quoted
+from wardlens.operators import screening
+from wardlens.operators.comparison import metrics_name
+from wardlens.operators.metrics import split_order
 from wardlens.operators.ordering import number_rows
-from wardlens.schema import PATIENT, ROW_ID, VALUE_COLUMNS, VALUE_TYPES
-from wardlens.sources.catalog import standard_catalog
+from wardlens.operators.profiling import missing_shares
+from wardlens.plans.regression import baseline_regression
+from wardlens.schema import PATIENT, ROW_ID, TARGETS, VALUE_COLUMNS, feature_columns
+from wardlens.session import side_by_side
+from wardlens.sources.catalog import read_catalog, standard_catalog
+from wardlens.sources.combined_csv import CombinedFile, read_combined, write_in_pieces
 from wardlens.sources.folders import load_or_build
 from wardlens.sources.patient_files import good_rows
-from wardlens.sources.storage import is_complete
-from wardlens.sources.tables import SCHEMAS, literal_table, read_hours, table_path
+from wardlens.sources.results import ResultsFolder
+from wardlens.sources.storage import is_complete, materialize, vacated
+from wardlens.sources.tables import SCHEMAS, literal_table, read_hours, read_table, table_path
+from wardlens.sources.versions import VersionedTable
 
+__all__ = ["import_records", "discovered_features_study"]
 
-def _read_combined_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Typed rows of a CSV file with ``patient_id`` and any of the raw headers, in any order."""
-    cells = spark.read.csv(path, header=True, escape='"', nullValue="NaN", enforceSchema=False)
-    sources = {name: quoted(header) for name, header in headers.items() if header in cells.columns}
-    values = (
-        F.expr(f"{kind}(double({sources.get(name, 'NULL')})) AS {name}")
-        for name, kind in VALUE_TYPES.items()
+log = logging.getLogger(__name__)
+
+
+def _imported(spark: SparkSession, data_dir: str, results: ResultsFolder) -> CombinedFile:
+    path = results.path("combined_file.csv")
+    write_in_pieces(read_table(spark, data_dir, "combined_csv"), path)
+    parsed = read_combined(spark, path, read_catalog(spark, data_dir).headers)
+    return replace(parsed, lines=results.save_table("imported_lines", parsed.lines, "verdict"))
+
+
+def import_records(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Make an hourly table from the combined CSV file, numbering its rows in filing order.
+
+    The table ``combined_csv`` is laid out as ``combined_file.csv`` and read from there.
+    ``imported_lines`` gets the rows, further columns included, and in a subfolder of their own the
+    bad lines. Returns the saved rows with the standard columns.
+    """
+    rows = _imported(spark, data_dir, ResultsFolder(spark, results_dir)).rows()
+    return rows.select(ROW_ID, PATIENT, *VALUE_COLUMNS)
+
+
+def discovered_features_study(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
+    """Profile the combined CSV file and regress pressure on all its features, new labs included.
+
+    One row per column but the patient: its ``role`` (feature, target, proxy or text), its gaps, and
+    for a feature its own AUROC for sepsis and its standardized coefficient. Saves this as
+    ``column_profile.csv``, beside ``discovered_regression_metrics.csv``.
+    """
+    results = ResultsFolder(spark, results_dir)
+    imported = _imported(spark, data_dir, results)
+    hours = imported.typed_rows()
+    headings = read_catalog(spark, data_dir).headers | imported.further
+    features, profiled = feature_columns(hours), hours.drop(ROW_ID, PATIENT)
+    roles = (
+        dict.fromkeys(profiled.columns, "text")
+        | dict.fromkeys(VALUE_COLUMNS, "proxy")
+        | dict.fromkeys(TARGETS.values(), "target")
+        | dict.fromkeys(features, "feature")
+    )
+    log.info("Features: %s", [headings[name] for name in features])
+    log.info("Left out: %s", {headings[c]: roles[c] for c in roles if c not in features})
+
+    (problem, metrics), statistics = side_by_side(spark, [
+        lambda: baseline_regression(hours),
+        lambda: materialize(screening.rank_statistics(hours, features)),
+    ])
+    metrics = results.save_report(metrics_name("discovered_regression"), metrics, split_order())
+    weights = dict(zip(problem.features, problem.least_squares())) if problem else {}
+    columns = literal_table(
+        spark,
+        [(name, headings[name], role, weights.get(name)) for name, role in roles.items()],
+        "feature string, header string, role string, coefficient double",
     )
-    filed = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    profile = (
+        columns.join(missing_shares(profiled), F.col("feature") == F.col("column_name"))
+        .join(screening.median_filled_auroc(statistics), "feature", "left")
+        .select("header", "role", "n_missing", "missing_pct", "auroc", "coefficient")
+        .withColumn("test_r2", F.lit(metrics.where("split = 'test'").first().r2).cast("double"))
     )
-    return cells.select(PATIENT, *values, filed.alias("filed"))
+    return results.save_report("column_profile", profile, "role", "header")
 
 
-def import_records(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
-    """Write ``icu_hours`` and the standard ``feature_catalog``, unless they are there already.
+def make_data_folder(spark: SparkSession, source_dir: str, data_dir: str) -> DataFrame:
+    """Write ``icu_hours`` and the standard ``feature_catalog``, unless they are complete already.
 
     The rows come from ``combined_data.csv`` in ``source_dir`` or, without it, from the hospital
-    folders under ``training``. ``row_id`` numbers them in the order in which they were filed.
+    folders under ``training``. ``row_id`` counts from 0 in filing order. The parsed lines, bad ones
+    included, are kept in ``raw_lines``.
     """
-    catalog = standard_catalog()
-    if not is_complete(spark, table_path(data_dir, "icu_hours")):
-        combined = f"{source_dir}/combined_data.csv"
-        if is_complete(spark, combined):
-            rows = _read_combined_csv(spark, combined, catalog.headers)
+    catalog, lines_dir = standard_catalog(), f"{data_dir}/raw_lines"
+    if not is_complete(spark, path := table_path(data_dir, "icu_hours")):
+        if is_complete(spark, combined := f"{source_dir}/combined_data.csv"):
+            parsed = read_combined(spark, combined, catalog.headers)
+            saved = VersionedTable(spark, f"{lines_dir}/combined", parsed.lines.schema)
+            hours = replace(parsed, lines=saved.publish(parsed.lines, "verdict")).typed_rows()
         else:
-            lines = load_or_build(
-                spark, f"{source_dir}/training", f"{data_dir}/raw_lines", catalog.headers
-            )
-            rows = good_rows(lines).withColumn("filed", F.struct("folder", PATIENT, "line_no"))
-        hours = number_rows(rows, [], ["filed"], ROW_ID).select(ROW_ID, PATIENT, *VALUE_COLUMNS)
-        hours.write.parquet(table_path(data_dir, "icu_hours"))
-    if not is_complete(spark, table_path(data_dir, "feature_catalog")):
+            lines = load_or_build(spark, f"{source_dir}/training", lines_dir, catalog.headers)
+            numbered = number_rows(good_rows(lines), [], ["folder", PATIENT, "line_no"], "filed")
+            hours = numbered.selectExpr(f"filed - 1 AS {ROW_ID}", PATIENT, *VALUE_COLUMNS)
+        hours.write.parquet(vacated(spark, path))
+    if not is_complete(spark, path := table_path(data_dir, "feature_catalog")):
         entries = literal_table(spark, catalog.entries, SCHEMAS["feature_catalog"])
-        entries.coalesce(1).write.parquet(table_path(data_dir, "feature_catalog"))
+        entries.coalesce(1).write.parquet(vacated(spark, path))
     return read_hours(spark, data_dir)

@@ -8,9 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans import (
+    acceptance,
     comparing,
     evaluation,
     exploration,
+    importing,
     live,
     loading,
     networks,
@@ -18,11 +20,13 @@ from wardlens.plans import (
     regression,
     reports,
     splitting,
-    study, trees,
+    study,
+    trees,
 )
 
 _MODULES = (
     loading,
+    importing,
     splitting,
     exploration,
     reports,
@@ -30,9 +34,11 @@ _MODULES = (
     regression,
     trees,
     networks,
+    acceptance,
     evaluation,
     comparing,
-    live, study,
+    live,
+    study,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
