@@ -28,6 +28,7 @@ JUNK = {
     "few_letters": " ".join(map(str, range(100, 140))),
     "shouting": prose(4, 40).upper(),
     "insults": prose(5, 40) + " Idiot, moron!",
+    "stutter": " ".join(f"{word} {word}" for word in prose(8, 20).split()),
 }
 TEXTS = [*JUNK.values(), prose(6, 80), prose(7, 90_000), *ODD_TEXTS, "a b c", "d e a b c", "d e"]
 
@@ -77,7 +78,8 @@ def test_ablation_equals_filtering_without_the_rule(ledger):
         def failures(row, rules) -> int:
             return sum(bool(row.failed_rules & quality.mask_of([r])) for r in rules if r != waived)
 
-        return [r for r in rows if not failures(r, policy.fatal) and failures(r, policy.warnings) < 2]
+        unharmed = (row for row in rows if not failures(row, policy.fatal))
+        return [row for row in unharmed if failures(row, policy.warnings) < 2]
 
     report = quality.ablate(ledger).collect()
     assert len(report) == len(quality.POLICIES) * len(quality.RULES)

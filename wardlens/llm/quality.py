@@ -33,6 +33,7 @@ RULES = {
     "few_letters": "100 * n_letter_words < 70 * n_words",
     "shouting": "100 * n_upper_words > 40 * n_words",
     "insults": "n_insults >= 2 AND 1000 * n_insults > 2 * n_words",
+    "stutter": "100 * n_doubled_words > 30 * n_words",
 }
 
 # Common English insults; the default word list of the rule of that name.
@@ -43,7 +44,7 @@ INSULTS = frozenset({
 
 MEASUREMENTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_lines", "n_letter_words", "n_upper_words", "n_insults",
+    "n_lines", "n_letter_words", "n_upper_words", "n_insults", "n_doubled_words",
 )
 
 _SYMBOLS = b"#*$%&|<>"
@@ -78,7 +79,7 @@ class Policy:
 BASIC_POLICY = Policy(1, ("too_short", "repeated_phrases"))
 CURRENT_POLICY = Policy(
     2,
-    (*BASIC_POLICY.fatal, "many_symbols", "shouting", "insults"),
+    (*BASIC_POLICY.fatal, "many_symbols", "shouting", "insults", "stutter"),
     ("repeated_lines", "odd_word_length", "few_letters"),
 )
 POLICIES = (BASIC_POLICY, CURRENT_POLICY)
@@ -153,14 +154,16 @@ def _measure(column: pa.Array, insults: list[str]) -> Columns:
 
     bare = pc.utf8_lower(pc.utf8_trim(distinct, "!\"'(),.:;?"))
     symbols = np.flatnonzero(np.isin(np.arange(256), list(_SYMBOLS)).take(words.data))
+    in_text = _pair_codes(owners(words.bounds), codes)
     return {
         "n_words": np.diff(words.bounds),
         "word_chars": over_words(pc.utf8_length(distinct)),
         "n_symbols": np.diff(np.searchsorted(symbols, words.offsets)),
-        "n_repeat_words": sums(_in_repeated_phrase(codes, words.bounds), words.bounds),
+        "n_repeat_words": sums(_in_repeated_phrase(in_text), words.bounds),
         "n_letter_words": over_words(pc.match_substring_regex(distinct, r"\pL")),
         "n_upper_words": over_words(pc.utf8_is_upper(distinct)),
         "n_insults": over_words(pc.is_in(bare, pa.array(insults, pa.string()))),
+        "n_doubled_words": sums(np.diff(in_text, prepend=-1) == 0, words.bounds),
         **_count_lines(words),
     }
 
@@ -170,12 +173,12 @@ def _pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return pd.factorize(first.astype(np.int64) << 32 | second)[0]
 
 
-def _in_repeated_phrase(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _in_repeated_phrase(codes: np.ndarray) -> np.ndarray:
     """Which words lie in a phrase that their own text holds at least twice.
 
     Words are coded together with their text, so a phrase that spans two texts equals no other.
     """
-    phrases = over_windows(_pair_codes(owners(bounds), codes), _PHRASE_WORDS, _pair_codes)
+    phrases = over_windows(codes, _PHRASE_WORDS, _pair_codes)
     starts = np.flatnonzero(np.bincount(phrases)[phrases] > 1)
     return covered(len(codes), starts, starts + _PHRASE_WORDS)
 
