@@ -79,7 +79,8 @@ def by_id(table: DataFrame) -> dict[int, Row]:
 
 def repeated_positions(sequences: Sequence[Sequence], window: int) -> list[set[int]]:
     """For each sequence, the positions under a window that occurs more than once anywhere."""
-    windows = [[tuple(s[i : i + window]) for i in range(len(s) - window + 1)] for s in sequences]
+    frozen = [tuple(s) if isinstance(s, list) else s for s in sequences]
+    windows = [[s[i : i + window] for i in range(len(s) - window + 1)] for s in frozen]
     seen = Counter(content for found in windows for content in found)
     return [
         {i + j for i, content in enumerate(found) if seen[content] > 1 for j in range(window)}

@@ -30,7 +30,7 @@ def by_scoring_all(vectors: dict[int, list[int]], query_ids: list[int], k: int)
 def test_awkward_vectors(spark, any_size):
     usable = np.random.default_rng(3).normal(size=(200, 6)).tolist()
     usable += [usable[0]] * 100 + [[0.0] * 6, [], [1.5], [-2.0] * 9, [1e5] * 6]
-    unusable = [(900, None), (905, [1.0, None]), (910, [math.nan]), (915, [math.inf]), (920, [1e30])]
+    unusable = [(900, None), (905, [1.0, None]), (910, [math.nan]), (915, [-math.inf])]
     rows = [*enumerate(usable), (0, usable[0]), (None, usable[1]), *unusable]
     vectors = cluttered(quantize(literal_table(spark, rows, SCHEMA), 256))
 

@@ -82,10 +82,10 @@ def test_texts_without_a_letter_are_undetermined(spark, identifier):
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in LANGUAGES and 0 <= row.score <= 1
         else:
-            assert (row.lang_pred, row.score, row.cross_entropy, row.rejected) == ("und", 0, None, True)
+            assert row[-4:] == ("und", 0, None, True)
 
 
-@pytest.mark.parametrize(("labelled", "expected"), [([], "und"), ([("bb", "x"), ("aa", "x")], "aa")])
+@pytest.mark.parametrize("labelled, expected", [([], "und"), ([("bb", "x"), ("aa", "x")], "aa")])
 def test_too_little_to_calibrate_rejects_nothing(spark, labelled, expected):
     identifier = fit_identifier(literal_table(spark, labelled, LABELLED))
     (row,) = identify(docs_of(spark, ["some text"]), identifier).collect()

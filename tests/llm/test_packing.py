@@ -65,7 +65,7 @@ def test_the_plan_stays_small_for_billions_of_pieces():
     draw = random.Random(1)
     histogram = {length: draw.randrange(1, 10**10 // length) for length in range(1, 257)}
     plan = list(plan_bins(histogram, 256))
-    used = sum((Counter({k: n * repeats for k, n in bin.items()}) for bin, repeats in plan), Counter())
+    used = {length: sum(mix[length] * repeats for mix, repeats in plan) for length in histogram}
     assert used == histogram and len(plan) < 3 * 256
     least = sum(length * count for length, count in histogram.items()) / 256
     assert sum(repeats for _, repeats in plan) < 1.01 * least
@@ -89,7 +89,8 @@ def test_sequences_give_back_every_document(spark, any_size):
 
 
 def test_places_do_not_depend_on_the_partitioning(spark):
-    pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "id % 7 + 1 AS length", "1 AS lot")
+    columns = ["id AS doc_id", "0 AS piece", "id % 7 + 1 AS length", "1 AS lot"]
+    pieces = spark.range(500).selectExpr(*columns)
     first, second = (rows_of(pack_pieces(pieces.repartition(n), 16)) for n in (1, 5))
     assert first == second
 

@@ -32,7 +32,10 @@ def test_any_text_gets_the_ids_of_the_library(texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 280) | st.integers(0, 31_999) | st.just(28_705)), min_size=1))
+@given(st.lists(
+    st.lists(st.integers(0, 280) | st.integers(0, 31_999) | st.just(LIBRARY.piece_to_id("▁"))),
+    min_size=1,
+))
 def test_any_ids_get_the_text_of_the_library(sequences):
     packed = pa.array([np.array(ids, ID_TYPE).tobytes() for ids in sequences])
     assert CODEC.decode(packed).to_pylist() == [LIBRARY.decode(ids) for ids in sequences]

@@ -20,7 +20,7 @@ def patchwork() -> list[str | None]:
     for seed in range(1, 50):
         start = draw.randrange(350)
         quote = draw.choice([" ", " ", "\n "]).join(source[start : start + draw.randint(25, 70)])
-        texts.append(" ".join([prose(seed, draw.randrange(40)), quote, prose(-seed - 99, seed % 3)]))
+        texts.append(f"{prose(seed, draw.randrange(40))} {quote} {prose(seed + 99, seed % 3)}")
     twice, edge = prose(70, 60), prose(71, 80)
     texts += [twice + " and " + twice, *[prose(72, 90)] * 9, "tick tock " * 90, "ab" * 100 + "a"]
     texts += [edge, *("#" + edge.encode()[:n].decode(errors="ignore") + "#" for n in (199, 200))]

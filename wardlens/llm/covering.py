@@ -58,7 +58,10 @@ class AnchorCode:
         return self._anchors(fingerprints, 0, 0)[1]
 
     def visits(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Fingerprint positions and anchors: all whose halves exceed the radius by few enough bits."""
+        """Each fingerprint's position, beside every anchor that can be home to a close one.
+
+        Those are the anchors whose halves together exceed their radius by at most the distance.
+        """
         reach = len(self._shells)
         found = [
             self._anchors(fingerprints, low, high)

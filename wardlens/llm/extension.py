@@ -5,7 +5,7 @@ onwards, and by the text before it, read backwards. A match extends as far as ne
 orders agree, so no stretch is ever compared with all others. A window is repeated if two stretches
 agree over all of it.
 
-A seed with more than ``GROUP_ROWS`` anchors is spread over several groups. Each of them also reports
+A seed with more than ``GROUP_ROWS`` anchors is spread over several groups. Each also reports
 its distinct windows by a 128-bit digest, and those digests find the repeats between the groups.
 """
 
@@ -133,7 +133,7 @@ class _Contexts:
         self._rank = np.argsort(order)
 
     def classes(self, depth: int) -> np.ndarray:
-        """A number per seed. It is shared by those whose first ``depth`` symbols exist and agree."""
+        """A number per seed, shared by those whose first ``depth`` symbols exist and agree."""
         return np.cumsum(self._shared < depth).take(self._rank)
 
 

@@ -97,6 +97,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each quality rule costs under each version of the policy."""
+    return quality.ablate(quality.write_ledger(read_documents(spark, data_dir)))
+
+
 def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantized inner product."""
     vectors = quantize(spark.read.parquet(table_path(data_dir, "embeddings")), scale=256)
@@ -111,7 +116,12 @@ def identify_documents(docs: DataFrame) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's most likely language, and whether it fits none well enough."""
     return identify_documents(read_documents(spark, data_dir)).select(
-        "doc_id", is_held_out(4).alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+        "doc_id",
+        is_held_out(4).alias("held_out"),
+        "lang_pred",
+        "score",
+        "cross_entropy",
+        "rejected",
     )
 
 

@@ -101,7 +101,9 @@ class CharModel:
         once, twice = (np.count_nonzero(counts == times) + 1 for times in (1, 2))
         discount = once / (once + 2 * twice)
         contexts, context_of, n_followers = np.unique(
-            np.broadcast_to(_hash(grams.T[:-1]), len(grams)), return_inverse=True, return_counts=True
+            np.broadcast_to(_hash(grams.T[:-1]), len(grams)),
+            return_inverse=True,
+            return_counts=True,
         )
         totals = np.bincount(context_of, counts)
         fallback = discount * n_followers / totals

@@ -9,7 +9,6 @@ cross-entropy is less certain.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from statistics import NormalDist
 
@@ -54,7 +53,8 @@ class LanguageIdentifier:
         """Bits per character, with a row per text and a column per language; and the lengths."""
         found = CharGrams(texts, self.order)
         n_chars = np.diff(found.bounds).clip(min=1)
-        bits = [sums(m.bits(found.grams).take(found.codes), found.bounds, float) for m in self.models]
+        costs = (model.bits(found.grams).take(found.codes) for model in self.models)
+        bits = [sums(cost, found.bounds, float) for cost in costs]
         return np.column_stack(bits) / n_chars[:, None], n_chars
 
     def predict(self, texts: pa.Array, false_rejections: float) -> pa.StructArray:
@@ -87,7 +87,7 @@ def fit_identifier(
     """Learn one model of character ``order``-grams from the ``text`` of each ``lang``.
 
     A language with more than ``texts_per_language`` rows is sampled down to about that many, by a
-    hash of the text. Copies of a text count once. Rows without a ``lang`` or a letter teach nothing.
+    hash of the text. Copies count once. Rows without a ``lang`` or a letter teach nothing.
     """
     sample = store(_sample(labelled, texts_per_language))
     fitted = store(_estimate(sample.where("NOT calibrates"), order))
@@ -183,7 +183,10 @@ def _calibrate(identifier: LanguageIdentifier, unseen: DataFrame) -> LanguageIde
         entropy, n_chars = shared.value.cross_entropies(rows["text"])
         text, model = (index.ravel() for index in np.indices(entropy.shape))
         return {
-            "lang": rows["lang"].take(text), "model": model, "bits": entropy.ravel(), "n": n_chars[text]
+            "lang": rows["lang"].take(text),
+            "model": model,
+            "bits": entropy.ravel(),
+            "n": n_chars[text],
         }
 
     summary = (

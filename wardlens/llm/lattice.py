@@ -93,7 +93,8 @@ class Lattice:
         before = self._forward(weight)
         after = self._sweep(self._last, self._target, self._source, weight, self._layers[::-1])
         word = self._word_of[self._source]
-        share = np.exp(before[self._source] + weight + after[self._target] - after[self._first][word])
+        through_edge = before[self._source] + weight + after[self._target]
+        share = np.exp(through_edge - before[self._last][word])
         return np.bincount(self._piece, share * word_counts[word], len(log_probs))
 
     def _forward(self, weight: np.ndarray) -> np.ndarray:

@@ -182,13 +182,14 @@ def _add_up(corpus: DataFrame, words: DataFrame) -> DataFrame:
         return totals | {
             "doc_id": rows["doc_id"],
             "n_words": np.diff(found.bounds),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, found.bounds), column.take(rare)),
+            "rare": pa.ListArray.from_arrays(rare.searchsorted(found.bounds), column.take(rare)),
         }
 
     partial = store(map_texts(
         corpus.drop("is_training"),
         add_common,
-        "doc_id long, n_words long, n_known long, log_count double, score double, rare array<binary>",
+        "doc_id long, n_words long, n_known long, log_count double, score double, "
+        "rare array<binary>",
         _COUNTING_BYTES,
     ))
     from_rare = (

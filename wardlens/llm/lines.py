@@ -71,7 +71,8 @@ def _first_occurrences(corpus: DataFrame, max_edits: int, min_chars: int) -> Dat
             F.struct(
                 "doc_id",
                 "line_no",
-                F.when(F.lit(max_edits > 0) & (F.length(line) >= min_chars), halves).alias("halves"),
+                F.when(F.lit(max_edits > 0) & (F.length(line) >= min_chars), halves)
+                .alias("halves"),
             ).alias("place"),
         )
         .groupBy("line_id")
@@ -96,7 +97,7 @@ def _marked(line: Column, n_marks: int) -> Column:
 
 
 def _around_gap(text: Column, size: Column, start: Column, end: Column) -> list[Column]:
-    """What stays of ``text`` if a gap leaves a variant of ``size`` characters open in that range."""
+    """What a variant of ``size`` characters keeps of ``text`` around a gap over that range."""
     return [size, start, F.left(text, start), F.right(text, size - end)]
 
 
@@ -115,7 +116,7 @@ def _near_repeats(corpus: DataFrame, firsts: DataFrame, max_edits: int) -> DataF
     variants = _variants(_with_partner(_block_gaps(suspects, max_edits)))
     earliest = (
         variants.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "line_no", "line_id")).alias("place"), F.count("*").alias("n"))
+        .agg(F.expr("min(struct(doc_id, line_no, line_id)) AS place"), F.count("*").alias("n"))
         .where("n > 1")
         .select("key", F.col("place.line_id").alias("earlier_id"))
     )
@@ -208,7 +209,7 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
         return F.aggregate(steps, F.lit(0), widen)
 
     def distance(head: Column, tail: Column) -> Column:
-        cores = (F.substring(line, head + 1, F.length(line) - head - tail) for line in (first, second))
+        cores = (F.substring(s, head + 1, F.length(s) - head - tail) for s in (first, second))
         return F.levenshtein(*cores, max_edits)
 
     return _let(

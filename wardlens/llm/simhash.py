@@ -99,7 +99,7 @@ def group_fingerprints(printed: DataFrame, max_distance: int) -> DataFrame:
         smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
         labels = join_lookup(rooted, smallest, "root", spread_by=["fingerprint"])
         return join_lookup(
-            printed, labels.select("fingerprint", "component_id"), "fingerprint", spread_by=["doc_id"]
+            printed, labels.drop("root", "first_id"), "fingerprint", spread_by=["doc_id"]
         ).select("doc_id", "fingerprint", "component_id")
 
 

@@ -131,7 +131,8 @@ class SuffixIndex:
                 self._write(batches, older.union(newer))
         with self._table_name() as name:
             self._spark.sql(
-                f"CREATE TABLE {name} ({_ENTRY}) USING parquet CLUSTERED BY (seed) SORTED BY (seed) "
+                f"CREATE TABLE {name} ({_ENTRY}) USING parquet "
+                "CLUSTERED BY (seed) SORTED BY (seed) "
                 f"INTO {self._n_buckets} BUCKETS LOCATION {text_literal(path)}"
             )
             yield self._spark.table(name)
