@@ -29,7 +29,7 @@ def by_scoring_all(vectors: dict[int, list[int]], query_ids: list[int], k: int)
 
 def test_awkward_vectors(spark, any_size):
     usable = np.random.default_rng(3).normal(size=(200, 6)).tolist()
-    usable += [usable[0]] * 100 + [[0.0] * 6, [], [1.5], [-2.0] * 9, [1e5] * 6]
+    usable += [usable[0]] * 100 + [[0.0] * 6, [], [1.5], [-2.0] * 9, [1e5] * 6, [1e8, -3.0]]
     unusable = [(900, None), (905, [1.0, None]), (910, [math.nan]), (915, [-math.inf])]
     rows = [*enumerate(usable), (0, usable[0]), (None, usable[1]), *unusable]
     vectors = cluttered(quantize(literal_table(spark, rows, SCHEMA), 256))
@@ -49,6 +49,13 @@ def test_scores_are_exact_at_any_magnitude(largest):
     assert list(actual) == [(query, other, score) for query, _, other, score in expected]
 
 
+def test_scores_beyond_64_bits_saturate(spark):
+    rows = [(0, [1e300, 1.0]), (1, [1e30, 0.0]), (2, [-1e30, 0.0]), (3, [0.0, 7.0])]
+    vectors = quantize(literal_table(spark, rows, SCHEMA), 1)
+    found = rows_of(top_inner_products(vectors.where("vec_id = 0"), vectors, 3))
+    assert found == [(0, 1, 1, 2**63 - 1), (0, 2, 3, 7), (0, 3, 2, 1 - 2**63)]
+
+
 def test_most_blocks_of_clustered_vectors_are_skipped():
     draw = np.random.default_rng(1)
     vectors = draw.integers(-90, 90, (40, 16))[draw.integers(40, size=4_000)]

@@ -27,20 +27,25 @@ SHARD_ROWS = 8_192
 GROUP_ROWS = 512
 BLOCK_ROWS = 8
 
-_LONG_MAX = np.iinfo(np.int64).max
+_LONG_MAX = 2**63 - 1
+
+# Number types, fastest first, with the size below which their integer arithmetic is exact.
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**53, np.int64: 2**62, object: math.inf}
 
 
 def quantize(vectors: DataFrame, scale: float) -> DataFrame:
     """``vec_id`` and ``weights``: each component x of ``embedding`` as floor(scale * x).
 
-    Left out are rows without an id or a vector, and vectors with a component that is null, not
-    finite, or so large that an inner product of that length could overflow 64 bits.
+    Left out are rows without an id or a vector, and vectors with a component that is null or not
+    finite. Weights saturate at 2^62.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    largest = F.sqrt(F.lit(2.0**62) / F.array_size("embedding"))
-    is_usable = F.forall(scaled, lambda x: F.abs(x) <= largest)
+
+    def weight(x: Column) -> Column:
+        return F.floor(F.greatest(F.least(x.cast("double") * scale, limit), -limit))
+
+    limit, is_usable = F.lit(2.0**62), F.forall("embedding", lambda x: F.abs(x) < math.inf)
     return vectors.where(F.col("vec_id").isNotNull() & is_usable).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("weights")
+        F.col("vec_id").cast("long"), F.transform("embedding", weight).alias("weights")
     )
 
 
@@ -50,7 +55,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     Both tables hold ``vec_id`` and integer ``weights``, as ``quantize`` gives them; other columns
     are ignored. A query never matches its own id, and gets all candidates if there are fewer than
     ``k``. Ties go to the smaller id. A shorter vector counts as padded with zeros. Of rows that
-    share an id, the greatest vector counts. If either table is empty, so is the result.
+    share an id, the greatest vector counts. A score beyond 64 bits saturates. If either table is
+    empty, so is the result.
     """
     n_shards = max(1, math.ceil(candidates.count() / SHARD_ROWS))
     n_groups = max(1, math.ceil(queries.count() / GROUP_ROWS))
@@ -101,7 +107,7 @@ class BlockIndex:
     """One shard's vectors in blocks of similar ones, with every block's term maxima."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        order = _similar_together(vectors.astype(np.float32), np.arange(len(ids)))
+        order = _similar_together(vectors.astype(float), np.arange(len(ids)))
         # The last block is filled up with copies of its last row, which are never reported.
         slots = np.pad(order, (0, -len(ids) % BLOCK_ROWS), "edge").reshape(-1, BLOCK_ROWS)
         self.is_real = (np.arange(slots.size) < len(ids)).reshape(slots.shape)
@@ -112,9 +118,8 @@ class BlockIndex:
         """The best ``k`` of this shard for every query, and how many blocks were scored."""
         width = self.forward.shape[2]
         queries = np.pad(queries[:, :width], ((0, 0), (0, max(0, width - queries.shape[1]))))
-        # Floats multiply much faster, and are exact as long as every sum fits their mantissa.
-        reach = int(self.maxima.max()) * int(np.abs(queries).sum(axis=1).max())
-        kind = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
+        reach = np.abs(queries).sum(axis=1, dtype=float).max() * self.maxima.max()
+        kind = next(kind for kind, limit in _EXACT_BELOW.items() if reach < limit)
         forward, maxima = self.forward.astype(kind), self.maxima.astype(kind)
         ids, scores, n_scored = zip(*(
             self._search(forward, maxima, query_id, query, k)
@@ -123,21 +128,21 @@ class BlockIndex:
         return {
             "query_id": np.repeat(query_ids, list(map(len, ids))),
             "vec_id": np.concatenate(ids),
-            "score": np.concatenate(scores).astype(np.int64),
+            "score": np.concatenate(scores),
             "n_blocks_scored": sum(n_scored),
         }
 
     def _search(
         self, forward: np.ndarray, maxima: np.ndarray, query_id: int, query: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        bounds = maxima @ np.concatenate([query, -query]).clip(min=0)
+        bounds = _products(maxima, np.concatenate([query, -query]).clip(min=0))
         waiting = np.argsort(-bounds)
-        ids, scores, n_scored = np.empty(0, np.int64), np.empty(0, query.dtype), 0
+        ids, scores, n_scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while len(waiting):
             # Blocks are taken in growing runs, so that a query needs few array operations.
             blocks, waiting = waiting[: n_scored + k], waiting[n_scored + k :]
             n_scored += len(blocks)
-            found = forward[blocks].reshape(-1, len(query)) @ query
+            found = _products(forward[blocks].reshape(-1, len(query)), query)
             found_ids = self.ids[blocks].ravel()
             counts = self.is_real[blocks].ravel() & (found_ids != query_id)
             if len(ids) == k:
@@ -150,6 +155,11 @@ class BlockIndex:
         return ids, scores, n_scored
 
 
+def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    found = rows @ query
+    return (found.clip(-_LONG_MAX, _LONG_MAX) if found.dtype == object else found).astype(np.int64)
+
+
 def _similar_together(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Order rows by halving them again and again between two distant ones; it tightens bounds."""
     if len(rows) <= BLOCK_ROWS:
