@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Remove a job's checkpoints once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Large Arrow batches reach the Python workers without going through the network stack.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column slows down plans that are 41 columns wide.
