@@ -73,18 +73,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _crowded(rows: DataFrame, key: str, *details: Column) -> DataFrame:
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("n_rows"), *details)
-        .where(F.col("n_rows") > HOT_ROWS)
-    )
+def _key_sizes(rows: DataFrame, key: str, *details: Column) -> DataFrame:
+    present = rows.where(F.col(key).isNotNull())
+    return present.groupBy(key).agg(F.count("*").alias("n_rows"), *details)
 
 
 def hot_keys(rows: DataFrame, key: str, *details: Column) -> list[Row]:
     """The keys with too many rows for one task, with ``n_rows`` and any further aggregates."""
-    return _crowded(rows, key, *details).orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
+    hot = _key_sizes(rows, key, *details).where(F.col("n_rows") > HOT_ROWS)
+    return hot.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
 
 
 def join_lookup(
@@ -96,20 +93,32 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup with few rows per key, however skewed the rows' keys are.
 
-    The lookup grows with the data, so it is computed once and measured. A small one is broadcast.
-    Otherwise both sides are shuffled: the rows of each hot key are spread over parts by a hash of
-    ``spread_by``, and its lookup rows are repeated for every part. ``how`` may be 'inner', 'left',
-    'left_semi' or 'left_anti'.
+    The lookup grows with the data, so it is computed once and measured. A small one is broadcast,
+    and any other goes to :func:`salted_join`. ``how`` may be 'inner', 'left', 'left_semi' or
+    'left_anti'.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, _key_sizes(rows, key), how, spread_by)
 
-    parts = broadcast_if_small(materialize(
-        _crowded(rows, key).select(
-            key, F.least(F.ceil(F.col("n_rows") / PART_ROWS), F.lit(MAX_PARTS)).alias("_n_parts")
-        )
-    ))
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    how: str = "inner",
+    spread_by: Sequence[str] = (ROW_ID,),
+) -> DataFrame:
+    """Shuffle and join both sides, given the ``n_rows`` of each key in ``sizes``.
+
+    The rows of each hot key are spread over parts by a hash of ``spread_by``, and its lookup rows
+    are repeated for every part.
+    """
+    needed = F.least(F.ceil(F.col("n_rows") / PART_ROWS), F.lit(MAX_PARTS)).alias("_n_parts")
+    hot = sizes.where(F.col("n_rows") > HOT_ROWS).select(key, needed)
+    parts = broadcast_if_small(materialize(hot))
     n_parts = F.coalesce("_n_parts", F.lit(1))
 
     def salted(side: DataFrame, part: Column) -> DataFrame:
