@@ -25,18 +25,31 @@ from wardlens.llm.arrays import covered, offsets_of, pack, slices, sums, whole_r
 from wardlens.llm.documents import Columns, map_batches, map_texts, store, text_or_empty
 from wardlens.llm.symbols import Bytes, Symbols
 from wardlens.llm.winnowing import PLACE, Winnowing
-from wardlens.operators.scaling import join_lookup
+from wardlens.operators.scaling import join_lookup, salted_join
 
 GROUP_ROWS = 1_000
 
 
+def matched_anchors(anchors: DataFrame) -> DataFrame:
+    """Join stored anchors on their seed's 64-bit ``key``, and store those that can be extended.
+
+    They have an echo or a partner, and get the number of anchors with their key as ``n_rows``.
+    """
+    sizes = store(
+        anchors.groupBy("key")
+        .agg(F.count("*").alias("n_rows"), F.count("echo_end").alias("n_echoes"))
+        .where("n_rows + n_echoes > 1")
+        .drop("n_echoes")
+    )
+    return store(salted_join(anchors, sizes, "key", sizes, spread_by=["doc_id", "start"]))
+
+
 def repeated_spans(corpus: DataFrame, matched: DataFrame, winnowing: Winnowing) -> DataFrame:
     """The maximal runs of repeated windows: ``doc_id`` and the symbols ``start`` to ``end``.
 
-    ``matched`` holds the ``PLACE`` of every anchor that has an echo or shares its seed, with a
-    64-bit ``key`` of the seed and the ``n_anchors`` that have it.
+    ``matched`` comes from ``matched_anchors``.
     """
-    n_groups = F.ceil(F.col("n_anchors") / GROUP_ROWS)
+    n_groups = F.ceil(F.col("n_rows") / GROUP_ROWS)
     anchors = matched.select(
         *PLACE,
         F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "start"), n_groups)).alias("group"),

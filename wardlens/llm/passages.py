@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.documents import identified, releasing_shuffles, store, texts
-from wardlens.llm.extension import cut_out, repeated_spans
+from wardlens.llm.documents import identified, releasing_shuffles, stored_briefly, texts
+from wardlens.llm.extension import cut_out, matched_anchors, repeated_spans
 from wardlens.llm.symbols import Words
 from wardlens.llm.winnowing import PLACE, Winnowing
-from wardlens.operators.scaling import join_lookup
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 35, seed_words: int = 12) -> DataFrame:
@@ -25,16 +24,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 35, seed_words: int = 12
     """
     corpus = texts(identified(docs))
     winnowing = Winnowing(Words, min_words, min(seed_words, min_words))
-    with releasing_shuffles(docs.sparkSession):
-        anchors = store(winnowing.anchors(corpus).select(*PLACE, F.xxhash64("seed").alias("key")))
-        shared = (
-            anchors.groupBy("key")
-            .agg(F.count("*").alias("n_anchors"), F.count("echo_end").alias("n_echoes"))
-            .where("n_anchors + n_echoes > 1")
-            .drop("n_echoes")
-        )
-        matched = join_lookup(anchors, shared, "key", spread_by=["doc_id", "start"])
-        return repeated_spans(corpus, matched, winnowing)
+    keyed = winnowing.anchors(corpus).select(*PLACE, F.xxhash64("seed").alias("key"))
+    with stored_briefly(keyed) as anchors:
+        matched = matched_anchors(anchors)
+    return repeated_spans(corpus, matched, winnowing)
 
 
 def remove_repeated_passages(

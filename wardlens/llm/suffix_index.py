@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import text_literal
 from wardlens.llm.documents import identified, releasing_shuffles, store, stored_briefly, texts
-from wardlens.llm.extension import cut_out, repeated_spans
+from wardlens.llm.extension import cut_out, matched_anchors, repeated_spans
 from wardlens.llm.symbols import Bytes
 from wardlens.llm.winnowing import PLACE, Winnowing
 from wardlens.operators.scaling import join_lookup
@@ -92,11 +92,8 @@ class SuffixIndex:
         paths = map(self._matches_path, range(self.n_batches))
         # A suffix is recorded once for each level in which it found its first partner.
         matches = self._spark.read.schema(_ENTRY).parquet(*paths)
-        with releasing_shuffles(self._spark):
-            anchors = store(matches.select(*PLACE, F.xxhash64("seed").alias("key")).distinct())
-            sizes = anchors.groupBy("key").agg(F.count("*").alias("n_anchors"))
-            matched = join_lookup(anchors, sizes, "key", spread_by=["doc_id", "start"])
-            return repeated_spans(texts(identified(docs)), matched, self._winnowing)
+        anchors = store(matches.select(*PLACE, F.xxhash64("seed").alias("key")).distinct())
+        return repeated_spans(texts(identified(docs)), matched_anchors(anchors), self._winnowing)
 
     def _matches_path(self, batch: int) -> str:
         return f"{self._folder}/matches-{batch}"
