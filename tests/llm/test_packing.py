@@ -49,14 +49,20 @@ def test_a_tokenizer_that_normalizes_gets_whole_texts():
     assert unpacked(actual.as_py()) == expected
 
 
-@given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 60))
-def test_the_combination_is_the_fullest_that_fits(lengths, room):
-    chosen = fullest_combination(Counter(lengths), room)
+@given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 60), st.booleans())
+def test_the_combination_is_the_fullest_that_fits(lengths, room, spare_short):
+    chosen = fullest_combination(Counter(lengths), room, spare_short)
     totals = (sum(some) for n in range(len(lengths) + 1) for some in combinations(lengths, n))
     assert chosen <= Counter(lengths)
     assert sum(chosen.elements()) == max(total for total in totals if total <= room)
 
 
+def test_the_two_rules_for_equally_full_combinations():
+    available = Counter([9, 5, 5, 1])
+    assert fullest_combination(available, 10, spare_short=True) == Counter([5, 5])
+    assert fullest_combination(available, 10, spare_short=False) == Counter([9, 1])
+
+
 def test_it_beats_best_fit_decreasing_where_that_wastes_a_bin():
     assert sum(repeats for _, repeats in plan_bins(Counter([5, 4, 3, 3, 3, 2]), 10)) == 2
 

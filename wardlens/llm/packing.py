@@ -66,39 +66,51 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Yield the lengths that share a bin, and how many bins are filled like that.
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The lengths that share a bin, each with how many bins are filled like that.
 
-    Each bin gets the longest piece left and the fullest combination that fits beside it. That
-    combination stays the fullest while its pieces last, so it is removed as often as they allow.
+    Many combinations are equally full, and neither rule for choosing among them always needs fewer
+    bins in the end. A plan is cheap, so both are tried.
     """
-    left = Counter(dict(sorted(histogram.items(), reverse=True)))
+    plans = (list(_fill_bins(histogram, capacity, spare_short)) for spare_short in (True, False))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _fill_bins(
+    histogram: Mapping[int, int], capacity: int, spare_short: bool
+) -> Iterator[tuple[Counter, int]]:
+    """Each bin gets the longest piece left and the fullest combination that fits beside it.
+
+    That combination stays the fullest while its pieces last, so it is removed as often as they
+    allow.
+    """
+    left = Counter(histogram)
     while left:
-        longest = Counter([next(iter(left))])
-        combination = longest + fullest_combination(left - longest, capacity - sum(longest))
+        longest = Counter([max(left)])
+        beside = fullest_combination(left - longest, capacity - max(left), spare_short)
+        combination = longest + beside
         repeats = min(left[length] // count for length, count in combination.items())
         left -= Counter({length: count * repeats for length, count in combination.items()})
         yield combination, repeats
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
+def fullest_combination(available: Mapping[int, int], room: int, spare_short: bool) -> Counter:
     """The pieces whose lengths add up to the most that fits, by subset sum on a bitset.
 
-    Bit ``s`` says that some choice adds up to ``s``. Long pieces are tried first and the search
-    ends at an exact fit, which saves the short ones for later bins.
+    Of several such choices it takes the one that best spares the short pieces, or otherwise the
+    one with the longest pieces.
     """
-    within_room = (2 << room) - 1
-    reachable, trail = 1, []
-    for length in sorted(available, reverse=True):
+    # Bit s says that some of the pieces seen so far add up to s.
+    within_room, reachable, trail = (2 << room) - 1, 1, []
+    for length in sorted(available, reverse=spare_short):
         for _ in range(min(available[length], room // length)):
             trail.append((length, reachable))
-            reachable |= reachable << length & within_room
-        if reachable >> room:
-            break
+            reachable |= (reachable << length) & within_room
 
     total, chosen = reachable.bit_length() - 1, Counter()
-    for length, without_it in reversed(trail):
-        if not without_it >> total & 1:
+    for length, before in reversed(trail):
+        is_needed, is_possible = not (before >> total) & 1, (before << length >> total) & 1
+        if is_needed or (is_possible and not spare_short):
             chosen[length] += 1
             total -= length
     return chosen
