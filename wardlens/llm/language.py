@@ -2,8 +2,8 @@
 
 A text is rejected if even that model fits badly. What counts as badly is calibrated per language
 on labelled texts that its model has not seen: the limit lies halfway between the bits per character
-of its own texts and those of the closest other language, and is wider for short texts, whose
-cross-entropy is less certain.
+of its own texts and those of the closest other language, but at least half as high again as its
+own. It is wider for short texts, whose cross-entropy is less certain.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import owners, pack, slices, sums, unpack
@@ -89,7 +89,7 @@ def fit_identifier(
     A language with more than ``texts_per_language`` rows is sampled down to about that many, by a
     hash of the text. Copies count once. Rows without a ``lang`` or a letter teach nothing.
     """
-    sample = store(_sample(labelled, texts_per_language))
+    sample = _sample(labelled, texts_per_language)
     fitted = store(_estimate(sample.where("NOT calibrates"), order))
     if (fitted.agg(F.sum(F.length("model"))).first()[0] or 0) > MODEL_BYTES:
         raise ValueError("The models are too large to broadcast; lower the order or the sample.")
@@ -136,14 +136,18 @@ def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     rows = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), _valid_text().alias("text")
     )
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    return (
+    sample = store(
         join_lookup(rows, rows.groupBy("lang").count(), "lang", spread_by=["text"])
         .where(F.pmod(F.xxhash64("text"), "count") < texts_per_language)
         .where(F.col("text").rlike(_LETTER))
-        .select("lang", "text")
+        .select("lang", "text", F.crc32("text").alias("draw"))
         .distinct()
-        .withColumn("calibrates", F.row_number().over(by_hash) % _CALIBRATION_SHARE == 0)
+    )
+    # Each language's lowest draw always trains, so that even the rarest gets a model.
+    lowest = sample.groupBy("lang").agg(F.min("draw").alias("lowest"))
+    calibrates = (F.col("draw") % _CALIBRATION_SHARE == 0) & (F.col("draw") > F.col("lowest"))
+    return join_lookup(sample, lowest, "lang", spread_by=["draw"]).select(
+        "lang", "text", calibrates.alias("calibrates")
     )
 
 
