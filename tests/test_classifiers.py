@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -176,12 +177,16 @@ def test_all_six_fits_share_one_stored_copy_of_the_rows(spark, odd_dir, monkeypa
     assert spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints") == "true"
 
 
-def test_the_file_layout_does_not_change_a_tree(spark):
+def test_neither_the_file_layout_nor_the_cores_change_a_tree(spark, monkeypatch):
     table = read_hours(spark, data_dir("sf0.01")).dropna(subset=LABEL)
     recipe = trees.TreeRecipe(features=ROUTINE_FEATURES)
-    fits = (trees.fit_trees(layout, recipe) for layout in (table, table.repartition(3, "hr")))
-    first, second = (rows_of(fitted.score(table, ["row_id"])) for fitted in fits)
-    assert first == second
+    monkeypatch.setattr(trees, "_MIN_TASK_ROWS", 1_000)
+
+    def scores(layout, cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return rows_of(trees.fit_trees(layout, recipe).score(table, ["row_id"]))
+
+    assert scores(table, 1) == scores(table.repartition(3, "hr"), 64)
 
 
 def test_without_rows_there_are_no_predictions(spark, empty_dir):
