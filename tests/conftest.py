@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -40,10 +40,8 @@ class PatchedTable:
         """Apply the changed rows and return the table as read back. No change writes nothing."""
         changes, latest = materialize(changes.select(*self._initial.columns)), self._saved.latest()
         if latest is None:
-            base, first = (
-                self._initial.withColumn(VERSION, F.lit(0)),
-                changes.withColumn(VERSION, F.lit(1)),
-            )
+            base = self._initial.withColumn(VERSION, F.lit(0))
+            first = changes.withColumn(VERSION, F.lit(1))
             self._saved.write(0, self._patched(base, first).write)
         elif not changes.isEmpty():
             self._saved.write(latest + 1, changes.write)

@@ -25,8 +25,15 @@ from wardlens.sources.versions import VERSION, VersionedTable
 from wardlens.streaming.combining import once_per_message
 from wardlens.streaming.live_table import LiveTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# RocksDB, saving only each batch's changes, in bounded memory, and reserving no disk in advance.
+_ROCKSDB = {
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.boundedMemoryUsage": "true",
+    "rocksdb.allowFAllocate": "false",
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 _SECONDS_PER_DAY = 86_400
 
@@ -44,11 +51,11 @@ class FeedJob(Protocol):
 
 
 def _writer(stream: DataFrame, folder: str, mode: str) -> DataStreamWriter:
-    """A session that has not chosen a state store gets RocksDB, which saves only changes."""
+    """A session that has not chosen a state store gets RocksDB."""
     settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE_SETTING, None) is None:
-        settings.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
+    if settings.get(f"{_STATE_STORE}.providerClass", None) is None:
+        for name, value in _ROCKSDB.items():
+            settings.set(f"{_STATE_STORE}.{name}", value)
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
 
 
