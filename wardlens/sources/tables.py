@@ -7,10 +7,17 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardlens.functions.expressions import quoted
-from wardlens.schema import VALUE_SCHEMA, further_names, numeric_columns
+from wardlens.schema import (
+    PATIENT,
+    ROW_ID,
+    VALUE_COLUMNS,
+    VALUE_SCHEMA,
+    further_names,
+    numeric_columns,
+)
 
 _PREDICTION_KEYS = "row_id bigint, patient_id string, model string, split string, fold int"
 
@@ -37,8 +44,9 @@ SCHEMAS = {
     ),
 }
 
-# Stored types that can be widened to a declared one without loss.
-_NARROWER = {
+# Other stored types that Spark reads as a declared one without loss.
+_READABLE_AS = {
+    "timestamp": ("timestamp_ntz",),
     "int": ("tinyint", "smallint"),
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("tinyint", "smallint", "int", "float"),
@@ -50,29 +58,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _checked(
-    spark: SparkSession, data_dir: str, name: str
-) -> tuple[DataFrame, list[str], list[str]]:
-    """A stored table, SQL for its declared columns, and the names of its other columns."""
-    path, declared = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
-    stored = spark.read.parquet(path)
-    found = {column.lower(): kind for column, kind in stored.dtypes}
-    wanted = {field.name: field.dataType.simpleString() for field in declared}
-    faults = [
-        f"{column} is {found.get(column, 'absent')} instead of {kind}"
-        for column, kind in wanted.items()
-        if found.get(column) not in (kind, *_NARROWER.get(kind, ()))
-    ]
+def _further_fields(spark: SparkSession, path: str, declared: StructType) -> list[StructField]:
+    """Check a stored table against its declared columns, and return its other ones."""
+    stored = {field.name.lower(): field for field in spark.read.parquet(path).schema}
+    faults = []
+    for field in declared:
+        wanted, found = field.dataType.simpleString(), stored.pop(field.name, None)
+        kind = found.dataType.simpleString() if found else "absent"
+        if kind not in (wanted, *_READABLE_AS.get(wanted, ())):
+            faults.append(f"{field.name} is {kind} instead of {wanted}")
     if faults:
         raise ValueError(f"{path} does not have the expected columns: {'; '.join(faults)}.")
-    columns = [f"CAST({column} AS {kind}) AS {column}" for column, kind in wanted.items()]
-    return stored, columns, [column for column in stored.columns if column.lower() not in wanted]
+    return list(stored.values())
+
 
+def read_table(spark: SparkSession, data_dir: str, name: str, further: bool = False) -> DataFrame:
+    """An input table's declared and, on request, ``further`` columns.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table. One that is absent or of another type is an error."""
-    stored, columns, _ = _checked(spark, data_dir, name)
-    return stored.selectExpr(*columns)
+    A declared column that is absent or of another type is an error.
+    """
+    path, declared = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    others = _further_fields(spark, path, declared)
+    schema = StructType([*declared, *others]) if further else declared
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +89,12 @@ def read_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Further columns follow the declared ones as ``extra_<name>``. Numeric ones, such as a new lab,
     are profiled and modelled like any other feature.
     """
-    stored, columns, others = _checked(spark, data_dir, "icu_hours")
-    numeric = numeric_columns(stored)
-    for column, name in further_names(others).items():
+    hours = read_table(spark, data_dir, "icu_hours", further=True)
+    columns, numeric = [ROW_ID, PATIENT, *VALUE_COLUMNS], numeric_columns(hours)
+    for column, name in further_names(hours.columns[len(columns) :]).items():
         value = f"nanvl(double({quoted(column)}), NULL)" if column in numeric else quoted(column)
         columns.append(f"{value} AS {name}")
-    return stored.selectExpr(*columns)
+    return hours.selectExpr(*columns)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
