@@ -159,7 +159,8 @@ def remove_repeated_bytes(
     columns are ignored.
     """
     spark, corpus = docs.sparkSession, texts(identified(docs))
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    n_buckets = min(int(spark.conf.get(name)) for name in limits)
     index = SuffixIndex(spark, n_buckets, min_bytes=min_bytes, depth=depth)
     for batch in range(n_batches):
         index.add(corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == batch))
