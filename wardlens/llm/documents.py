@@ -104,6 +104,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(filter(len, batches)):
             yield pa.record_batch({name: columns[name] for name in layout.names}).cast(layout)
+        # Workers are reused, and Arrow would keep this task's peak for itself.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

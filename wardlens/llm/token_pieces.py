@@ -19,7 +19,6 @@ from wardlens.llm.arrays import offsets_of, owners, pack, slices, unpack
 from wardlens.llm.documents import Columns, identified, map_batches, share, texts
 from wardlens.llm.vocabularies import ID_TYPE, SegmentMemo
 
-_SLICE_BYTES = 2**21
 _SEGMENTS_PER_CALL = 200
 
 
@@ -37,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in slices(batches, "text", _SLICE_BYTES):
+        for rows in slices(batches, "text"):
             data, offsets = unpack(
                 pc.binary_join_element_wise(tokenizer.value.encode(rows["text"]), end, b"")
             )

@@ -18,7 +18,7 @@ SPACE_MARK = "▁"
 # Token ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-MEMO_BYTES = 96 * 2**20
+MEMO_BYTES = 40 * 2**20
 _ENTRY_OVERHEAD_BYTES = 130
 
 EncodeAll = Callable[[list[bytes]], Iterable[bytes]]
