@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,3 +102,38 @@ def smallest_reachable(fingerprints: Mapping[int, int], max_distance: int) -> di
                     labels[other] = origin
                     waiting.append(other)
     return labels
+
+
+def is_within(a: str, b: str, edits: int) -> bool:
+    """Whether that many edits can turn one string into the other."""
+    if a == b or not edits or abs(len(a) - len(b)) > edits:
+        return a == b
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
+    return any(is_within(x, y, edits - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
+
+
+def lines_by_all_pairs(texts: list, max_edits: int, min_chars: int) -> list[tuple]:
+    """Each text without the lines that are close to an earlier one, and their number."""
+    earlier, results = [], []
+    for text in texts:
+        lines, kept = (text or "").split("\n"), []
+        for line in lines:
+            if not any(
+                is_within(line, other, max_edits * (min(len(line), len(other)) >= min_chars))
+                for other in earlier
+                if words_of(line)
+            ):
+                kept.append(line)
+            if words_of(line):
+                earlier.append(line)
+        results.append((text and "\n".join(kept), len(lines) - len(kept)))
+    return results
+
+
+def fingerprint_of(text: str | None) -> int:
+    """The unsigned SimHash of three-word shingles, bit by bit."""
+    words = words_of(ascii_lower(text))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))

@@ -14,9 +14,14 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ascii_lower, repeated_positions, smallest_reachable, words_of
-from tests.llm.test_lines import by_all_pairs
-from tests.llm.test_simhash import fingerprint_of
+from tests.llm.corpus import (
+    ascii_lower,
+    fingerprint_of,
+    lines_by_all_pairs,
+    repeated_positions,
+    smallest_reachable,
+    words_of,
+)
 from tests.support import all_at_once, assert_same_rows, data_dir, read_pandas
 from wardlens.llm import jobs, sql
 from wardlens.llm.vocabularies import ID_TYPE, tokenizer_file
@@ -79,7 +84,7 @@ def test_piece_round_trip(found):
 
 def test_line_dedup(found):
     actual = list(found("line_dedup").itertuples(index=False))
-    assert actual == by_all_pairs(list(DOCS.text), max_edits=1, min_chars=12)
+    assert actual == lines_by_all_pairs(list(DOCS.text), max_edits=1, min_chars=12)
 
 
 def test_sequence_packing(found):

@@ -6,19 +6,17 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import (
     ODD_TEXTS,
-    ascii_lower,
     by_id,
     docs_of,
+    fingerprint_of,
     prose,
     smallest_reachable,
     untidy,
-    words_of,
 )
 from tests.support import rows_of
 from wardlens.llm.components import EDGES, connected_components
@@ -33,13 +31,6 @@ def signed(value: int) -> int:
     return (value + 2**63) % 2**64 - 2**63
 
 
-def fingerprint_of(text: str | None) -> int:
-    words = words_of(ascii_lower(text))
-    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.integers(0, 2**64 - 1), st.sets(st.integers(0, 47), max_size=3))
 def test_a_fingerprint_visits_the_home_of_every_close_one(value, flipped):

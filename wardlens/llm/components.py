@@ -40,13 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two columns, and the parent is always the smaller end.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_runs(batches, "node"):
             yield stars(batch["node"].to_numpy(), batch["parent"].to_numpy())
 
     while True:
         by_node = edges.distinct().repartition("node").sortWithinPartitions("node")
-        edges = store(map_batches(by_node, contract, EDGES))
+        edges = store(map_batches(by_node, shrink, EDGES))
         if _are_stars(edges):
             return edges
         above = edges.groupBy(F.col("node").alias("key")).agg(F.min("parent").alias("above"))

@@ -113,7 +113,8 @@ def identify(
     true cross-entropy is just at the limit. A rejected text still names its best language; ties go
     to the first by name. A text that is null or has no letter is 'und' with score 0, and rejected.
     An identifier that knows no language calls all other texts 'und' too, but keeps them. Rows are
-    independent; other columns pass through, unless they are named like the new ones.
+    independent; other columns pass through, unless they are named like the new ones. Long texts are
+    scored whole, and no rows give no rows.
     """
     shared = share(docs.sparkSession, identifier)
 

@@ -48,9 +48,9 @@ def score_documents(
     Returns ``doc_id``; ``n_tokens``, the words and the end; ``n_known``, those seen in training;
     ``train_tokens``; ``base_score``, from add-one word counts, to compare with; and ``score``.
 
-    A null or empty text is the end alone. Without training rows the given scores hold, and
-    ``base_score`` is 0. Copies count as often as they occur. Ids are read as in ``identified``;
-    other columns are ignored.
+    A null or empty text is the end alone; a long one is scored whole, without underflow. Without
+    training rows the given scores hold, and ``base_score`` is 0. Copies count as often as they
+    occur. Ids are read as in ``identified``; other columns are ignored. No rows give no rows.
     """
     corpus = identified(docs).select(
         F.col("doc_id").cast("long"),

@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
 
     Returns all columns, with the remaining ``text``, and ``n_lines_removed``, which replaces a
     column of that name. A null text stays null; one that loses all lines becomes empty. Ids are
-    read as in ``identified``.
+    read as in ``identified``. Long lines are compared whole, and no rows give no rows.
     """
     docs = identified(docs).drop("n_lines_removed")
     with releasing_shuffles(docs.sparkSession):

@@ -37,7 +37,8 @@ def remove_repeated_passages(
 
     Returns all columns, with the remaining ``text`` in its old layout, and ``n_words`` and
     ``n_removed``, which replace columns of those names. A null text stays null and has no words.
-    Copies of a long text all become empty. Ids are read as in ``identified``.
+    Copies of a long text all become empty. Ids are read as in ``identified``. Texts of any length
+    are searched whole, and no rows give no rows.
     """
     docs = identified(docs).drop("n_words", "n_removed")
     with releasing_shuffles(docs.sparkSession):

@@ -44,7 +44,8 @@ def encode_texts(
     fails the job.
 
     A null or empty text gives the two ids alone; invalid UTF-8 is read as U+FFFD. Rows are
-    independent, so repeated rows and null ids pass through. Other columns are ignored.
+    independent, so repeated rows and null ids pass through. Other columns are ignored. Long texts
+    are encoded whole, and no rows give no rows.
     """
     model = _share(docs, model_path)
 

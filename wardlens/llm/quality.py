@@ -89,7 +89,8 @@ def evaluate_rules(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataF
     """The ledger: ``doc_id``, the ``MEASUREMENTS`` and ``failed_rules`` for every row.
 
     A null or empty text measures zero throughout and is too short. Rows are independent, so
-    repeated rows and null ids pass through. Other columns are ignored.
+    repeated rows and null ids pass through. Other columns are ignored. Long texts are measured
+    whole, and no rows give no rows.
     """
     word_list = sorted(insults)
     measured = map_texts(

@@ -71,7 +71,7 @@ def near_duplicate_groups(
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Null, empty and blank texts
     have the fingerprint 0 and are linked like any other. Ids are read as in ``identified``; other
-    columns are ignored.
+    columns are ignored. Long texts count whole, a tied bit is 0, and no rows give no rows.
     """
     return group_fingerprints(store(fingerprints(identified(docs), shingle_words)), max_distance)
 

@@ -156,7 +156,7 @@ def remove_repeated_bytes(
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes that are ``kept``,
     which need not be valid UTF-8. A null text is empty. Ids are read as in ``identified``; other
-    columns are ignored.
+    columns are ignored. Long texts are indexed whole, and no rows give no rows.
     """
     spark, corpus = docs.sparkSession, texts(identified(docs))
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")

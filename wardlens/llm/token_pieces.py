@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     within the document, ``length``, and ``ids`` as little-endian unsigned 32-bit integers.
 
     A null or empty text is the end id alone; invalid UTF-8 is read as U+FFFD. Ids are read as in
-    ``identified``; other columns are ignored.
+    ``identified``; other columns are ignored. No rows give no rows.
     """
     # A worker keeps a broadcast value between tasks, so it loads the tokenizer only once.
     tokenizer = share(docs.sparkSession, MemoizedTokenizer(Path(tokenizer_path).read_text("utf-8")))
