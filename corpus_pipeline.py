@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns they were given,
-with ``n_chars`` brought up to date where a text was shortened. An empty table stays empty. Rows
-without an id, and all but one of those that share an id, go in the first stage that compares
-documents.
+whatever their names, with ``n_chars`` brought up to date where a text was shortened. Nulls in
+columns that a stage does not read pass through. Texts of any length are processed whole, and an
+empty table stays empty. Every stage but the first drops rows without an id, and keeps only one of
+the rows that share an id.
 """
 
 from __future__ import annotations
@@ -23,13 +24,19 @@ from wardlens.sources.storage import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that fit no learnt language, and those without a text or a letter."""
+    """Drop the documents that fit no learnt language, and those without a text or a letter.
+
+    A row with a null ``lang`` teaches nothing, but is judged like any other.
+    """
     identified = identify_documents(_set_aside(docs, "lang"))
     return _restore(identified.where("NOT rejected"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep only the earliest of the lines that are within one edit of each other."""
+    """Keep only the earliest of the lines that are within one edit of each other.
+
+    A document that this leaves without a word goes. Null and blank texts stay as they are.
+    """
     return _shorten(docs, remove_repeated_lines, "n_lines_removed")
 
 
@@ -39,12 +46,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words or more that still occurs twice."""
+    """Cut out every passage of 35 words or more that still occurs twice.
+
+    A document that this leaves without a word goes. Null and blank texts stay as they are.
+    """
     return _shorten(docs, remove_repeated_passages, "n_removed")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into sequences: a row per piece, with its place."""
+    """Tokenize what is left and pack it into sequences: a row per piece, with its place.
+
+    A null or empty text is one piece that holds only the end id.
+    """
     return pack_documents(docs)
 
 
