@@ -25,6 +25,9 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 Columns = dict[str, object]
 
+# Several copies of a batch exist outside the heap while it travels to a Python worker.
+_BATCH_BYTES = 4 * 2**20
+
 
 def text_or_empty() -> Column:
     """The column ``text`` without nulls."""
@@ -61,9 +64,13 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     )
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def store(table: DataFrame) -> DataFrame:
     """Compute ``table`` into shared storage, and free the shuffles that led to it."""
-    with releasing_shuffles(table.sparkSession):
+    with releasing_shuffles(table.sparkSession), _small_batches(table.sparkSession):
         return materialize(table)
 
 
@@ -72,7 +79,7 @@ def stored_briefly(table: DataFrame) -> Iterator[DataFrame]:
     """Like ``store``, for a large table that is not needed after the block, and is freed then."""
     spark = table.sparkSession
     with scratch_folder(spark) as folder:
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), _small_batches(spark):
             table.write.parquet(f"{folder}/rows", compression="zstd")
         yield spark.read.schema(table.schema).parquet(f"{folder}/rows")
 
