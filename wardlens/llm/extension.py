@@ -22,13 +22,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import covered, offsets_of, pack, slices, sums, whole_runs
-from wardlens.llm.documents import Columns, map_batches, map_texts, store, text_or_empty
+from wardlens.llm.documents import (
+    Columns,
+    map_batches,
+    map_texts,
+    store,
+    stored_briefly,
+    text_or_empty,
+)
 from wardlens.llm.symbols import Bytes, Symbols
 from wardlens.llm.winnowing import PLACE, Winnowing
 from wardlens.operators.scaling import join_lookup, salted_join
 
 GROUP_ROWS = 1_000
 
+# A span that is proven to repeat or, with a digest, a window that may recur in another group.
+_FOUND = "doc_id long, start int, end int, digest binary"
+
 
 def matched_anchors(anchors: DataFrame) -> DataFrame:
     """Join stored anchors on their seed's 64-bit ``key``, and store those that can be extended.
@@ -60,8 +70,10 @@ def repeated_spans(corpus: DataFrame, matched: DataFrame, winnowing: Winnowing)
         for rows in whole_runs(batches, "group"):
             yield from _extend(rows, winnowing)
 
-    grouped = _with_stretches(corpus, anchors).repartition("group").sortWithinPartitions("group")
-    found = store(map_batches(grouped, extend, "doc_id long, start int, end int, digest binary"))
+    # In document order the overlapping stretches compress well, and the texts' shuffle can go.
+    with stored_briefly(_with_stretches(corpus, anchors)) as stretches:
+        grouped = stretches.repartition("group").sortWithinPartitions("group")
+        found = store(map_batches(grouped, extend, _FOUND))
     windows = found.where(F.col("digest").isNotNull())
     shared = windows.groupBy("digest").count().where("count > 1").select("digest")
     between_groups = join_lookup(windows, shared, "digest", "left_semi", ["doc_id", "start"])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import text_literal
-from wardlens.llm.documents import identified, releasing_shuffles, store, stored_briefly, texts
+from wardlens.llm.documents import identified, releasing_shuffles, stored_briefly, texts
 from wardlens.llm.extension import cut_out, matched_anchors, repeated_spans
 from wardlens.llm.symbols import Bytes
 from wardlens.llm.winnowing import PLACE, Winnowing
@@ -92,8 +92,10 @@ class SuffixIndex:
         paths = map(self._matches_path, range(self.n_batches))
         # A suffix is recorded once for each level in which it found its first partner.
         matches = self._spark.read.schema(_ENTRY).parquet(*paths)
-        anchors = store(matches.select(*PLACE, F.xxhash64("seed").alias("key")).distinct())
-        return repeated_spans(texts(identified(docs)), matched_anchors(anchors), self._winnowing)
+        keyed = matches.select(*PLACE, F.xxhash64("seed").alias("key")).distinct()
+        with stored_briefly(keyed) as anchors:
+            matched = matched_anchors(anchors)
+        return repeated_spans(texts(identified(docs)), matched, self._winnowing)
 
     def _matches_path(self, batch: int) -> str:
         return f"{self._folder}/matches-{batch}"
