@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from bisect import bisect_left, insort
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -67,6 +68,36 @@ def test_it_beats_best_fit_decreasing_where_that_wastes_a_bin():
     assert sum(repeats for _, repeats in plan_bins(Counter([5, 4, 3, 3, 3, 2]), 10)) == 2
 
 
+def bins_by_best_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+def test_an_allowed_slack_leaves_the_short_pieces_for_later_bins():
+    available = Counter([9, 6, 4])
+    assert fullest_combination(available, 10, True) == Counter([6, 4])
+    assert fullest_combination(available, 10, True, allowed_slack=1) == Counter([9])
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_it_keeps_up_with_best_fit_decreasing_when_short_pieces_are_scarce(seed):
+    draw = random.Random(seed)
+    lengths = [int(draw.lognormvariate(6.2, 1.1)) % 1_024 + 1 for _ in range(1_000)]
+    n_bins = sum(repeats for _, repeats in plan_bins(Counter(lengths), 1_024))
+    assert n_bins <= bins_by_best_fit_decreasing(lengths, 1_024)
+
+
+@given(st.dictionaries(st.integers(1, 50), st.integers(0, 20)))
+def test_every_plan_places_each_piece_once_and_overfills_no_bin(histogram):
+    plan = plan_bins(histogram, 50)
+    assert all(sum(mix.elements()) <= 50 for mix, _ in plan)
+    placed = [length for mix, repeats in plan for length in list(mix.elements()) * repeats]
+    assert Counter(placed) == Counter(histogram)
+
+
 def test_the_plan_stays_small_for_billions_of_pieces():
     draw = random.Random(1)
     histogram = {length: draw.randrange(1, 10**10 // length) for length in range(1, 257)}

@@ -20,6 +20,9 @@ from wardlens.sources.tables import literal_table
 # The pieces of one length are numbered in this many independent lots.
 LOTS = 1_024
 
+# The tokens that a sequence may leave unused, in the plans that follow the strict ones.
+ALLOWED_SLACKS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
+
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
@@ -70,42 +73,60 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter
     """The lengths that share a bin, each with how many bins are filled like that.
 
     Many combinations are equally full, and neither rule for choosing among them always needs fewer
-    bins in the end. A plan is cheap, so both are tried.
+    bins in the end. Closing the last few tokens of every bin can also use up the short pieces that
+    later bins need. So if the strict plans waste a whole bin, they are made again with a small
+    allowed slack (the relaxed form of Fleszar and Hindi). The first of the shortest plans is kept.
     """
-    plans = (list(_fill_bins(histogram, capacity, spare_short)) for spare_short in (True, False))
-    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    attempts = [(True, 0), (False, 0), *((True, slack) for slack in ALLOWED_SLACKS)]
+    plans = []
+    for spare_short, allowed_slack in attempts:
+        plans.append(list(_fill_bins(histogram, capacity, spare_short, allowed_slack)))
+        if _bin_count(plans[-1]) == fewest:
+            break
+    return min(plans, key=_bin_count)
+
+
+def _bin_count(plan: list[tuple[Counter, int]]) -> int:
+    return sum(repeats for _, repeats in plan)
 
 
 def _fill_bins(
-    histogram: Mapping[int, int], capacity: int, spare_short: bool
+    histogram: Mapping[int, int], capacity: int, spare_short: bool, allowed_slack: int
 ) -> Iterator[tuple[Counter, int]]:
     """Each bin gets the longest piece left and the fullest combination that fits beside it.
 
     That combination stays the fullest while its pieces last, so it is removed as often as they
     allow.
     """
-    left = Counter(histogram)
+    left = +Counter(histogram)
     while left:
-        longest = Counter([max(left)])
-        beside = fullest_combination(left - longest, capacity - max(left), spare_short)
-        combination = longest + beside
+        longest = max(left)
+        others = {**left, longest: left[longest] - 1}
+        combination = fullest_combination(others, capacity - longest, spare_short, allowed_slack)
+        combination[longest] += 1
         repeats = min(left[length] // count for length, count in combination.items())
         left -= Counter({length: count * repeats for length, count in combination.items()})
         yield combination, repeats
 
 
-def fullest_combination(available: Mapping[int, int], room: int, spare_short: bool) -> Counter:
+def fullest_combination(
+    available: Mapping[int, int], room: int, spare_short: bool, allowed_slack: int = 0
+) -> Counter:
     """The pieces whose lengths add up to the most that fits, by subset sum on a bitset.
 
     Of several such choices it takes the one that best spares the short pieces, or otherwise the
-    one with the longest pieces.
+    one with the longest pieces. When sparing, no shorter length is tried once the longer ones
+    leave at most ``allowed_slack`` of the room.
     """
     # Bit s says that some of the pieces seen so far add up to s.
     within_room, reachable, trail = (2 << room) - 1, 1, []
-    for length in sorted(available, reverse=spare_short):
+    for length in sorted((n for n in available if n <= room), reverse=spare_short):
         for _ in range(min(available[length], room // length)):
             trail.append((length, reachable))
             reachable |= (reachable << length) & within_room
+        if spare_short and reachable.bit_length() > room - allowed_slack:
+            break
 
     total, chosen = reachable.bit_length() - 1, Counter()
     for length, before in reversed(trail):
