@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import SLICE_BYTES, slices
+from wardlens.operators.scaling import fits_broadcast
 from wardlens.session import temporary_setting
 from wardlens.sources.storage import materialize, scratch_folder
 
@@ -49,12 +50,22 @@ def identified(docs: DataFrame) -> DataFrame:
 
     A row without an id is left out. Rows that share an id are one document, which the row with the
     greatest text stands for. Unless there are such rows, this costs one pass over the ids alone.
+    If their ids fit a broadcast, only those rows are shuffled. The choice is made once and stored.
     """
     rows = docs.where(F.col("doc_id").isNotNull())
-    if rows.groupBy("doc_id").count().where("count > 1").count() == 0:
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.count() == 0:
         return rows
-    chosen = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
-    return rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+    rows, repeated = rows.select("doc_id", F.struct("*").alias("row")), store(repeated)
+    if not fits_broadcast(repeated):
+        return _greatest_per_id(rows).select("row.*")
+    alone, rivals = (rows.join(F.broadcast(repeated), "doc_id", how) for how in ("anti", "semi"))
+    return alone.union(_greatest_per_id(rivals)).select("row.*")
+
+
+def _greatest_per_id(rows: DataFrame) -> DataFrame:
+    greatest = F.max_by("row", F.struct("row.text", F.to_json("row")))
+    return store(rows.groupBy("doc_id").agg(greatest.alias("row")))
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:

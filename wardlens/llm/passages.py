@@ -22,7 +22,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 35, seed_words: int = 12
     any document or the same one. That includes the first occurrence. Words are compared exactly;
     the white space between them does not matter. ``seed_words`` only affects the cost.
     """
-    corpus = texts(identified(docs))
+    return _seed_and_extend(texts(identified(docs)), min_words, seed_words)
+
+
+def _seed_and_extend(corpus: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     winnowing = Winnowing(Words, min_words, min(seed_words, min_words))
     keyed = winnowing.anchors(corpus).select(*PLACE, F.xxhash64("seed").alias("key"))
     with stored_briefly(keyed) as anchors:
@@ -42,7 +45,7 @@ def remove_repeated_passages(
     """
     docs = identified(docs).drop("n_words", "n_removed")
     with releasing_shuffles(docs.sparkSession):
-        cut = cut_out(docs, repeated_passages(docs, min_words, seed_words), Words)
+        cut = cut_out(docs, _seed_and_extend(texts(docs), min_words, seed_words), Words)
     text = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
     return cut.withColumn("row", F.col("row").withField("text", text)).select(
         "row.*", F.col("n_symbols").alias("n_words"), "n_removed"

@@ -81,7 +81,7 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, the document with the smallest id, unchanged."""
     docs = identified(docs)
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = group_fingerprints(store(fingerprints(docs, shingle_words)), max_distance)
     later = groups.where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return join_lookup(rows, later, "doc_id", "left_anti", ["doc_id"]).select("row.*")
