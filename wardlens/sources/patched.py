@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from wardlens.operators.scaling import join_lookup
 from wardlens.sources.storage import materialize
 from wardlens.sources.versions import VERSION, VersionedTable
 
+# A version whose number is a multiple of this is a base. It is part of the stored format.
+BASE_STEP = 100
+
 
 class PatchedTable:
-    """Version 0 holds all rows. A later version's rows replace all earlier ones with their key.
+    """A base holds all rows. A later version's rows replace all earlier ones with their key.
 
     Until the first patch the table is ``initial``. Null equals null in a key. A key may have any
-    number of rows, which the columns ``spread_by`` tell apart.
+    number of rows, which the columns ``spread_by`` tell apart. Versions below the latest base stay
+    where they are, but are no longer read.
     """
 
     def __init__(
@@ -28,23 +33,30 @@ class PatchedTable:
 
     def read(self) -> DataFrame:
         """The table after the last complete patch."""
-        versions = list(self._saved.versions())
-        if not versions:
+        latest = self._saved.latest()
+        if latest is None:
             return self._initial
-        base = self._saved.read(versions[-1:])
-        if len(versions) == 1:
-            return base.drop(VERSION)
-        return self._patched(base, self._saved.read(versions[:-1]))
+        base = self._saved.read([latest - latest % BASE_STEP])
+        patches = list(takewhile(lambda version: version % BASE_STEP, self._saved.versions()))
+        return self._patched(base, self._saved.read(patches)) if patches else base.drop(VERSION)
 
     def patch(self, changes: DataFrame) -> DataFrame:
         """Apply the changed rows and return the table as read back. No change writes nothing."""
-        changes, latest = materialize(changes.select(*self._initial.columns)), self._saved.latest()
-        if latest is None:
-            base = self._initial.withColumn(VERSION, F.lit(0))
-            first = changes.withColumn(VERSION, F.lit(1))
-            self._saved.write(0, self._patched(base, first).write)
-        elif not changes.isEmpty():
-            self._saved.write(latest + 1, changes.write)
+        rows, latest = materialize(changes.select(*self._initial.columns)), self._saved.latest()
+        if latest is not None and rows.isEmpty():
+            return self.read()
+        version = 0 if latest is None else latest + 1
+        if version % BASE_STEP == 0:
+            base = self.read().withColumn(VERSION, F.lit(0))
+            rows = self._patched(base, rows.withColumn(VERSION, F.lit(1)))
+        self._saved.write(version, rows.write)
+        return self.read()
+
+    def compact(self) -> DataFrame:
+        """Fold any patches into a new base now, so that reading the table is a plain scan again."""
+        latest = self._saved.latest() or 0
+        if latest % BASE_STEP:
+            self._saved.write(latest - latest % BASE_STEP + BASE_STEP, self.read().write)
         return self.read()
 
     def _patched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
