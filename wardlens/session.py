@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+# For each session and setting that is overridden: its own value, then that of every open block.
+_OPEN_SETTINGS: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_SETTINGS_LOCK = Lock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,16 +46,28 @@ def start_session(
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Give a SQL setting another value for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+    """Give a SQL setting another value for the length of a block.
+
+    Blocks of concurrent jobs may overlap. The latest open one decides, and the session gets its
+    own value back when the last one ends.
+    """
+    block = object()
+    with _SETTINGS_LOCK:
+        values = _OPEN_SETTINGS.setdefault((spark, name), {None: spark.conf.get(name, None)})
+        values[block] = str(value)
+        spark.conf.set(name, values[block])
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _SETTINGS_LOCK:
+            del values[block]
+            if len(values) == 1:
+                del _OPEN_SETTINGS[spark, name]
+            *_, latest = values.values()
+            if latest is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, latest)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
