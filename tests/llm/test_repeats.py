@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose, repeated_positions, untidy, words_of
 from tests.support import rows_of
+from wardlens.llm import extension
 from wardlens.llm.passages import remove_repeated_passages, repeated_passages
 from wardlens.llm.suffix_index import SuffixIndex, remove_repeated_bytes
 
@@ -89,3 +91,12 @@ def test_levels_merge_like_a_binary_counter_and_outlive_their_session(spark, tmp
 def test_no_documents(spark):
     assert remove_repeated_passages(docs_of(spark, [])).count() == 0
     assert remove_repeated_bytes(docs_of(spark, []), n_batches=2).count() == 0
+
+
+def test_bytes_are_fetched_and_cut_without_a_round_trip_to_python(spark, monkeypatch):
+    stored = Mock(wraps=extension.stored_briefly)
+    monkeypatch.setattr(extension, "stored_briefly", stored)
+    cut = remove_repeated_bytes(docs_of(spark, ["<abcdefghé>", "abcdefghè"]), 8, n_batches=1)
+    assert [row[-1] for row in rows_of(cut)] == [b"<\xa9>", b"\xa8"]
+    for table in (cut, stored.call_args.args[0]):
+        assert "Arrow" not in table._jdf.queryExecution().executedPlan().toString()

@@ -18,21 +18,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import covered, offsets_of, pack, slices, sums, whole_runs
-from wardlens.llm.documents import (
-    Columns,
-    map_batches,
-    map_texts,
-    store,
-    stored_briefly,
-    text_or_empty,
-)
+from wardlens.llm.documents import Columns, map_batches, store, stored_briefly, text_or_empty
 from wardlens.llm.symbols import Bytes, Symbols
 from wardlens.llm.winnowing import PLACE, Winnowing
-from wardlens.operators.scaling import join_lookup, salted_join
+from wardlens.operators.scaling import fits_broadcast, join_lookup, salted_join
 
 GROUP_ROWS = 1_000
 
@@ -75,11 +68,20 @@ def repeated_spans(corpus: DataFrame, matched: DataFrame, winnowing: Winnowing)
         grouped = stretches.repartition("group").sortWithinPartitions("group")
         found = store(map_batches(grouped, extend, _FOUND))
     windows = found.where(F.col("digest").isNotNull())
-    shared = windows.groupBy("digest").count().where("count > 1").select("digest")
-    between_groups = join_lookup(windows, shared, "digest", "left_semi", ["doc_id", "start"])
+    shared = windows.groupBy("digest").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    between_groups = among_counted(windows, shared, "digest")
     return _merge(found.where(F.col("digest").isNull()).unionByName(between_groups))
 
 
+def among_counted(places: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """The places whose ``key`` is in ``counts``. Its ``n_rows`` saves counting them once more."""
+    counts = store(counts)
+    keys = counts.select(key)
+    if fits_broadcast(keys):
+        return places.join(F.broadcast(keys), key, "left_semi")
+    return salted_join(places, keys, key, counts, "left_semi", ["doc_id", "start"])
+
+
 def cut_out(docs: DataFrame, spans: DataFrame, kind: type[Symbols]) -> DataFrame:
     """Each input ``row`` beside what is left of its text without the disjoint ``spans``.
 
@@ -95,18 +97,35 @@ def cut_out(docs: DataFrame, spans: DataFrame, kind: type[Symbols]) -> DataFrame
         batch = pa.record_batch({"text": texts, "starts": starts, "ends": ends})
         return pa.concat_arrays([_cut(rows, kind) for rows in slices([batch], "text")])
 
-    rows = docs.select("doc_id", text_or_empty().alias("text"), F.struct("*").alias("row"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    joined = join_lookup(rows, ranges, "doc_id", "left", ["doc_id"])
+    # The generator converts a text once, and not again for each of its spans.
+    text = F.explode(F.array(F.coalesce("row.text", F.lit("")).cast("binary")))
     starts, ends = (F.coalesce(name, F.array()) for name in ("starts", "ends"))
     sizes = F.zip_with(starts, ends, lambda start, end: end - start)
-    return join_lookup(rows, ranges, "doc_id", "left", ["doc_id"]).select(
+    remainder = _cut_bytes if kind is Bytes else cut.asNondeterministic()
+    return joined.withColumn("text", text).select(
         "row",
         # Spark would otherwise cut a second time for a filter on the result.
-        F.inline(F.array(cut.asNondeterministic()("text", starts, ends))),
+        F.inline(F.array(remainder(F.col("text"), starts, ends))),
         F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.array_size(starts).cast("long").alias("n_spans"),
     )
 
 
+def _cut_bytes(text: Column, starts: Column, ends: Column) -> Column:
+    """Latin-1 has a character per byte, so pieces that are not valid UTF-8 are joined unharmed."""
+    size = F.octet_length(text)
+    pieces = F.zip_with(
+        F.concat(F.array(F.lit(0)), ends),
+        F.concat(starts, F.array(size)),
+        lambda start, end: F.decode(text.substr(start + 1, end - start), "ISO-8859-1"),
+    )
+    joined = F.encode(F.array_join(pieces, ""), "ISO-8859-1")
+    kept = F.when(F.array_size(starts) == 0, text).otherwise(joined)
+    return F.struct(kept.alias("kept"), size.cast("long").alias("n_symbols"))
+
+
 def _cut(rows: pa.RecordBatch, kind: type[Symbols]) -> pa.StructArray:
     symbols = kind(rows["text"])
     doc = pc.list_parent_indices(rows["starts"]).to_numpy()
@@ -120,26 +139,23 @@ def _cut(rows: pa.RecordBatch, kind: type[Symbols]) -> pa.StructArray:
 
 
 def _with_stretches(corpus: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The anchors with the text of their ``stretch``. Each document is fetched only once."""
+    """The anchors with the text of their ``stretch``. Each document is fetched only once.
+
+    The texts stay in the JVM: streaming them both to and from a Python worker can stall its socket.
+    """
     wanted = anchors.groupBy("doc_id").agg(
         F.collect_list(F.struct(*anchors.columns[1:])).alias("anchors")
     )
 
-    def fetch(rows: pa.RecordBatch) -> Columns:
-        text, doc = Bytes(rows["text"]), pc.list_parent_indices(rows["anchors"]).to_numpy()
-        listed = pa.RecordBatch.from_struct_array(rows["anchors"].flatten())
-        start, end = (listed[c].to_numpy() + text.offsets[doc] for c in ("byte_start", "byte_end"))
-        return {
-            **dict(zip(listed.column_names, listed.columns)),
-            "doc_id": rows["doc_id"].take(doc),
-            "stretch": pa.array(list(text.spell(start, end)), pa.binary()),
-        }
-
-    return map_texts(
-        corpus.join(wanted.hint("merge"), "doc_id"),
-        fetch,
-        "group long, is_spread boolean, doc_id long, start int, seed_start int, echo_end int, "
-        "stretch binary",
+    def fetch(anchor: Column) -> Column:
+        start, end = anchor["byte_start"], anchor["byte_end"]
+        names = ("group", "is_spread", "start", "seed_start", "echo_end")
+        stretch = F.col("text").substr(start + 1, end - start).alias("stretch")
+        return F.struct(*(anchor[name].alias(name) for name in names), stretch)
+
+    encoded = corpus.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    return encoded.join(wanted.hint("merge"), "doc_id").select(
+        "doc_id", F.inline_outer(F.transform("anchors", fetch))
     )
 
 

@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import text_literal
 from wardlens.llm.documents import identified, releasing_shuffles, stored_briefly, texts
-from wardlens.llm.extension import cut_out, matched_anchors, repeated_spans
+from wardlens.llm.extension import among_counted, cut_out, matched_anchors, repeated_spans
 from wardlens.llm.symbols import Bytes
 from wardlens.llm.winnowing import PLACE, Winnowing
-from wardlens.operators.scaling import join_lookup
 from wardlens.sources.storage import is_complete, output_folder, vacated
 
 # An entry stands for ``n`` suffixes. Its place means something only while that is one: as soon as
@@ -75,8 +74,8 @@ class SuffixIndex:
             suffixes = tables.enter_context(stored_briefly(anchors))
             self._write(batch, suffixes.withColumn("n", F.expr("if(echo_end IS NULL, 1L, 2L)")))
             array = tables.enter_context(self._open(batch))
-            repeated = array.where("n > 1").select("seed")
-            matches = [join_lookup(suffixes, repeated, "seed", "left_semi", ["doc_id", "start"])]
+            repeated = array.where("n > 1").selectExpr("seed", "n AS n_rows")
+            matches = [among_counted(suffixes, repeated, "seed")]
             for level in self.levels():
                 matches.append(_merge_scan(array, tables.enter_context(self._open(level))))
             reduce(DataFrame.unionByName, matches).write.parquet(
