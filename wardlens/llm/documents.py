@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import SLICE_BYTES, slices
 from wardlens.operators.scaling import fits_broadcast
-from wardlens.session import temporary_setting
+from wardlens.session import releasing_shuffles, temporary_setting
 from wardlens.sources.storage import materialize, scratch_folder
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -68,13 +68,6 @@ def _greatest_per_id(rows: DataFrame) -> DataFrame:
     return store(rows.groupBy("doc_id").agg(greatest.alias("row")))
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Let Spark free an action's shuffle files when it ends, not at some garbage collection."""
-    return temporary_setting(
-        spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
-    )
-
-
 def _small_batches(spark: SparkSession) -> AbstractContextManager:
     return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
 

@@ -1,9 +1,10 @@
 """A class-balanced random forest of fully grown trees.
 
-Such a forest grows with the data, and MLlib would gather all its nodes in one process. Here it is
-only ever a table that says which node each row of each tree has reached. One pass per level sums
-the class histograms of all large nodes, chooses their splits on the executors and joins them back.
-A node that fits a task is finished there, as in PLANET (Panda et al., 2009).
+Such a forest grows with the data, and MLlib would gather all its nodes in one process. Here only
+the splits of nodes too large for a task are kept. The rows are stored once. One pass per level
+sends them down those splits, sums the class histograms of the large nodes that they reach, and
+chooses the next splits on the executors. The rows of every smaller node are then packed and
+shuffled to a task that finishes its subtree, as in PLANET (Panda et al., 2009).
 
 A node is named by a hash of the seed, its tree and its path, and that name decides which features
 it tries. The forest is therefore the same wherever a node happens to be split.
@@ -11,27 +12,30 @@ it tries. The forest is therefore the same wherever a node happens to be split.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, groupby, pairwise
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlens.functions.branches import LEAF
 from wardlens.functions.expressions import doubles
 from wardlens.functions.hashing import poisson_draws
-from wardlens.functions.matrices import matrix_from_lists, matrix_to_lists
+from wardlens.functions.matrices import gathered, matrix_from_lists, matrix_to_lists
 from wardlens.models import gini
 from wardlens.operators.preparation import class_weights
 from wardlens.operators.quantiles import quantile_cuts
-from wardlens.operators.scaling import join_lookup
+from wardlens.operators.scaling import join_lookup, task_count
 from wardlens.schema import LABEL, ROW_ID, SEED
+from wardlens.session import releasing_shuffles
 from wardlens.sources.storage import materialize
 
 # A node with at most this many distinct drawn rows fits a task. The limit never affects a score.
@@ -39,6 +43,9 @@ SUBTREE_ROWS = 250_000
 
 _TASK_ROWS = 1_000_000
 
+# Trees are finished in groups whose shuffle holds about this many rows, of some ten bytes each.
+_SHUFFLED_ROWS = 200_000_000
+
 _SPLIT = pa.schema({
     "node": pa.int64(),
     "share": pa.float64(),
@@ -85,30 +92,35 @@ def forest_scores(
         return rows.where(~is_fitting).withColumn("score", F.lit(None).cast("double"))
     weights = np.array([balance.balanced_negative or 0.0, balance.balanced_positive or 0.0])
     grower = _Grower(design, weights, len(features))
-    # Every row becomes one per tree, so tasks are counted out by that work and not by size.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(design.n_trees * n_rows // _TASK_ROWS, cores)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
 
     cuts = quantile_cuts(rows.where(is_fitting), features, design.n_bins)
     binned = materialize(rows.withColumn("bins", _bins(features, cuts)))
-    placed, votes, small = _at_roots(binned, is_fitting, design, n_tasks), [], []
+    records = _records(binned, is_fitting, task_count(binned.count(), cores, 1, _TASK_ROWS))
+    root = F.xxhash64(F.lit(design.seed), F.col("id").cast("int"))
+    roots = dict(spark.range(0, design.n_trees, 1, 1).select("id", root).collect())
+
+    splits, large = {}, {node: tree for tree, node in roots.items()}
     for depth in count():
-        splits = materialize(grower.splits(placed, depth))
-        n_leaves, largest = splits.selectExpr(
-            "count_if(children IS NULL)", "coalesce(max(array_max(child_sizes)), 0)"
-        ).first()
-        moved = _descend(join_lookup(placed, splits, "node"))
-        if largest > SUBTREE_ROWS:
-            moved = materialize(moved)
-        fits_task = F.col("size") <= SUBTREE_ROWS
-        finishing = moved.where(fits_task).select(*placed.columns)
-        small.append(finishing.withColumn("depth", F.lit(depth + 1)))
-        if n_leaves:
-            votes.append(moved.where("node IS NULL AND draws IS NULL").select(ROW_ID, "share"))
-        if largest <= SUBTREE_ROWS:
+        growing = {tree: roots[tree] for tree in large.values()}
+        level = grower.splits(records, growing, splits, set(large), depth).collect()
+        splits = splits | {split.node: split for split in level}
+        large = _descend(large, level)
+        if not large:
             break
-        placed = moved.where(~fits_task).select(*placed.columns)
-    votes.append(grower.finish(reduce(DataFrame.union, small), n_tasks))
+
+    # Every record is placed once per tree, so tasks are counted out by that work and not by size.
+    n_placed = design.n_trees * records.count()
+    n_groups = min(math.ceil(n_placed / _SHUFFLED_ROWS), design.n_trees)
+    n_tasks, votes = max(n_placed // n_groups // _TASK_ROWS, cores), []
+    for group in range(n_groups):
+        if votes:
+            summed = votes.pop().groupBy(ROW_ID).agg(F.sum("share").alias("share"))
+            with releasing_shuffles(spark):
+                votes.append(materialize(summed))
+        some = {tree: node for tree, node in roots.items() if tree % n_groups == group}
+        votes.append(grower.finish(records, some, splits, n_tasks))
 
     totals = reduce(DataFrame.union, votes).groupBy(ROW_ID).agg(F.sum("share").alias("_votes"))
     held_out = binned.where(~is_fitting)
@@ -127,39 +139,43 @@ def _bins(features: Sequence[str], cuts: list[list[float]]) -> Column:
     return bins(doubles(features))
 
 
-def _at_roots(
-    binned: DataFrame, is_fitting: Column, design: ForestDesign, n_tasks: int
-) -> DataFrame:
-    """Every row at the root ``node`` of each tree that ``draws`` it; null draws if it is held out.
+def _records(binned: DataFrame, is_fitting: Column, n_tasks: int) -> DataFrame:
+    """Rows with the same bins and label as one record, so a large group of copies is no work.
 
-    Rows with the same bins and label are one record, so a large group of copies is no work at all.
+    Held-out records have no label.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def bootstrap(ids: pa.Array, copies: pa.Array) -> pa.Array:
-        draws = [design.draws(ids.to_numpy(), copies.to_numpy(), t) for t in range(design.n_trees)]
-        return matrix_to_lists(np.column_stack(draws))
-
-    records = materialize(
+    return materialize(
         binned.groupBy("bins", F.when(is_fitting, F.col(LABEL)).alias(LABEL))
         .agg(F.min(ROW_ID).alias(ROW_ID), F.count("*").alias("copies"))
         .repartition(n_tasks, ROW_ID)
-        .withColumn("per_tree", bootstrap(ROW_ID, "copies"))
-    )
-    return (
-        records.select(ROW_ID, LABEL, "bins", F.posexplode("per_tree").alias("tree", "draws"))
-        .withColumn("draws", F.when(F.col(LABEL).isNotNull(), F.col("draws")))
-        .where("draws IS NULL OR draws > 0")
-        .withColumn("node", F.xxhash64(F.lit(design.seed), "tree"))
-        .drop("tree")
     )
 
 
-def _descend(rows: DataFrame) -> DataFrame:
-    """Move rows to a child ``node`` of the split that they are joined to; null in a leaf."""
-    side = (F.get("bins", F.col("feature")) > F.col("threshold")).cast("int")
-    node, size = F.get("children", side).alias("node"), F.get("child_sizes", side).alias("size")
-    return rows.select(ROW_ID, LABEL, "bins", "draws", "share", node, size)
+def _descend(trees: Mapping[int, int], level: Iterable[Row]) -> dict[int, int]:
+    """From the tree of each node of a level to that of each child that is too large for a task."""
+    return {
+        child: trees[split.node]
+        for split in level
+        for child, size in zip(split.children or (), split.child_sizes or ())
+        if size > SUBTREE_ROWS
+    }
+
+
+def _reached(
+    splits: Mapping[int, Row], root: int, bins: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Send ``rows`` down the known splits. Yields each node they end in, its depth and its rows."""
+    pending = [(root, 0, rows)] if len(rows) else []
+    while pending:
+        node, depth, rows = pending.pop()
+        split = splits.get(node)
+        if split is None or not split.children:
+            yield node, depth, rows
+            continue
+        above = bins[split.feature].take(rows) > math.floor(split.threshold)
+        for child, side in zip(split.children, (~above, above)):
+            if side.any():
+                pending.append((child, depth + 1, rows.compress(side)))
 
 
 @dataclass(frozen=True)
@@ -170,29 +186,98 @@ class _Grower:
     weights: np.ndarray
     n_features: int
 
-    def splits(self, placed: DataFrame, depth: int) -> DataFrame:
+    def splits(
+        self,
+        records: DataFrame,
+        roots: Mapping[int, int],
+        known: Mapping[int, Row],
+        nodes: set[int],
+        depth: int,
+    ) -> DataFrame:
         """A row per node with its positive ``share`` and, unless it stays a leaf, its split."""
-        drawn = placed.where("draws IS NOT NULL")
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in gathered(batches, 2 * _TASK_ROWS):
+                bins, labels = self._bins_of(batch), batch[LABEL].to_numpy()
+                for node, _, rows, draws in self._drawn(batch, bins, roots, known):
+                    if node in nodes:
+                        cells = self._histograms(bins.take(rows, 1), labels[rows], draws[rows])
+                        yield pa.record_batch({"node": [node], "cells": [cells.tobytes()]})
+
         return (
-            drawn.select("node", LABEL, "draws", F.posexplode("bins").alias("feature", "bin"))
-            .groupBy("node", LABEL, "feature", "bin")
-            .agg(F.sum("draws").alias("draws"), F.count("*").alias("n_records"))
+            records.where(F.col(LABEL).isNotNull())
+            .mapInArrow(tally, "node bigint, cells binary")
             .groupBy("node")
             .applyInArrow(lambda cells: self._choose(cells, depth), from_arrow_schema(_SPLIT))
         )
 
-    def finish(self, placed: DataFrame, n_tasks: int) -> DataFrame:
-        """Grow the subtree under each node, and give its held-out rows their ``share``."""
+    def finish(
+        self, records: DataFrame, roots: Mapping[int, int], known: Mapping[int, Row], n_tasks: int
+    ) -> DataFrame:
+        """Grow the subtrees under the known splits, and give held-out rows their ``share``."""
+
+        def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, tuple]]:
+            fitting = batch.filter(batch[LABEL].is_valid())
+            if len(fitting):
+                bins, labels = self._bins_of(fitting), fitting[LABEL].to_numpy().astype(np.int8)
+                for node, depth, rows, draws in self._drawn(fitting, bins, roots, known):
+                    if node not in known:
+                        yield node, False, (depth, bins.take(rows, 1), labels[rows], draws[rows])
+            held_out = batch.filter(batch[LABEL].is_null())
+            if len(held_out):
+                bins, ids = self._bins_of(held_out), held_out[ROW_ID].to_numpy()
+                for root in roots.values():
+                    for node, _, rows in _reached(known, root, bins, np.arange(len(ids))):
+                        share = known[node].share if node in known else None
+                        if share != 0:
+                            yield node, True, (share, bins.take(rows, 1), ids[rows])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in gathered(batches, 2 * _TASK_ROWS):
+                for node, is_held_out, piece in pieces(batch):
+                    row = {"node": node, "is_held_out": is_held_out, "piece": pickle.dumps(piece)}
+                    yield pa.RecordBatch.from_pylist([row])
+
         return (
-            placed.repartition(n_tasks, "node")
-            .sortWithinPartitions("node", F.isnull("draws"))
+            records.mapInArrow(pack, "node bigint, is_held_out boolean, piece binary")
+            .repartition(n_tasks, "node")
+            .sortWithinPartitions("node", "is_held_out")
             .mapInArrow(self._vote, f"{ROW_ID} bigint, share double")
         )
 
-    def _choose(self, cells: pa.Table, depth: int) -> pa.Table:
-        node, label, feature, bin_no, draws, n_records = (c.to_numpy() for c in cells.columns)
-        histograms = np.zeros((2, 1, self.n_features, self.design.n_bins))
-        histograms[label, 0, feature, bin_no] = draws
+    def _bins_of(self, batch: pa.RecordBatch) -> np.ndarray:
+        """A row per feature."""
+        kind = np.min_scalar_type(self.design.n_bins - 1)
+        return matrix_from_lists(batch["bins"]).T.astype(kind, order="C")
+
+    def _drawn(
+        self,
+        batch: pa.RecordBatch,
+        bins: np.ndarray,
+        roots: Mapping[int, int],
+        known: Mapping[int, Row],
+    ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Tree by tree, where its drawn rows end, and how often it draws each row of the batch."""
+        ids, copies = batch[ROW_ID].to_numpy(), batch["copies"].to_numpy()
+        for tree, root in roots.items():
+            draws = self.design.draws(ids, copies, tree)
+            draws = draws.astype(np.min_scalar_type(draws.max()))
+            for place in _reached(known, root, bins, np.flatnonzero(draws > 0)):
+                yield *place, draws
+
+    def _histograms(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """By feature and bin: the drawn negatives, the drawn positives and the records."""
+        n_bins, draws = self.design.n_bins, draws.astype(float)
+        found, first_cell = np.empty((3, len(bins), n_bins), np.int64), labels.astype(int) * n_bins
+        for feature, column in enumerate(bins):
+            found[:2, feature] = np.bincount(first_cell + column, draws, 2 * n_bins).reshape(2, -1)
+            found[2, feature] = np.bincount(column, minlength=n_bins)
+        return found
+
+    def _choose(self, parts: pa.Table, depth: int) -> pa.Table:
+        cells = sum(np.frombuffer(part.as_buffer(), np.int64) for part in parts["cells"])
+        cells, node = cells.reshape(3, self.n_features, -1), parts["node"].to_numpy()
+        histograms, n_records = cells[:2, None].astype(float), cells[2]
         tree = gini.GiniTree(counts=histograms[:, :, 0].sum(axis=-1).T, names=node[:1])
         if tree.counts.all() and depth < self.design.max_depth:
             root, tried = np.array([0]), gini.shuffled_features(tree.names, self.n_features)
@@ -201,41 +286,37 @@ class _Grower:
 
         split = {"node": node[0], "share": tree.positive_share(self.weights)[0]}
         if tree.feature[0] != LEAF:
-            own = feature == tree.feature[0]
-            sizes = np.bincount(bin_no[own] > tree.threshold[0], n_records[own]).astype(int)
+            above = np.arange(self.design.n_bins) > tree.threshold[0]
+            sizes = np.bincount(above, n_records[tree.feature[0]]).astype(int)
             split |= {"feature": tree.feature[0], "threshold": tree.threshold[0]}
             split |= {"children": tree.names[1:], "child_sizes": sizes}
         return pa.Table.from_pylist([split], _SPLIT)
 
     def _vote(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A node's drawn rows come first and are held; its held-out rows stream through."""
-        for node, runs in groupby(_runs(batches), itemgetter(0)):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for node, own in groupby(rows, itemgetter("node")):
             drawn, subtree = [], None
-            for _, is_drawn, rows in runs:
-                if is_drawn:
-                    drawn.append(rows)
+            for row in own:
+                piece = pickle.loads(row["piece"])
+                if not row["is_held_out"]:
+                    drawn.append(piece)
                     continue
-                subtree = subtree or self._subtree(node, pa.concat_batches(drawn))
-                leaves = subtree.leaves_of(matrix_from_lists(rows["bins"]))
-                share = subtree.positive_share(self.weights)[leaves]
-                yield pa.record_batch({ROW_ID: rows[ROW_ID], "share": share}).filter(share > 0)
-
-    def _subtree(self, node: int, drawn: pa.RecordBatch) -> gini.GiniTree:
+                leaf_share, bins, ids = piece
+                share = np.full(len(ids), leaf_share or 0.0)
+                if drawn:
+                    subtree = subtree or self._subtree(node, drawn)
+                    share = subtree.positive_share(self.weights)[subtree.leaves_of(bins.T)]
+                yield pa.record_batch({ROW_ID: ids, "share": share}).filter(share > 0)
+
+    def _subtree(self, node: int, drawn: list[tuple]) -> gini.GiniTree:
+        depths, bins, labels, draws = zip(*drawn)
         return gini.grow_subtree(
-            matrix_from_lists(drawn["bins"]).astype(np.min_scalar_type(self.design.n_bins - 1)),
-            drawn[LABEL].to_numpy(),
-            drawn["draws"].to_numpy(),
+            np.ascontiguousarray(np.concatenate(bins, axis=1).T),
+            np.concatenate(labels),
+            np.concatenate(draws),
             self.weights,
             self.design.features_per_node,
-            self.design.max_depth - drawn["depth"][0].as_py(),
+            self.design.max_depth - depths[0],
             node,
         )
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
-    """Cut sorted batches wherever the node changes or its drawn rows end."""
-    for batch in filter(len, batches):
-        node, is_drawn = batch["node"].to_numpy(), np.asarray(batch["draws"].is_valid())
-        cuts = np.flatnonzero((node[1:] != node[:-1]) | (is_drawn[1:] != is_drawn[:-1])) + 1
-        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-            yield node[start], is_drawn[start], batch[start:end]
