@@ -83,7 +83,7 @@ def _cut_into_segments(rows: DataFrame, hot: Sequence[Row], key: str, sequence:
     n_segments = min(math.ceil(n_rows / scaling.PART_ROWS), scaling.MAX_PARTS)
     sample = scaling.boundary_sample(
         placed.where("_is_hot").select("_position"), n_rows, n_segments * _SAMPLES_PER_SEGMENT
-    )
+    ).toArrow()
     cuts = np.unique([0.0, *np.sort(sample["_position"].to_numpy())[::_SAMPLES_PER_SEGMENT]])
     splits = [-math.inf, *cuts.tolist(), math.inf]
     return Bucketizer(splits=splits, inputCol="_position", outputCol="_segment").transform(placed)
