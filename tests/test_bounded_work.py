@@ -28,3 +28,16 @@ def test_the_sample_for_the_cells_stays_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(type(points), "toArrow", Mock(side_effect=AssertionError))
     found = neighbors.nearest(points, 600, F.col("row_id") > 0, 1)
     assert rows_of(found.select("row_id", "neighbor_row_id")) == [(i + 1, i) for i in range(599)]
+
+
+def test_the_three_splits_are_written_at_once_and_so_need_no_sort(spark, tmp_path, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "parquet",
+        lambda *args: seen.append(int(spark.conf.get(setting))) or write(*args),
+    )
+    rows = hours_of(spark).withColumn("split", F.col("row_id") % 3)
+    saved = ResultsFolder(spark, str(tmp_path)).save_table("splits", rows, "split")
+    assert rows_of(saved) == rows_of(rows)
+    assert seen[0] > 3 and spark.conf.get(setting) == "0"
