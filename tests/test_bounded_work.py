@@ -41,3 +41,10 @@ def test_the_three_splits_are_written_at_once_and_so_need_no_sort(spark, tmp_pat
     saved = ResultsFolder(spark, str(tmp_path)).save_table("splits", rows, "split")
     assert rows_of(saved) == rows_of(rows)
     assert seen[0] > 3 and spark.conf.get(setting) == "0"
+
+
+def test_a_long_export_is_cut_into_files_of_bounded_length(spark, tmp_path):
+    rows = spark.range(0, delimited.FILE_ROWS + 1, 1, 1)
+    saved = ResultsFolder(spark, str(tmp_path)).save_csv("long", rows)
+    assert len(saved.inputFiles()) == 2
+    assert saved.distinct().count() == saved.count() == delimited.FILE_ROWS + 1
