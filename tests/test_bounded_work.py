@@ -30,6 +30,28 @@ def test_the_sample_for_the_cells_stays_on_the_executors(spark, monkeypatch):
     assert rows_of(found.select("row_id", "neighbor_row_id")) == [(i + 1, i) for i in range(599)]
 
 
+def test_rows_are_shuffled_to_their_folds_once_for_all_passes(spark, monkeypatch):
+    expected = rows_of(with_folds(hours_of(spark), "sepsislabel"))
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
+    rows = with_folds(hours_of(spark), "sepsislabel")
+    assert "Exchange" not in plan_of(rows)
+    assert rows_of(rows) == expected
+
+
+def test_rows_get_their_folds_without_being_sorted(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(scaling, "HOT_ROWS", 100)
+    rows = StudyDesign(hours_of(spark), "sepsislabel").assign("sepsislabel")
+    assert "Sort" not in plan_of(rows)
+    assert rows.count() == 600
+
+
+def test_a_larger_lookup_is_joined_in_more_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(scaling, "HASHED_BYTES", 800)
+    joined = scaling.join_lookup(hours_of(spark), spark.range(600).toDF("row_id"), "row_id")
+    assert joined.rdd.getNumPartitions() == 600 * 16 // 800
+    assert rows_of(joined) == rows_of(hours_of(spark))
+
+
 def test_the_three_splits_are_written_at_once_and_so_need_no_sort(spark, tmp_path, monkeypatch):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
     monkeypatch.setattr(

@@ -96,7 +96,8 @@ def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     ``pos_weight`` multiplies the loss of a septic row. Under the two balanced weights both classes
     weigh the same in total.
     """
-    return preparation.class_weights_per_fit(with_folds(read_hours(spark, data_dir), LABEL))
+    labels = read_hours(spark, data_dir).select(ROW_ID, PATIENT, LABEL)
+    return preparation.class_weights_per_fit(with_folds(labels, LABEL))
 
 
 def forward_fill_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
