@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.arithmetic import predicted_class
 from wardlens.models.network import mean_losses
 from wardlens.models.saved import predict
-from wardlens.models.trees import fit_trees
+from wardlens.models.trees import fit_rivals
 from wardlens.operators.comparison import FULL_RULES, judge_variants
 from wardlens.operators.metrics import classifier_quality
 from wardlens.operators.splits import drop_unlabelled, with_split
@@ -40,9 +40,8 @@ def accuracy_acceptance_experiment(
     """
     rows = drop_unlabelled(with_split(read_hours(spark, data_dir)), LABEL)
     training, val, test = (rows.where(F.col("split") == name) for name in ("train", "val", "test"))
-    tree, boosted, fitted = side_by_side(spark, [
-        partial(fit_trees, training, trees.BASELINE),
-        partial(fit_trees, training, trees.BOOSTED),
+    (tree, boosted), fitted = side_by_side(spark, [
+        partial(fit_rivals, training, [trees.BASELINE, trees.BOOSTED]),
         partial(networks.fit_with_and_without_dropout, training),
     ])
     nets = [models[-1] for _, models in fitted.values()]
