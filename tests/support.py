@@ -155,3 +155,17 @@ def auroc_by_pairs(labels, scores) -> float:
         negatives, positives, "right"
     )
     return won.sum() / (2 * len(negatives) * len(positives))
+
+
+def arrow_calls(table: DataFrame, patch: pytest.MonkeyPatch) -> list[tuple[DataFrame, Callable]]:
+    """From now on, record the table and the function of every ``mapInArrow``."""
+    calls, original = [], type(table).mapInArrow
+    patch.setattr(type(table), "mapInArrow", lambda *a: calls.append(a[:2]) or original(*a))
+    return calls
+
+
+def assert_reads_all_before_sending(table: DataFrame, function: Callable) -> None:
+    """The function of a ``mapInArrow`` leaves no input unread when it gives its first batch."""
+    batches = iter(table.toArrow().to_batches(100))
+    assert len(next(function(batches)))
+    assert not list(batches)

@@ -2,10 +2,13 @@
 
 from unittest.mock import Mock
 
+import pyarrow as pa
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import arrow_calls, assert_reads_all_before_sending, rows_of
+from wardlens.functions import matrices
+from wardlens.models import network
 from wardlens.operators import neighbors, scaling
 from wardlens.operators.folds import StudyDesign, with_folds
 from wardlens.sources import delimited
@@ -85,3 +88,18 @@ def test_a_long_export_is_cut_into_files_of_bounded_length(spark, tmp_path):
     saved = ResultsFolder(spark, str(tmp_path)).save_csv("long", rows)
     assert len(saved.inputFiles()) == 2
     assert saved.distinct().count() == saved.count() == delimited.FILE_ROWS + 1
+
+
+def test_output_that_is_held_back_in_a_file_is_unchanged(monkeypatch):
+    monkeypatch.setattr(matrices, "HELD_BYTES", 100)
+    batches = [pa.record_batch({"piece": [bytes([n]) * 200]}) for n in range(3)]
+    assert list(matrices.held_back(batches)) == batches
+    assert not list(matrices.held_back([]))
+
+
+def test_shards_are_sent_only_after_all_rows_are_read(spark, monkeypatch):
+    rows = hours_of(spark).withColumns({"fold": F.lit(1), "hr": F.lit(80.0)})
+    monkeypatch.setattr(network, "_PACKED_ROWS", 100)
+    calls = arrow_calls(rows, monkeypatch)
+    network._blocks(rows, ("hr",), network._record_type(["hr"]), 2, 0)
+    assert_reads_all_before_sending(*calls[0])

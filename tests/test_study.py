@@ -1,12 +1,14 @@
 """The whole study runs from the command line, carries on after a failure, and resumes."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from tests import odd_tables
 from tests.support import data_dir, read_report
 from wardlens import cli
+from wardlens.operators import folds
 from wardlens.plans.registry import JOBS
 from wardlens.plans.study import StudyJob, run_full_study
 from wardlens.sources.results import ResultsFolder
@@ -89,6 +91,28 @@ def test_results_from_other_input_are_redone(spark, tmp_path):
     assert (study(), len(ran)) == (1_500, 2)
 
 
+def test_a_study_deals_the_folds_once_per_target(spark, odd_dir, tmp_path, monkeypatch):
+    design = Mock(wraps=folds.StudyDesign)
+    monkeypatch.setattr(folds, "StudyDesign", design)
+    targets = {"first": "sepsislabel", "second": "sepsislabel", "third": "map_mmhg"}
+
+    def job(name):
+        def run(spark, folder, results_dir):
+            rows = folds.with_folds(read_hours(spark, folder), targets[name])
+            ResultsFolder(spark, results_dir).save_report(name, rows.select("row_id"))
+
+        run.__name__ = name
+        return StudyJob(run, name)
+
+    statuses = run_full_study(spark, odd_dir, str(tmp_path), list(map(job, targets))).collect()
+    hours = read_hours(spark, odd_dir)
+    expected = [hours.dropna(subset=target).count() for target in targets.values()]
+    assert [status.n_result_rows for status in statuses] == expected
+    assert design.call_count == 2
+    folds.with_folds(hours, "sepsislabel")
+    assert design.call_count == 3
+
+
 def test_single_jobs_can_be_listed_and_run(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
