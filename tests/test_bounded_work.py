@@ -48,6 +48,11 @@ def test_rows_get_their_folds_without_being_sorted(spark, as_if_large, monkeypat
     assert rows.count() == 600
 
 
+def test_rows_get_their_folds_without_being_counted_again(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(scaling, "_key_sizes", Mock(side_effect=AssertionError))
+    assert with_folds(hours_of(spark), "sepsislabel").count() == 600
+
+
 def test_a_larger_lookup_is_joined_in_more_tasks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(scaling, "HASHED_BYTES", 800)
     joined = scaling.join_lookup(hours_of(spark), spark.range(600).toDF("row_id"), "row_id")
