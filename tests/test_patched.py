@@ -1,8 +1,11 @@
 """Patches are folded into a new base, which changes no row."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.support import rows_of
+from wardlens.operators import scaling
 from wardlens.sources import patched
 from wardlens.sources.patched import PatchedTable
 from wardlens.sources.tables import literal_table
@@ -40,3 +43,21 @@ def test_patches_never_pile_up_beyond_the_next_base(spark, table, monkeypatch):
         rows = table.patch(literal_table(spark, [change], SCHEMA))
     assert sorted(row.value for row in rows.collect()) == [1, 2, 6, 7, 8]
     assert versions_read(rows) == {2, 3}
+
+
+def test_only_rows_that_a_patch_may_replace_are_joined(spark, tmp_path, as_if_large, monkeypatch):
+    join = Mock(wraps=patched.join_lookup)
+    monkeypatch.setattr(patched, "join_lookup", join)
+    initial = literal_table(spark, [(None, 0), *((f"k{n}", n) for n in range(1, 500))], SCHEMA)
+    table = PatchedTable(str(tmp_path), initial, ["key"], ["value"])
+    rows = table.patch(literal_table(spark, [(None, 500), ("k1", 501), ("new", 502)], SCHEMA))
+    assert sorted(row.value for row in rows.collect()) == list(range(2, 503))
+    assert join.call_args.args[0].count() == 5
+
+
+def test_a_crowded_filter_and_narrower_keys_change_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scaling, "FILTER_WORDS", 1)
+    initial = spark.range(500).selectExpr("id AS key", "0 AS value")
+    changes = spark.range(40).selectExpr("int(id) AS key", "1 AS value")
+    rows = PatchedTable(str(tmp_path), initial, ["key"], ["value"]).patch(changes)
+    assert sorted(map(tuple, rows.collect())) == [(key, int(key < 40)) for key in range(500)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import nan_to_null
 from wardlens.operators.ordering import latest_per_key
-from wardlens.operators.scaling import broadcast_if_small, join_lookup
+from wardlens.operators.scaling import broadcast_if_small, join_lookup, key_filter, split_by_filter
 from wardlens.schema import HOUR, PATIENT, ROW_ID
 from wardlens.sources.fingerprints import content_digest
 from wardlens.sources.storage import materialize
@@ -55,9 +55,10 @@ def newer_messages(table: DataFrame, feed: DataFrame) -> DataFrame:
     """
     hour, not_in_feed = list(PATIENT_HOUR), table.drop(ROW_ID, *feed.columns).columns
     messages = materialize(current_messages(feed))
+    addressed, _ = split_by_filter(table, key_filter(messages, PATIENT), PATIENT)
     # Only an hour's last filed row ever holds a message, so the three maxima describe one row.
     targets = (
-        table.groupBy(*hour)
+        addressed.groupBy(*hour)
         .agg(
             *(F.max(name).alias(name) for name in (ROW_ID, *MESSAGE_VERSION)),
             *(F.max_by(name, ROW_ID).alias(name) for name in not_in_feed),

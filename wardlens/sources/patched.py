@@ -8,7 +8,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.scaling import join_lookup
+from wardlens.operators.scaling import join_lookup, key_filter, split_by_filter
 from wardlens.sources.storage import materialize
 from wardlens.sources.versions import VERSION, VersionedTable
 
@@ -21,7 +21,8 @@ class PatchedTable:
 
     Until the first patch the table is ``initial``. Null equals null in a key. A key may have any
     number of rows, which the columns ``spread_by`` tell apart. Versions below the latest base stay
-    where they are, but are no longer read.
+    where they are, but are no longer read. Rows whose first key column occurs in no patch pass by
+    without being shuffled, so that column should be a coarse one, such as the patient.
     """
 
     def __init__(
@@ -29,7 +30,7 @@ class PatchedTable:
     ) -> None:
         self._saved = VersionedTable(initial.sparkSession, folder, initial.schema)
         self._initial, self._spread_by = initial, spread_by
-        self._key = F.struct(*key).alias("_key")
+        self._key, self._coarse_key = F.struct(*key).alias("_key"), key[0]
 
     def read(self) -> DataFrame:
         """The table after the last complete patch."""
@@ -61,9 +62,14 @@ class PatchedTable:
 
     def _patched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
         newest = patches.groupBy(self._key).agg(F.max(VERSION).alias("_newest"))
-        rows = base.unionByName(patches).select("*", self._key)
+        # Equal keys have equal hashes only in the same type.
+        base, patches = base.unionByName(patches.limit(0)), base.limit(0).unionByName(patches)
+        touched = key_filter(patches, self._coarse_key)
+        contested, untouched = split_by_filter(base, touched, self._coarse_key)
+        rows = contested.unionByName(patches).select("*", self._key)
         return (
             join_lookup(rows, newest, "_key", "left", self._spread_by)
             .where(F.col(VERSION) == F.coalesce("_newest", VERSION))
             .select(*self._initial.columns)
+            .union(untouched.select(*self._initial.columns))
         )
