@@ -2,19 +2,22 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import data_dir, rows_of, table_of
+from wardlens.functions import text as text_functions
 from wardlens.operators.updates import newer_messages
 from wardlens.plans import loading, splitting
 from wardlens.plans.importing import make_data_folder
+from wardlens.schema import VALUE_COLUMNS
 from wardlens.sources.catalog import read_catalog, standard_catalog
 from wardlens.sources.delimited import read_csv
 from wardlens.sources.folders import load_or_build, unpack_delivery
 from wardlens.sources.patched import PatchedTable
-from wardlens.sources.patient_files import bad_lines, good_rows
+from wardlens.sources.patient_files import bad_lines, good_rows, parse_files
 from wardlens.sources.results import ResultsFolder
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import literal_table, read_table
 
 HEADERS = standard_catalog().headers
 
@@ -180,3 +183,33 @@ def test_a_header_without_a_value_column_is_refused(spark, tmp_path):
     deliver(tmp_path, {"combined_data.csv": combined_file("patient").replace("Lactate", "lactate")})
     with pytest.raises(ValueError, match="lacks patient_id, Lactate"):
         make_data_folder(spark, str(tmp_path), str(tmp_path / "data"))
+
+
+def parsed(spark, columns, lines):
+    """One file with those columns, in which every cell that a line does not name is 'NaN'."""
+    cut = ("|".join(line.get(name, "NaN") for name in columns) for line in [HEADERS, *lines])
+    schema = "folder string, file_name string, file_text string"
+    files = literal_table(spark, [("training_setA", "a.psv", "\n".join(cut))], schema)
+    return parse_files(files, HEADERS).sort("line_no")
+
+
+def test_plain_lines_in_table_order_are_not_read_cell_by_cell(spark, monkeypatch):
+    monkeypatch.setattr(text_functions, "decimal_number", F.raise_error)
+    lines = parsed(spark, VALUE_COLUMNS, [{"hr": "80.5", "hospadmtime": "-.5", "iculos": "3"}])
+    found = good_rows(lines).select("hr", "resp", "hospadmtime", "iculos").first()
+    assert tuple(found) == (80.5, None, -0.5, 3)
+
+
+@pytest.mark.parametrize("columns", [VALUE_COLUMNS, VALUE_COLUMNS[::-1]])
+def test_a_cell_is_judged_alike_in_any_column_order(spark, columns):
+    # The unreadable cells are made up for the test.
+    bad = ["-NaN", "nan", "NaNa", "1NaN", "-", ".", "1-2", "1.2.3", " 1", "1d", "1e999", "9" * 400]
+    readable = {"": None, "NaN": None, "-7": -7, "+7": 7, "007": 7}
+    good = {"hr": readable | {"1.": 1, "-.5": -0.5, "1e2": 100}, "iculos": readable}
+    unreadable = {"hr": [*bad, "-" + "9" * 400], "iculos": [*bad, "1.", "1.0", "2147483648"]}
+    for name, values in good.items():
+        lines = parsed(spark, columns, [{name: cell} for cell in [*values, *unreadable[name]]])
+        assert list(map(tuple, lines.select("verdict", name).collect())) == [
+            *(("good", value) for value in values.values()),
+            *[("bad", None)] * len(unreadable[name]),
+        ]

@@ -22,6 +22,9 @@ FILE_ENDING = ".psv"
 SEPARATOR = "|"
 GAP_CELLS = ("NaN", "")
 
+# Of the cells made of these characters, a cast accepts only decimals, 'NaN' and '-NaN'.
+_PLAIN_LINE = r"\A[0123456789.|Na-]*\z"
+
 LINE_SCHEMA = (
     f"folder string, patient_id string, line_no int, {VALUE_SCHEMA}, "
     "file_name string, line_text string, verdict string"
@@ -34,27 +37,23 @@ def is_patient_file() -> Column:
 
 
 def _layouts(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Resolve each file's header once: where every column is, and the type of every cell."""
+    """Resolve each file's header once: how many cells a line has, and where every column is."""
     known = array_of(text_literal(headers[name]) for name in VALUE_COLUMNS)
-    types = array_of(map(text_literal, VALUE_TYPES.values()))
     lines, header = F.col("lines"), F.col("header")
-
-    def cell_type(heading: Column, index: Column) -> Column:
-        declared = F.get(types, F.array_position(known, heading).cast("int") - 1)
-        is_first = F.array_position(header, heading) == index + 1
-        return F.coalesce(F.when(is_first, declared), F.lit("ignored"))
-
+    searched = F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1)
+    in_order = array_of(map(str, range(len(VALUE_COLUMNS))))
     return (
         files.where(is_patient_file())
         .withColumn("lines", text.nonempty_lines(text.without_byte_order_mark(F.col("file_text"))))
         .withColumn("header", text.header_of(lines, SEPARATOR))
+        .withColumn("in_table_order", (header == known) & (known == F.array_distinct(known)))
         .select(
             "folder",
             "file_name",
             text.body_of(lines).alias("body"),
-            F.transform(header, cell_type).alias("cell_types"),
-            F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1)
-            .alias("positions"),
+            F.size(header).alias("n_cells"),
+            "in_table_order",
+            F.when(F.col("in_table_order"), in_order).otherwise(searched).alias("positions"),
             F.size(F.filter(known, lambda name: ~F.array_contains(header, name)))
             .alias("n_absent_columns"),
             F.size(F.filter(header, lambda name: ~F.array_contains(known, name)))
@@ -63,31 +62,50 @@ def _layouts(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _read_cell(cell: Column, cell_type: Column) -> Column:
-    """The cell's number, null for a gap, or NaN if it is unreadable, surplus or lacking."""
-    number = F.when(cell_type == "int", text.plain_integer(cell).cast("double")).otherwise(
-        text.decimal_number(cell)
-    )
-    return (
-        F.when(cell.isNull() | cell_type.isNull(), math.nan)
-        .when(cell.isin(*GAP_CELLS) | (cell_type == "ignored"), None)
-        .otherwise(F.coalesce(number, F.lit(math.nan)))
-    )
+def _read_cell(position: Column) -> Column:
+    """The cell's number, NaN for a gap or an absent column, or null if it is unreadable."""
+    cell = F.get("cells", position)
+    return F.when(~cell.isin(*GAP_CELLS), text.decimal_number(cell)).otherwise(math.nan)
+
+
+def _plain_numbers() -> Column:
+    """The numbers of a line in table order with only plain decimals and 'NaN'; else null.
+
+    One compiled cast gives what :func:`_read_cell` would, which Spark interprets cell by cell.
+    """
+    line, cells = F.col("line"), F.col("cells")
+    is_plain = line.rlike(_PLAIN_LINE) & ~line.contains("-N") & ~F.array_contains(cells, "")
+    return F.when(F.col("in_table_order") & is_plain, cells.try_cast("array<double>"))
+
+
+def _is_malformed(headers: Mapping[str, str]) -> Column:
+    """Whether a line has too many or too few cells, or other text where an integer belongs."""
+    faulty = F.array_size("cells") != F.col("n_cells")
+    names = [headers[name] for name in VALUE_COLUMNS]
+    for index, kind in enumerate(VALUE_TYPES.values()):
+        if kind == "int" and names.index(names[index]) == index:
+            cell = F.get("cells", F.get("positions", index))
+            is_filled = cell.isNotNull() & ~cell.isin(*GAP_CELLS)
+            faulty |= is_filled & text.plain_integer(cell).isNull()
+    return faulty
 
 
 def _checked_lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per line with its ``numbers``; a file without lines keeps a row without line_no."""
-    numbers = F.zip_with(text.cells_of(F.col("line"), SEPARATOR), "cell_types", _read_cell)
-    # Spark orders NaN above infinity, so this also finds the unreadable cells.
-    not_finite = (F.array_max("numbers") >= math.inf) | (F.array_min("numbers") == -math.inf)
+    numbers = F.coalesce("plain", F.transform("positions", _read_cell))
+    # Searching in vain gives null if there is a null, so this also finds the unreadable cells.
+    infinite = F.array_contains("numbers", math.inf) | F.array_contains("numbers", -math.inf)
+    is_bad = F.coalesce(F.col("is_malformed") | infinite, F.lit(True))
     return (
         _layouts(files, headers)
         .select("*", F.posexplode_outer("body").alias("index", "line"))
+        .withColumn("cells", text.cells_of(F.col("line"), SEPARATOR))
+        .withColumns({"is_malformed": _is_malformed(headers), "plain": _plain_numbers()})
         # A generator keeps later filters from being pushed down and parsing the line again.
         .withColumn("numbers", F.explode(F.array(numbers)))
         .withColumns({
             "line_no": F.col("index") + 1,
-            "verdict": F.when(not_finite, "bad").when(F.col("index").isNotNull(), "good"),
+            "verdict": F.when(F.col("index").isNull(), None).when(is_bad, "bad").otherwise("good"),
         })
     )
 
@@ -100,14 +118,13 @@ def parse_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     lines carry typed values and bad lines their text.
     """
     values = (
-        f"{kind}(get(numbers, {index})) AS {name}"
+        f"{kind}(nanvl(get(numbers, {index}), NULL)) AS {name}"
         for index, (name, kind) in enumerate(VALUE_TYPES.items())
     )
-    in_table_order = F.transform("positions", lambda position: F.get("numbers", position))
     return (
         _checked_lines(files, headers)
         .where(F.col("line_no").isNotNull())
-        .withColumn("numbers", F.when(F.col("verdict") == "good", in_table_order))
+        .withColumn("numbers", F.when(F.col("verdict") == "good", F.col("numbers")))
         .selectExpr(
             "folder",
             f"left(file_name, length(file_name) - {len(FILE_ENDING)}) AS {PATIENT}",
